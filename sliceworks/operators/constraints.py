@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sliceworks.functions.text import is_integer
+from sliceworks.operators.joins import skew_join
+
+_VIOLATION = "struct<column_name:string,reason:string,bad_value:string>"
 
 
 class ConstraintViolation(ValueError):
@@ -16,22 +19,23 @@ class ConstraintViolation(ValueError):
 
 
 def check_types(df: DataFrame, schema: str) -> DataFrame:
-    """Cast the columns named in ``schema`` and add ``violations``, the values that do not fit.
+    """Cast the columns named in ``schema``, and add ``fits`` and ``violations``, the values that do not.
 
     A violation has ``column_name``, ``bad_value`` and a ``reason``: ``too_long``, ``not_integer``,
     ``out_of_range`` or ``bad_cast``. Nulls always fit. As in SQL, ``varchar(n)`` counts code points
     and cuts off trailing spaces that go beyond the limit.
     """
-    values, findings = {}, []
+    values, findings, fits = {}, [], F.lit(True)
     for field in T.StructType.fromDDL(schema):
         if df.schema[field.name].dataType == field.dataType:
             continue
         original = F.col(field.name)
         values[field.name], reason = _convert(original, field.dataType)
-        findings.append(F.struct(F.lit(field.name), reason, original.cast("string")))
-    finding_type = "struct<column_name:string,reason:string,bad_value:string>"
-    candidates = F.array(*(f.cast(finding_type) for f in findings)).cast(f"array<{finding_type}>")
-    return df.withColumns({**values, "violations": F.filter(candidates, lambda f: f.reason.isNotNull())})
+        findings.append(F.struct(F.lit(field.name), reason, original.cast("string")).cast(_VIOLATION))
+        fits &= reason.isNull()
+    candidates = F.when(fits, F.array()).otherwise(F.array(*findings)).cast(f"array<{_VIOLATION}>")
+    violations = F.filter(candidates, lambda finding: finding.reason.isNotNull())
+    return df.withColumns({**values, "fits": fits, "violations": violations})
 
 
 def _convert(value: Column, declared: T.DataType) -> tuple[Column, Column]:
@@ -48,11 +52,6 @@ def _convert(value: Column, declared: T.DataType) -> tuple[Column, Column]:
     return converted, F.when(value.isNotNull() & converted.isNull(), "bad_cast")
 
 
-def fits() -> Column:
-    """Whether :func:`check_types` found nothing wrong with a row."""
-    return F.size("violations") == 0
-
-
 def has_key(key: Sequence[str]) -> Column:
     """Whether no column of the key is null."""
     complete = F.lit(True)
@@ -77,4 +76,4 @@ def check_key(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFr
         .filter(F.col("key_violation").isNotNull())
     )
     violation = F.when(has_key(key), F.col("key_violation")).otherwise("null_key")
-    return new.join(offending, list(key), "left").select(*new.columns, violation.alias("key_violation"))
+    return skew_join(new, offending, key, "left").select(*new.columns, violation.alias("key_violation"))

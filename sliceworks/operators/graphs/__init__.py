@@ -1,6 +1,6 @@
 """Graph algorithms over the dependencies between tasks and the links between workflows."""
 
 from sliceworks.operators.graphs.links import connected_groups, shortest_hops
-from sliceworks.operators.graphs.tasks import TaskGraphs, upstream_names
+from sliceworks.operators.graphs.tasks import TaskGraphs, upstream_links
 
-__all__ = ["TaskGraphs", "connected_groups", "shortest_hops", "upstream_names"]
+__all__ = ["TaskGraphs", "connected_groups", "shortest_hops", "upstream_links"]

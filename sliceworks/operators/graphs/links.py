@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sliceworks.operators.joins import skew_join
 from sliceworks.workspace import materialize, materialize_counting
 
 
@@ -58,7 +59,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         leaders = _follow(earlier, "leader", leaders)
     members = _follow(nodes.select("node", F.col("node").alias("leader")), "leader", leaders)
     groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "leader").select("node", "group_id", "group_size")
+    return skew_join(members, groups, ["leader"]).select("node", "group_id", "group_size")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

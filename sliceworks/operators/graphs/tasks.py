@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from sliceworks.operators.graphs import by_joins, in_task
 from sliceworks.operators.history import RUN, TASK, TASK_RUN
-from sliceworks.operators.intervals import for_each_run
+from sliceworks.operators.joins import for_each_run, skew_join
+from sliceworks.workspace import materialize
 
 IN_TASK_LIMIT = 20_000
 
 Algorithm = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def upstream_names() -> Column:
+def _upstream_names() -> Column:
     """The distinct non-null names in ``upstream_task_ids``; empty for a null list."""
     return F.array_distinct(F.array_compact(F.coalesce("upstream_task_ids", F.array())))
 
 
+def upstream_links(dag_tasks: DataFrame, *columns: str) -> DataFrame:
+    """One row per task and ``upstream_task_id`` that it names, defined or not, with the given columns."""
+    return dag_tasks.select(*TASK, *columns, F.explode(_upstream_names()).alias("upstream_task_id"))
+
+
 class TaskGraphs:
     """A task depends on the tasks of its workflow that it names; undefined names are ignored.
 
@@ -31,10 +37,10 @@ class TaskGraphs:
     """
 
     def __init__(self, dag_tasks: DataFrame, in_task_limit: int = IN_TASK_LIMIT):
-        self.tasks = dag_tasks.select(*TASK, upstream_names().alias("parents"))
+        self.tasks = dag_tasks.select(*TASK, _upstream_names().alias("parents"))
         sizes = self.tasks.groupBy("dag_id").agg(F.sum(F.size("parents") + 1).alias("size"))
         large = sizes.filter(F.col("size") > in_task_limit).select("dag_id")
-        self._large = None if large.isEmpty() else large
+        self._large = None if large.isEmpty() else materialize(large)
 
     def levels(self) -> DataFrame:
         """The ``level`` of each task, from 0; null on or downstream of a cycle."""
@@ -68,5 +74,5 @@ class TaskGraphs:
     def _solve(self, nodes: DataFrame, graph: Sequence[str], small: Algorithm, large: Algorithm) -> DataFrame:
         if self._large is None:
             return small(nodes, graph)
-        solved_small = small(nodes.join(self._large, "dag_id", "left_anti"), graph)
-        return solved_small.unionByName(large(nodes.join(self._large, "dag_id", "left_semi"), graph))
+        solved_small = small(skew_join(nodes, self._large, ["dag_id"], "left_anti"), graph)
+        return solved_small.unionByName(large(skew_join(nodes, self._large, ["dag_id"], "left_semi"), graph))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
-from sliceworks.functions.states import FAILED, FAILURES, FINISHED, RUNNING, SKIPPED, SUCCESS, in_state
+from sliceworks.functions.states import FAILED, FAILURES, FINISHED, RUNNING, SUCCESS, in_state
 from sliceworks.functions.times import SECOND, micros_between, midnight
 from sliceworks.operators.latest import keep_latest
 from sliceworks.operators.routing import merge_branches

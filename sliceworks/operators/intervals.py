@@ -21,6 +21,7 @@ from sliceworks.functions.times import (
     micros,
     midnight,
 )
+from sliceworks.operators.joins import for_each_run, skew_join
 
 # The spellings of a schedule that mean once a day, at midnight.
 DAILY_SCHEDULES = ("0 0 * * *", "@daily", "1 day")
@@ -92,34 +93,18 @@ def latest_interval(df: DataFrame, keys: Sequence[str], as_of: datetime, n: int
     closed = df.filter(F.col("dt") <= last_closed_day(as_of))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("dt")))
     newest = closed.select(*keys, "dt").distinct().withColumn("_place", place).filter(F.col("_place") <= n)
-    return closed.join(newest, [*keys, "dt"], "left_semi").select(*df.columns)
+    return skew_join(closed, newest, [*keys, "dt"], "left_semi").select(*df.columns)
 
 
 def pending_downstream(done: DataFrame, links: DataFrame, built: DataFrame, reset: bool = False) -> DataFrame:
     """The runs of target workflows that the ``done`` runs of their controllers call for.
 
-    ``done`` and ``built`` hold each ``(dag_id, dt)`` once; ``links`` leads from ``dag_id`` to
-    ``target_dag_id``. The ``action`` is ``skip`` for a run that is built, unless ``reset``, and
-    otherwise ``create``.
+    ``links`` leads from ``dag_id`` to ``target_dag_id``, and ``built`` holds each ``(dag_id, dt)`` once.
+    The ``action`` is ``skip`` for a run that is built, unless ``reset``, and otherwise ``create``.
     """
-    calls = (
-        done.join(links.distinct(), "dag_id")
-        .groupBy("target_dag_id", "dt")
-        .agg(F.count("*").alias("n_controllers"))
-    )
+    called = for_each_run(links.distinct(), done)
+    calls = called.groupBy("target_dag_id", "dt").agg(F.count("*").alias("n_controllers"))
     if reset:
         return calls.withColumn("action", F.lit("create"))
     skipped = built.select(F.col("dag_id").alias("target_dag_id"), "dt", F.lit("skip").alias("action"))
     return calls.join(skipped, ["target_dag_id", "dt"], "left").fillna({"action": "create"})
-
-
-def for_each_run(tasks: DataFrame, runs: DataFrame) -> DataFrame:
-    """Repeat each task definition for every distinct ``dt`` on which its workflow has a run.
-
-    Joining tasks to runs directly would multiply a large workflow inside a single task. Instead each
-    definition gets its workflow's days as one array, which is unrolled after the definitions have
-    been spread evenly.
-    """
-    days = runs.groupBy("dag_id").agg(F.collect_set("dt").alias("_days"))
-    spread = tasks.join(days, "dag_id").hint("rebalance")
-    return spread.select(*tasks.columns, F.explode("_days").alias("dt"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.text import split_lines
+from sliceworks.operators.joins import skew_join, with_group_size
 from sliceworks.workspace import materialize
 
 WILDCARD = "<*>"
@@ -30,8 +31,7 @@ def line_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
         shape,
         F.posexplode(F.regexp_extract_all("line", F.lit(_WORD), 0)).alias("place", "word"),
     )
-    slot = ["shape", "place", "word"]
-    supported = words.join(words.groupBy(*slot).agg(F.count("*").alias("support")), slot)
+    supported = with_group_size(words, ["shape", "place", "word"], "support")
     per_line = supported.groupBy("line_id").agg(
         F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY support)").alias("usual"),
@@ -57,7 +57,7 @@ def message_causes(messages: DataFrame, min_variants: int = 3) -> DataFrame:
         .filter("line <> ''")
     )
     mentions = materialize(
-        lines.join(line_templates(lines.select("line").distinct(), min_variants), "line")
+        skew_join(lines, line_templates(lines.select("line").distinct(), min_variants), ["line"])
         .groupBy("text_id", "template")
         .agg(F.min("line_no").alias("line_no"))
     )
@@ -70,6 +70,6 @@ def message_causes(messages: DataFrame, min_variants: int = 3) -> DataFrame:
         .agg(F.bool_and("accompanied").alias("never_alone"), F.count("*").alias("n_combinations"))
     )
     best = F.min_by("template", F.struct("never_alone", "n_combinations", "line_no")).alias("template")
-    causes = mentions.join(standing, "template").groupBy("text_id").agg(best)
+    causes = skew_join(mentions, standing, ["template"]).groupBy("text_id").agg(best)
     named = messages.join(causes, F.md5("text") == F.col("text_id"), "left")
     return named.select("text", F.coalesce("template", F.lit("")).alias("template"))

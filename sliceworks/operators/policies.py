@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from sliceworks.functions import is_true
 from sliceworks.functions.states import SKIPPED, SUCCESS, UP_FOR_RETRY
 from sliceworks.functions.times import plus_seconds
-from sliceworks.operators.history import (
-    ATTEMPT_ORDER,
-    RUN,
-    TASK_RUN,
-    distinct_attempts,
-    latest_attempts,
-    latest_state,
-)
+from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK_RUN, distinct_attempts, latest_attempts, latest_state
+from sliceworks.operators.joins import skew_join
 from sliceworks.operators.running import accumulate, running_max
 
 # The retry policy of a workflow that sets none.
@@ -41,16 +35,15 @@ def audit_retries(log: DataFrame, dags: DataFrame, block_rows: int = _BLOCK_ROWS
     # scale on which an attempt lies at its try number plus a fraction that grows with its id.
     place = F.expr("try_number + (double(attempt_id) - first_id) / (double(last_id) - first_id + 1)")
     block = F.width_bucket(place, "first_try", F.col("last_try") + 1.0, F.ceil(F.col("n_rows") / block_rows))
-    retried = distinct_attempts(
-        log.join(extent, TASK_RUN), *TASK_RUN, "try_number", "state", "start_ts", "end_ts", block.alias("block")
-    )
+    retried = skew_join(log, extent, TASK_RUN).withColumn("block", block)
+    attempts = distinct_attempts(retried, *TASK_RUN, "try_number", "state", "start_ts", "end_ts", "block")
     previous = running_max(F.struct(*ATTEMPT_ORDER, "state", "end_ts"))
+    in_sequence = accumulate(attempts, TASK_RUN, ATTEMPT_ORDER, F.col("block"), previous=previous)
     too_soon = (F.col("previous.state") == UP_FOR_RETRY) & (
         F.col("start_ts") < plus_seconds("previous.end_ts", F.col("retry_delay_s"))
     )
     return (
-        accumulate(retried, TASK_RUN, ATTEMPT_ORDER, F.col("block"), previous=previous)
-        .join(dags.select("dag_id", *DEFAULT_RETRY_POLICY), "dag_id", "left")
+        skew_join(in_sequence, dags.select("dag_id", *DEFAULT_RETRY_POLICY), ["dag_id"], "left")
         .fillna(DEFAULT_RETRY_POLICY)
         .groupBy(*TASK_RUN)
         .agg(
@@ -64,14 +57,14 @@ def audit_retries(log: DataFrame, dags: DataFrame, block_rows: int = _BLOCK_ROWS
 
 def audit_depends_on_past(log: DataFrame, dags: DataFrame) -> DataFrame:
     """Where tasks depend on their past: did each succeed, or get skipped, in the previous run?"""
-    latest = latest_attempts(log.join(dags.filter("depends_on_past"), "dag_id", "left_semi"), "state")
+    latest = latest_attempts(skew_join(log, dags.filter("depends_on_past"), ["dag_id"], "left_semi"), "state")
     # One row per workflow and day, so the calendar bounds the window.
     by_day = Window.partitionBy("dag_id").orderBy("dt")
     runs = latest.select(*RUN).distinct().withColumn("prev_dt", F.lag("dt").over(by_day))
     earlier = latest.select(*TASK_RUN, "state").toDF("dag_id", "prev_dt", "task_id", "prev_state")
     allowed = F.col("prev_dt").isNull() | is_true(F.col("prev_state").isin(SUCCESS, SKIPPED))
     return (
-        latest.join(runs, RUN)
+        skew_join(latest, runs, RUN)
         .join(earlier, ["dag_id", "prev_dt", "task_id"], "left")
         .select(*TASK_RUN, "prev_dt", "prev_state", allowed.alias("allowed"))
     )

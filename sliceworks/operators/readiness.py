@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.functions.times import epoch_micros, from_epoch_micros, plus_seconds
-from sliceworks.operators.history import RUN, latest_attempts
-from sliceworks.operators.intervals import for_each_run
+from sliceworks.operators.history import RUN, TASK, latest_attempts
+from sliceworks.operators.joins import for_each_run, skew_join
+from sliceworks.operators.rates import POLL_ORDER
 from sliceworks.operators.running import events_in_range
 
 # Seconds that each kind of sensor waits when it sets no timeout of its own.
@@ -41,6 +42,50 @@ def arrived_within(waits: DataFrame, arrivals: DataFrame, on: Sequence[str], arr
     )
 
 
+def first_landings(writes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """When each file was first written, as ``first_landed_at``."""
+    return writes.groupBy(*on).agg(F.min("landed_at").alias("first_landed_at"))
+
+
+def file_outcomes(waits: DataFrame, writes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each ``wait_id``'s ``outcome``, and as ``arrived_at`` the first write of its file while it waited.
+
+    The outcome is the first that applies of ``already_there``, ``arrived``, ``late`` and ``missing``.
+    """
+    outcome = (
+        F.when(F.col("first_landed_at") < F.col("started_at"), "already_there")
+        .when(F.col("first_arrival").isNotNull(), "arrived")
+        .when(F.col("first_landed_at").isNotNull(), "late")
+        .otherwise("missing")
+    )
+    return (
+        waits.select("wait_id", *on, "started_at", "deadline")
+        .transform(arrived_within, writes, on, "landed_at")
+        .transform(skew_join, first_landings(writes, on), on, "left")
+        .select("wait_id", outcome.alias("outcome"), F.col("first_arrival").alias("arrived_at"))
+    )
+
+
+def first_passing_poll(waits: DataFrame, responses: DataFrame, passes: Column) -> DataFrame:
+    """Add to each wait its ``n_polls`` by the deadline, and the first for which ``passes`` is true.
+
+    That poll is given as ``response_id`` and ``passed_at``, which are null if the wait timed out.
+    """
+    polls = responses.select("wait_id", *POLL_ORDER, passes.alias("passes")).distinct()
+    first_pass = F.min(F.when(F.col("passes"), F.struct(*POLL_ORDER)))
+    per_wait = (
+        skew_join(polls, waits.select("wait_id", "started_at", "deadline"), ["wait_id"])
+        .filter("polled_at BETWEEN started_at AND deadline")
+        .groupBy("wait_id")
+        .agg(
+            first_pass["response_id"].alias("response_id"),
+            first_pass["polled_at"].alias("passed_at"),
+            F.count("*").alias("n_polls"),
+        )
+    )
+    return waits.join(per_wait, "wait_id", "left").fillna({"n_polls": 0})
+
+
 def task_sensors(tasks: DataFrame) -> DataFrame:
     """The tasks that await a task of another workflow, with the names of what they await."""
     return tasks.filter(F.col("waits_for.dag_id").isNotNull()).select(
@@ -63,12 +108,11 @@ def upstream_ready(
 
     Only the latest attempt counts, so an earlier success does not help.
     """
-    awaited = sensors.select(*AWAITED).distinct().toDF("dag_id", "task_id")
-    latest = latest_attempts(log.join(awaited, ["dag_id", "task_id"], "left_semi"), "state")
+    awaited = sensors.select(*AWAITED).distinct().toDF(*TASK)
+    latest = latest_attempts(skew_join(log, awaited, TASK, "left_semi"), "state")
     met = as_awaited(latest.filter(in_state(*allowed))).select(*AWAITED, "dt", "state")
     return (
-        for_each_run(sensors, runs)
-        .join(met, [*AWAITED, "dt"], "left")
+        skew_join(for_each_run(sensors, runs), met, [*AWAITED, "dt"], "left")
         .groupBy(*RUN)
         .agg(F.count("*").alias("n_sensors"), F.count("state").alias("n_met"))
         .withColumn("ready", F.col("n_met") == F.col("n_sensors"))

@@ -9,7 +9,7 @@ from sliceworks.functions.macros import day_text, text_macros
 from sliceworks.functions.text import replace_text
 from sliceworks.functions.times import midnight
 from sliceworks.operators.history import TASK, TASK_RUN
-from sliceworks.operators.intervals import for_each_run
+from sliceworks.operators.joins import for_each_run
 from sliceworks.operators.values import lookup_variables
 
 _PLACEHOLDER = r"\{\{ *+([A-Za-z0-9_.]++) *+\}\}"

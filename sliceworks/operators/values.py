@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.operators.history import RUN, TASK_RUN
+from sliceworks.operators.joins import skew_join
 from sliceworks.operators.latest import keep_latest
 
 # The keys under which tasks push their result, their branch decision and a pointer to large data.
@@ -31,7 +32,7 @@ def pull_values(df: DataFrame, values: DataFrame, key: str, from_task: str | Non
     """
     per, on = (TASK_RUN, [*RUN, from_task]) if from_task else (RUN, RUN)
     pushes = last_pushes(values, key, per).toDF(*on, "push_id", "pulled_value")
-    return df.join(pushes, on, "left").select(*df.columns, "push_id", "pulled_value")
+    return skew_join(df, pushes, on, "left").select(*df.columns, "push_id", "pulled_value")
 
 
 def lookup_variables(

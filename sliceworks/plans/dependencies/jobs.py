@@ -6,98 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
-from sliceworks.functions.states import FAILED, SKIPPED, in_state
-from sliceworks.functions.times import micros_between
+from sliceworks.functions.states import SKIPPED
+from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths
 from sliceworks.operators.graphs import TaskGraphs, connected_groups, shortest_hops
-from sliceworks.operators.history import RUN, TASK_RUN, latest_attempts
-from sliceworks.operators.values import CHOSEN_BRANCH, last_pushes
+from sliceworks.operators.history import TASK_RUN, latest_attempts
+from sliceworks.operators.joins import skew_join, with_group_size
 from sliceworks.sources.inputs import read_input
 from sliceworks.workspace import materialize
 
 
 def task_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every task its depth in its workflow, and the number of tasks that can run beside it there."""
-    levels = materialize(TaskGraphs(read_input(spark, data_dir, "dag_tasks")).levels())
-    widths = levels.groupBy("dag_id", "level").agg(F.count("*").alias("level_width"))
-    return levels.join(widths, ["dag_id", "level"], "left").select(*levels.columns, "level_width")
+    """Give every task its depth in its workflow, and the number of tasks that can run beside it there.
+
+    Both are null for a task on or downstream of a cycle, which can never run.
+    """
+    return with_group_size(materialize(_graphs(spark, data_dir).levels()), ["dag_id", "level"], "level_width")
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tasks that wait on each other in a circle. A valid workflow has none."""
-    members = materialize(TaskGraphs(read_input(spark, data_dir, "dag_tasks")).cycles())
-    sizes = members.groupBy("dag_id", "cycle_id").agg(F.count("*").alias("cycle_size"))
-    return members.join(sizes, ["dag_id", "cycle_id"]).select(*members.columns, "cycle_size")
+    return with_group_size(materialize(_graphs(spark, data_dir).cycles()), ["dag_id", "cycle_id"], "cycle_size")
 
 
 def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every task that finally failed, count the tasks downstream of it and those that never ran."""
-    log = read_input(spark, data_dir, "task_instances")
-    failed = materialize(latest_attempts(log, "state").filter(in_state(FAILED)).select(*TASK_RUN))
-    downstream = TaskGraphs(read_input(spark, data_dir, "dag_tasks")).descendants(failed)
-    in_failed_runs = log.join(failed.select(*RUN).distinct(), RUN, "left_semi")
-    attempted = in_failed_runs.select(*TASK_RUN, F.lit(True).alias("ran")).distinct()
-    return (
-        failed.withColumnRenamed("task_id", "source_id")
-        .join(downstream.filter("task_id <> source_id"), ["dag_id", "source_id"], "left")
-        .join(attempted, TASK_RUN, "left")
-        .groupBy(*RUN, "source_id")
-        .agg(F.count("task_id").alias("n_downstream"), (F.count("task_id") - F.count("ran")).alias("n_never_ran"))
-        .withColumnRenamed("source_id", "task_id")
-    )
+    return blast_radius(_graphs(spark, data_dir), read_input(spark, data_dir, "task_instances"))
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run's longest chain of dependent work: the least time it could take with unlimited workers.
-
-    A task costs what its latest attempt took. Tasks on or downstream of a cycle are left out.
-    """
-    log = read_input(spark, data_dir, "task_instances")
-    costs = latest_attempts(log, micros_between("start_ts", "end_ts").alias("cost")).select(*TASK_RUN, "cost")
-    finished = TaskGraphs(read_input(spark, data_dir, "dag_tasks")).finish_times(costs).dropna(subset="finish")
-    return finished.groupBy(*RUN).agg(
-        F.max("finish").alias("critical_us"),
-        F.min_by("task_id", F.struct(-F.col("finish"), "task_id")).alias("last_task_id"),
-        F.sum("cost").alias("total_us"),
-    )
+    """Find each run's longest chain of dependent work: the least time it could take with unlimited workers."""
+    return critical_paths(_graphs(spark, data_dir), read_input(spark, data_dir, "task_instances"))
 
 
 def branch_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tasks that each branch decision cut off, and flag those that ran anyway.
-
-    A task is cut off if it is downstream of the branch task, but neither the chosen task nor downstream
-    of it. A decision that names no direct dependent chooses nothing.
-    """
-    graphs = TaskGraphs(read_input(spark, data_dir, "dag_tasks"))
-    options = graphs.tasks.select(
-        "dag_id",
-        F.explode("parents").alias("branch_task_id"),
-        F.col("task_id").alias("pushed_value"),
-        F.col("task_id").alias("chosen"),
-    )
-    decisions = materialize(
-        last_pushes(read_input(spark, data_dir, "passed_values"), CHOSEN_BRANCH, TASK_RUN)
-        .withColumnRenamed("task_id", "branch_task_id")
-        .join(options, ["dag_id", "branch_task_id", "pushed_value"], "left")
-        .select(*RUN, F.struct("branch_task_id", "chosen").alias("choice"))
-    )
-    # Many runs make the same choice, so the graph is searched once per choice.
-    ends = F.array_compact(F.array("choice.branch_task_id", "choice.chosen"))
-    sources = decisions.select("dag_id", "choice").distinct().withColumn("task_id", F.explode(ends))
-    kept = is_true(F.col("choice.chosen").isin(F.col("source_id"), F.col("task_id")))
-    cut_off = (
-        sources.withColumnRenamed("task_id", "source_id")
-        .join(graphs.descendants(sources), ["dag_id", "source_id"])
-        .groupBy("dag_id", "choice", "task_id")
-        .agg(F.bool_or(kept).alias("kept"))
-        .filter(~F.col("kept"))
-    )
+    """List the tasks that each branch decision cut off, and flag those that ran anyway."""
+    cut_off = branch_cutoffs(_graphs(spark, data_dir), read_input(spark, data_dir, "passed_values"))
     states = latest_attempts(read_input(spark, data_dir, "task_instances"), "state")
     ran_anyway = is_true(F.col("state") != SKIPPED).alias("ran_anyway")
-    return (
-        decisions.join(cut_off, ["dag_id", "choice"])
-        .join(states, TASK_RUN, "left")
-        .select(*RUN, "choice.branch_task_id", "task_id", "state", ran_anyway)
-    )
+    return cut_off.join(states, TASK_RUN, "left").select(*cut_off.columns, "state", ran_anyway)
 
 
 def trigger_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +60,11 @@ def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "dag_tasks")
         .select(F.col("dag_id").alias("source"), linked.alias("target"))
         .distinct()
-        .join(workflows.toDF("source"), "source", "left_semi")
-        .join(workflows.toDF("target"), "target", "left_semi")
+        .transform(skew_join, workflows.toDF("source"), ["source"], "left_semi")
+        .transform(skew_join, workflows.toDF("target"), ["target"], "left_semi")
     )
     return connected_groups(workflows.toDF("node"), materialize(links)).withColumnRenamed("node", "dag_id")
+
+
+def _graphs(spark: SparkSession, data_dir: str) -> TaskGraphs:
+    return TaskGraphs(read_input(spark, data_dir, "dag_tasks"))

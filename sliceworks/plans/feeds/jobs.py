@@ -9,6 +9,7 @@ from sliceworks.functions import is_true
 from sliceworks.functions.responses import response_check, succeeded
 from sliceworks.functions.times import plus_seconds
 from sliceworks.operators.history import RUN
+from sliceworks.operators.joins import skew_join
 from sliceworks.operators.latest import keep_latest
 from sliceworks.operators.rates import (
     POLL_ORDER,
@@ -19,29 +20,29 @@ from sliceworks.operators.rates import (
     outages,
     parse_rate_documents,
 )
+from sliceworks.operators.readiness import first_landings
 from sliceworks.session import io_parallelism, side_by_side
 from sliceworks.sources.http import Answer, Client, fetch_urls, replay_client
 from sliceworks.sources.inputs import read_input
-from sliceworks.sources.objects import OBJECT, first_landings
+from sliceworks.sources.objects import OBJECT
 from sliceworks.sources.tables import by_day, create_table
 from sliceworks.workspace import materialize, store, work_folder
 
 
 def forex_feed_gate(spark: SparkSession, data_dir: str, *, timeout_s: int = 600) -> DataFrame:
-    """Say for each run whether its feed answered with rates, and its file landed, by the deadline."""
-    waits = read_input(spark, data_dir, "sensor_waits")
+    """Say for each run whether its feed answered with rates, and its file landed, by the deadline.
+
+    The two checks are independent, and a run without such a wait fails that check.
+    """
+    waits = read_input(spark, data_dir, "sensor_waits").filter("kind IN ('http', 'file')")
     deadline = plus_seconds("started_at", timeout_s)
-    passes = read_input(spark, data_dir, "feed_responses").filter(response_check())
-    feed_checks = (
-        waits.filter("kind = 'http'")
-        .join(passes.select("wait_id", "polled_at").distinct(), "wait_id", "left")
-        .select(*RUN, F.col("polled_at").between(F.col("started_at"), deadline).alias("feed_ok"))
-    )
-    file_checks = (
-        waits.filter("kind = 'file'")
-        .join(first_landings(read_input(spark, data_dir, "stored_objects")), OBJECT, "left")
-        .select(*RUN, (F.col("first_landed_at") <= deadline).alias("file_ok"))
-    )
+    passes = read_input(spark, data_dir, "feed_responses").filter(response_check()).select("wait_id", "polled_at")
+    feed_ok = F.col("polled_at").between(F.col("started_at"), deadline).alias("feed_ok")
+    feed_checks = skew_join(passes, waits.filter("kind = 'http'"), ["wait_id"]).select(*RUN, feed_ok)
+
+    landings = first_landings(read_input(spark, data_dir, "stored_objects"), OBJECT)
+    file_ok = ((F.col("kind") == "file") & (F.col("first_landed_at") <= deadline)).alias("file_ok")
+    file_checks = skew_join(waits, landings, OBJECT, "left").select(*RUN, file_ok)
     return (
         feed_checks.unionByName(file_checks, allowMissingColumns=True)
         .groupBy(*RUN)
@@ -59,10 +60,10 @@ def forex_rates_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_folder(spark, work_dir)
     waits = read_input(spark, data_dir, "sensor_waits")
     landed = read_input(spark, data_dir, "stored_objects").select(*OBJECT).distinct()
-    runs_with_file = waits.filter("kind = 'file'").join(landed, OBJECT, "left_semi").select(*RUN).distinct()
-    cleared_waits = waits.join(runs_with_file, RUN, "left_semi")
+    runs_with_file = skew_join(waits.filter("kind = 'file'"), landed, OBJECT, "left_semi").select(*RUN).distinct()
+    cleared_waits = skew_join(waits, runs_with_file, RUN, "left_semi")
     passes = read_input(spark, data_dir, "feed_responses").filter(response_check())
-    parsed = materialize(parse_rate_documents(passes.join(cleared_waits, "wait_id", "left_semi")))
+    parsed = materialize(parse_rate_documents(skew_join(passes, cleared_waits, ["wait_id"], "left_semi")))
 
     key = ["url", "rate_date", "base", "currency"]
     rates = create_table(spark, f"{work}/rates", QUOTE_SCHEMA, key, by_day("rate_date"))

@@ -6,13 +6,11 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sliceworks.operators import history
 from sliceworks.operators.callables import run_sql
-from sliceworks.operators.graphs import upstream_names
-from sliceworks.operators.history import RUN, TASK, TASK_RUN
-from sliceworks.operators.intervals import for_each_run
+from sliceworks.operators.dependencies import trigger_verdicts
+from sliceworks.operators.history import RUN
 from sliceworks.operators.policies import audit_depends_on_past, audit_retries
 from sliceworks.sources.inputs import read_input
 
@@ -41,14 +39,7 @@ def previous_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trigger_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the trigger rules over each task's upstream states in every run; ``fires`` is its own rule."""
-    log = read_input(spark, data_dir, "task_instances")
-    states = history.latest_attempts(log, "state").withColumnRenamed("task_id", "upstream_task_id")
-    links = read_input(spark, data_dir, "dag_tasks").select(
-        *TASK, "trigger_rule", F.explode(upstream_names()).alias("upstream_task_id")
-    )
-    upstream = for_each_run(links, log).join(states, [*RUN, "upstream_task_id"], "left")
-    verdicts = history.rule_gate(upstream, [*TASK_RUN, "trigger_rule"])
-    return verdicts.withColumn("fires", history.rule_holds("trigger_rule")).drop("trigger_rule", "dummy")
+    return trigger_verdicts(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
 
 
 def retry_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from sliceworks.functions.text import mask_numbers
 from sliceworks.functions.times import SECOND, micros_between
 from sliceworks.operators.effects import EffectsModel, Factor, fit_effects
 from sliceworks.operators.history import TASK, TASK_RUN, distinct_attempts
+from sliceworks.operators.joins import skew_join
 from sliceworks.operators.messages import message_causes
 from sliceworks.sources.inputs import read_input
 from sliceworks.workspace import materialize, work_folder
@@ -105,7 +106,8 @@ def failure_message_groups(spark: SparkSession, data_dir: str, *, min_variants:
             F.min(F.struct("attempt_id", "message")).alias("example"),
         )
     )
-    groups = seen.join(message_causes(seen.select("text").distinct(), min_variants), "text").groupBy("template")
+    causes = message_causes(seen.select("text").distinct(), min_variants)
+    groups = skew_join(seen, causes, ["text"]).groupBy("template")
     return groups.agg(
         F.sum("n_attempts").alias("n_attempts"),
         F.count_distinct("dag_id").alias("n_workflows"),

@@ -10,7 +10,7 @@ from sliceworks.sources import landed
 from sliceworks.sources.files import replace_in_files
 from sliceworks.sources.inputs import TRAINEE_RECORD, read_input
 from sliceworks.sources.objects import OBJECT, ObjectStore, current_objects
-from sliceworks.workspace import materialize, store, work_folder
+from sliceworks.workspace import store, work_folder
 
 
 def landed_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def landed_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = N
     Records with a wrong number of fields or an invalid age are kept in ``quarantine``.
     """
     work = work_folder(spark, work_dir)
-    files = _landing(spark, data_dir, work, ".csv").files()
+    files = _landing(spark, data_dir, work, ".csv").list_objects().drop("size_bytes")
     return landed.load_files(files, landed.read_csv_records, TRAINEE_RECORD, work).scan()
 
 
@@ -29,7 +29,7 @@ def landed_json_lines_load(spark: SparkSession, data_dir: str, work_dir: str | N
     Lines that are not one JSON object of the declared types are kept in ``quarantine``.
     """
     work = work_folder(spark, work_dir)
-    files = _landing(spark, data_dir, work, ".jsonl").files()
+    files = _landing(spark, data_dir, work, ".jsonl").list_objects().drop("size_bytes")
     return landed.load_files(files, landed.read_json_lines, TRAINEE_RECORD, work).scan()
 
 
@@ -56,7 +56,7 @@ def rate_files_validate(spark: SparkSession, data_dir: str, work_dir: str | None
 def text_file_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read the text files as numbered lines. Files that are not UTF-8 are listed in ``not_utf8`` instead."""
     work = work_folder(spark, work_dir)
-    files = materialize(_landing(spark, data_dir, work, ".txt").files())
+    files = _landing(spark, data_dir, work, ".txt").files()
     undecodable = store(landed.undecodable_files(files), f"{work}/not_utf8")
     return landed.read_lines(files.join(undecodable, "path", "left_anti"))
 

@@ -12,52 +12,26 @@ from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.operators import readiness
 from sliceworks.operators.history import RUN, distinct_attempts
 from sliceworks.operators.intervals import daily_workflows, interval_spine
-from sliceworks.operators.rates import POLL_ORDER
 from sliceworks.plans.defaults import AS_OF
 from sliceworks.sources.files import fail_on_error
 from sliceworks.sources.inputs import read_input
-from sliceworks.sources.objects import OBJECT, ObjectStore, first_landings
+from sliceworks.sources.objects import OBJECT, ObjectStore
 from sliceworks.workspace import work_folder
 
 
 def http_sensor_outcomes(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
     """For every wait on a web feed, find the first response within its timeout that passes the check."""
     waits = readiness.waits_with_deadline(read_input(spark, data_dir, "sensor_waits"), "http")
-    polls = (
-        read_input(spark, data_dir, "feed_responses")
-        .select(F.col("wait_id").alias("polled_for"), *POLL_ORDER, response_check(needle).alias("passes"))
-        .distinct()
-    )
-    in_window = F.expr("polled_for = wait_id AND polled_at BETWEEN started_at AND deadline")
-    first_pass = F.min(F.when(F.col("passes"), F.struct(*POLL_ORDER)))
-    return (
-        waits.join(polls, in_window, "left")
-        .groupBy("wait_id")
-        .agg(
-            F.when(first_pass.isNull(), "timed_out").otherwise("success").alias("outcome"),
-            first_pass["response_id"].alias("response_id"),
-            first_pass["polled_at"].alias("passed_at"),
-            F.count("response_id").alias("n_polls"),
-        )
-    )
+    responses = read_input(spark, data_dir, "feed_responses")
+    outcome = F.when(F.isnull("passed_at"), "timed_out").otherwise("success").alias("outcome")
+    polled = readiness.first_passing_poll(waits, responses, response_check(needle))
+    return polled.select("wait_id", outcome, "response_id", "passed_at", "n_polls")
 
 
 def file_sensor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every wait on a file or object: was it already there, did it arrive in time, late or never?"""
     waits = readiness.waits_with_deadline(read_input(spark, data_dir, "sensor_waits"), "file", "object")
-    writes = read_input(spark, data_dir, "stored_objects")
-    outcome = (
-        F.when(F.col("first_landed_at") < F.col("started_at"), "already_there")
-        .when(F.col("first_arrival").isNotNull(), "arrived")
-        .when(F.col("first_landed_at").isNotNull(), "late")
-        .otherwise("missing")
-    )
-    return (
-        waits.select("wait_id", *OBJECT, "started_at", "deadline")
-        .transform(readiness.arrived_within, writes, OBJECT, "landed_at")
-        .join(first_landings(writes), OBJECT, "left")
-        .select("wait_id", outcome.alias("outcome"), F.col("first_arrival").alias("arrived_at"))
-    )
+    return readiness.file_outcomes(waits, read_input(spark, data_dir, "stored_objects"), OBJECT)
 
 
 def expected_objects_present(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

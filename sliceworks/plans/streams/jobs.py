@@ -33,7 +33,7 @@ from sliceworks.streaming.files import watch_folder
 from sliceworks.streaming.replay import Replay, play
 from sliceworks.streaming.sinks import checked_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable, FolderTopic, Topic, decode_messages, encode_messages
-from sliceworks.streaming.waits import wait_for_arrivals, wait_for_upstream
+from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
 from sliceworks.workspace import work_folder
 
@@ -79,19 +79,17 @@ def stream_daily_window(
     work = work_folder(spark, work_dir)
     log = read_input(spark, data_dir, "task_instances")
     attempts = log.select("attempt_id", "pool", "state", "start_ts", "logged_at")
-    replay = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log")
+    replay = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log", ends=True)
     window = DailyWindow(
-        replay.stream.fillna({"pool": "none"}),
+        replay.stream.fillna({"pool": "none"}).withColumn("failed", in_state(*FAILURES)).drop("state"),
         work,
         time_column="start_ts",
         clock_column="logged_at",
         lateness=timedelta(hours=lateness_hours),
-        unique_by=["attempt_id"],
         keys=["pool"],
-        aggregates=[F.count("*").alias("n_attempts"), F.count_if(in_state(*FAILURES)).alias("n_failures")],
+        aggregates=[F.count("*").alias("n_attempts"), F.count_if("failed").alias("n_failures")],
     )
     play([replay], *window.writers)
-    window.close()
     return window.closed_days()
 
 
@@ -118,11 +116,9 @@ def stream_wait_for_objects(
     work = work_folder(spark, work_dir)
     landings = read_input(spark, data_dir, "stored_objects").drop("content")
     waits = Replay.in_order(read_input(spark, data_dir, "sensor_waits"), "started_at", cuts, f"{work}/waits")
-    writes = Replay.in_order(landings, "landed_at", cuts, f"{work}/writes")
-    file_waits = waits_with_deadline(waits.stream, "file", "object")
-    room = wait_for_arrivals(file_waits, writes.stream, work, OBJECT, "object_id", "landed_at")
+    writes = Replay.in_order(landings, "landed_at", cuts, f"{work}/writes", ends=True)
+    room = ArrivalWaits(waits_with_deadline(waits.stream, "file", "object"), writes.stream, work, OBJECT)
     play([waits, writes], room.writer)
-    room.close()
     return room.outcomes()
 
 
@@ -138,11 +134,10 @@ def stream_wait_upstream(
     work = work_folder(spark, work_dir)
     attempts = read_input(spark, data_dir, "task_instances").select(*TASK_RUN, "state", "logged_at")
     requests = Replay.in_order(read_input(spark, data_dir, "dag_runs"), "requested_at", cuts, f"{work}/requests")
-    log = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log")
+    log = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log", ends=True)
     sensors = task_sensors(read_input(spark, data_dir, "dag_tasks"))
-    room = wait_for_upstream(requests.stream, log.stream, sensors, work, timeout_s)
+    room = UpstreamWaits(requests.stream, log.stream, work, sensors, timeout_s)
     play([requests, log], room.writer)
-    room.close()
     return room.outcomes()
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sliceworks.functions.states import FAILED, FAILURES, in_state
 from sliceworks.functions.uris import split_object_uri
-from sliceworks.operators.graphs import upstream_names
+from sliceworks.operators.graphs.tasks import upstream_links
 from sliceworks.operators.history import RUN, TASK, TASK_RUN, distinct_attempts
+from sliceworks.operators.joins import for_each_run
 from sliceworks.operators.values import DATA_URI, RETURN_VALUE, last_pushes, pull_values
 from sliceworks.sources.files import copy_objects, fail_on_error
 from sliceworks.sources.handoff import current_values, handoff, push_values, resolve_handoff, value_table
@@ -22,10 +23,9 @@ MAX_VALUE_BYTES = 64 * 1024
 
 def pull_upstream_values(spark: SparkSession, data_dir: str, *, key: str = RETURN_VALUE) -> DataFrame:
     """Give each attempted task the last value that each direct upstream task pushed in the same run."""
-    attempted = read_input(spark, data_dir, "task_instances").select(*TASK_RUN).distinct()
-    tasks = read_input(spark, data_dir, "dag_tasks")
-    upstream = tasks.select(*TASK, F.explode(upstream_names()).alias("upstream_task_id"))
-    pulls = attempted.join(upstream, TASK).select(*TASK_RUN, "upstream_task_id")
+    log = read_input(spark, data_dir, "task_instances")
+    pulls = for_each_run(upstream_links(read_input(spark, data_dir, "dag_tasks")), log, TASK)
+    pulls = pulls.select(*TASK_RUN, "upstream_task_id")
     return pull_values(pulls, read_input(spark, data_dir, "passed_values"), key, "upstream_task_id")
 
 

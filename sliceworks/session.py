@@ -17,6 +17,8 @@ SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and micro-batches run the same plans again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +34,12 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists folders faster than Spark can schedule a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # Hadoop's default way to rename a local file starts several shell processes.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # With one class loader for all sessions, a restarted stream need not compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keep all cores busy when a small table is written as many small slices.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }

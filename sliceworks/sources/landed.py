@@ -118,10 +118,9 @@ def load_files(files: DataFrame, reader: Reader, schema: str, folder: str) -> Lo
     receipts = LoadTable(spark, f"{folder}/receipts", "path string")
 
     load_no = receipts.next_load()
-    unseen = spread(files.join(receipts.scan(), "path", "left_anti")) if load_no else files
-    new_files, n_new = materialize_counting(unseen)
+    new_files, n_new = materialize_counting(files.join(receipts.scan(), "path", "left_anti"))
     if n_new:
-        with cached(reader(new_files, schema)) as records:
+        with cached(reader(spread(new_files), schema)) as records:
             side_by_side(
                 spark,
                 lambda: rows.replace(load_no, records.filter("problem IS NULL")),

@@ -24,11 +24,6 @@ def current_objects(writes: DataFrame, *columns: str) -> DataFrame:
     return keep_latest(writes.select(*OBJECT, *order, *columns), OBJECT, order)
 
 
-def first_landings(writes: DataFrame) -> DataFrame:
-    """When each object was first written, as ``first_landed_at``."""
-    return writes.groupBy(*OBJECT).agg(F.min("landed_at").alias("first_landed_at"))
-
-
 class ObjectStore:
     """A folder whose subfolders are buckets."""
 

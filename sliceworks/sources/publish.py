@@ -24,7 +24,7 @@ def publish(spark: SparkSession, export: str, destination: str) -> str:
     export, destination = folders.qualified(spark, export), folders.qualified(spark, destination)
     release = uuid.uuid4().hex
     folders.make(spark, f"{destination}/{release}")
-    parts = list_files(spark, export, spread_levels=0).filter(name_matches("relative_path", "part-*"))
+    parts = list_files(spark, export).filter(name_matches("relative_path", "part-*"))
     manifest = parts.select(
         F.concat(F.lit(f"{export}/"), "relative_path").alias("src"),
         F.concat(F.lit(f"{destination}/{release}/"), "relative_path").alias("dest"),

@@ -13,13 +13,13 @@ from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sliceworks import folders
 from sliceworks.functions import is_true
-from sliceworks.operators.constraints import ConstraintViolation, check_key, check_types, fits
+from sliceworks.operators.constraints import ConstraintViolation, check_key, check_types
 from sliceworks.operators.latest import keep_latest
 from sliceworks.session import side_by_side
 from sliceworks.workspace import no_rows, observe_metrics
@@ -128,13 +128,13 @@ class Table:
         reader = self.spark.read.schema(self._layout).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without checking them."""
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> set[str]:
+        """Add rows without checking them, and return the slices that got any."""
+        return self._write(self._arranged(rows), "append")
 
     def insert_rows(self, rows: DataFrame) -> None:
         """Add rows under the table's types and key. If any row breaks them, nothing is written."""
-        checked, broken = check_types(rows, self.schema), ~fits()
+        checked, broken = check_types(rows, self.schema), ~F.col("fits")
         if self.key:
             checked = check_key(checked, self.scan(), self.key)
             broken |= F.col("key_violation").isNotNull()
@@ -167,25 +167,16 @@ class Table:
             self.overwrite_slices(rows)
             folders.write_note(self.spark, marker)
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
-        """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``; return them."""
-        incoming = incoming.select(*self.columns)
-        if not self.slices():
-            return self._overwrite(self._arranged(combine(self.scan([]), incoming)), set())
-        touched = self._slices_of(incoming)
-        self._rewrite(combine(self.scan(touched), incoming), touched)
-        return touched
-
     def upsert_by_key(self, rows: DataFrame) -> None:
         """Replace the stored rows that have incoming keys and add the others. Safe to repeat.
 
         ``rows`` must hold each key once, and no null in it.
         """
-        self.merge(rows, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new))
+        self._merge(rows, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new))
 
     def merge_latest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep each key's row that is highest in ``order_by``, whether it is stored or incoming."""
-        self.merge(rows, lambda stored, new: keep_latest(stored.unionByName(new), self.key, order_by))
+        self._merge(rows, lambda stored, new: keep_latest(stored.unionByName(new), self.key, order_by))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true. Rows for which it is unknown stay."""
@@ -206,6 +197,15 @@ class Table:
             return
         self._apply_staged(pending["staged"], set(pending["slices"]))
 
+    def _merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``."""
+        incoming = incoming.select(*self.columns)
+        if self.slices():
+            touched = self._slices_of(incoming)
+            self._rewrite(combine(self.scan(touched), incoming), touched)
+        else:
+            self.overwrite_slices(combine(self.scan([]), incoming))
+
     def _rewrite(self, rows: DataFrame, slices: set[str]) -> None:
         """Replace slices with rows derived from them.
 
@@ -229,20 +229,24 @@ class Table:
         self._overwrite(self.spark.read.schema(self._layout).parquet(staged), slices)
         folders.write_note(self.spark, self._pending_note, "")
 
-    def _overwrite(self, arranged: DataFrame, slices: set[str]) -> set[str]:
-        """Overwrite the slices that have rows, and return them. The rest of ``slices`` is emptied."""
-
-        def write(rows: DataFrame) -> None:
-            writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path)
+    def _overwrite(self, arranged: DataFrame, slices: set[str]) -> None:
+        """Overwrite the slices that have rows, and empty the rest of ``slices``."""
 
         def clear(name: str) -> None:
             self.scan([]).drop(self.slicing.column).write.mode("overwrite").parquet(self._folder(name))
 
-        filled = set(observe_metrics(arranged, write, filled=F.collect_set(self._slice_name()))["filled"])
-        if slices - filled:
-            side_by_side(self.spark, *(partial(clear, name) for name in (slices - filled) & self.slices()))
-        return filled
+        unfilled = slices - self._write(arranged, "overwrite")
+        if unfilled:
+            side_by_side(self.spark, *(partial(clear, name) for name in unfilled & self.slices()))
+
+    def _write(self, arranged: DataFrame, mode: str) -> set[str]:
+        """Append to, or overwrite, the slices that have rows, and return them."""
+
+        def write(rows: DataFrame) -> None:
+            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.slicing.column).parquet(self.path)
+
+        return set(observe_metrics(arranged, write, filled=F.collect_set(self._slice_name()))["filled"])
 
     def _arranged(self, rows: DataFrame, within: set[str] | None = None) -> DataFrame:
         """Rows grouped by slice for writing. Spark splits large slices and packs small ones."""
@@ -268,6 +272,3 @@ class Table:
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.slicing.column}={name}"
-
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        return arranged.write.partitionBy(self.slicing.column)

@@ -17,21 +17,22 @@ _BOARD = "dag_id string, dt date, n_tasks bigint, n_failed bigint, status string
 
 
 class RunBoard:
-    """Merges each batch into stored task states, then recomputes the board for the days it touched.
+    """Appends each batch's task states to a table, then recomputes the board for the days it touched.
 
     No row is ever too late, so the states cannot expire. They are kept in a table sliced by day, where
-    old days cost nothing until a row for them arrives.
+    old days cost nothing until a row for them arrives. Only the newest state of a task is ever used, so
+    it does no harm when a replayed batch is appended twice.
     """
 
     def __init__(self, log: DataFrame, folder: str):
         spark = log.sparkSession
-        self._states = create_table(spark, f"{folder}/task_states", _TASK_STATES, TASK_RUN, by_day())
+        self._states = create_table(spark, f"{folder}/task_states", _TASK_STATES, slicing=by_day())
         self.table = create_table(spark, f"{folder}/board", _BOARD, RUN, by_day())
         self.writer = batch_sink(log.select(*self._states.columns), folder, self._take_in)
 
     def _take_in(self, attempts: DataFrame, batch_no: int) -> None:
-        days = self._states.merge(attempts, _newest_states)
-        runs = self._states.scan(days).groupBy(*RUN)
+        days = self._states.append(_newest_states(attempts))
+        runs = _newest_states(self._states.scan(days)).groupBy(*RUN)
         self.table.overwrite_slices(
             runs.agg(
                 F.count("*").alias("n_tasks"),
@@ -42,8 +43,8 @@ class RunBoard:
         )
 
 
-def _newest_states(stored: DataFrame, attempts: DataFrame) -> DataFrame:
+def _newest_states(attempts: DataFrame) -> DataFrame:
     """Each task's latest attempt, with the last time at which any of its attempts was logged."""
-    tasks = stored.unionByName(attempts).groupBy(*TASK_RUN)
     latest = F.max(F.struct(*ATTEMPT_ORDER, "state")).alias("latest")
-    return tasks.agg(latest, F.max("logged_at").alias("logged_at")).select(*TASK_RUN, "latest.*", "logged_at")
+    tasks = attempts.groupBy(*TASK_RUN).agg(latest, F.max("logged_at").alias("logged_at"))
+    return tasks.select(*TASK_RUN, "latest.*", "logged_at")

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sliceworks.functions.times import instant
 from sliceworks.operators.routing import split_by_time
 from sliceworks.session import side_by_side
 from sliceworks.sources.loads import LoadTable
 from sliceworks.streaming import run_until_idle
 
+END_OF_TIME = datetime(9999, 12, 31)
+
+
+def end_of_stream(like: DataFrame, time_column: str) -> DataFrame:
+    """The row that ends a stream: null but for a time so late that every window and wait closes.
+
+    A stream's clock only moves with its rows, so without this row the last ones would stay open.
+    """
+    values = (
+        (instant(END_OF_TIME) if field.name == time_column else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in like.schema
+    )
+    return like.sparkSession.range(0, 1, numPartitions=1).select(*values)
+
 
 class Replay:
     """A ``stream`` over a folder into which recorded rows are put one delivery at a time."""
@@ -25,9 +41,10 @@ class Replay:
         self.stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, time_column: str, cuts: Sequence[date], path: str) -> Replay:
-        """A replay whose deliveries follow a time column and are divided at ``cuts``."""
-        return cls(split_by_time(rows, time_column, cuts), path)
+    def in_order(cls, rows: DataFrame, time_column: str, cuts: Sequence[date], path: str, ends: bool = False) -> Replay:
+        """A replay along a time column, divided at ``cuts``. If it ``ends``, its last delivery says so."""
+        *earlier, last = split_by_time(rows, time_column, cuts)
+        return cls([*earlier, last.union(end_of_stream(rows, time_column)) if ends else last], path)
 
     def deliver(self, delivery_no: int) -> None:
         """Put a delivery into the folder, unless it is already there."""

@@ -24,13 +24,8 @@ def parquet_sink(stream: DataFrame, path: str, progress: str) -> DataStreamWrite
 
 
 def batch_sink(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
-    """Hand each micro-batch, read only once, to ``handle``."""
-
-    def run(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            handle(batch, batch_no)
-
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/progress")
+    """Hand each micro-batch to ``handle``, saving the stream's progress in ``<folder>/progress``."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
 
 
 def checked_sink(stream: DataFrame, folder: str, usable: Column, handle: BatchHandler) -> DataStreamWriter:
@@ -38,11 +33,12 @@ def checked_sink(stream: DataFrame, folder: str, usable: Column, handle: BatchHa
     quarantine = LoadTable(stream.sparkSession, f"{folder}/quarantine", stream.schema.toDDL())
 
     def split(batch: DataFrame, batch_no: int) -> None:
-        side_by_side(
-            batch.sparkSession,
-            lambda: quarantine.append(batch_no, batch.filter(~is_true(usable))),
-            lambda: handle(batch.filter(usable), batch_no),
-        )
+        with cached(batch):
+            side_by_side(
+                batch.sparkSession,
+                lambda: quarantine.append(batch_no, batch.filter(~is_true(usable))),
+                lambda: handle(batch.filter(usable), batch_no),
+            )
 
     return batch_sink(stream, folder, split)
 

@@ -7,14 +7,16 @@ an ordinary batch plan, which Spark pre-aggregates and splits on skew.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
 from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.functions.times import instant, plus_seconds
+from sliceworks.operators.joins import skew_join
 from sliceworks.operators.readiness import AWAITED, arrived_within, as_awaited
 from sliceworks.session import side_by_side
 from sliceworks.sources.loads import LoadTable
@@ -23,44 +25,41 @@ from sliceworks.streaming.sinks import batch_sink
 from sliceworks.workspace import cached, no_rows, store
 
 
-class WaitingRoom:
+class WaitingRoom(ABC):
     """Holds waits until their outcome is certain, and writes each outcome once.
 
-    ``waits`` has a ``deadline``, and ``first_dt`` and ``last_dt``, the days of events that it needs.
-    ``events`` arrives in the order of ``happened_at``. ``remember`` reduces a batch of events to the rows
-    worth storing, each with a ``dt``. ``judge`` adds the ``outcome`` columns to waits, given the stored
-    events, which a replayed batch may have repeated. A wait is settled once ``decided`` holds for it or
-    an event after its deadline has been seen.
+    ``events`` arrives in the order of ``happened_at``, which is therefore the clock: once it has passed a
+    wait's ``deadline``, nothing can change that wait's outcome. Requests may arrive in any order.
     """
 
-    def __init__(
-        self,
-        waits: DataFrame,
-        events: DataFrame,
-        folder: str,
-        *,
-        remember: Callable[[DataFrame], DataFrame],
-        judge: Callable[[DataFrame, DataFrame], DataFrame],
-        outcome: str,
-        decided: Column,
-    ):
-        spark = waits.sparkSession
-        self._folder, self._remember, self._judge, self._decided = folder, remember, judge, decided
-        self._no_waits = no_rows(spark, waits.schema)
-        remembered = remember(no_rows(spark, events.schema)).schema.toDDL()
+    outcome_schema: str
+
+    def __init__(self, requests: DataFrame, events: DataFrame, folder: str):
+        spark = requests.sparkSession
+        self._folder = folder
+        self._no_waits = self.waits_of(no_rows(spark, requests.schema))
+        remembered = self.remember(no_rows(spark, events.schema)).schema.toDDL()
         self._events = create_table(spark, f"{folder}/events", remembered, slicing=by_day())
-        self._outcomes = LoadTable(spark, f"{folder}/outcomes", outcome)
-        both = waits.select(F.struct("*").alias("wait")).unionByName(
+        self._outcomes = LoadTable(spark, f"{folder}/outcomes", self.outcome_schema)
+        both = requests.select(F.struct("*").alias("request")).unionByName(
             events.select(F.struct("*").alias("event")), allowMissingColumns=True
         )
         self.writer = batch_sink(both, folder, self._take_in)
 
-    def close(self) -> None:
-        """Settle the waits that are still open after the streams have been drained and stopped."""
-        # Batches have even load numbers, which leaves room for a closing after each of them.
-        last_load = self._outcomes.next_load() - 1
-        if last_load % 2 == 0:
-            self._settle(last_load + 1, self._no_waits, F.lit(True))
+    @abstractmethod
+    def waits_of(self, requests: DataFrame) -> DataFrame:
+        """The waits that requests start, with a ``deadline`` and the ``first_dt`` and ``last_dt`` they need."""
+
+    @abstractmethod
+    def remember(self, events: DataFrame) -> DataFrame:
+        """What is worth storing of a batch of events, each row with a ``dt``."""
+
+    @abstractmethod
+    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+        """Add the outcome so far, and ``decided`` if that is certain even before the deadline.
+
+        ``known`` holds the stored events, which a replayed batch may have repeated.
+        """
 
     def outcomes(self) -> DataFrame:
         """One row per settled wait."""
@@ -68,86 +67,96 @@ class WaitingRoom:
 
     def open_waits(self) -> DataFrame:
         """The waits that are not settled yet."""
-        n_loads = len(self._outcomes.loads())
-        if not n_loads:
-            return self._no_waits
-        return self._events.spark.read.schema(self._no_waits.schema).parquet(self._open_folder(n_loads))
+        return self._left_open_by(self._outcomes.next_load() - 1)
 
     def _take_in(self, batch: DataFrame, batch_no: int) -> None:
-        if self._outcomes.has_load(2 * batch_no):
+        if self._outcomes.has_load(batch_no):
             return
-        waits, events = (batch.filter(F.col(side).isNotNull()).select(f"{side}.*") for side in ("wait", "event"))
-        _, (clock,) = side_by_side(
-            batch.sparkSession,
-            lambda: self._events.append(self._remember(events)),
-            events.agg(F.max("happened_at")).first,
+        with cached(batch):
+            requests, events = (batch.filter(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns)
+            waits = self._left_open_by(batch_no - 1).unionByName(self.waits_of(requests))
+            extent = waits.unionByName(events.select("happened_at"), allowMissingColumns=True).agg(
+                F.min("first_dt").cast("string"), F.max("last_dt").cast("string"), F.max("happened_at")
+            )
+            _, (first_dt, last_dt, clock) = side_by_side(
+                batch.sparkSession, lambda: self._events.append(self.remember(events)), extent.first
+            )
+            days = [day for day in self._events.slices() if first_dt and first_dt <= day <= last_dt]
+            expired = F.col("deadline") < instant(clock) if clock else F.lit(False)
+            judged = self.judge(waits, self._events.scan(days)).withColumn("settled", F.col("decided") | expired)
+            judged = store(judged, self._judged_by(batch_no))
+        self._outcomes.append(batch_no, judged.filter("settled"))
+
+    def _left_open_by(self, batch_no: int) -> DataFrame:
+        if batch_no < 0:
+            return self._no_waits
+        reader = self._events.spark.read.schema(f"{self._no_waits.schema.toDDL()}, settled boolean")
+        return reader.parquet(self._judged_by(batch_no)).filter("NOT settled").drop("settled")
+
+    def _judged_by(self, batch_no: int) -> str:
+        """Batches alternate between two folders, so one that is redone still finds what it started from."""
+        return f"{self._folder}/judged-{batch_no % 2}"
+
+
+class ArrivalWaits(WaitingRoom):
+    """Counts, for each ``wait_id``, the writes of its file from ``started_at`` through ``deadline``.
+
+    The ``on`` columns name a file in both streams. Writes have an ``object_id`` and ``landed_at``.
+    """
+
+    outcome_schema = "wait_id bigint, n_arrivals bigint, first_arrival timestamp_ntz, timed_out boolean"
+
+    def __init__(self, waits: DataFrame, writes: DataFrame, folder: str, on: Sequence[str]):
+        self._on = list(on)
+        super().__init__(
+            waits.select("wait_id", *on, "started_at", "deadline"),
+            writes.select("object_id", *on, F.col("landed_at").alias("happened_at")),
+            folder,
         )
-        expired = F.col("deadline") < instant(clock) if clock else F.lit(False)
-        self._settle(2 * batch_no, waits, is_true(self._decided | expired))
-
-    def _settle(self, load_no: int, new_waits: DataFrame, settled: Column) -> None:
-        waits = self.open_waits().unionByName(new_waits)
-        first_dt, last_dt = waits.agg(F.min("first_dt"), F.max("last_dt")).first()
-        days = [day for day in self._events.slices() if first_dt and str(first_dt) <= day <= str(last_dt)]
-        with cached(self._judge(waits, self._events.scan(days))) as judged:
-            still_open = judged.filter(~settled).select(*waits.columns)
-            store(still_open, self._open_folder(len(self._outcomes.loads()) + 1))
-            self._outcomes.append(load_no, judged.filter(settled))
-
-    def _open_folder(self, n_loads: int) -> str:
-        """Open waits alternate between two folders, and finishing a load switches from one to the other."""
-        return f"{self._folder}/open-{n_loads % 2}"
-
-
-def wait_for_arrivals(
-    waits: DataFrame, arrivals: DataFrame, folder: str, on: Sequence[str], arrival_id: str, arrived_at: str
-) -> WaitingRoom:
-    """Count, for each ``wait_id``, the arrivals of its key from ``started_at`` through ``deadline``."""
-
-    def judge(open_waits: DataFrame, known: DataFrame) -> DataFrame:
-        counted = arrived_within(open_waits, known.distinct(), on, "happened_at")
-        return counted.withColumn("timed_out", F.col("n_arrivals") == 0)
-
-    days = {"first_dt": F.col("started_at").cast("date"), "last_dt": F.col("deadline").cast("date")}
-    return WaitingRoom(
-        waits.select("wait_id", *on, "started_at", "deadline").withColumns(days),
-        arrivals.select(arrival_id, *on, F.col(arrived_at).alias("happened_at")),
-        folder,
-        remember=lambda batch: batch.withColumn("dt", F.col("happened_at").cast("date")),
-        judge=judge,
-        outcome="wait_id bigint, n_arrivals bigint, first_arrival timestamp_ntz, timed_out boolean",
-        decided=F.lit(False),
-    )
-
-
-def wait_for_upstream(
-    requests: DataFrame, log: DataFrame, sensors: DataFrame, folder: str, timeout_s: int
-) -> WaitingRoom:
-    """Release each sensor of each requested run as soon as its awaited task has succeeded on that date.
+
+    def waits_of(self, requests: DataFrame) -> DataFrame:
+        return requests.withColumns({"first_dt": F.to_date("started_at"), "last_dt": F.to_date("deadline")})
+
+    def remember(self, events: DataFrame) -> DataFrame:
+        return events.dropna(subset=self._on).withColumn("dt", F.to_date("happened_at"))
+
+    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+        counted = arrived_within(waits, known.distinct(), self._on, "happened_at")
+        return counted.withColumns({"timed_out": F.col("n_arrivals") == 0, "decided": F.lit(False)})
+
+
+class UpstreamWaits(WaitingRoom):
+    """Releases each sensor of each requested run as soon as its awaited task has succeeded on that date.
 
     ``sensors`` is a fixed table. A success counts if it was logged no later than ``timeout_s`` after the
     request, however long before.
     """
 
-    def remember(attempts: DataFrame) -> DataFrame:
-        successes = attempts.filter(in_state(SUCCESS)).join(sensors.select(*AWAITED).distinct(), AWAITED)
-        return successes.groupBy(*AWAITED, "dt").agg(F.min("happened_at").alias("succeeded_at"))
+    outcome_schema = "run_id bigint, task_id string, released_at timestamp_ntz, timed_out boolean"
 
-    def judge(open_waits: DataFrame, known: DataFrame) -> DataFrame:
-        earliest = known.groupBy(*AWAITED, "dt").agg(F.min("succeeded_at").alias("succeeded_at"))
-        in_time = is_true(F.col("succeeded_at") <= F.col("deadline"))
-        return open_waits.join(earliest, [*AWAITED, "dt"], "left").withColumns(
-            {"released_at": F.when(in_time, F.greatest("requested_at", "succeeded_at")), "timed_out": ~in_time}
+    def __init__(self, requests: DataFrame, log: DataFrame, folder: str, sensors: DataFrame, timeout_s: int):
+        self._sensors, self._timeout_s = sensors, timeout_s
+        super().__init__(
+            requests.select("run_id", "dag_id", "dt", "requested_at").dropna(),
+            as_awaited(log).select(*AWAITED, "dt", "state", F.col("logged_at").alias("happened_at")),
+            folder,
         )
 
-    waits = requests.select("run_id", "dag_id", "dt", "requested_at").dropna(subset="dt").join(sensors, "dag_id")
-    limits = {"deadline": plus_seconds("requested_at", timeout_s), "first_dt": F.col("dt"), "last_dt": F.col("dt")}
-    return WaitingRoom(
-        waits.withColumns(limits),
-        as_awaited(log).select(*AWAITED, "dt", "state", F.col("logged_at").alias("happened_at")),
-        folder,
-        remember=remember,
-        judge=judge,
-        outcome="run_id bigint, task_id string, released_at timestamp_ntz, timed_out boolean",
-        decided=~F.col("timed_out"),
-    )
+    def waits_of(self, requests: DataFrame) -> DataFrame:
+        deadline, day = plus_seconds("requested_at", self._timeout_s), F.col("dt")
+        waits = skew_join(requests, self._sensors, ["dag_id"])
+        return waits.withColumns({"deadline": deadline, "first_dt": day, "last_dt": day})
+
+    def remember(self, events: DataFrame) -> DataFrame:
+        awaited = self._sensors.select(*AWAITED).distinct()
+        return _earliest(skew_join(events.filter(in_state(SUCCESS)), awaited, AWAITED, "left_semi"))
+
+    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+        released = is_true(F.col("happened_at") <= F.col("deadline"))
+        released_at = F.when(released, F.greatest("requested_at", "happened_at"))
+        matched = skew_join(waits, _earliest(known), [*AWAITED, "dt"], "left")
+        return matched.withColumns({"released_at": released_at, "timed_out": ~released, "decided": released})
+
+
+def _earliest(successes: DataFrame) -> DataFrame:
+    return successes.groupBy(*AWAITED, "dt").agg(F.min("happened_at").alias("happened_at"))

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.times import DAY, epoch_micros, floor_to, from_epoch_micros, instant, micros
-from sliceworks.streaming import run_until_idle
-from sliceworks.streaming.replay import Replay, play
+from sliceworks.streaming.replay import END_OF_TIME
 from sliceworks.streaming.sinks import parquet_sink
 
-_END_OF_TIME = datetime(9999, 12, 31)
-
 
 class DailyWindow:
     """Aggregates a stream by the day of ``time_column`` and by ``keys``.
 
     The stream arrives in the order of ``clock_column``, and a day closes when that clock is ``lateness``
     past its end. A row that arrives at or after that moment goes to a side output for a later backfill.
-    Lateness is thus decided by each row's own two times, and not by how batches happen to be cut. Rows
-    that agree in ``unique_by`` count once.
+    Lateness is thus decided by each row's own two times, and not by how batches happen to be cut. Rows of
+    one day that agree in all other columns count once, and a row without a time only moves the clock.
     """
 
     def __init__(
@@ -33,51 +30,37 @@ class DailyWindow:
         time_column: str,
         clock_column: str,
         lateness: timedelta,
-        unique_by: Sequence[str],
         keys: Sequence[str],
         aggregates: Sequence[Column],
     ):
         self._spark, self._folder = stream.sparkSession, folder
-        day_end = floor_to(epoch_micros(time_column), DAY) + DAY
-        is_late = epoch_micros(clock_column) >= day_end + micros(lateness)
-
-        # Watermarks only move with data, so closing the stream is one more row, at the end of time.
-        end = F.timestamp_micros(epoch_micros(instant(_END_OF_TIME)))
-        closing = self._spark.range(0, 1, numPartitions=1).select(end.alias("_in_day"), end.alias("_clock"))
-        self._closing = Replay([closing], f"{folder}/closing")
-        # A row is timed at the last instant of its day, so it stays acceptable while that day is open.
-        timed = stream.withColumns(
-            {
-                "_in_day": F.when(~is_late, F.timestamp_micros(day_end - 1)),
-                "_clock": F.timestamp_micros(epoch_micros(clock_column)),
-            }
-        ).unionByName(self._closing.stream, allowMissingColumns=True)
+        closes_us = floor_to(epoch_micros(time_column), DAY) + DAY + micros(lateness)
+        is_late = epoch_micros(clock_column) >= closes_us
+        details = [name for name in stream.columns if name not in (time_column, clock_column)]
 
-        # Spark follows the slower of two watermarks. The second input has no rows, only the clock.
-        on_time = timed.dropna(subset="_in_day").withWatermark("_in_day", "0 seconds")
+        # Windows follow one column and the watermark another, so the clock is an input of its own. It
+        # sets the watermark and then gives up its rows.
         clock = (
-            timed.select(F.col("_clock").alias("_in_day"))
-            .withWatermark("_in_day", f"{micros(lateness)} microseconds")
-            .filter(F.col("_in_day") > end)
+            stream.select(_event_time(clock_column))
+            .withWatermark("event_time", f"{micros(lateness)} microseconds")
+            .filter(F.unix_micros("event_time") > epoch_micros(instant(END_OF_TIME)))
         )
+        on_time = stream.filter(~is_late).select(_event_time(time_column), *details)
+        # Copies are dropped by an aggregation, which unlike dropDuplicates thins them before the shuffle.
         days = (
-            on_time.unionByName(clock, allowMissingColumns=True)
-            .dropDuplicates([*unique_by, "_in_day"])
-            .groupBy(F.window("_in_day", "1 day").alias("day"), *keys)
+            clock.unionByName(on_time, allowMissingColumns=True)
+            .groupBy(F.window("event_time", "1 day"), *details)
+            .count()
+            .groupBy("window", *keys)
             .agg(*aggregates)
-            .withColumn("day", from_epoch_micros(F.unix_micros("day.start")).cast("date"))
         )
-        self._outputs = {"days": days, "late": stream.filter(is_late)}
+        day = from_epoch_micros(F.unix_micros("window.start")).cast("date").alias("day")
+        self._outputs = {"days": days.select(day, "*").drop("window"), "late": stream.filter(is_late)}
         self.writers = [
             parquet_sink(rows, f"{folder}/{name}", f"{folder}/progress/{name}")
             for name, rows in self._outputs.items()
         ]
 
-    def close(self) -> None:
-        """End the stream for good: take in what is left, then close and write all open days."""
-        run_until_idle(*self.writers)
-        play([self._closing], self.writers[0])
-
     def closed_days(self) -> DataFrame:
         """The aggregates of the days that have closed."""
         return self._read("days")
@@ -88,3 +71,8 @@ class DailyWindow:
 
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.schema(self._outputs[name].schema).parquet(f"{self._folder}/{name}")
+
+
+def _event_time(column: str) -> Column:
+    """A time without a zone as the zoned instant that watermarks require."""
+    return F.timestamp_micros(epoch_micros(column)).alias("event_time")

@@ -1,9 +1,8 @@
-"""Date macros, and parsing and printing of times with ``strftime``-style patterns."""
+"""Date macros, and parsing and printing of times in the years 1 to 9999 with ``strftime``-style patterns."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,19 +20,21 @@ MACRO_PATTERNS = {
 
 
 class _Field(NamedTuple):
-    width: int
-    extract: Callable[[Column], Column]
-    default: int
+    """Where a field starts in ``YYYY-MM-DD hh:mm:ss``, and its digits when a pattern leaves it out."""
+
+    start: int
+    default: str
 
 
 _FIELDS = {
-    "%Y": _Field(4, F.year, 1900),
-    "%m": _Field(2, F.month, 1),
-    "%d": _Field(2, F.dayofmonth, 1),
-    "%H": _Field(2, F.hour, 0),
-    "%M": _Field(2, F.minute, 0),
-    "%S": _Field(2, F.second, 0),
+    "%Y": _Field(1, "1900"),
+    "%m": _Field(6, "01"),
+    "%d": _Field(9, "01"),
+    "%H": _Field(12, "00"),
+    "%M": _Field(15, "00"),
+    "%S": _Field(18, "00"),
 }
+_STANDARD_PATTERN = "%Y-%m-%d %H:%M:%S"
 
 
 def _pieces(pattern: str) -> list[str]:
@@ -45,36 +46,35 @@ def _pieces(pattern: str) -> list[str]:
     return ["%" if piece == "%%" else piece for piece in pieces]
 
 
-def format_time(moment: ColumnOrName, pattern: str) -> Column:
-    """Print a timestamp with zero-padded fields. Fractions of a second are dropped."""
+def _width(piece: str) -> int:
+    return len(_FIELDS[piece].default if piece in _FIELDS else piece)
 
-    def printed(piece: str) -> Column:
-        field = _FIELDS.get(piece)
-        if field is None:
-            return F.lit(piece)
-        return F.lpad(field.extract(as_column(moment)).cast("string"), field.width, "0")
 
-    return F.when(as_column(moment).isNotNull(), F.concat(*map(printed, _pieces(pattern))))
+def format_time(moment: ColumnOrName, pattern: str) -> Column:
+    """Print a timestamp with zero-padded fields. Fractions of a second are dropped.
+
+    ``date_format`` would go through the session's zone, and move a time that its clocks skipped.
+    """
+    standard = as_column(moment).cast("string")
+    printed = (F.substring(standard, _FIELDS[p].start, _width(p)) if p in _FIELDS else p for p in _pieces(pattern))
+    return F.concat(*map(F.lit, printed))
 
 
 def parse_time(text: ColumnOrName, pattern: str) -> Column:
     """Parse text strictly: fields have their full width, and nothing is trimmed or rolled over.
 
-    Text that does not name a real time from the year 1 on gives null.
+    Text that does not name a real time gives null.
     """
-    pieces = _pieces(pattern)
-    directives = [piece for piece in pieces if piece in _FIELDS]
-    body = "".join(f"([0-9]{{{_FIELDS[p].width}}})" if p in _FIELDS else re.escape(p) for p in pieces)
-    regex = rf"\A{body}\z"
-
-    def value(directive: str) -> Column:
-        if directive not in directives:
-            return F.lit(_FIELDS[directive].default)
-        return F.regexp_extract(text, regex, directives.index(directive) + 1).try_cast("int")
-
-    year, month, day, hour, minute, second = map(value, _FIELDS)
-    plausible = as_column(text).rlike(regex) & (year >= 1) & (second <= 59)
-    return F.when(plausible, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    digits = {directive: F.lit(field.default) for directive, field in _FIELDS.items()}
+    regex, start = "", 1
+    for piece in _pieces(pattern):
+        if piece in _FIELDS:
+            digits[piece] = F.substring(text, start, _width(piece))
+        regex += "[0-9]" * _width(piece) if piece in _FIELDS else re.escape(piece)
+        start += _width(piece)
+    standard = F.concat(*(digits.get(piece, F.lit(piece)) for piece in _pieces(_STANDARD_PATTERN)))
+    well_formed = as_column(text).rlike(rf"\A{regex}\z") & (digits["%Y"] != "0000")
+    return F.when(well_formed, standard.try_cast("timestamp_ntz"))
 
 
 def ds_format(text: ColumnOrName, input_pattern: str, output_pattern: str) -> Column:

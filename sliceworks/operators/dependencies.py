@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
-from sliceworks.functions.states import FAILED, in_state
-from sliceworks.functions.times import micros_between
+from sliceworks.functions.states import FAILED, SUCCESS, in_state
+from sliceworks.functions.times import SECOND, micros_between
 from sliceworks.operators.graphs import TaskGraphs, upstream_links
-from sliceworks.operators.history import RUN, TASK_RUN, latest_attempts, rule_gate, rule_holds
+from sliceworks.operators.history import RUN, TASK, TASK_RUN, latest_attempts, rule_gate, rule_holds, run_rollup
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.operators.values import CHOSEN_BRANCH, last_pushes
 from sliceworks.workspace import materialize
@@ -90,3 +92,40 @@ def branch_cutoffs(graphs: TaskGraphs, values: DataFrame) -> DataFrame:
         .filter(~F.col("kept"))
     )
     return for_each_run(cut_off, decisions, ["dag_id", "choice"]).select(*RUN, "choice.branch_task_id", "task_id")
+
+
+def start_delays(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
+    """How long each task waited between ``ready_at``, the last end of its upstream tasks, and its first start.
+
+    ``delay_s`` is negative if it did not wait for them. Tasks that did not start, or none of whose upstream
+    tasks ended, are left out.
+    """
+    spans = log.groupBy(*TASK_RUN).agg(F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end"))
+    ends = spans.select(*RUN, F.col("task_id").alias("upstream_task_id"), "last_end").dropna()
+    ready = (
+        skew_join(for_each_run(upstream_links(dag_tasks), log), ends, [*RUN, "upstream_task_id"])
+        .groupBy(*TASK_RUN)
+        .agg(F.max("last_end").alias("ready_at"))
+    )
+    delay = (micros_between("ready_at", "first_start") / SECOND).alias("delay_s")
+    return ready.join(spans.dropna(subset="first_start"), TASK_RUN).select(*TASK_RUN, "ready_at", "first_start", delay)
+
+
+def triggered_runs(dag_tasks: DataFrame, log: DataFrame, allowed: Sequence[str], failed: Sequence[str]) -> DataFrame:
+    """For each trigger task that succeeded in a run, the ``outcome`` of waiting for the run it launched.
+
+    That is ``completed`` or ``failed`` if the ``target_status`` is among ``allowed`` or ``failed``,
+    ``never_started`` if the target has no attempt on that date, and otherwise ``waiting``.
+    """
+    triggers = dag_tasks.select(*TASK, F.col("trigger_dag_id").alias("target_dag_id")).dropna()
+    launches = latest_attempts(skew_join(log, triggers, TASK), "state", "target_dag_id").filter(in_state(SUCCESS))
+    targets = skew_join(log, triggers.select("target_dag_id").distinct().toDF("dag_id"), ["dag_id"], "left_semi")
+    statuses = run_rollup(targets).select(*RUN, "status").toDF("target_dag_id", "dt", "target_status")
+    outcome = (
+        F.when(F.col("target_status").isNull(), "never_started")
+        .when(F.col("target_status").isin(*failed), "failed")
+        .when(F.col("target_status").isin(*allowed), "completed")
+        .otherwise("waiting")
+    )
+    awaited = skew_join(launches, statuses, ["target_dag_id", "dt"], "left")
+    return awaited.select(*TASK_RUN, "target_dag_id", "target_status", outcome.alias("outcome"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in the form in which Spark can always split a hot key of ``rows`` among tasks.
@@ -40,3 +42,9 @@ def for_each_run(definitions: DataFrame, runs: DataFrame, on: Sequence[str] = ("
     days = runs.groupBy(*on).agg(F.collect_set("dt").alias("_days"))
     spread = skew_join(definitions, days, on).hint("rebalance")
     return spread.select(*definitions.columns, F.explode("_days").alias("dt"))
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure rows, and say whether they are few enough to send to every executor."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return (rows.agg(size).first()[0] or 0) <= max_bytes

@@ -1,49 +1,50 @@
-"""Checking the attempt log against each workflow's policies on retries and on its own past."""
+"""Checking the attempt log against the policies on retries, on a task's own past and on stalled attempts."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
-from sliceworks.functions.states import SKIPPED, SUCCESS, UP_FOR_RETRY
-from sliceworks.functions.times import plus_seconds
-from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK_RUN, distinct_attempts, latest_attempts, latest_state
+from sliceworks.functions.states import RUNNING, SKIPPED, SUCCESS, UP_FOR_RETRY, in_state
+from sliceworks.functions.times import SECOND, instant, micros_between, plus_seconds
+from sliceworks.operators.history import (
+    ATTEMPT_ORDER,
+    RUN,
+    TASK,
+    TASK_RUN,
+    distinct_attempts,
+    latest_attempts,
+    latest_state,
+)
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.running import accumulate, running_max
+from sliceworks.operators.serial import in_ranges
 
 # The retry policy of a workflow that sets none.
 DEFAULT_RETRY_POLICY = {"retries": 0, "retry_delay_s": 300}
 
-_BLOCK_ROWS = 10_000
 
+def audit_retries(log: DataFrame, dags: DataFrame) -> DataFrame:
+    """For each task attempted more than once in a run: was it retried too often or too soon, and did it help?
 
-def audit_retries(log: DataFrame, dags: DataFrame, block_rows: int = _BLOCK_ROWS) -> DataFrame:
-    """For each task attempted more than once in a run: was it retried too often or too soon, and did it help?"""
-    extent = (
-        log.groupBy(*TASK_RUN)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("try_number").alias("first_try"),
-            F.max("try_number").alias("last_try"),
-            F.min("attempt_id").alias("first_id"),
-            F.max("attempt_id").alias("last_id"),
-        )
-        .filter("first_id < last_id")
+    The attempts are cut into even ranges, so a task that is stuck in a retry loop is shared out too.
+    """
+    retried = log.groupBy(*TASK_RUN).agg((F.min("attempt_id") < F.max("attempt_id")).alias("retried"))
+    attempts = (
+        skew_join(log, retried.filter("retried"), TASK_RUN, "left_semi")
+        .transform(distinct_attempts, *TASK_RUN, "try_number", "state", "start_ts", "end_ts")
+        .transform(in_ranges, [*TASK_RUN, *ATTEMPT_ORDER])
     )
-    # A task normally is a single block. One that is stuck in a retry loop is cut into many, along a
-    # scale on which an attempt lies at its try number plus a fraction that grows with its id.
-    place = F.expr("try_number + (double(attempt_id) - first_id) / (double(last_id) - first_id + 1)")
-    block = F.width_bucket(place, "first_try", F.col("last_try") + 1.0, F.ceil(F.col("n_rows") / block_rows))
-    retried = skew_join(log, extent, TASK_RUN).withColumn("block", block)
-    attempts = distinct_attempts(retried, *TASK_RUN, "try_number", "state", "start_ts", "end_ts", "block")
     previous = running_max(F.struct(*ATTEMPT_ORDER, "state", "end_ts"))
-    in_sequence = accumulate(attempts, TASK_RUN, ATTEMPT_ORDER, F.col("block"), previous=previous)
     too_soon = (F.col("previous.state") == UP_FOR_RETRY) & (
         F.col("start_ts") < plus_seconds("previous.end_ts", F.col("retry_delay_s"))
     )
     return (
-        skew_join(in_sequence, dags.select("dag_id", *DEFAULT_RETRY_POLICY), ["dag_id"], "left")
+        accumulate(attempts, TASK_RUN, ATTEMPT_ORDER, F.col("range_no"), previous=previous)
+        .transform(skew_join, dags.select("dag_id", *DEFAULT_RETRY_POLICY), ["dag_id"], "left")
         .fillna(DEFAULT_RETRY_POLICY)
         .groupBy(*TASK_RUN)
         .agg(
@@ -68,3 +69,26 @@ def audit_depends_on_past(log: DataFrame, dags: DataFrame) -> DataFrame:
         .join(earlier, ["dag_id", "prev_dt", "task_id"], "left")
         .select(*TASK_RUN, "prev_dt", "prev_state", allowed.alias("allowed"))
     )
+
+
+def overdue_attempts(log: DataFrame, as_of: datetime, grace_s: int) -> DataFrame:
+    """The latest attempts that are still running ``grace_s`` longer than their task ever took to succeed.
+
+    ``longest_success_s`` is null for a task that never succeeded, which gets only the grace period.
+    """
+    duration = micros_between("start_ts", "end_ts")
+    longest = log.filter(in_state(SUCCESS) & (duration >= 0)).groupBy(*TASK).agg(F.max(duration).alias("longest_us"))
+    running_us = micros_between("start_ts", instant(as_of))
+    return (
+        latest_attempts(log, "state", "start_ts", "hostname")
+        .filter(in_state(RUNNING))
+        .join(longest, TASK, "left")
+        .filter(running_us > F.coalesce("longest_us", F.lit(0)) + grace_s * SECOND)
+        .select(
+            "attempt_id",
+            *TASK_RUN,
+            "hostname",
+            (running_us / SECOND).alias("running_s"),
+            (F.col("longest_us") / SECOND).alias("longest_success_s"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sliceworks.functions.times import epoch_micros
 from sliceworks.operators.history import distinct_attempts
 from sliceworks.operators.running import events_in_range
+from sliceworks.workspace import materialize
 
 _SALTS = 256
 _MAX_LISTED_WEIGHTS = 256
@@ -46,14 +47,10 @@ def overtaken_attempts(log: DataFrame) -> DataFrame:
     higher bits, as an overtaker if its own bit is 1 and as a waiter if it is 0, and each waiter counts
     the starts in its lines.
     """
-    attempts = distinct_attempts(
-        log.filter("pool IS NOT NULL AND priority_weight IS NOT NULL AND start_ts IS NOT NULL"),
-        "pool",
-        "priority_weight",
-        epoch_micros("queued_at").alias("queued_us"),
-        epoch_micros("start_ts").alias("at_us"),
-    )
-    rank, n_bits = _weight_rank(log)
+    started = log.filter("pool IS NOT NULL AND priority_weight IS NOT NULL AND start_ts IS NOT NULL")
+    times = epoch_micros("queued_at").alias("queued_us"), epoch_micros("start_ts").alias("at_us")
+    attempts = materialize(distinct_attempts(started, "pool", "priority_weight", *times))
+    rank, n_bits = _weight_rank(attempts)
     # The leading 1 keeps the lines of different bits apart.
     prefixes = F.array(*(F.shiftright(rank + (1 << n_bits), bit) for bit in range(n_bits)))
     lined_up = attempts.withColumn("prefix", F.explode(prefixes)).withColumns(
@@ -69,15 +66,15 @@ def overtaken_attempts(log: DataFrame) -> DataFrame:
     return counted.filter(F.col("n_events") > 0).select(*per, F.col("n_events").alias("n_overtakers"))
 
 
-def _weight_rank(log: DataFrame) -> tuple[Column, int]:
+def _weight_rank(attempts: DataFrame) -> tuple[Column, int]:
     """A non-negative number that orders like ``priority_weight``, and how many bits it needs.
 
     A short list of weights is numbered densely. Beyond it, weights are shifted to start at 0.
     """
     weight = F.col("priority_weight").cast("long")
-    in_use = log.select(weight).dropna().distinct()
+    in_use = attempts.select(weight).dropna().distinct()
     listed = sorted(row[0] for row in in_use.limit(_MAX_LISTED_WEIGHTS + 1).collect()) or [0]
     if len(listed) <= _MAX_LISTED_WEIGHTS:
         return F.array_position(F.lit(listed), weight) - 1, max((len(listed) - 1).bit_length(), 1)
-    lowest, highest = log.agg(F.min(weight), F.max(weight)).first()
+    lowest, highest = attempts.agg(F.min(weight), F.max(weight)).first()
     return weight - lowest, (highest - lowest).bit_length()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sliceworks.functions.times import MINUTE, epoch_micros, floor_to
 from sliceworks.operators.columns import with_document
 from sliceworks.operators.running import accumulate, running_min
+from sliceworks.parallel import spread
 
 RATE_DOCUMENT = "base string NOT NULL, date date NOT NULL, rates map<string, decimal(18,6)> NOT NULL"
 QUOTE_SCHEMA = """
@@ -20,7 +21,7 @@ POLL_ORDER = ["polled_at", "response_id"]
 
 def parse_rate_documents(responses: DataFrame) -> DataFrame:
     """Add each body as a ``document``; null unless it is a valid rate document."""
-    return with_document(responses, "body", RATE_DOCUMENT)
+    return with_document(spread(responses), "body", RATE_DOCUMENT)
 
 
 def explode_rates(parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.states import SUCCESS, in_state
-from sliceworks.functions.times import epoch_micros, from_epoch_micros, plus_seconds
+from sliceworks.functions.times import SECOND, epoch_micros, from_epoch_micros, micros_between, plus_seconds
 from sliceworks.operators.history import RUN, TASK, latest_attempts
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.operators.rates import POLL_ORDER
@@ -16,6 +16,8 @@ from sliceworks.operators.running import events_in_range
 
 # Seconds that each kind of sensor waits when it sets no timeout of its own.
 DEFAULT_TIMEOUTS = {"http": 500, "file": 600, "object": 30}
+# Seconds between the pokes of a sensor that sets no usable interval.
+DEFAULT_POKE_INTERVAL_S = 60
 
 AWAITED = ["awaited_dag_id", "awaited_task_id"]
 
@@ -86,6 +88,18 @@ def first_passing_poll(waits: DataFrame, responses: DataFrame, passes: Column) -
     return waits.join(per_wait, "wait_id", "left").fillna({"n_polls": 0})
 
 
+def poke_cost(waits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The waits, timeouts, pokes and seconds waited of each group. ``ready_at`` is null for a timeout."""
+    waited_us = F.greatest(micros_between("started_at", F.coalesce("ready_at", "deadline")), F.lit(0))
+    interval_s = F.when(F.col("poke_interval_s") > 0, F.col("poke_interval_s")).otherwise(DEFAULT_POKE_INTERVAL_S)
+    return waits.groupBy(*by).agg(
+        F.count("*").alias("n_waits"),
+        F.count_if(F.isnull("ready_at")).alias("n_timed_out"),
+        F.sum(F.floor(waited_us / SECOND / interval_s) + 1).alias("n_pokes"),
+        F.sum(waited_us / SECOND).alias("waited_s"),
+    )
+
+
 def task_sensors(tasks: DataFrame) -> DataFrame:
     """The tasks that await a task of another workflow, with the names of what they await."""
     return tasks.filter(F.col("waits_for.dag_id").isNotNull()).select(

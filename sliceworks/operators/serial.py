@@ -1,4 +1,4 @@
-"""Consecutive ids without sorting a table in one task."""
+"""Putting a table in order, and numbering its rows, without sorting it in one task."""
 
 from __future__ import annotations
 
@@ -14,24 +14,27 @@ from sliceworks.workspace import materialize
 _PLACE_BITS = 33
 
 
-def place_in_partition(increasing_id: Column) -> Column:
-    """A row's place in its partition, from 0, given its ``monotonically_increasing_id``."""
-    return increasing_id.bitwiseAND((1 << _PLACE_BITS) - 1)
+def place_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
+def in_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort rows into ranges of about equal size, adding their ``range_no`` and their ``place`` in it.
+
+    The ranges come from a sample, so the rows are stored: every later reader sees the same ones.
+    """
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return materialize(ordered.withColumns({"range_no": F.spark_partition_id(), "place": place_in_partition()}))
 
 
 def assign_serial(df: DataFrame, order_by: Sequence[str], start: int = 1, column: str = "id") -> DataFrame:
     """Number the rows consecutively from ``start``. ``order_by`` should identify a row.
 
-    The rows are sorted into ranges and stored with their place in their range. Only the size of each
-    range is collected, to work out the id at which it starts.
+    Only the size of each range is collected, to work out the id at which it starts.
     """
-    placed = materialize(
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
-    range_no = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    placed = in_ranges(df, order_by)
+    sizes = dict(placed.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    range_start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_no]
-    return placed.select((range_start + place_in_partition(F.col("_place"))).alias(column), *df.columns)
+    range_start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[range_no]")
+    return placed.select((range_start + F.col("place")).alias(column), *df.columns)

@@ -15,7 +15,7 @@ from sliceworks.functions.text import parse_int
 from sliceworks.operators.callables import apply_callable, branch_callable
 from sliceworks.operators.history import RUN, distinct_attempts
 from sliceworks.operators.routing import Rule, merge_branches, route_rows
-from sliceworks.session import side_by_side
+from sliceworks.parallel import side_by_side
 from sliceworks.sources.inputs import read_input
 from sliceworks.sources.routes import write_routes
 from sliceworks.workspace import store, work_folder

@@ -13,9 +13,11 @@ from sliceworks.operators.joins import skew_join
 from sliceworks.operators.routing import merge_branches
 from sliceworks.sources.inputs import read_input
 
-# The usual limits of one workflow: tasks running at once, and runs active at once.
+# The usual limits on what may be running at once.
+MAX_TASKS_IN_ALL = 32
 MAX_TASKS_PER_DAG = 16
 MAX_RUNS_PER_DAG = 16
+MAX_TASKS_PER_WORKER = 16
 
 DEFAULT_QUEUE = "default"
 
@@ -44,6 +46,20 @@ def dag_limit_audit(
     return peaks.groupBy("dag_id", "day").agg(*columns).withColumns(verdicts)
 
 
+def worker_limit_audit(
+    spark: SparkSession, data_dir: str, *, per_worker: int = MAX_TASKS_PER_WORKER, in_all: int = MAX_TASKS_IN_ALL
+) -> DataFrame:
+    """Check the daily peak of running attempts against its limit, for each ``worker`` and for ``all`` together.
+
+    Attempts without a ``hostname`` count only towards the whole.
+    """
+    attempts = attempt_spans(read_input(spark, data_dir, "task_instances"), "hostname")
+    scopes = {"worker": attempts.filter("hostname IS NOT NULL"), "all": attempts.drop("hostname")}
+    peaks = peak_concurrency(merge_branches(scopes, "scope"), ["scope", "hostname"])
+    slots = F.when(F.col("scope") == "all", in_all).otherwise(per_worker)
+    return peaks.withColumns({"slots": slots, "over_limit": F.col("peak") > slots})
+
+
 def worker_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per worker, queue and hour, the busy time and how long starting attempts had queued."""
     wait = micros_between("queued_at", "start_ts")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
-from sliceworks.functions.states import SKIPPED
-from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths
+from sliceworks.functions.states import FAILED, SKIPPED, SUCCESS
+from sliceworks.operators.definitions import dangling_references
+from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths, start_delays, triggered_runs
 from sliceworks.operators.graphs import TaskGraphs, connected_groups, shortest_hops
 from sliceworks.operators.history import TASK_RUN, latest_attempts
 from sliceworks.operators.joins import skew_join, with_group_size
@@ -46,6 +49,28 @@ def branch_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_off.join(states, TASK_RUN, "left").select(*cut_off.columns, "state", ran_anyway)
 
 
+def task_start_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the gap between the end of each task's upstream tasks and its start: the time lost to scheduling."""
+    return start_delays(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
+
+
+def definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every name in a task's definition that points nowhere, which the other jobs quietly pass over."""
+    return dangling_references(
+        read_input(spark, data_dir, "dag_tasks"),
+        read_input(spark, data_dir, "dags"),
+        read_input(spark, data_dir, "global_variables"),
+    )
+
+
+def triggered_run_outcomes(
+    spark: SparkSession, data_dir: str, *, allowed: Sequence[str] = (SUCCESS,), failed: Sequence[str] = (FAILED,)
+) -> DataFrame:
+    """Say for every run that a controller launched whether it completed, failed or is still awaited."""
+    log = read_input(spark, data_dir, "task_instances")
+    return triggered_runs(read_input(spark, data_dir, "dag_tasks"), log, allowed, failed)
+
+
 def trigger_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every workflow that a controller launches, directly or through others, with the distance."""
     links = read_input(spark, data_dir, "dag_tasks").select("dag_id", "trigger_dag_id").dropna()

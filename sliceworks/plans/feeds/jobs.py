@@ -21,7 +21,7 @@ from sliceworks.operators.rates import (
     parse_rate_documents,
 )
 from sliceworks.operators.readiness import first_landings
-from sliceworks.session import io_parallelism, side_by_side
+from sliceworks.parallel import side_by_side, task_count
 from sliceworks.sources.http import Answer, Client, fetch_urls, replay_client
 from sliceworks.sources.inputs import read_input
 from sliceworks.sources.objects import OBJECT
@@ -113,7 +113,7 @@ def fetch_urls_with_retries(
         retries=retries,
         timeout=timeout,
         retry_delay=retry_delay,
-        max_in_flight=max_in_flight or io_parallelism(spark),
+        max_in_flight=max_in_flight or task_count(spark),
         drop=["recorded"],
     )
 

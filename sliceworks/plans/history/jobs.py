@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sliceworks.functions.states import FAILED, FAILURES, UP_FOR_RETRY, in_state
 from sliceworks.operators import history
 from sliceworks.operators.callables import run_sql
 from sliceworks.operators.dependencies import trigger_verdicts
-from sliceworks.operators.history import RUN
-from sliceworks.operators.policies import audit_depends_on_past, audit_retries
+from sliceworks.operators.history import RUN, TASK, TASK_RUN, distinct_attempts
+from sliceworks.operators.joins import skew_join
+from sliceworks.operators.policies import audit_depends_on_past, audit_retries, overdue_attempts
+from sliceworks.plans.defaults import AS_OF
 from sliceworks.sources.inputs import read_input
 
 TASKS_OF_ONE_RUN = """
@@ -21,6 +26,9 @@ TASKS_OF_ONE_RUN = """
     GROUP BY task_id"""
 ONE_RUN = {"table": "task_instances", "ds": "2024-02-29", "dag_id": "warehouse_shard_sync"}
 
+# Seconds after which a task that shows no sign of life is usually given up.
+STALL_GRACE_S = 300
+
 
 def run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every run: its tasks by latest state, its overall status and its time span."""
@@ -53,6 +61,30 @@ def depends_on_past_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_depends_on_past(log, read_input(spark, data_dir, "dags"))
 
 
+def stalled_attempts(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, grace_s: int = STALL_GRACE_S
+) -> DataFrame:
+    """Find the attempts that have been running for so long that their worker has probably died."""
+    return overdue_attempts(read_input(spark, data_dir, "task_instances"), as_of, grace_s)
+
+
+def owner_failure_digest(spark: SparkSession, data_dir: str, *, unowned: str = "unowned") -> DataFrame:
+    """Sum up each team's failures and retries per logical date, to send one notice instead of one for each.
+
+    The digest quotes the failure that was logged last.
+    """
+    failures = read_input(spark, data_dir, "task_instances").filter(in_state(*FAILURES))
+    attempts = distinct_attempts(failures, *TASK_RUN, "state", "logged_at", "message")
+    owned = skew_join(attempts, read_input(spark, data_dir, "dags").select("dag_id", "owner"), ["dag_id"], "left")
+    last = F.max(F.struct("logged_at", "attempt_id", *TASK, "message"))
+    return owned.groupBy(F.coalesce("owner", F.lit(unowned)).alias("owner"), "dt").agg(
+        F.count_distinct("dag_id").alias("n_workflows"),
+        F.count_if(in_state(FAILED)).alias("n_failed"),
+        F.count_if(in_state(UP_FOR_RETRY)).alias("n_retried"),
+        *(last[name].alias(f"last_{name}") for name in (*TASK, "message")),
+    )
+
+
 def adhoc_history_query(
     spark: SparkSession,
     data_dir: str,

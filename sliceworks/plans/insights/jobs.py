@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sliceworks.functions.macros import day_text
 from sliceworks.functions.states import FAILURES, SUCCESS, in_state
 from sliceworks.functions.text import mask_numbers
 from sliceworks.functions.times import SECOND, micros_between
@@ -15,6 +15,7 @@ from sliceworks.operators.effects import EffectsModel, Factor, fit_effects
 from sliceworks.operators.history import TASK, TASK_RUN, distinct_attempts
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.messages import message_causes
+from sliceworks.operators.profiles import frequent_values, profile_columns, quantiles
 from sliceworks.sources.inputs import read_input
 from sliceworks.workspace import materialize, work_folder
 
@@ -34,59 +35,27 @@ FAILURE_FACTORS = (
     Factor(TASK, prior=1),
 )
 
-# A rank error of at most 0.05 percent, and a distinct count with a standard error of 0.8 percent.
-_QUANTILE_ACCURACY = 2000
-_SKETCH_BITS = 14
-
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail durations of each workflow's successful attempts, in microseconds."""
     successes = read_input(spark, data_dir, "task_instances").filter(in_state(SUCCESS))
     duration = micros_between("start_ts", "end_ts").alias("duration")
     attempts = distinct_attempts(successes.filter("end_ts >= start_ts"), "dag_id", duration)
-    estimates = F.percentile_approx("duration", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return attempts.groupBy("dag_id").agg(
-        F.count("*").alias("n_attempts"), *(estimates[n].alias(name) for n, name in enumerate(QUANTILES))
-    )
-
+    return attempts.groupBy("dag_id").agg(F.count("*").alias("n_attempts"), *quantiles("duration", **QUANTILES))
 
-def history_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows and nulls, and estimate distinct values, of the log's main columns per day and overall.
 
-    The log is read once: the overall figures are merged from the daily sketches.
-    """
-
-    def profile(name: str) -> Column:
-        # Values are hashed first, because the sketch would ignore empty text.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
-        n_nulls = F.count_if(F.isnull(name))
-        return F.struct(F.lit(name).alias("column_name"), n_nulls.alias("n_nulls"), sketch.alias("sketch"))
-
-    return (
-        read_input(spark, data_dir, "task_instances")
-        .groupBy("dt")
-        .agg(F.count("*").alias("n_rows"), F.array(*map(profile, PROFILED_COLUMNS)).alias("profiles"))
-        .select("dt", "n_rows", F.inline("profiles"))
-        .withColumn("ds", F.explode(F.array(day_text("dt"), F.lit("all"))))
-        .groupBy("ds", "column_name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_nulls").alias("n_nulls"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
-        )
-    )
+def history_column_profile(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = PROFILED_COLUMNS
+) -> DataFrame:
+    """Count rows and nulls, and estimate distinct values, of the log's main columns per day and overall."""
+    return profile_columns(read_input(spark, data_dir, "task_instances"), columns)
 
 
 def frequent_failure_messages(spark: SparkSession, data_dir: str, *, min_percent: float = 1) -> DataFrame:
-    """Find the headlines that dominate the failure messages, ignoring the numbers in them.
-
-    Counting is partially aggregated before the shuffle, so it can afford to be exact.
-    """
+    """Find the headlines that dominate the failure messages, ignoring the numbers in them."""
     headline = mask_numbers(F.substring_index("message", "\n", 1)).alias("pattern")
     attempts = distinct_attempts(_failures_with_message(spark, data_dir), headline)
-    counts = attempts.groupBy("pattern").agg(F.count("*").alias("approx_count"))
-    total = counts.agg(F.sum("approx_count")).scalar()
-    return counts.filter(F.col("approx_count") * 100 >= total * min_percent)
+    return frequent_values(attempts, "pattern", min_percent).withColumnRenamed("count", "approx_count")
 
 
 def failure_message_groups(spark: SparkSession, data_dir: str, *, min_variants: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sliceworks.functions.responses import response_check
 from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.operators import readiness
-from sliceworks.operators.history import RUN, distinct_attempts
+from sliceworks.operators.history import RUN, TASK, distinct_attempts
 from sliceworks.operators.intervals import daily_workflows, interval_spine
 from sliceworks.plans.defaults import AS_OF
 from sliceworks.sources.files import fail_on_error
@@ -34,6 +34,24 @@ def file_sensor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readiness.file_outcomes(waits, read_input(spark, data_dir, "stored_objects"), OBJECT)
 
 
+def sensor_poke_cost(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
+    """Sum up how long each sensor waited and how often it poked, to find those that should give up their slot.
+
+    A sensor pokes when it starts and after each full interval, until it is answered or times out.
+    """
+    waits = read_input(spark, data_dir, "sensor_waits")
+    feed_waits = readiness.waits_with_deadline(waits, "http")
+    feeds = readiness.first_passing_poll(
+        feed_waits, read_input(spark, data_dir, "feed_responses"), response_check(needle)
+    ).withColumnRenamed("passed_at", "ready_at")
+
+    file_waits = readiness.waits_with_deadline(waits, "file", "object")
+    outcomes = readiness.file_outcomes(file_waits, read_input(spark, data_dir, "stored_objects"), OBJECT)
+    ready_at = F.when(F.col("outcome") == "already_there", F.col("started_at")).otherwise(F.col("arrived_at"))
+    files = file_waits.join(outcomes, "wait_id").withColumn("ready_at", ready_at)
+    return readiness.poke_cost(feeds.unionByName(files, allowMissingColumns=True), [*TASK, "kind"])
+
+
 def expected_objects_present(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Look up every file that a sensor expects in the object store. A failed lookup fails the job."""
     writes = read_input(spark, data_dir, "stored_objects")

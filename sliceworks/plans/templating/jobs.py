@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sliceworks.functions.macros import ds_format
 from sliceworks.functions.times import days_ago
-from sliceworks.operators.columns import date_macros, interval_bounds
+from sliceworks.operators.columns import date_macros, interval_bounds, with_document
 from sliceworks.operators.history import TASK
 from sliceworks.operators.templates import render_commands
 from sliceworks.operators.values import lookup_variables
 from sliceworks.sources.inputs import read_input
 
+RUN_OPTIONS = "reason string, full boolean"
+
 
 def render_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the date macros, workflow id and global settings into every command, for every recorded run."""
@@ -50,3 +53,12 @@ def lookup_task_variables(spark: SparkSession, data_dir: str, *, default: str =
     """Give every task the global setting that it reads, or a default if there is no such setting."""
     tasks = read_input(spark, data_dir, "dag_tasks").select(*TASK, "variable_key")
     return lookup_variables(tasks, read_input(spark, data_dir, "global_variables"), default=default)
+
+
+def run_conf_options(spark: SparkSession, data_dir: str, *, schema: str = RUN_OPTIONS) -> DataFrame:
+    """Decode the JSON options that callers passed to runs, flagging those that are not ``valid`` for a schema.
+
+    Runs without options are left out, and an option that was not given is null.
+    """
+    runs = read_input(spark, data_dir, "dag_runs").filter("trim(conf) <> ''")
+    return with_document(runs, "conf", schema).select("run_id", F.isnotnull("document").alias("valid"), "document.*")

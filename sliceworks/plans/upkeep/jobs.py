@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sliceworks.functions.macros import day_text
 from sliceworks.operators.history import ATTEMPT_ORDER, TASK_RUN, distinct_attempts
 from sliceworks.operators.routing import merge_branches, split_by_time, weekday_gate
+from sliceworks.parallel import side_by_side
 from sliceworks.plans.defaults import THREE_DELIVERIES
-from sliceworks.session import side_by_side
 from sliceworks.sources.backfill import backfill
 from sliceworks.sources.inputs import SCHEMAS, read_input
 from sliceworks.sources.tables import by_day, by_month, create_table

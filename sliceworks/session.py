@@ -1,13 +1,10 @@
-"""Spark sessions with the settings that suit this library, and helpers to use one well."""
+"""Spark sessions with the settings that suit this library."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -44,8 +41,6 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
-MAX_CONCURRENT_STEPS = 8
-
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for ``spark-submit``, which supplies the master, sizing and shared folder."""
@@ -65,15 +60,3 @@ def _session(settings: Mapping[str, str]) -> SparkSession:
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside one JVM on this machine."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
-def io_parallelism(spark: SparkSession) -> int:
-    """How many tasks to use where rows are tiny but each stands for a file or a request."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]

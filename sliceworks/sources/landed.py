@@ -16,8 +16,8 @@ from sliceworks.functions.csv import csv_fields, csv_records
 from sliceworks.functions.text import is_decimal, is_integer, split_lines
 from sliceworks.operators.columns import with_document
 from sliceworks.operators.constraints import check_types
-from sliceworks.session import side_by_side
-from sliceworks.sources.files import read_chunks, read_files, spread
+from sliceworks.parallel import side_by_side, spread
+from sliceworks.sources.files import read_chunks, read_files
 from sliceworks.sources.loads import LoadTable
 from sliceworks.workspace import cached, materialize_counting
 

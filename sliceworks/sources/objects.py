@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sliceworks import folders
 from sliceworks.functions.text import replace_text
 from sliceworks.operators.latest import keep_latest
-from sliceworks.sources.files import list_files, spread, stat_files, write_files
+from sliceworks.parallel import spread
+from sliceworks.sources.files import list_files, stat_files, write_files
 
 OBJECT = ["bucket", "object_key"]
 

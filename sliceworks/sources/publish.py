@@ -22,6 +22,8 @@ def publish(spark: SparkSession, export: str, destination: str) -> str:
     Returns the release's folder. Earlier releases are kept, as is a receipt for every file.
     """
     export, destination = folders.qualified(spark, export), folders.qualified(spark, destination)
+    if not folders.exists(spark, export):
+        raise PublishError(f"{export} is missing")
     release = uuid.uuid4().hex
     folders.make(spark, f"{destination}/{release}")
     parts = list_files(spark, export).filter(name_matches("relative_path", "part-*"))

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from sliceworks import folders
 from sliceworks.functions import is_true
 from sliceworks.operators.constraints import ConstraintViolation, check_key, check_types
+from sliceworks.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 from sliceworks.operators.latest import keep_latest
-from sliceworks.session import side_by_side
+from sliceworks.parallel import side_by_side
 from sliceworks.workspace import no_rows, observe_metrics
 
 Slice = date | int | str | None
@@ -120,17 +121,11 @@ class Table:
 
     def scan(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """All rows, or those of some slices, in no set order. Valid until the table next changes."""
-        paths = [self.path]
-        if slices is not None:
-            paths = [self._folder(name) for name in sorted(_slice_names(slices) & self.slices())]
-        if not paths:
-            return no_rows(self.spark, self._layout).select(*self.columns)
-        reader = self.spark.read.schema(self._layout).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return self._read(slices).select(*self.columns)
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without checking them, and return the slices that got any."""
-        return self._write(self._arranged(rows), "append")
+        return self._write(self._grouped(self._with_slice(rows)), "append")
 
     def insert_rows(self, rows: DataFrame) -> None:
         """Add rows under the table's types and key. If any row breaks them, nothing is written."""
@@ -154,11 +149,12 @@ class Table:
         slices that have rows are replaced. The rows must not be read from this table, so that a restart
         can compute them again.
         """
-        if slices is None:
-            self._overwrite(self._arranged(rows), set())
-        else:
-            names = _slice_names(slices)
-            self._overwrite(self._arranged(rows, within=names), names)
+        sliced, names = self._with_slice(rows), _slice_names(slices or ())
+        if slices is not None:
+            stray = F.concat(F.lit("a row lies outside the slices being replaced: "), self._slice_name())
+            checked = F.when(self._in_slices(names), F.col(self.slicing.column)).otherwise(F.raise_error(stray))
+            sliced = sliced.withColumn(self.slicing.column, checked)
+        self._overwrite(self._grouped(sliced), names)
 
     def fill_once(self, rows: DataFrame) -> None:
         """Give a new table its first contents. Once that has succeeded, this does nothing."""
@@ -179,14 +175,21 @@ class Table:
         self._merge(rows, lambda stored, new: keep_latest(stored.unionByName(new), self.key, order_by))
 
     def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which the condition is true. Rows for which it is unknown stay."""
-        touched = self._slices_of(self.scan().filter(condition))
-        self._rewrite(self.scan(touched).filter(~is_true(condition)), touched)
+        """Delete the rows for which the condition is true, without a shuffle. Where it is unknown they stay."""
+        stored = self._read()
+        touched = self._slices_of(stored.filter(condition))
+        self._rewrite(stored.filter(self._in_slices(touched) & ~is_true(condition)), touched)
+
+    def delete_matching(self, doomed: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        """Delete the rows that equal a row of ``doomed`` in all of its columns. Nulls equal nothing.
 
-    def delete_matching(self, doomed: DataFrame) -> None:
-        """Delete the rows that equal a row of ``doomed`` in all of its columns. Nulls equal nothing."""
-        touched = self._slices_of(self.scan().join(doomed, doomed.columns, "left_semi"))
-        self._rewrite(self.scan(touched).join(doomed, doomed.columns, "left_anti"), touched)
+        The table is shuffled only if ``doomed`` turns out to be too large to broadcast.
+        """
+        stored, is_small = self._read(), fits_broadcast(doomed, max_broadcast_bytes)
+        keys = F.broadcast(doomed) if is_small else doomed
+        touched = self._slices_of(stored.join(keys, keys.columns, "left_semi"))
+        kept = stored.filter(self._in_slices(touched)).join(keys, keys.columns, "left_anti")
+        self._rewrite(kept if is_small else self._grouped(kept), touched)
 
     def finish_interrupted_change(self) -> None:
         """Apply rows that were staged, but perhaps not fully written, before a stop."""
@@ -201,12 +204,12 @@ class Table:
         """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``."""
         incoming = incoming.select(*self.columns)
         if self.slices():
-            touched = self._slices_of(incoming)
-            self._rewrite(combine(self.scan(touched), incoming), touched)
+            touched = self._slices_of(self._with_slice(incoming))
+            self._rewrite(self._grouped(self._with_slice(combine(self.scan(touched), incoming))), touched)
         else:
             self.overwrite_slices(combine(self.scan([]), incoming))
 
-    def _rewrite(self, rows: DataFrame, slices: set[str]) -> None:
+    def _rewrite(self, grouped: DataFrame, slices: set[str]) -> None:
         """Replace slices with rows derived from them.
 
         An overwrite drops a slice just before its replacement is in place. So the rows are first staged
@@ -214,12 +217,11 @@ class Table:
         """
         if not slices:
             return
-        arranged = self._arranged(rows, within=slices)
         if slices.isdisjoint(self.slices()):
-            self._overwrite(arranged, slices)
+            self._overwrite(grouped, slices)
             return
         stage = folders.ScratchFolder(self.spark, f"{self.path}/_staged")
-        arranged.sortWithinPartitions(self.slicing.column).write.mode("append").parquet(stage.path)
+        grouped.sortWithinPartitions(self.slicing.column).write.mode("append").parquet(stage.path)
         note = json.dumps({"staged": stage.path, "slices": sorted(slices)})
         folders.write_note(self.spark, self._pending_note, note)
         self._apply_staged(stage.path, slices)
@@ -229,34 +231,37 @@ class Table:
         self._overwrite(self.spark.read.schema(self._layout).parquet(staged), slices)
         folders.write_note(self.spark, self._pending_note, "")
 
-    def _overwrite(self, arranged: DataFrame, slices: set[str]) -> None:
+    def _overwrite(self, grouped: DataFrame, slices: set[str]) -> None:
         """Overwrite the slices that have rows, and empty the rest of ``slices``."""
 
         def clear(name: str) -> None:
             self.scan([]).drop(self.slicing.column).write.mode("overwrite").parquet(self._folder(name))
 
-        unfilled = slices - self._write(arranged, "overwrite")
+        unfilled = slices - self._write(grouped, "overwrite")
         if unfilled:
             side_by_side(self.spark, *(partial(clear, name) for name in unfilled & self.slices()))
 
-    def _write(self, arranged: DataFrame, mode: str) -> set[str]:
+    def _write(self, grouped: DataFrame, mode: str) -> set[str]:
         """Append to, or overwrite, the slices that have rows, and return them."""
 
         def write(rows: DataFrame) -> None:
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(self.slicing.column).parquet(self.path)
 
-        return set(observe_metrics(arranged, write, filled=F.collect_set(self._slice_name()))["filled"])
+        return set(observe_metrics(grouped, write, filled=F.collect_set(self._slice_name()))["filled"])
 
-    def _arranged(self, rows: DataFrame, within: set[str] | None = None) -> DataFrame:
+    def _read(self, slices: Collection[Slice] | None = None) -> DataFrame:
+        """Rows with their slice column. Only the folders of the given slices are listed."""
+        paths = [self.path]
+        if slices is not None:
+            paths = [self._folder(name) for name in sorted(_slice_names(slices) & self.slices())]
+        if not paths:
+            return no_rows(self.spark, self._layout)
+        return self.spark.read.schema(self._layout).option("basePath", self.path).parquet(*paths)
+
+    def _grouped(self, sliced: DataFrame) -> DataFrame:
         """Rows grouped by slice for writing. Spark splits large slices and packs small ones."""
-        column = self.slicing.column
-        sliced = self._with_slice(rows)
-        if within is not None:
-            name = self._slice_name()
-            stray = F.raise_error(F.concat(F.lit("a row lies outside the slices being replaced: "), name))
-            sliced = sliced.withColumn(column, F.when(name.isin(*within), F.col(column)).otherwise(stray))
-        return sliced if self.slicing == UNSLICED else sliced.hint("rebalance", column)
+        return sliced if self.slicing == UNSLICED else sliced.hint("rebalance", self.slicing.column)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(name).cast(self._layout[name].dataType) for name in self.columns))
@@ -264,8 +269,11 @@ class Table:
             return typed
         return typed.withColumn(self.slicing.column, F.expr(self.slicing.expression))
 
-    def _slices_of(self, rows: DataFrame) -> set[str]:
-        return {name for (name,) in self._with_slice(rows).select(self._slice_name()).distinct().collect()}
+    def _slices_of(self, sliced: DataFrame) -> set[str]:
+        return {name for (name,) in sliced.select(self._slice_name()).distinct().collect()}
+
+    def _in_slices(self, names: set[str]) -> Column:
+        return self._slice_name().isin(*names)
 
     def _slice_name(self) -> Column:
         return F.coalesce(F.col(self.slicing.column).cast("string"), F.lit(_NULL_SLICE))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sliceworks.functions.times import instant
 from sliceworks.operators.routing import split_by_time
-from sliceworks.session import side_by_side
+from sliceworks.parallel import side_by_side
 from sliceworks.sources.loads import LoadTable
 from sliceworks.streaming import run_until_idle
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sliceworks.functions import is_true
 from sliceworks.operators.constraints import has_key
-from sliceworks.session import side_by_side
+from sliceworks.parallel import side_by_side
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.tables import Table
 from sliceworks.workspace import cached

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sliceworks import folders
 from sliceworks.operators.columns import with_document
+from sliceworks.parallel import spread
 from sliceworks.sources.tables import by_hash, create_table
 from sliceworks.streaming.sinks import checked_sink, parquet_sink
 
@@ -84,7 +85,9 @@ class ChangeTable:
         key = ["message_key"]
         self._table = create_table(messages.sparkSession, f"{folder}/rows", layout, key, by_hash(key, shards))
         usable = F.expr("message_key IS NOT NULL AND (payload IS NULL OR document IS NOT NULL)")
-        self.writer = checked_sink(with_document(messages, "payload", schema), folder, usable, self._take_in)
+        # A topic keeps all messages of a busy key in one partition, so they are dealt out before decoding.
+        decoded = with_document(spread(messages), "payload", schema)
+        self.writer = checked_sink(decoded, folder, usable, self._take_in)
 
     def scan(self) -> DataFrame:
         """The keys that are not deleted, each with its values and the ``message_id`` they came from."""

@@ -18,7 +18,7 @@ from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.functions.times import instant, plus_seconds
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.readiness import AWAITED, arrived_within, as_awaited
-from sliceworks.session import side_by_side
+from sliceworks.parallel import side_by_side
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.tables import by_day, create_table
 from sliceworks.streaming.sinks import batch_sink

@@ -7,6 +7,7 @@ follows the first value. Here the text is parsed as a variant, which remembers e
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -38,8 +39,12 @@ def decode_json(text: ColumnOrName, schema: T.StructType) -> Column:
         value = F.when(text.rlike(_LONG_NUMBER), F.from_json(text, loose)).otherwise(document.try_cast(loose))
         return F.when(valid, value)
 
-    # Passing the variant as a lambda argument parses it once, however often it is inspected.
-    return F.transform(F.array(wrapped), decode)[0]
+    return _computed_once(wrapped, decode)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, the value is not computed again for each mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _conforms(value: Column, declared: T.DataType, nullable: bool = False) -> Column:
@@ -48,18 +53,13 @@ def _conforms(value: Column, declared: T.DataType, nullable: bool = False) -> Co
         return value.isNull() | F.is_variant_null(value) | _conforms(value, declared)
 
     kind = F.schema_of_variant(value)
-    members = value.try_cast("map<string,variant>")
     match declared:
         case T.StructType():
-            checks = (
-                _conforms(F.try_variant_get(value, f'$["{f.name}"]', "variant"), f.dataType, f.nullable)
-                for f in declared
-            )
-            fits = reduce(operator.and_, checks, members.isNotNull())
+            members = value.try_cast(T.StructType([T.StructField(f.name, T.VariantType()) for f in declared]))
+            fits = _computed_once(members, lambda found: _members_conform(found, declared))
         case T.MapType():
-            fits = F.forall(
-                F.map_values(members), lambda v: _conforms(v, declared.valueType, declared.valueContainsNull)
-            )
+            members = F.map_values(value.try_cast("map<string,variant>"))
+            fits = F.forall(members, lambda v: _conforms(v, declared.valueType, declared.valueContainsNull))
         case T.ArrayType():
             elements = value.try_cast("array<variant>")
             fits = F.forall(elements, lambda v: _conforms(v, declared.elementType, declared.containsNull))
@@ -79,3 +79,8 @@ def _conforms(value: Column, declared: T.DataType, nullable: bool = False) -> Co
         case _:
             raise TypeError(f"JSON members cannot be declared as {declared.simpleString()}")
     return is_true(fits)
+
+
+def _members_conform(members: Column, declared: T.StructType) -> Column:
+    checks = (_conforms(members[field.name], field.dataType, field.nullable) for field in declared)
+    return reduce(operator.and_, checks, members.isNotNull())

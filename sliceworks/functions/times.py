@@ -19,6 +19,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros(span: timedelta) -> int:
@@ -40,7 +41,7 @@ def midnight(moment: ColumnOrName) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in whole microseconds."""
-    return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * SECOND).cast("long")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
@@ -50,7 +51,7 @@ def epoch_micros(moment: ColumnOrName) -> Column:
 
 def from_epoch_micros(count: ColumnOrName) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return instant(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(count)
+    return instant(_EPOCH) + F.expr(_MICROSECOND) * as_column(count)
 
 
 def floor_to(count: ColumnOrName, step: int) -> Column:

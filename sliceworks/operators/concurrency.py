@@ -3,66 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
 from sliceworks.functions.times import DAY, MINUTE, epoch_micros, floor_to, from_epoch_micros
-from sliceworks.operators.history import distinct_attempts
+from sliceworks.operators.hot_groups import NEVER_HOT_ROWS, by_group_size
 
 
 def attempt_spans(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The span and the given columns of each attempt that ended after it started."""
-    return distinct_attempts(
-        log.filter(F.col("end_ts") > F.col("start_ts")),
-        *columns,
-        epoch_micros("start_ts").alias("start_us"),
-        epoch_micros("end_ts").alias("end_us"),
-    )
+    """The id, span and given columns of each row of the log that ended after it started. Copies stay."""
+    span = epoch_micros("start_ts").alias("start_us"), epoch_micros("end_ts").alias("end_us")
+    return log.filter(F.col("end_ts") > F.col("start_ts")).select("attempt_id", *columns, *span)
 
 
-def split_spans(spans: DataFrame, period_us: int) -> DataFrame:
-    """Repeat each span for every clock period it touches, with the part that lies inside.
+def split_spans(spans: DataFrame, length_us: int) -> DataFrame:
+    """Repeat each span for every clock period of some length that it touches, with the part that lies inside.
 
-    Adds ``period_start``, and the part as ``from_us`` and ``until_us``.
+    Adds the period's start as ``period_us``, and the part as ``from_us`` and ``until_us``.
     """
-    first, last = floor_to("start_us", period_us), floor_to(F.col("end_us") - 1, period_us)
-    periods = spans.withColumn("_period", F.explode(F.sequence(first, last, F.lit(period_us).cast("long"))))
-    return periods.select(
-        *spans.columns,
-        from_epoch_micros("_period").alias("period_start"),
-        F.greatest("start_us", "_period").alias("from_us"),
-        F.least("end_us", F.col("_period") + period_us).alias("until_us"),
+    first, last = floor_to("start_us", length_us), floor_to(F.col("end_us") - 1, length_us)
+    periods = spans.withColumn("period_us", F.explode(F.sequence(first, last, F.lit(length_us).cast("long"))))
+    return periods.withColumns(
+        {"from_us": F.greatest("start_us", "period_us"), "until_us": F.least("end_us", F.col("period_us") + length_us)}
     )
 
 
-def peak_concurrency(spans: DataFrame, by: Sequence[str], block_us: int = MINUTE) -> DataFrame:
+def peak_concurrency(spans: DataFrame, by: Sequence[str], never_hot_rows: int = NEVER_HOT_ROWS) -> DataFrame:
     """The ``peak`` number of spans that are open at one instant, per group and calendar ``day``.
 
-    Starts and ends are netted per instant and swept block by block. A block is then reduced to its net
-    change and its highest rise, so a busy group costs its last task only one row per block of a day.
+    Rows that are equal in all columns count once.
     """
-    group_day = [*by, "day"]
-    changes = F.array(
-        F.struct(F.col("from_us").alias("at_us"), F.lit(1).alias("change")),
-        F.struct(F.col("until_us").alias("at_us"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        split_spans(spans, DAY)
-        .select(*by, F.col("period_start").cast("date").alias("day"), F.inline(changes))
-        .groupBy(*group_day, "at_us")
+    group = [*by, "period_us"]
+    parts = split_spans(spans, DAY).drop("start_us", "end_us")
+    peaks = by_group_size(parts, group, partial(_sweep, group), partial(_sweep_by_minute, group), never_hot_rows)
+    return peaks.select(*by, from_epoch_micros("period_us").cast("date").alias("day"), "peak")
+
+
+def _changes(group: Sequence[str], parts: DataFrame) -> DataFrame:
+    """A ``change`` of +1 where each distinct part starts, and of -1 where it ends."""
+    start = F.struct(F.col("from_us").alias("at_us"), F.lit(1).alias("change"))
+    end = F.struct(F.col("until_us").alias("at_us"), F.lit(-1).alias("change"))
+    return parts.distinct().select(*group, F.inline(F.array(start, end)))
+
+
+def _total_so_far(column: str, partition: Sequence[str], *order_by: str) -> Column:
+    rows = Window.partitionBy(*partition).orderBy(*order_by)
+    return F.sum(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _sweep(group: Sequence[str], parts: DataFrame) -> DataFrame:
+    """Peaks after a single shuffle, which brings each group's day together."""
+    changes = _changes(group, parts.repartition(*group))
+    levels = changes.withColumn("n_open", _total_so_far("change", group, "at_us", "change"))
+    return levels.groupBy(*group).agg(F.max("n_open").alias("peak"))
+
+
+def _sweep_by_minute(group: Sequence[str], parts: DataFrame) -> DataFrame:
+    """Peaks of days that are too busy for one task.
+
+    Changes are netted per instant and swept minute by minute. Each minute is then reduced to its net
+    change and its highest rise, so the last task sees only one row per minute.
+    """
+    minutes = (
+        _changes(group, parts)
+        .groupBy(*group, "at_us")
         .agg(F.sum("change").alias("change"))
-        .withColumn("block", floor_to("at_us", block_us))
-    )
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    within = Window.partitionBy(*group_day, "block").orderBy("at_us").rowsBetween(*so_far)
-    blocks = (
-        instants.withColumn("rise", F.sum("change").over(within))
-        .groupBy(*group_day, "block")
+        .withColumn("minute", floor_to("at_us", MINUTE))
+        .withColumn("rise", _total_so_far("change", [*group, "minute"], "at_us"))
+        .groupBy(*group, "minute")
         .agg(F.sum("change").alias("net"), F.max("rise").alias("rise"))
     )
-    across = Window.partitionBy(*group_day).orderBy("block").rowsBetween(*so_far)
-    open_before = F.sum("net").over(across) - F.col("net")
-    highs = blocks.withColumn("high", open_before + F.col("rise"))
-    return highs.groupBy(*group_day).agg(F.max("high").alias("peak"))
+    open_before = _total_so_far("net", group, "minute") - F.col("net")
+    return minutes.withColumn("high", open_before + F.col("rise")).groupBy(*group).agg(F.max("high").alias("peak"))

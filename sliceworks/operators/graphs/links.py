@@ -6,6 +6,11 @@ written to the shared folder, so plans stay short and a lost executor repeats at
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +39,16 @@ def shortest_hops(links: DataFrame) -> DataFrame:
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with ``group_id``, the least node it is linked to in any way, and ``group_size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node is replaced by the
-    neighbour, or itself, with the lowest hash, until no links remain. The links shrink geometrically,
-    and a hub costs only a partially aggregated minimum.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node is replaced by the node with
+    the lowest hash near it, until no links remain. The links shrink geometrically, and a hub costs only a
+    partially aggregated minimum.
     """
     links = links.filter(F.col("source") != F.col("target"))
     contractions, n_links = [], 1
     while n_links:
-        ends = F.array("source", "target")
-        ranked = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(len(contractions)), end), end))
-        best = F.array_min(ranked).cast("struct<rank:bigint,node:string>")
-        leaders = materialize(
-            links.select(F.explode(ends).alias("node"), best.alias("best"))
-            .groupBy("node")
-            .agg(F.min("best")["node"].alias("leader"))
-        )
+        ranks = {f"{end}_rank": F.xxhash64(F.lit(len(contractions)), end) for end in ("source", "target")}
+        offers = links.withColumns(ranks).mapInArrow(_nearby_leaders, "node string, leader string, rank bigint")
+        leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
         contractions.append(leaders)
         contracted = _follow(_follow(links, "source", leaders), "target", leaders)
         links, n_links = materialize_counting(contracted.filter("source <> target").distinct())
@@ -62,6 +62,23 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(members, groups, ["leader"]).select("node", "group_id", "group_size")
 
 
+def _nearby_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links, the node of lowest rank that those links connect it to."""
+    for links in batches:
+        ends = pa.concat_arrays([links["source"], links["target"]])
+        ranks = pa.concat_arrays([links["source_rank"], links["target_rank"]])
+        nodes = pa.table({"node": ends, "rank": ranks}).group_by(["node", "rank"]).aggregate([]).sort_by("rank")
+        source, target = pc.index_in(ends, nodes["node"]).to_numpy().reshape(2, -1)
+        leader = np.arange(len(nodes))
+        while (leader[source] != leader[target]).any():
+            lower, higher = np.sort([leader[source], leader[target]], axis=0)
+            np.minimum.at(leader, higher, lower)
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        leaders = nodes.take(leader)
+        yield from pa.table({"node": nodes["node"], "leader": leaders["node"], "rank": leaders["rank"]}).to_batches()
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its leader, where it has one."""
     led = rows.join(leaders.toDF(column, "_leader"), column, "left")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sliceworks.functions.times import MINUTE, epoch_micros, floor_to
+from sliceworks.functions.times import epoch_micros
 from sliceworks.operators.columns import with_document
-from sliceworks.operators.running import accumulate, running_min
+from sliceworks.operators.running import accumulate, running_min, time_block
 from sliceworks.parallel import spread
 
 RATE_DOCUMENT = "base string NOT NULL, date date NOT NULL, rates map<string, decimal(18,6)> NOT NULL"
@@ -58,7 +58,7 @@ def outages(responses: DataFrame, passes: Column) -> DataFrame:
         polls,
         ["url"],
         POLL_ORDER,
-        floor_to(epoch_micros("polled_at"), MINUTE),
+        time_block(polls, epoch_micros("polled_at")),
         backwards=True,
         recovery=running_min(F.when(F.col("passes"), poll)),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
-from sliceworks.functions.times import MINUTE, floor_to
+from sliceworks.functions.times import DAY, MINUTE, floor_to
+from sliceworks.parallel import task_count
 
 
 class Running(NamedTuple):
@@ -40,6 +41,11 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def time_block(df: DataFrame, at_us: ColumnOrName) -> Column:
+    """A block for rows in time order. It cuts a day into one part per task, but not below a minute."""
+    return floor_to(at_us, max(DAY // task_count(df.sparkSession), MINUTE))
+
+
 def accumulate(
     df: DataFrame,
     keys: Sequence[str],
@@ -59,6 +65,7 @@ def accumulate(
     within = Window.partitionBy("_group", "_block").orderBy(*map(direction, order_by)).rowsBetween(*before)
     carries = {f"_carried_{name}": running for name, running in columns.items()}
 
+    # As one struct, keys that hold a null still match in the join.
     blocked = df.withColumns({"_group": F.struct(*keys), "_block": block})
     carried = (
         blocked.groupBy("_group", "_block")
@@ -69,12 +76,11 @@ def accumulate(
         name: running.combine(F.col(carry), running.aggregate(running.value).over(within))
         for name, (carry, running) in zip(columns, carries.items())
     }
-    return blocked.join(carried, ["_group", "_block"]).withColumns(results).drop("_group", "_block", *carries)
+    restored = {name: F.col("_group")[name] for name in keys}
+    return blocked.join(carried, ["_group", "_block"]).withColumns(results | restored).select(*df.columns, *columns)
 
 
-def events_in_range(
-    ranges: DataFrame, events: DataFrame, keys: Sequence[str], per: Sequence[str], block_us: int = MINUTE
-) -> DataFrame:
+def events_in_range(ranges: DataFrame, events: DataFrame, keys: Sequence[str], per: Sequence[str]) -> DataFrame:
     """Count the events of a key inside time ranges, without pairing ranges with events.
 
     ``events`` has ``at_us`` and ``ranges`` has ``from_us`` and ``to_us``, both included. Each end of
@@ -93,7 +99,7 @@ def events_in_range(
         probes.unionByName(instants, allowMissingColumns=True),
         keys,
         ["at_us", "_n"],
-        floor_to("at_us", block_us),
+        time_block(events, "at_us"),
         backwards=True,
         _ahead=running_sum("_n"),
         _next_us=running_min(F.when(F.col("_n").isNotNull(), F.col("at_us"))),

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sliceworks.functions.times import HOUR, SECOND, micros_between
+from sliceworks.functions.times import HOUR, SECOND, from_epoch_micros, micros_between
 from sliceworks.operators import priority
 from sliceworks.operators.concurrency import attempt_spans, peak_concurrency, split_spans
 from sliceworks.operators.history import RUN, distinct_attempts
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.routing import merge_branches
 from sliceworks.sources.inputs import read_input
+from sliceworks.workspace import materialize
 
 # The usual limits on what may be running at once.
 MAX_TASKS_IN_ALL = 32
@@ -39,7 +40,7 @@ def dag_limit_audit(
     """
     attempts = attempt_spans(read_input(spark, data_dir, "task_instances"), *RUN)
     runs = attempts.groupBy(*RUN).agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"))
-    measures = {"peak_tasks": attempts, "peak_runs": runs}
+    measures = {"peak_tasks": attempts.drop("dt"), "peak_runs": materialize(runs)}
     peaks = peak_concurrency(merge_branches(measures, "measure"), ["dag_id", "measure"])
     columns = (F.max(F.when(F.col("measure") == m, F.col("peak")).otherwise(0)).alias(m) for m in measures)
     verdicts = {"tasks_over": F.col("peak_tasks") > max_tasks, "runs_over": F.col("peak_runs") > max_runs}
@@ -70,7 +71,8 @@ def worker_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(wait >= 0, wait).alias("wait_us"),
     )
     starts_here = F.col("from_us") == F.col("start_us")
-    hours = split_spans(spans, HOUR).groupBy("hostname", "queue", F.col("period_start").alias("hour_start"))
+    hour_start = from_epoch_micros("period_us").alias("hour_start")
+    hours = split_spans(spans.distinct(), HOUR).groupBy("hostname", "queue", hour_start)
     return hours.agg(
         (F.sum(F.expr("double(until_us - from_us)")) / SECOND).alias("busy_s"),
         F.count_if(starts_here).alias("n_started"),

@@ -52,7 +52,7 @@ def purge_retired_dags(spark: SparkSession, data_dir: str, work_dir: str | None
     def purge(name: str) -> DataFrame:
         original = read_input(spark, data_dir, name)
         table = create_table(spark, f"{work}/{name}", SCHEMAS[name], slicing=by_month())
-        table.fill_once(original)
+        table.fill_once(original, clustered=True)
         table.delete_matching(retired)
         before, after = rows_per_day(original, "rows_before"), rows_per_day(table.scan(), "rows_after")
         return before.join(after, "ds", "left").fillna({"rows_after": 0})

@@ -156,11 +156,14 @@ class Table:
             sliced = sliced.withColumn(self.slicing.column, checked)
         self._overwrite(self._grouped(sliced), names)
 
-    def fill_once(self, rows: DataFrame) -> None:
-        """Give a new table its first contents. Once that has succeeded, this does nothing."""
-        marker = f"{self.path}/_filled"
+    def fill_once(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Give a new table its first contents. Once that has succeeded, this does nothing.
+
+        Rows that are ``clustered`` by slice already, as those of a log are by time, are not shuffled.
+        """
+        marker, sliced = f"{self.path}/_filled", self._with_slice(rows)
         if not folders.exists(self.spark, marker):
-            self.overwrite_slices(rows)
+            self._write(sliced if clustered else self._grouped(sliced), "overwrite")
             folders.write_note(self.spark, marker)
 
     def upsert_by_key(self, rows: DataFrame) -> None:

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sliceworks import folders
+from sliceworks.parallel import task_count
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch_folder(
     spark: SparkSession, path: str, schema: str, file_format: str, glob: str = "*", **options: str
 ) -> DataFrame:
-    """The rows of each new file in a folder, with its ``file_name``. Every file is read once."""
+    """The rows of each new file in a folder, with its ``file_name``. Every file is read once.
+
+    Spark would look up each new file in a task of its own. Unless the session says how many tasks to use
+    for that, it is set to one wave of them.
+    """
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
     folders.make(spark, path)
     reader = spark.readStream.format(file_format).schema(schema).options(pathGlobFilter=glob, **options)
     return reader.load(path).select("_metadata.file_name", "*")

@@ -69,7 +69,12 @@ def decode_messages(messages: DataFrame, schema: str) -> DataFrame:
     texts = messages.select(
         F.col("key").cast("string").alias("message_key"), F.col("value").cast("string").alias("payload")
     )
-    return with_document(texts, "payload", schema)
+    return _decode_payloads(texts, schema)
+
+
+def _decode_payloads(messages: DataFrame, schema: str) -> DataFrame:
+    """A topic keeps all messages of a busy key in one partition, so they are dealt out first."""
+    return with_document(spread(messages), "payload", schema)
 
 
 class ChangeTable:
@@ -85,9 +90,7 @@ class ChangeTable:
         key = ["message_key"]
         self._table = create_table(messages.sparkSession, f"{folder}/rows", layout, key, by_hash(key, shards))
         usable = F.expr("message_key IS NOT NULL AND (payload IS NULL OR document IS NOT NULL)")
-        # A topic keeps all messages of a busy key in one partition, so they are dealt out before decoding.
-        decoded = with_document(spread(messages), "payload", schema)
-        self.writer = checked_sink(decoded, folder, usable, self._take_in)
+        self.writer = checked_sink(_decode_payloads(messages, schema), folder, usable, self._take_in)
 
     def scan(self) -> DataFrame:
         """The keys that are not deleted, each with its values and the ``message_id`` they came from."""

@@ -72,9 +72,9 @@ def test_running_aggregates_carry_over_from_block_to_block(dice, backwards):
 
 def test_arrivals_are_counted_with_both_ends_of_a_wait_included(dice):
     keys = ["hot", "hot", "b", None]
-    arrivals = [(dice.choice(keys), at(30 * dice.randrange(40))) for _ in range(80)]
-    starts = [at(30 * dice.randrange(40)) for _ in range(120)]
-    waits = [(n, dice.choice(keys), t, t + timedelta(seconds=30 * dice.randrange(-2, 6))) for n, t in enumerate(starts)]
+    arrivals = [(dice.choice(keys), at(3600 * dice.randrange(40))) for _ in range(80)]
+    starts = [at(3600 * dice.randrange(40)) for _ in range(120)]
+    waits = [(n, dice.choice(keys), t, t + timedelta(hours=dice.randrange(-2, 14))) for n, t in enumerate(starts)]
     expected = []
     for wait in waits:
         _, key, start, deadline = wait
@@ -84,21 +84,23 @@ def test_arrivals_are_counted_with_both_ends_of_a_wait_included(dice):
     assert_rows(arrived_within(table, frame("k string, t timestamp_ntz", arrivals), ["k"], "t"), expected)
 
 
-def test_peaks_count_spans_in_every_day_they_cover_and_an_end_before_a_start(dice):
+@pytest.mark.parametrize("never_hot_rows", [1000, 0], ids=["no_hot_days", "some_hot_days"])
+def test_peaks_count_spans_in_every_day_they_cover_and_an_end_before_a_start(dice, never_hot_rows):
     starts = [dice.randrange(-30, 60) for _ in range(150)]
     spans = [(dice.choice(["hot", "hot", None]), start, start + dice.choice([1, 1, 2, 5, 50])) for start in starts]
     open_spans = Counter((key, hour) for key, start, end in spans for hour in range(start, end))
     peaks = Counter()
     for (key, hour), n in open_spans.items():
         peaks |= {(key, date(1970, 1, 1) + timedelta(days=hour // 24)): n}
-    table = frame("k string, start_us bigint, end_us bigint", [(k, a * HOUR, b * HOUR) for k, a, b in spans])
-    assert_rows(peak_concurrency(table, ["k"], block_us=4 * HOUR), [(*key, n) for key, n in peaks.items()])
+    rows = [(n, key, start * HOUR, end * HOUR) for n, (key, start, end) in enumerate(spans)]
+    table = frame("n int, k string, start_us bigint, end_us bigint", rows + rows[:40])
+    assert_rows(peak_concurrency(table, ["k"], never_hot_rows), [(*key, n) for key, n in peaks.items()])
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 2, 3, 10, -4], [-(2**31), 2**31 - 1, *range(600)]])
 def test_overtakers_are_counted_without_pairing_attempts(dice, weights):
     def moment():
-        return at(20 * dice.randrange(30))
+        return at(3600 * dice.randrange(30))
 
     log = [
         attempt(n, pool=dice.choice("aab"), priority_weight=weight, queued_at=moment(), start_ts=moment())
@@ -125,7 +127,7 @@ def test_top_rows_are_those_of_a_full_sort_with_nulls_last(dice, descending):
 
 
 def test_outages_are_the_stretches_of_failing_polls(dice):
-    polls = [(dice.choice("aab"), at(25 * dice.randrange(60)), n, dice.random() < 0.2) for n in range(200)]
+    polls = [(dice.choice("aab"), at(7200 * dice.randrange(60)), n, dice.random() < 0.2) for n in range(200)]
     expected = []
     for url, own in groupby(sorted(polls), key=lambda poll: poll[0]):
         stretches = [list(stretch) for _, stretch in groupby(own, key=lambda poll: poll[3])]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
 from sliceworks.plans import Job, all_jobs
 from sliceworks.session import cluster_session, local_session
+from sliceworks.sources.jdbc import Database
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parameters = job_parameters(job, options.set)
     except ValueError as problem:
         parser.error(str(problem))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("sliceworks").setLevel(logging.INFO)
     spark = local_session(options.cores) if options.cores else cluster_session()
     result = job(spark, options.data_dir, **parameters)
     if options.output:
@@ -46,7 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
-    """Turn ``NAME=VALUE`` texts into arguments of the same types as the job's defaults."""
+    """Turn ``NAME=VALUE`` texts into arguments of the same types as the job's defaults.
+
+    A database is given by its JDBC URL, code as ``module:function``, and numbers, lists and mappings as JSON.
+    """
     declared = list(inspect.signature(job).parameters.values())[2:]
     by_name = {parameter.name: parameter for parameter in declared}
     parameters = {}
@@ -59,8 +67,12 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
             parameters[name] = type(default).fromisoformat(text)
         elif isinstance(default, tuple) and isinstance(default[0], date):
             parameters[name] = [date.fromisoformat(day) for day in text.split(",") if day]
-        elif isinstance(default, str) or name == "work_dir":
+        elif isinstance(default, str) or name.endswith("_dir"):
             parameters[name] = text
+        elif name == "database":
+            parameters[name] = Database(text)
+        elif callable(default):
+            parameters[name] = pkgutil.resolve_name(text)
         else:
             parameters[name] = json.loads(text)
     return parameters

@@ -42,10 +42,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def holds(spark: SparkSession, path: str, pattern: str) -> bool:
-    """Whether some name directly inside a folder matches a glob pattern."""
-    filesystem, location = _locate(spark, f"{path}/{pattern}")
-    return bool(filesystem.globStatus(location))
+def count_entries(spark: SparkSession, path: str, pattern: str = "*") -> int:
+    """How many names directly inside a folder match a glob pattern. A file counts as its own entry."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return 0
+    return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

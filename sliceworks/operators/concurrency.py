@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
 from sliceworks.functions.times import DAY, MINUTE, epoch_micros, floor_to, from_epoch_micros
-from sliceworks.operators.hot_groups import NEVER_HOT_ROWS, by_group_size
+from sliceworks.operators.hot_groups import by_group_size
+from sliceworks.operators.running import total_so_far
 
 
 def attempt_spans(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -31,14 +32,14 @@ def split_spans(spans: DataFrame, length_us: int) -> DataFrame:
     )
 
 
-def peak_concurrency(spans: DataFrame, by: Sequence[str], never_hot_rows: int = NEVER_HOT_ROWS) -> DataFrame:
+def peak_concurrency(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``peak`` number of spans that are open at one instant, per group and calendar ``day``.
 
     Rows that are equal in all columns count once.
     """
     group = [*by, "period_us"]
     parts = split_spans(spans, DAY).drop("start_us", "end_us")
-    peaks = by_group_size(parts, group, partial(_sweep, group), partial(_sweep_by_minute, group), never_hot_rows)
+    peaks = by_group_size(parts, group, partial(_sweep, group), partial(_sweep_by_minute, group))
     return peaks.select(*by, from_epoch_micros("period_us").cast("date").alias("day"), "peak")
 
 
@@ -49,15 +50,9 @@ def _changes(group: Sequence[str], parts: DataFrame) -> DataFrame:
     return parts.distinct().select(*group, F.inline(F.array(start, end)))
 
 
-def _total_so_far(column: str, partition: Sequence[str], *order_by: str) -> Column:
-    rows = Window.partitionBy(*partition).orderBy(*order_by)
-    return F.sum(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
 def _sweep(group: Sequence[str], parts: DataFrame) -> DataFrame:
-    """Peaks after a single shuffle, which brings each group's day together."""
-    changes = _changes(group, parts.repartition(*group))
-    levels = changes.withColumn("n_open", _total_so_far("change", group, "at_us", "change"))
+    """Peaks of days that fit in one task. At the same instant, ends come before starts."""
+    levels = _changes(group, parts).withColumn("n_open", total_so_far("change", group, ["at_us", "change"]))
     return levels.groupBy(*group).agg(F.max("n_open").alias("peak"))
 
 
@@ -72,9 +67,9 @@ def _sweep_by_minute(group: Sequence[str], parts: DataFrame) -> DataFrame:
         .groupBy(*group, "at_us")
         .agg(F.sum("change").alias("change"))
         .withColumn("minute", floor_to("at_us", MINUTE))
-        .withColumn("rise", _total_so_far("change", [*group, "minute"], "at_us"))
+        .withColumn("rise", total_so_far("change", [*group, "minute"], ["at_us"]))
         .groupBy(*group, "minute")
         .agg(F.sum("change").alias("net"), F.max("rise").alias("rise"))
     )
-    open_before = _total_so_far("net", group, "minute") - F.col("net")
+    open_before = total_so_far("net", group, ["minute"]) - F.col("net")
     return minutes.withColumn("high", open_before + F.col("rise")).groupBy(*group).agg(F.max("high").alias("peak"))

@@ -20,7 +20,7 @@ from sliceworks.workspace import materialize
 def trigger_verdicts(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
     """Every trigger rule over each task's upstream states in each run; ``fires`` is the task's own rule.
 
-    Tasks without an attempt are judged too, since a rule that does not hold is why they have none.
+    Tasks without an attempt are assessed too, since a rule that does not hold is why they have none.
     """
     states = latest_attempts(log, "state").withColumnRenamed("task_id", "upstream_task_id")
     links = for_each_run(upstream_links(dag_tasks, "trigger_rule"), log)

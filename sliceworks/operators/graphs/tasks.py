@@ -12,7 +12,8 @@ from sliceworks.operators.history import RUN, TASK, TASK_RUN
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.workspace import materialize
 
-IN_TASK_LIMIT = 20_000
+IN_TASK_LIMIT = 100_000
+"""The tasks and upstream names that one row may hold, which come to a few megabytes."""
 
 Algorithm = Callable[[DataFrame, Sequence[str]], DataFrame]
 

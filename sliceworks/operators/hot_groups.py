@@ -16,19 +16,18 @@ NEVER_HOT_ROWS = 10_000
 """A group up to this size is not worth splitting, whatever its share of the rows."""
 
 
-def by_group_size(
-    rows: DataFrame, group: Sequence[str], whole: Plan, in_parts: Plan, never_hot_rows: int = NEVER_HOT_ROWS
-) -> DataFrame:
+def by_group_size(rows: DataFrame, group: Sequence[str], whole: Plan, in_parts: Plan) -> DataFrame:
     """Apply ``in_parts`` to the rows of hot groups and ``whole`` to all others, and stack the results.
 
-    A group is hot if it holds more than half of a task's fair share of the rows. So ``whole`` may keep a
-    group in one task, and the list of hot groups has at most two entries per task and can be broadcast.
+    A group is hot if it holds more than half of a task's fair share of the rows. The list of hot groups
+    therefore has at most two entries per task, and can be broadcast. ``whole`` gets its rows partitioned
+    by group, so however often it groups or sorts within a group, it needs no further shuffle.
     """
     keyed = rows.withColumn("_group", F.struct(*group))
     sizes = keyed.groupBy("_group").count()
-    limit = F.greatest(F.sum("count") / (2 * task_count(rows.sparkSession)), F.lit(never_hot_rows))
+    limit = F.greatest(F.sum("count") / (2 * task_count(rows.sparkSession)), F.lit(NEVER_HOT_ROWS))
     hot, n_hot = materialize_counting(sizes.filter(F.col("count") > sizes.agg(limit).scalar()))
     if not n_hot:
-        return whole(rows)
+        return whole(rows.repartition(*group))
     cold_rows, hot_rows = (keyed.join(F.broadcast(hot), "_group", how).drop("_group") for how in ("anti", "semi"))
-    return whole(cold_rows).unionByName(in_parts(hot_rows))
+    return whole(cold_rows.repartition(*group)).unionByName(in_parts(hot_rows))

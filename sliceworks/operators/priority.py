@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceworks.functions.times import epoch_micros
-from sliceworks.operators.history import distinct_attempts
-from sliceworks.operators.running import events_in_range
-from sliceworks.workspace import materialize
+from sliceworks.operators.hot_groups import by_group_size
+from sliceworks.operators.running import accumulate, running_sum, time_block, total_so_far
+from sliceworks.parallel import task_count
 
-_SALTS = 256
 _MAX_LISTED_WEIGHTS = 256
 
 
@@ -24,46 +23,71 @@ def top_by_priority(
     tie_break: Sequence[str],
     descending: bool = False,
 ) -> DataFrame:
-    """Keep each group's first ``slots`` rows, lowest weight first, numbered in ``slot_no``.
+    """Keep each group's first ``slots`` distinct rows, lowest weight first, numbered in ``slot_no``.
 
-    Nulls come last, and ``tie_break`` should identify a row. Each group is first ranked in many
-    shares, so the final ranking sees only the shares' winners however large the group is.
+    Nulls come last, and ``tie_break`` should identify a row. A hot group is first ranked in many shares,
+    so its final ranking sees only the shares' winners.
     """
     by_weight = F.desc_nulls_last(weight) if descending else F.asc_nulls_last(weight)
     order = [by_weight, *map(F.asc_nulls_last, tie_break)]
+    share = F.pmod(F.xxhash64(*tie_break), F.lit(task_count(df.sparkSession)))
 
-    def winners(rows: DataFrame, *share: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group, *share).orderBy(*order))
+    def winners(rows: DataFrame, *within: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
         return rows.withColumn("slot_no", place).filter(F.col("slot_no") <= slots)
 
-    return winners(winners(df, F.pmod(F.xxhash64(*tie_break), F.lit(_SALTS))))
+    return by_group_size(
+        df,
+        group,
+        whole=lambda rows: winners(rows.distinct()),
+        in_parts=lambda rows: winners(winners(rows.distinct(), share)),
+    )
 
 
 def overtaken_attempts(log: DataFrame) -> DataFrame:
     """For each attempt, ``n_overtakers``: those of its pool and a greater weight started while it waited.
 
-    Attempts are never paired. One weight exceeds another exactly when, at the highest bit in which
-    their ranks differ, it has the 1. So for each bit an attempt joins the line of those that share its
-    higher bits, as an overtaker if its own bit is 1 and as a waiter if it is 0, and each waiter counts
-    the starts in its lines.
+    Attempts are never paired. A running count of the possible overtakers is read where a wait begins and
+    where it ends, and the difference is how many of them started in between.
+    """
+    started = log.dropna(subset=["pool", "priority_weight", "start_ts"])
+    rank, n_bits = _weight_rank(started)
+    times = epoch_micros("queued_at").alias("queued_us"), epoch_micros("start_ts").alias("start_us")
+    line, order = ["pool", "line"], ["at_us", "n_starts"]
+
+    def whole(attempts: DataFrame) -> DataFrame:
+        return _read_off(_marks(attempts, rank, n_bits).withColumn("so_far", total_so_far("n_starts", line, order)))
+
+    def in_parts(attempts: DataFrame) -> DataFrame:
+        marks = _marks(attempts, rank, n_bits)
+        return _read_off(accumulate(marks, line, order, time_block(marks, "at_us"), so_far=running_sum("n_starts")))
+
+    return by_group_size(started.select("attempt_id", "pool", "priority_weight", *times), ["pool"], whole, in_parts)
+
+
+def _marks(attempts: DataFrame, rank: Column, n_bits: int) -> DataFrame:
+    """The instants at which each attempt adds to a running count, or reads one with a ``sign``.
+
+    One weight exceeds another exactly when, at the highest bit in which their ranks differ, it has the 1.
+    So for each bit an attempt joins the ``line`` of those that share its higher bits: as an overtaker if
+    its own bit is 1, and as a waiter if it is 0.
     """
-    started = log.filter("pool IS NOT NULL AND priority_weight IS NOT NULL AND start_ts IS NOT NULL")
-    times = epoch_micros("queued_at").alias("queued_us"), epoch_micros("start_ts").alias("at_us")
-    attempts = materialize(distinct_attempts(started, "pool", "priority_weight", *times))
-    rank, n_bits = _weight_rank(attempts)
+
+    def mark(at_us: Column, n_starts: int, sign: int) -> Column:
+        return F.struct(at_us.alias("at_us"), F.lit(n_starts).alias("n_starts"), F.lit(sign).alias("sign"))
+
     # The leading 1 keeps the lines of different bits apart.
     prefixes = F.array(*(F.shiftright(rank + (1 << n_bits), bit) for bit in range(n_bits)))
-    lined_up = attempts.withColumn("prefix", F.explode(prefixes)).withColumns(
-        {"line": F.shiftright("prefix", 1), "overtakes": F.col("prefix").bitwiseAND(1) == 1}
-    )
-    waits = (
-        lined_up.withColumns({"from_us": F.col("queued_us") + 1, "to_us": F.col("at_us") - 1})
-        .filter(~F.col("overtakes"))
-        .filter(F.col("from_us") <= F.col("to_us"))
-    )
-    per = ["attempt_id", "pool", "priority_weight"]
-    counted = events_in_range(waits, lined_up.filter("overtakes"), ["pool", "line"], per)
-    return counted.filter(F.col("n_events") > 0).select(*per, F.col("n_events").alias("n_overtakers"))
+    after_queueing, start = F.col("queued_us") + 1, F.col("start_us")
+    as_overtaker, as_waiter = F.array(mark(start, 1, 0)), F.array(mark(after_queueing, 0, -1), mark(start, 0, 1))
+    marks = F.when(F.col("prefix").bitwiseAND(1) == 1, as_overtaker).when(after_queueing < start, as_waiter)
+    lined_up = attempts.distinct().withColumn("prefix", F.explode(prefixes))
+    return lined_up.select("*", F.shiftright("prefix", 1).alias("line"), F.inline(marks))
+
+
+def _read_off(marks: DataFrame) -> DataFrame:
+    waits = marks.filter("sign <> 0").groupBy("attempt_id", "pool", "priority_weight")
+    return waits.agg(F.sum(F.col("sign") * F.col("so_far")).alias("n_overtakers")).filter("n_overtakers > 0")
 
 
 def _weight_rank(attempts: DataFrame) -> tuple[Column, int]:
@@ -72,7 +96,7 @@ def _weight_rank(attempts: DataFrame) -> tuple[Column, int]:
     A short list of weights is numbered densely. Beyond it, weights are shifted to start at 0.
     """
     weight = F.col("priority_weight").cast("long")
-    in_use = attempts.select(weight).dropna().distinct()
+    in_use = attempts.select(weight).distinct()
     listed = sorted(row[0] for row in in_use.limit(_MAX_LISTED_WEIGHTS + 1).collect()) or [0]
     if len(listed) <= _MAX_LISTED_WEIGHTS:
         return F.array_position(F.lit(listed), weight) - 1, max((len(listed) - 1).bit_length(), 1)

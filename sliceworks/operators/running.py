@@ -41,6 +41,12 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def total_so_far(value: str, partition: Sequence[str], order_by: Sequence[str]) -> Column:
+    """The sum up to and including a row, for partitions that are known to fit in one task."""
+    rows = Window.partitionBy(*partition).orderBy(*order_by)
+    return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def time_block(df: DataFrame, at_us: ColumnOrName) -> Column:
     """A block for rows in time order. It cuts a day into one part per task, but not below a minute."""
     return floor_to(at_us, max(DAY // task_count(df.sparkSession), MINUTE))

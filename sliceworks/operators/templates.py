@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ _PLACEHOLDER = r"\{\{ *+([A-Za-z0-9_.]++) *+\}\}"
 _VARIABLE_PREFIX = "var.value."
 
 
-def _run_macros() -> dict[str, Column]:
-    """The placeholders whose value depends on the run."""
+def run_macros() -> dict[str, Column]:
+    """The usual placeholders whose value depends on the run's ``dag_id`` and ``dt``."""
     return {
         **text_macros(midnight("dt")),
         "prev_ds": day_text(F.date_sub("dt", 1)),
@@ -26,7 +28,7 @@ def _run_macros() -> dict[str, Column]:
     }
 
 
-def command_pieces(tasks: DataFrame, variables: DataFrame) -> DataFrame:
+def command_pieces(tasks: DataFrame, variables: DataFrame, macro_names: Iterable[str]) -> DataFrame:
     """Cut commands into numbered pieces: literal ``text`` and the ``placeholder`` after it, if any.
 
     A placeholder has a ``macro_no`` if it depends on the run and a ``variable_value`` if it names a
@@ -38,7 +40,7 @@ def command_pieces(tasks: DataFrame, variables: DataFrame) -> DataFrame:
         F.regexp_extract_all("command", F.lit(_PLACEHOLDER), 0).alias("placeholder"),
     )
     setting = F.when(name.startswith(_VARIABLE_PREFIX), F.substr(name, F.lit(len(_VARIABLE_PREFIX) + 1)))
-    macro_no = F.nullif(F.array_position(F.lit(list(_run_macros())), name), F.lit(0))
+    macro_no = F.nullif(F.array_position(F.lit(list(macro_names)), name), F.lit(0))
     unresolved = F.expr("placeholder IS NOT NULL AND macro_no IS NULL AND variable_value IS NULL")
     return (
         tasks.filter(F.col("command").isNotNull())
@@ -50,7 +52,9 @@ def command_pieces(tasks: DataFrame, variables: DataFrame) -> DataFrame:
     )
 
 
-def render_commands(tasks: DataFrame, runs: DataFrame, variables: DataFrame) -> DataFrame:
+def render_commands(
+    tasks: DataFrame, runs: DataFrame, variables: DataFrame, more_macros: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Each task's command for each run of its workflow, as ``rendered`` with ``n_unresolved``.
 
     Settings are filled in once per task, leaving a format string that takes the run's macros, so the
@@ -61,16 +65,17 @@ def render_commands(tasks: DataFrame, runs: DataFrame, variables: DataFrame) ->
     def literal(text: Column | str) -> Column:
         return replace_text(text, "%", "%%")
 
+    macros = run_macros() | dict(more_macros or {})
     slot = F.concat(F.lit("%"), F.col("macro_no").cast("string"), F.lit("$s"))
     filling = F.coalesce(slot, literal(F.coalesce("variable_value", "placeholder", F.lit(""))))
     piece = F.struct("piece_no", F.concat(literal("text"), filling).alias("format"))
     formats = (
-        command_pieces(tasks, variables)
+        command_pieces(tasks, variables, macros)
         .groupBy(*TASK)
         .agg(
             F.array_join(F.sort_array(F.collect_list(piece))["format"], "").alias("format"),
             F.count_if("unresolved").cast("int").alias("n_unresolved"),
         )
     )
-    rendered = F.printf("format", *_run_macros().values())
+    rendered = F.printf("format", *macros.values())
     return for_each_run(formats, runs).select(*TASK_RUN, rendered.alias("rendered"), "n_unresolved")

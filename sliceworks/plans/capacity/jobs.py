@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sliceworks.functions.times import HOUR, SECOND, from_epoch_micros, micros_between
 from sliceworks.operators import priority
 from sliceworks.operators.concurrency import attempt_spans, peak_concurrency, split_spans
-from sliceworks.operators.history import RUN, distinct_attempts
+from sliceworks.operators.history import RUN
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.routing import merge_branches
 from sliceworks.sources.inputs import read_input
@@ -84,7 +84,7 @@ def top_by_priority(spark: SparkSession, data_dir: str, *, descending: bool = Fa
     """Keep, per pool and logical date, as many attempts as the pool has slots, lowest weight first."""
     log = read_input(spark, data_dir, "task_instances")
     pools = read_input(spark, data_dir, "slot_pools").select("pool", "slots").filter("slots > 0")
-    attempts = skew_join(distinct_attempts(log, "pool", "dt", "priority_weight", "queued_at"), pools, ["pool"])
+    attempts = skew_join(log.select("attempt_id", "pool", "dt", "priority_weight", "queued_at"), pools, ["pool"])
     kept = priority.top_by_priority(
         attempts, ["pool", "dt"], "priority_weight", F.col("slots"), ["queued_at", "attempt_id"], descending
     )

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 AS_OF = datetime(2024, 4, 1)
-"""The moment as of which schedules are judged."""
+"""The moment as of which schedules are assessed."""
 
 CUTOVER = date(2024, 3, 1)
 """Divides what was already loaded from what is incoming."""

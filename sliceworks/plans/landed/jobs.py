@@ -1,4 +1,7 @@
-"""Jobs that read landed files. Each first lays out the recorded files of its kind in its work folder."""
+"""Jobs that read landed files.
+
+Each reads the store at ``store_dir``, or else lays out the recorded files of its kind in its work folder.
+"""
 
 from __future__ import annotations
 
@@ -6,42 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.operators.rates import RATE_DOCUMENT
+from sliceworks.plans.stores import source_store
 from sliceworks.sources import landed
-from sliceworks.sources.files import replace_in_files
+from sliceworks.sources.files import read_chunks, replace_in_files
 from sliceworks.sources.inputs import TRAINEE_RECORD, read_input
 from sliceworks.sources.objects import OBJECT, ObjectStore, current_objects
 from sliceworks.workspace import store, work_folder
 
 
-def landed_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def landed_csv_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Load the landed CSV files of trainees, each once, and return the table with every row's file.
 
     Records with a wrong number of fields or an invalid age are kept in ``quarantine``.
     """
     work = work_folder(spark, work_dir)
-    files = _landing(spark, data_dir, work, ".csv").list_objects().drop("size_bytes")
+    files = source_store(spark, data_dir, work, store_dir, ".csv").files(".csv")
     return landed.load_files(files, landed.read_csv_records, TRAINEE_RECORD, work).scan()
 
 
-def landed_json_lines_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def landed_json_lines_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Load the landed JSON-lines files of trainees, each once, and return the table with every row's file.
 
     Lines that are not one JSON object of the declared types are kept in ``quarantine``.
     """
     work = work_folder(spark, work_dir)
-    files = _landing(spark, data_dir, work, ".jsonl").list_objects().drop("size_bytes")
+    files = source_store(spark, data_dir, work, store_dir, ".jsonl").files(".jsonl")
     return landed.load_files(files, landed.read_json_lines, TRAINEE_RECORD, work).scan()
 
 
-def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of each landed CSV file on its own, so that files that drift stand out."""
-    files = current_objects(_writes(spark, data_dir, ".csv"), "content")
-    return landed.infer_csv_types(files.select(*OBJECT, F.lit(0).alias("lines_before"), "content"))
+def csv_type_inference(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Infer the column types of each landed CSV file on its own, so that files that drift stand out.
+
+    Without a ``store_dir``, the recorded contents are read straight from their table.
+    """
+    if store_dir:
+        return landed.infer_csv_types(read_chunks(ObjectStore(spark, store_dir).files(".csv"), quoted=True))
+    writes = read_input(spark, data_dir, "stored_objects").filter(F.col("object_key").endswith(".csv"))
+    files = current_objects(writes, "content").select(*OBJECT, F.lit(0).alias("lines_before"), "content")
+    return landed.infer_csv_types(files)
 
 
-def rate_files_validate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def rate_files_validate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Read the landed rate documents against their schema, flagging the malformed ones."""
-    files = _landing(spark, data_dir, work_folder(spark, work_dir), ".json").files()
+    files = source_store(spark, data_dir, work_folder(spark, work_dir), store_dir, ".json").files(".json")
     rates = F.array_compact(F.map_values("document.rates"))
     return landed.read_json(files, RATE_DOCUMENT).select(
         *OBJECT,
@@ -53,27 +69,27 @@ def rate_files_validate(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def text_file_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def text_file_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Read the text files as numbered lines. Files that are not UTF-8 are listed in ``not_utf8`` instead."""
     work = work_folder(spark, work_dir)
-    files = _landing(spark, data_dir, work, ".txt").files()
+    files = source_store(spark, data_dir, work, store_dir, ".txt").files(".txt")
     undecodable = store(landed.undecodable_files(files), f"{work}/not_utf8")
     return landed.read_lines(files.join(undecodable, "path", "left_anti"))
 
 
 def text_files_replace(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, old: str = "age", new: str = "age+5"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    old: str = "age",
+    new: str = "age+5",
 ) -> DataFrame:
     """Write every text file to ``rewritten`` with a literal replaced, leaving all other bytes as they are."""
     work = work_folder(spark, work_dir)
-    source = _landing(spark, data_dir, work, ".txt")
-    manifest = source.manifest(source.files(), ObjectStore(spark, f"{work}/rewritten"))
+    source = source_store(spark, data_dir, work, store_dir, ".txt")
+    manifest = source.manifest(source.files(".txt"), ObjectStore(spark, f"{work}/rewritten"))
     return replace_in_files(manifest, old.encode(), new.encode(), f"{work}/results").drop("src", "dest")
-
-
-def _writes(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    return read_input(spark, data_dir, "stored_objects").filter(F.col("object_key").endswith(suffix))
-
-
-def _landing(spark: SparkSession, data_dir: str, work: str, suffix: str) -> ObjectStore:
-    return ObjectStore.from_writes(_writes(spark, data_dir, suffix), f"{work}/landing")

@@ -13,9 +13,10 @@ from sliceworks.operators import readiness
 from sliceworks.operators.history import RUN, TASK, distinct_attempts
 from sliceworks.operators.intervals import daily_workflows, interval_spine
 from sliceworks.plans.defaults import AS_OF
+from sliceworks.plans.stores import source_store
 from sliceworks.sources.files import fail_on_error
 from sliceworks.sources.inputs import read_input
-from sliceworks.sources.objects import OBJECT, ObjectStore
+from sliceworks.sources.objects import OBJECT
 from sliceworks.workspace import work_folder
 
 
@@ -52,10 +53,11 @@ def sensor_poke_cost(spark: SparkSession, data_dir: str, *, needle: str = "rates
     return readiness.poke_cost(feeds.unionByName(files, allowMissingColumns=True), [*TASK, "kind"])
 
 
-def expected_objects_present(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def expected_objects_present(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Look up every file that a sensor expects in the object store. A failed lookup fails the job."""
-    writes = read_input(spark, data_dir, "stored_objects")
-    objects = ObjectStore.from_writes(writes, f"{work_folder(spark, work_dir)}/store")
+    objects = source_store(spark, data_dir, work_folder(spark, work_dir), store_dir)
     waits = read_input(spark, data_dir, "sensor_waits").dropna(subset=OBJECT)
     return fail_on_error(objects.objects_present(waits.groupBy(*OBJECT).agg(F.count("*").alias("n_waits"))))
 

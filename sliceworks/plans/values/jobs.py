@@ -11,6 +11,7 @@ from sliceworks.operators.graphs.tasks import upstream_links
 from sliceworks.operators.history import RUN, TASK, TASK_RUN, distinct_attempts
 from sliceworks.operators.joins import for_each_run
 from sliceworks.operators.values import DATA_URI, RETURN_VALUE, last_pushes, pull_values
+from sliceworks.plans.stores import source_store
 from sliceworks.sources.files import copy_objects, fail_on_error
 from sliceworks.sources.handoff import current_values, handoff, push_values, resolve_handoff, value_table
 from sliceworks.sources.inputs import read_input
@@ -29,13 +30,15 @@ def pull_upstream_values(spark: SparkSession, data_dir: str, *, key: str = RETUR
     return pull_values(pulls, read_input(spark, data_dir, "passed_values"), key, "upstream_task_id")
 
 
-def large_object_handoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def large_object_handoff(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Pull each run's object URI and download the file it points to, reporting bad and dangling pointers.
 
     A file that many runs point to is downloaded once.
     """
     work = work_folder(spark, work_dir)
-    objects = ObjectStore.from_writes(read_input(spark, data_dir, "stored_objects"), f"{work}/store")
+    objects = source_store(spark, data_dir, work, store_dir)
     pushes = last_pushes(read_input(spark, data_dir, "passed_values"), DATA_URI, RUN)
     pointers = pushes.withColumns(split_object_uri("pushed_value"))
 

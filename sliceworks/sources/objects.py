@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sliceworks import folders
 from sliceworks.functions.text import replace_text
 from sliceworks.operators.latest import keep_latest
-from sliceworks.parallel import spread
 from sliceworks.sources.files import list_files, stat_files, write_files
 
 OBJECT = ["bucket", "object_key"]
@@ -56,15 +55,15 @@ class ObjectStore:
         )
 
     def files(self, suffix: str = "") -> DataFrame:
-        """The files whose key ends in ``suffix``, dealt out evenly for reading."""
-        return spread(self.list_objects().filter(F.col("object_key").endswith(suffix)).drop("size_bytes"))
+        """``bucket``, ``object_key`` and ``path`` of the files whose key ends in ``suffix``."""
+        return self.list_objects().filter(F.col("object_key").endswith(suffix)).drop("size_bytes")
 
     def objects_present(self, expected: DataFrame) -> DataFrame:
         """Add ``present``, ``size_bytes`` and ``error`` to rows that name an object.
 
         Each is looked up directly, so the cost follows the expected objects, not the size of the store.
         """
-        return stat_files(spread(expected).withColumn("path", self.path())).drop("path")
+        return stat_files(expected.withColumn("path", self.path())).drop("path")
 
     def manifest(self, objects: DataFrame, destination: ObjectStore) -> DataFrame:
         """The ``src`` here and the ``dest`` in another store of each named object."""

@@ -7,6 +7,7 @@ through Spark's partition overwrite. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -76,7 +77,7 @@ def declare(spark: SparkSession, path: str, schema: str, **properties: Any) -> N
         return
     if stored:
         raise ValueError(f"the table at {path} is defined as {stored}, not as {definition}")
-    if folders.holds(spark, path, "[^_.]*"):
+    if folders.count_entries(spark, path, "[^_.]*"):
         raise FileExistsError(f"{path} holds files that are not a table")
     folders.write_note(spark, note, definition)
 
@@ -131,7 +132,7 @@ class Table:
         """Add rows under the table's types and key. If any row breaks them, nothing is written."""
         checked, broken = check_types(rows, self.schema), ~F.col("fits")
         if self.key:
-            checked = check_key(checked, self.scan(), self.key)
+            checked = check_key(checked, self._stored_beside(checked), self.key)
             broken |= F.col("key_violation").isNotNull()
         offender = checked.filter(broken).first()
         if offender is not None:
@@ -140,7 +141,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once. Safe to repeat."""
-        self.append(rows.join(self.scan(), self.key, "left_anti") if self.slices() else rows)
+        self.append(rows.join(self._stored_beside(rows), self.key, "left_anti"))
 
     def overwrite_slices(self, rows: DataFrame, slices: Collection[Slice] | None = None) -> None:
         """Replace whole slices with ``rows``, leaving the others untouched.
@@ -203,6 +204,10 @@ class Table:
             return
         self._apply_staged(pending["staged"], set(pending["slices"]))
 
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the slices that ``rows`` belong in."""
+        return self.scan(self._slices_of(self._with_slice(rows)) if self.slices() else [])
+
     def _merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``."""
         incoming = incoming.select(*self.columns)
@@ -249,6 +254,8 @@ class Table:
 
         def write(rows: DataFrame) -> None:
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            # Writes with the same attempt number would publish the finished tasks of one that was killed.
+            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             writer.partitionBy(self.slicing.column).parquet(self.path)
 
         return set(observe_metrics(grouped, write, filled=F.collect_set(self._slice_name()))["filled"])

@@ -20,5 +20,6 @@ def watch_folder(
     """
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
     folders.make(spark, path)
-    reader = spark.readStream.format(file_format).schema(schema).options(pathGlobFilter=glob, **options)
-    return reader.load(path).select("_metadata.file_name", "*")
+    # By default Spark forgets files after a week, and passes over any that claims to be older than that.
+    reader = spark.readStream.format(file_format).schema(schema).options(pathGlobFilter=glob, maxFileAge="36500d")
+    return reader.options(**options).load(path).select("_metadata.file_name", "*")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sliceworks import folders
 from sliceworks.functions import is_true
 from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.functions.times import instant, plus_seconds
@@ -36,7 +38,7 @@ class WaitingRoom(ABC):
 
     def __init__(self, requests: DataFrame, events: DataFrame, folder: str):
         spark = requests.sparkSession
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self._no_waits = self.waits_of(no_rows(spark, requests.schema))
         remembered = self.remember(no_rows(spark, events.schema)).schema.toDDL()
         self._events = create_table(spark, f"{folder}/events", remembered, slicing=by_day())
@@ -55,7 +57,7 @@ class WaitingRoom(ABC):
         """What is worth storing of a batch of events, each row with a ``dt``."""
 
     @abstractmethod
-    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
         """Add the outcome so far, and ``decided`` if that is certain even before the deadline.
 
         ``known`` holds the stored events, which a replayed batch may have repeated.
@@ -75,27 +77,34 @@ class WaitingRoom(ABC):
         with cached(batch):
             requests, events = (batch.filter(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns)
             waits = self._left_open_by(batch_no - 1).unionByName(self.waits_of(requests))
-            extent = waits.unionByName(events.select("happened_at"), allowMissingColumns=True).agg(
-                F.min("first_dt").cast("string"), F.max("last_dt").cast("string"), F.max("happened_at")
+            _, clock, (first_dt, last_dt) = side_by_side(
+                batch.sparkSession,
+                lambda: self._events.append(self.remember(events)),
+                lambda: self._advance_clock(events, batch_no),
+                waits.agg(F.min("first_dt").cast("string"), F.max("last_dt").cast("string")).first,
             )
-            _, (first_dt, last_dt, clock) = side_by_side(
-                batch.sparkSession, lambda: self._events.append(self.remember(events)), extent.first
-            )
-            days = [day for day in self._events.slices() if first_dt and first_dt <= day <= last_dt]
-            expired = F.col("deadline") < instant(clock) if clock else F.lit(False)
-            judged = self.judge(waits, self._events.scan(days)).withColumn("settled", F.col("decided") | expired)
-            judged = store(judged, self._judged_by(batch_no))
-        self._outcomes.append(batch_no, judged.filter("settled"))
+            known = self._events.scan([day for day in self._events.slices() if first_dt and first_dt <= day <= last_dt])
+            settled = F.col("decided") | (F.col("deadline") < instant(clock))
+            assessed = store(self.assess(waits, known).withColumn("settled", settled), f"{self._state(batch_no)}/waits")
+        self._outcomes.append(batch_no, assessed.filter("settled"))
+
+    def _advance_clock(self, events: DataFrame, batch_no: int) -> datetime:
+        """Note and return the time of the newest event up to and including this batch."""
+        noted = folders.read_note(self._spark, f"{self._state(batch_no - 1)}/clock")
+        before = datetime.fromisoformat(noted) if noted else datetime.min
+        clock = max(before, events.agg(F.max("happened_at")).first()[0] or before)
+        folders.write_note(self._spark, f"{self._state(batch_no)}/clock", clock.isoformat())
+        return clock
 
     def _left_open_by(self, batch_no: int) -> DataFrame:
         if batch_no < 0:
             return self._no_waits
-        reader = self._events.spark.read.schema(f"{self._no_waits.schema.toDDL()}, settled boolean")
-        return reader.parquet(self._judged_by(batch_no)).filter("NOT settled").drop("settled")
+        reader = self._spark.read.schema(f"{self._no_waits.schema.toDDL()}, settled boolean")
+        return reader.parquet(f"{self._state(batch_no)}/waits").filter("NOT settled").drop("settled")
 
-    def _judged_by(self, batch_no: int) -> str:
+    def _state(self, batch_no: int) -> str:
         """Batches alternate between two folders, so one that is redone still finds what it started from."""
-        return f"{self._folder}/judged-{batch_no % 2}"
+        return f"{self._folder}/state-{batch_no % 2}"
 
 
 class ArrivalWaits(WaitingRoom):
@@ -120,7 +129,7 @@ class ArrivalWaits(WaitingRoom):
     def remember(self, events: DataFrame) -> DataFrame:
         return events.dropna(subset=self._on).withColumn("dt", F.to_date("happened_at"))
 
-    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
         counted = arrived_within(waits, known.distinct(), self._on, "happened_at")
         return counted.withColumns({"timed_out": F.col("n_arrivals") == 0, "decided": F.lit(False)})
 
@@ -151,7 +160,7 @@ class UpstreamWaits(WaitingRoom):
         awaited = self._sensors.select(*AWAITED).distinct()
         return _earliest(skew_join(events.filter(in_state(SUCCESS)), awaited, AWAITED, "left_semi"))
 
-    def judge(self, waits: DataFrame, known: DataFrame) -> DataFrame:
+    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
         released = is_true(F.col("happened_at") <= F.col("deadline"))
         released_at = F.when(released, F.greatest("requested_at", "happened_at"))
         matched = skew_join(waits, _earliest(known), [*AWAITED, "dt"], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,10 +16,12 @@ from pyspark.sql.types import StructType
 from sliceworks import folders
 from sliceworks.session import is_single_process
 
+_log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Names that Spark leaves in a folder it has written, or has begun to write.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*,.*.crc}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job keeps its tables: ``work_dir`` to resume in, or else a new shared folder."""
-    return folders.qualified(spark, work_dir or f"{shared_folder(spark)}/sliceworks/jobs/{uuid.uuid4().hex}")
+    folder = folders.qualified(spark, work_dir or f"{shared_folder(spark)}/sliceworks/jobs/{uuid.uuid4().hex}")
+    _log.info("working in %s", folder)
+    return folder
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path`` and refuses any other folder."""
     spark = df.sparkSession
-    if folders.holds(spark, path, "*") and not folders.holds(spark, path, _SPARK_OUTPUT):
+    if folders.count_entries(spark, path) > folders.count_entries(spark, path, _SPARK_OUTPUT):
         raise FileExistsError(f"{path} holds files that are not an earlier output")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

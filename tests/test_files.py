@@ -9,12 +9,19 @@ import urllib.request
 from collections import defaultdict
 from email.message import Message
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sliceworks.plans.landed.jobs import csv_type_inference, landed_csv_load, landed_json_lines_load, text_file_lines
+from sliceworks.plans.landed.jobs import (
+    csv_type_inference,
+    landed_csv_load,
+    landed_json_lines_load,
+    text_file_lines,
+    text_files_replace,
+)
 from sliceworks.sources.files import (
     copy_objects,
     fail_on_error,
@@ -147,6 +154,26 @@ def test_csv_records_are_loaded_once_and_bad_ones_quarantined(spark, csv_dir, wo
     assert spark.read.parquet(f"{work}/quarantine/load-*").count() == n_bad
 
 
+def test_a_later_load_takes_only_the_files_that_are_new_in_a_store(spark, tmp_path, work):
+    bucket = tmp_path / "store" / "b"
+    bucket.mkdir(parents=True)
+    for name in ("first", "second"):
+        (bucket / f"{name}.csv").write_text(f"name,location,age\n{name},,1\n")
+        (bucket / f"{name}.txt").write_text("not,a\ntrainee,file,1")
+        loaded = landed_csv_load(spark, str(tmp_path), work, store_dir=str(bucket.parent))
+    assert_rows(loaded.select("name"), [("first",), ("second",)])
+
+
+def test_text_files_are_rewritten_byte_for_byte_and_their_sources_stay(spark, tmp_path, work):
+    files = {"a/_x.txt": b"Age page age+5\r\n\xff", "empty.txt": b""}
+    data = write_inputs(tmp_path, stored_objects=writes({**files, "other.TXT": b"age"}))
+    rewritten = b"Age page+5 age+5+5\r\n\xff"
+    expected = [("b", "a/_x.txt", 2, len(rewritten), md5(rewritten)), ("b", "empty.txt", 0, 0, md5(b""))]
+    assert_rows(text_files_replace(spark, data, work), expected)
+    assert Path(work, "rewritten/b/a/_x.txt").read_bytes() == rewritten
+    assert Path(work, "store/b/a/_x.txt").read_bytes() == files["a/_x.txt"]
+
+
 def test_each_csv_file_gets_its_own_column_types(spark, csv_dir):
     integers = {"7", " +8 ", "9" * 12}
     narrowest = [(set(), "empty"), (integers, "integer"), (integers | {"2.5"}, "decimal")]

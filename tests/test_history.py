@@ -12,7 +12,7 @@ from sliceworks.plans.sensors.jobs import sensor_poke_cost
 from tests.support import assert_rows, at, attempt, day, frame, task, write_inputs
 
 
-def test_a_run_is_judged_by_the_latest_attempt_of_each_task():
+def test_a_run_is_assessed_by_the_latest_attempt_of_each_task():
     log = [attempt(2, state="failed"), attempt(1, try_number=2), attempt(3, "u", "skipped")]
     log += [attempt(4, dt=day(2)), attempt(5, state="failed", dt=day(2))]
     log += [attempt(6, state="failed", dt=day(9)), attempt(7, "u", None, dt=day(9))]

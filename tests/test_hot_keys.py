@@ -6,10 +6,13 @@ from datetime import date, timedelta
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.times import HOUR, floor_to
+from sliceworks.operators import hot_groups
 from sliceworks.operators.concurrency import peak_concurrency
+from sliceworks.operators.hot_groups import by_group_size
 from sliceworks.operators.joins import skew_join, with_group_size
 from sliceworks.operators.policies import audit_retries
 from sliceworks.operators.priority import overtaken_attempts, top_by_priority
@@ -31,6 +34,16 @@ def dice():
     return random.Random(7)
 
 
+@pytest.fixture(params=[10_000, 0], ids=["whole", "in_parts"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(hot_groups, "NEVER_HOT_ROWS", request.param)
+
+
+def test_only_groups_with_a_large_share_of_the_rows_are_hot(spark):
+    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END AS k")
+    assert_rows(by_group_size(rows, ["k"], lambda cold: cold.limit(0), DataFrame.distinct), [(-1,), (None,)])
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate_and_grouped_again(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS k", "xxhash64(id) AS v")
     sized = with_group_size(rows, ["k"], "n").groupBy("k").agg(F.max("n").alias("n"), F.max("v")).filter("n > 1")
@@ -84,8 +97,7 @@ def test_arrivals_are_counted_with_both_ends_of_a_wait_included(dice):
     assert_rows(arrived_within(table, frame("k string, t timestamp_ntz", arrivals), ["k"], "t"), expected)
 
 
-@pytest.mark.parametrize("never_hot_rows", [1000, 0], ids=["no_hot_days", "some_hot_days"])
-def test_peaks_count_spans_in_every_day_they_cover_and_an_end_before_a_start(dice, never_hot_rows):
+def test_peaks_count_spans_in_every_day_they_cover_and_an_end_before_a_start(dice, either_plan):
     starts = [dice.randrange(-30, 60) for _ in range(150)]
     spans = [(dice.choice(["hot", "hot", None]), start, start + dice.choice([1, 1, 2, 5, 50])) for start in starts]
     open_spans = Counter((key, hour) for key, start, end in spans for hour in range(start, end))
@@ -94,11 +106,11 @@ def test_peaks_count_spans_in_every_day_they_cover_and_an_end_before_a_start(dic
         peaks |= {(key, date(1970, 1, 1) + timedelta(days=hour // 24)): n}
     rows = [(n, key, start * HOUR, end * HOUR) for n, (key, start, end) in enumerate(spans)]
     table = frame("n int, k string, start_us bigint, end_us bigint", rows + rows[:40])
-    assert_rows(peak_concurrency(table, ["k"], never_hot_rows), [(*key, n) for key, n in peaks.items()])
+    assert_rows(peak_concurrency(table, ["k"]), [(*key, n) for key, n in peaks.items()])
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 2, 3, 10, -4], [-(2**31), 2**31 - 1, *range(600)]])
-def test_overtakers_are_counted_without_pairing_attempts(dice, weights):
+def test_overtakers_are_counted_without_pairing_attempts(dice, either_plan, weights):
     def moment():
         return at(3600 * dice.randrange(30))
 
@@ -118,11 +130,11 @@ def test_overtakers_are_counted_without_pairing_attempts(dice, weights):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_top_rows_are_those_of_a_full_sort_with_nulls_last(dice, descending):
+def test_top_rows_are_those_of_a_full_sort_with_nulls_last(dice, either_plan, descending):
     rows = [(n, dice.choice("aab"), dice.choice([None, 1, 2, 3])) for n in range(900)] + [(-1, "c", None), (-2, "c", 5)]
     in_order = sorted(rows, key=lambda row: (row[2] is None, (row[2] or 0) * (-1 if descending else 1), row[0]))
     groups = [[row for row in in_order if row[1] == pool] for pool in "abc"]
-    top = top_by_priority(frame("n int, pool string, w int", rows), ["pool"], "w", 3, ["n"], descending)
+    top = top_by_priority(frame("n int, pool string, w int", rows * 2), ["pool"], "w", 3, ["n"], descending)
     assert_rows(top, [(*row, place) for group in groups for place, row in enumerate(group[:3], 1)])
 
 

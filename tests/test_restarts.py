@@ -22,7 +22,7 @@ STOPS = [
     ("object_move_archive", "moves", 0),
     ("stream_file_arrivals", "trainees/load-1", 0),
     ("stream_run_status", "task_states", 1),
-    ("stream_wait_for_objects", "judged-1", 0),
+    ("stream_wait_for_objects", "state-1/waits", 0),
 ]
 
 

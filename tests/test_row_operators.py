@@ -103,12 +103,14 @@ def test_placeholders_are_filled_literally_and_once():
         "{{{ prev_ds }}}{{ next_ds }}/{{ dag.dag_id }} 100%s": ("{2024-02-29}2024-03-02/d 100%s", 0),
         "{{ var.value.a.b }}": (r"$1 \ %d {{ ds }}", 0),
         "{{ DS }}{{ DS }} {{ var.value.blank }} {{ a b }}": ("{{ DS }}{{ DS }} {{ var.value.blank }} {{ a b }}", 3),
+        "{{ year }}": ("2024", 0),
         "": ("", 0),
     }
     rendered = render_commands(
         frame("dag_tasks", [task(text, command=text) for text in commands] + [task("without command")]),
         frame("dag_id string, dt date", [("d", day(1)), ("d", day(1)), ("d", None)]),
         frame("global_variables", [("a.b", r"$1 \ %d {{ ds }}"), ("blank", None)]),
+        more_macros={"year": F.year("dt")},
     )
     assert_rows(rendered, [("d", day(1), text, *result) for text, result in commands.items()])
 

@@ -1,6 +1,8 @@
 """What streams have written between deliveries. Each delivery is followed by a stop and a restart."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from sliceworks.sources.inputs import TRAINEE_RECORD
 from sliceworks.sources.tables import by_day, create_table
 from sliceworks.streaming import run_until_idle
 from sliceworks.streaming.boards import RunBoard
+from sliceworks.streaming.files import watch_folder
 from sliceworks.streaming.replay import END_OF_TIME, Replay, play
-from sliceworks.streaming.sinks import stream_idempotent_sink
+from sliceworks.streaming.sinks import parquet_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable
 from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
@@ -53,6 +56,7 @@ def test_a_wait_stays_open_until_the_clock_has_passed_its_deadline(work):
         "waits",
         "wait_id bigint, k string, started_at timestamp_ntz, deadline timestamp_ntz",
         [(1, "a", at(-5), at(10)), (2, "a", at(1), at(9)), (3, None, at(), at(99))],
+        [],
         [(4, "a", at(), at())],
     )
     arrivals = replay(
@@ -61,12 +65,14 @@ def test_a_wait_stays_open_until_the_clock_has_passed_its_deadline(work):
         "object_id bigint, k string, landed_at timestamp_ntz",
         [(1, "a", at()), (2, "a", at(10))],
         [(3, "a", at(10)), (None, None, END_OF_TIME)],
+        [],
     )
     room = ArrivalWaits(waits.stream, arrivals.stream, work, ["k"])
     step(0, [waits, arrivals], room.writer)
     assert_rows(room.outcomes(), [(2, 0, None, True)])
     assert_rows(room.open_waits().select("wait_id"), [(1,), (3,)])
     step(1, [waits, arrivals], room.writer)
+    step(2, [waits, arrivals], room.writer)
     assert_rows(room.outcomes(), [(1, 3, at(), False), (2, 0, None, True), (3, 0, None, True), (4, 1, at(), False)])
 
 
@@ -113,3 +119,14 @@ def test_a_stream_that_is_replayed_from_its_start_leaves_the_table_as_it_was(spa
     for progress in ("first", "again"):
         play([rows], stream_idempotent_sink(rows.stream, table, ["version"], f"{work}/{progress}"))
         assert_rows(table.scan(), [(day(1), "a", 2), (day(1), "", 1)])
+
+
+def test_a_file_is_taken_in_once_however_old_it_claims_to_be(spark, work):
+    lines = watch_folder(spark, f"{work}/landing", "value string", "text")
+    writer = parquet_sink(lines, f"{work}/lines", f"{work}/progress")
+    for name, modified in [("new", 2e9), ("old", 1e9), ("new", 3e9)]:
+        landed = Path(work, "landing", name)
+        landed.write_text("line")
+        os.utime(landed, (modified, modified))
+        run_until_idle(writer)
+    assert_rows(spark.read.parquet(f"{work}/lines"), [("new", "line"), ("old", "line")])

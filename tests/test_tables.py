@@ -100,6 +100,13 @@ def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, table, monkeypa
     assert_rows(reopened.scan(), [(day(1), "a", "new"), *ROWS[1:]])
 
 
+def test_an_append_does_not_pick_up_the_finished_tasks_of_one_that_was_killed(table):
+    new = (day(4), "a", "4")
+    rows(new).drop("dt").write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/dt={day(4)}")
+    table.insert_missing(rows(new, ROWS[0]))
+    assert_rows(table.scan(), [*ROWS, new])
+
+
 def test_a_backfill_replaces_exactly_its_days(table):
     source = rows((day(1), "outside", "x"), (day(2), "inside", "x"))
     backfill(table, source, lambda in_range: in_range, day(2), day(3))
@@ -145,10 +152,12 @@ def test_metrics_of_an_empty_write(spark, tmp_path):
     assert_rows(write_with_metrics(spark, write_inputs(tmp_path)), expected.items())
 
 
-def test_an_output_never_replaces_a_folder_of_other_files(tmp_path):
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_an_output_never_replaces_other_files(tmp_path, target):
+    (tmp_path / "_SUCCESS").touch()
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
-        store(rows(), str(tmp_path))
+        store(rows(), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 

@@ -18,7 +18,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     same key, and grouping after a join. Joining on the key's hash as well gives the join shuffles of its
     own. Spark then also learns the true size of ``other``, and broadcasts it if it is small.
     """
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 

@@ -9,12 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sliceworks.session import is_single_process
+
 MAX_CONCURRENT_STEPS = 8
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to fill the cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough tasks to fill the cluster, which may grow to as many cores as there are shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:

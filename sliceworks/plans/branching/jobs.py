@@ -33,7 +33,8 @@ SHIFT_CONTEXT = {"ds": "2024-03-31", "dag_id": "training_shift"}
 def age_branch_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send each person down the branch of their age band, store each branch, and merge them again.
 
-    People with a null or invalid age take no branch and are kept in ``quarantine``.
+    One row per person with a valid age, with their ``branch``. People with a null or invalid age take no branch
+    and are kept in ``quarantine``, so the two outputs add up to the input.
     """
     work = work_folder(spark, work_dir)
     people, age = read_input(spark, data_dir, "training_rows"), parse_int("age")
@@ -56,7 +57,11 @@ def route_attempts(
     rules: Sequence[Rule] = ATTEMPT_ROUTES,
     default: str = "archive",
 ) -> DataFrame:
-    """Store each attempt under the first route whose rule it matches, and return the stored routes."""
+    """Store each attempt under the first route whose rule it matches, and return the stored routes.
+
+    One row per attempt. Each route is a folder of its own, so an alerting or archiving step reads only its share.
+    A rule is a name and a condition on the log; one that is unknown for a row does not match it.
+    """
     labelled = route_rows(read_input(spark, data_dir, "task_instances"), rules, default)
     routed = distinct_attempts(labelled, *RUN, "route")
     names = [*(name for name, _ in rules), default]
@@ -65,7 +70,11 @@ def route_attempts(
 
 
 def fan_in_run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack run requests, attempts, pushes and waits into one timeline, tagged by branch."""
+    """Stack run requests, attempts, pushes and waits into one timeline, tagged by branch.
+
+    One row per input row, copies included, with its id as ``source_id`` and its time as ``happened_at``. Columns
+    that a branch does not have are null.
+    """
 
     def branch(table: str, source_id: str, happened_at: str, *details: str) -> DataFrame:
         identity = F.col(source_id).alias("source_id"), F.col(happened_at).alias("happened_at")
@@ -110,7 +119,11 @@ def apply_user_function(
     args: Sequence[Any] = (5,),
     context: Mapping[str, Any] = SHIFT_CONTEXT,
 ) -> DataFrame:
-    """Run a caller's code over the offered trainees, passing it arguments and the run's context."""
+    """Run a caller's code over the offered trainees, passing it arguments and the run's context.
+
+    This is the way out for logic that Spark's functions cannot express. ``function`` gets batches of the chosen
+    ``columns`` and must return the columns of ``schema``. The default raises every valid age.
+    """
     people = read_input(spark, data_dir, "training_rows").select(*columns)
     return apply_callable(people, function, schema, args, context)
 
@@ -122,6 +135,10 @@ def branch_by_user_function(
     function: Callable[[pd.Series], pd.Series] = choose_age_branch,
     branches: Sequence[str] = (*AGE_BANDS, INVALID),
 ) -> DataFrame:
-    """Let a caller's code name each person's branch from the text of their age."""
+    """Let a caller's code name each person's branch from the text of their age.
+
+    One row per person, with the answer as ``branch``. An answer that is not one of ``branches`` fails the job, so
+    a typing mistake cannot send rows nowhere.
+    """
     people = read_input(spark, data_dir, "training_rows").select("row_id", "age")
     return branch_callable(people, function, ["age"], branches)

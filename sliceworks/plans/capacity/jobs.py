@@ -24,7 +24,11 @@ DEFAULT_QUEUE = "default"
 
 
 def pool_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most attempts that ran at once in each pool on each day, and flag peaks above its slots."""
+    """Find the most attempts that ran at once in each pool on each day, and flag peaks above its slots.
+
+    One row per pool and calendar day on which it was used. An attempt holds its slot from its start until just
+    before its end, in every day that it spans. ``slots`` and ``over_limit`` are null for an unknown pool.
+    """
     pooled = read_input(spark, data_dir, "task_instances").filter("pool IS NOT NULL")
     pools = read_input(spark, data_dir, "slot_pools").select("pool", "slots")
     peaks = peak_concurrency(attempt_spans(pooled, "pool"), ["pool"])
@@ -36,7 +40,8 @@ def dag_limit_audit(
 ) -> DataFrame:
     """Check each workflow's daily peaks of running attempts and of active runs against their limits.
 
-    A run is active from the start of its first attempt to the end of its last, pauses included.
+    One row per workflow and calendar day on which it had an active run. A run is active from the start of its
+    first attempt to the end of its last, pauses included, so ``peak_tasks`` can be 0.
     """
     attempts = attempt_spans(read_input(spark, data_dir, "task_instances"), *RUN)
     runs = attempts.groupBy(*RUN).agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"))
@@ -62,7 +67,12 @@ def worker_limit_audit(
 
 
 def worker_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, per worker, queue and hour, the busy time and how long starting attempts had queued."""
+    """Report, per worker, queue and hour, the busy time and how long starting attempts had queued.
+
+    This shows which queues need more workers, and when. ``busy_s`` adds up the part of each attempt that lies in
+    the hour. ``n_started`` and ``avg_wait_s`` cover the attempts that began in it, leaving out waits that are
+    unknown or negative.
+    """
     wait = micros_between("queued_at", "start_ts")
     spans = attempt_spans(
         read_input(spark, data_dir, "task_instances").filter("hostname IS NOT NULL"),
@@ -81,7 +91,11 @@ def worker_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_by_priority(spark: SparkSession, data_dir: str, *, descending: bool = False) -> DataFrame:
-    """Keep, per pool and logical date, as many attempts as the pool has slots, lowest weight first."""
+    """Keep, per pool and logical date, as many attempts as the pool has slots, lowest weight first.
+
+    These are the attempts that should have got the first slots, numbered in ``slot_no``. Equal weights go by the
+    time of queueing and then by id. Attempts in unknown pools are left out.
+    """
     log = read_input(spark, data_dir, "task_instances")
     pools = read_input(spark, data_dir, "slot_pools").select("pool", "slots").filter("slots > 0")
     attempts = skew_join(log.select("attempt_id", "pool", "dt", "priority_weight", "queued_at"), pools, ["pool"])
@@ -92,5 +106,9 @@ def top_by_priority(spark: SparkSession, data_dir: str, *, descending: bool = Fa
 
 
 def priority_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the attempts that waited in a pool while attempts of lower priority were started."""
+    """Find the attempts that waited in a pool while attempts of lower priority were started.
+
+    One row per attempt that was passed over, with ``n_overtakers``. Many such rows mean that the weights are not
+    having their intended effect.
+    """
     return priority.overtaken_attempts(read_input(spark, data_dir, "task_instances"))

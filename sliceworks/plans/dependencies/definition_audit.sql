@@ -1,5 +1,4 @@
-WITH upstream AS (SELECT dag_id, task_id, unnest(upstream_task_ids) AS name FROM dag_tasks),
-placeholders AS (
+WITH upstream AS (SELECT dag_id, task_id, unnest(upstream_task_ids) AS name FROM dag_tasks), placeholders AS (
     SELECT dag_id, task_id, unnest(regexp_extract_all(command, '\{\{ *[A-Za-z0-9_.]+ *\}\}')) AS placeholder
     FROM dag_tasks
 )

@@ -21,28 +21,45 @@ from sliceworks.workspace import materialize
 def task_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every task its depth in its workflow, and the number of tasks that can run beside it there.
 
-    Both are null for a task on or downstream of a cycle, which can never run.
+    One row per task. ``level`` is 0 without dependencies, and otherwise one more than the deepest of them. It and
+    ``level_width`` are null for a task on or downstream of a cycle, which can never run.
     """
     return with_group_size(materialize(_graphs(spark, data_dir).levels()), ["dag_id", "level"], "level_width")
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tasks that wait on each other in a circle. A valid workflow has none."""
+    """List the tasks that wait on each other in a circle. A valid workflow has none.
+
+    One row per such task. Tasks that all depend on each other share a ``cycle_id``, the least of their names, and
+    a ``cycle_size``. Tasks that merely lead into or out of a cycle are not listed.
+    """
     return with_group_size(materialize(_graphs(spark, data_dir).cycles()), ["dag_id", "cycle_id"], "cycle_size")
 
 
 def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every task that finally failed, count the tasks downstream of it and those that never ran."""
+    """For every task that finally failed, count the tasks downstream of it and those that never ran.
+
+    One row per run and task whose latest attempt failed. Ranking them by ``n_never_ran`` shows which failure to
+    repair first.
+    """
     return blast_radius(_graphs(spark, data_dir), read_input(spark, data_dir, "task_instances"))
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run's longest chain of dependent work: the least time it could take with unlimited workers."""
+    """Find each run's longest chain of dependent work: the least time it could take with unlimited workers.
+
+    One row per run, with that time as ``critical_us`` and the task that ends the chain. The closer it is to
+    ``total_us``, the work of all tasks, the less more workers would help.
+    """
     return critical_paths(_graphs(spark, data_dir), read_input(spark, data_dir, "task_instances"))
 
 
 def branch_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tasks that each branch decision cut off, and flag those that ran anyway."""
+    """List the tasks that each branch decision cut off, and flag those that ran anyway.
+
+    One row per run, branch task and task that was cut off, with the ``state`` of that task's latest attempt. It
+    ``ran_anyway`` if that state is known and is not ``skipped``.
+    """
     cut_off = branch_cutoffs(_graphs(spark, data_dir), read_input(spark, data_dir, "passed_values"))
     states = latest_attempts(read_input(spark, data_dir, "task_instances"), "state")
     ran_anyway = is_true(F.col("state") != SKIPPED).alias("ran_anyway")
@@ -50,12 +67,20 @@ def branch_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_start_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the gap between the end of each task's upstream tasks and its start: the time lost to scheduling."""
+    """Measure the gap between the end of each task's upstream tasks and its start: the time lost to scheduling.
+
+    One row per run and started task with an upstream task that ended. A negative ``delay_s`` marks a task that
+    started before they had all ended.
+    """
     return start_delays(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
 
 
 def definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every name in a task's definition that points nowhere, which the other jobs quietly pass over."""
+    """List every name in a task's definition that points nowhere, which the other jobs quietly pass over.
+
+    One row per task, ``problem`` and offending name. Upstream tasks, trigger rules, awaited tasks, launched
+    workflows, settings and placeholders are checked.
+    """
     return dangling_references(
         read_input(spark, data_dir, "dag_tasks"),
         read_input(spark, data_dir, "dags"),
@@ -66,19 +91,31 @@ def definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def triggered_run_outcomes(
     spark: SparkSession, data_dir: str, *, allowed: Sequence[str] = (SUCCESS,), failed: Sequence[str] = (FAILED,)
 ) -> DataFrame:
-    """Say for every run that a controller launched whether it completed, failed or is still awaited."""
+    """Say for every run that a controller launched whether it completed, failed or is still awaited.
+
+    One row per run and trigger task that succeeded. The launched run is the target's run on the same logical
+    date, and ``allowed`` and ``failed`` name the statuses that end the wait for it.
+    """
     log = read_input(spark, data_dir, "task_instances")
     return triggered_runs(read_input(spark, data_dir, "dag_tasks"), log, allowed, failed)
 
 
 def trigger_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every workflow that a controller launches, directly or through others, with the distance."""
+    """List every workflow that a controller launches, directly or through others, with the distance.
+
+    This is what starting, or pausing, one workflow sets off. ``hops`` is the fewest triggers that lead to the
+    target. A workflow is its own target only if the triggers loop back to it.
+    """
     links = read_input(spark, data_dir, "dag_tasks").select("dag_id", "trigger_dag_id").dropna()
     return shortest_hops(links.toDF("source", "target")).toDF("dag_id", "target_dag_id", "hops")
 
 
 def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the workflows that triggers or waits tie together, and that must be backfilled or moved as one."""
+    """Group the workflows that triggers or waits tie together, and that must be backfilled or moved as one.
+
+    One row per workflow, with the least id in its group as ``group_id``, and ``group_size``. Links to workflows
+    that are not in the catalogue do not count.
+    """
     workflows = read_input(spark, data_dir, "dags").select("dag_id")
     linked = F.explode(F.array_compact(F.array("trigger_dag_id", "waits_for.dag_id")))
     links = (

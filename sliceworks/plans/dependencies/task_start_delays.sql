@@ -2,8 +2,7 @@ WITH spans AS (
     SELECT dag_id, dt, task_id, min(start_ts) AS first_start, max(end_ts) AS last_end
     FROM task_instances
     GROUP BY ALL
-),
-upstream AS (SELECT dag_id, task_id, unnest(upstream_task_ids) AS name FROM dag_tasks)
+), upstream AS (SELECT dag_id, task_id, unnest(upstream_task_ids) AS name FROM dag_tasks)
 SELECT s.dag_id, s.dt, s.task_id, max(e.last_end) AS ready_at, s.first_start,
        (epoch_us(s.first_start) - epoch_us(max(e.last_end))) / 1e6 AS delay_s
 FROM spans s

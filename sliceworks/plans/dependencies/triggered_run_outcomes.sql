@@ -2,8 +2,7 @@ WITH latest AS (
     SELECT dag_id, dt, task_id, state
     FROM task_instances
     QUALIFY row_number() OVER (PARTITION BY dag_id, dt, task_id ORDER BY try_number DESC, attempt_id DESC) = 1
-),
-runs AS (
+), runs AS (
     SELECT dag_id, dt,
            CASE WHEN bool_or(state IS NULL OR state NOT IN ('success', 'failed', 'skipped')) THEN 'running'
                 WHEN bool_or(state = 'failed') THEN 'failed'

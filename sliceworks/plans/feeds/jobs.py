@@ -32,7 +32,9 @@ from sliceworks.workspace import materialize, store, work_folder
 def forex_feed_gate(spark: SparkSession, data_dir: str, *, timeout_s: int = 600) -> DataFrame:
     """Say for each run whether its feed answered with rates, and its file landed, by the deadline.
 
-    The two checks are independent, and a run without such a wait fails that check.
+    One row per run that waited for a feed or a file, which is ``ready`` if both ``feed_ok`` and ``file_ok`` hold.
+    Every wait gets ``timeout_s``. A file may have landed before its wait began, but an answer must come during
+    it. A run without such a wait fails that check.
     """
     waits = read_input(spark, data_dir, "sensor_waits").filter("kind IN ('http', 'file')")
     deadline = plus_seconds("started_at", timeout_s)
@@ -54,8 +56,8 @@ def forex_feed_gate(spark: SparkSession, data_dir: str, *, timeout_s: int = 600)
 def forex_rates_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge into the rate table the quotes of passing responses whose run also got its landing file.
 
-    A later poll revises an earlier rate. Responses that pass the check but are not valid rate documents
-    are kept in ``quarantine``. Returns the stored rates.
+    The table has one row per feed, date, base and currency, and a later poll revises an earlier rate. Responses
+    that pass the check but are not valid rate documents are kept in ``quarantine``. Returns the stored rates.
     """
     work = work_folder(spark, work_dir)
     waits = read_input(spark, data_dir, "sensor_waits")
@@ -76,13 +78,22 @@ def forex_rates_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def rates_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every feed and currency a rate for each day, carrying quotes over weekends and missed days."""
+    """Give every feed and currency a rate for each day, carrying quotes over weekends and missed days.
+
+    With this, other tables can join to rates by equal dates. One row per series and ``day`` from its first quote
+    through its last. ``quoted_on`` is the date of the quote in force, and the last poll of that date gives the
+    rate.
+    """
     parsed = parse_rate_documents(read_input(spark, data_dir, "feed_responses").filter(succeeded()))
     return fill_days(keep_latest(explode_rates(parsed), [*SERIES, "rate_date"], POLL_ORDER))
 
 
 def feed_outages(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
-    """Turn each feed's consecutive failing polls into outages, with the time at which it recovered."""
+    """Turn each feed's consecutive failing polls into outages, with the time at which it recovered.
+
+    One row per outage, named by its first response. A poll fails unless it has a success status and contains
+    ``needle``. ``recovered_at`` is null while the outage lasts.
+    """
     return outages(read_input(spark, data_dir, "feed_responses"), response_check(needle))
 
 
@@ -99,7 +110,9 @@ def fetch_urls_with_retries(
 ) -> DataFrame:
     """GET the URL of every HTTP wait with retries, and store the last answer of each.
 
-    The default client replays each wait's recorded responses; pass ``web_client`` to use the network.
+    One row per wait, with the number of ``tries``. A request ends at its first success status, and a failure is a
+    row like any other. The default client replays each wait's recorded responses; pass ``web_client`` to use the
+    network.
     """
     waits = read_input(spark, data_dir, "sensor_waits")
     requests = waits.filter("kind = 'http' AND url IS NOT NULL").select("wait_id", "url")

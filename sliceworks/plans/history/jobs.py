@@ -31,32 +31,57 @@ STALL_GRACE_S = 300
 
 
 def run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every run: its tasks by latest state, its overall status and its time span."""
+    """Summarize every run: its tasks by latest state, its overall status and its time span.
+
+    One row per run. Its ``status`` is ``running`` while any task is unfinished, then ``failed`` if any task
+    failed, and otherwise ``success``. Only tasks that have an attempt count.
+    """
     return history.run_rollup(read_input(spark, data_dir, "task_instances"))
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report attempts, retries, failures, duration and landing time by task, by workflow and overall."""
+    """Report attempts, retries, failures, duration and landing time by task, by workflow and overall.
+
+    ``level`` says which of the three a row is, and ids that it sums over are ``*``. Landing time runs from the
+    midnight of the logical date to the end of an attempt, so it shows how stale results are when they arrive.
+    """
     return history.run_stats(read_input(spark, data_dir, "task_instances"))
 
 
 def previous_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every run the logical date of its workflow's last successful run before it."""
+    """Give every run the logical date of its workflow's last successful run before it.
+
+    An incremental load starts from that date. One row per run, with its own ``status``; ``prev_success_dt`` is
+    null until the workflow has succeeded once.
+    """
     return history.prev_success(run_rollup(spark, data_dir).select(*RUN, "status"))
 
 
 def trigger_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the trigger rules over each task's upstream states in every run; ``fires`` is its own rule."""
+    """Evaluate the trigger rules over each task's upstream states in every run; ``fires`` is its own rule.
+
+    This explains why a task ran or did not. One row per run and task that names upstream tasks, with their counts
+    by latest state. ``fires`` is null for an unknown rule, and ``settled`` says whether they have all finished.
+    """
     return trigger_verdicts(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
 
 
 def retry_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every retried task against its workflow's retry count and delay, and say if it recovered."""
+    """Check every retried task against its workflow's retry count and delay, and say if it recovered.
+
+    One row per run and task with several attempts. ``too_many`` means a try beyond those allowed, and ``n_early``
+    counts retries that began before their delay was over. A workflow without a policy allows no retry and asks
+    for five minutes.
+    """
     return audit_retries(read_input(spark, data_dir, "task_instances"), read_input(spark, data_dir, "dags"))
 
 
 def depends_on_past_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each task that depends on its past against its own state in its workflow's previous run."""
+    """Check each task that depends on its past against its own state in its workflow's previous run.
+
+    One row per run and attempted task. The previous run is the last earlier one with any attempt. The task was
+    ``allowed`` to run if there is none, or if it succeeded or was skipped there.
+    """
     log = read_input(spark, data_dir, "task_instances")
     return audit_depends_on_past(log, read_input(spark, data_dir, "dags"))
 
@@ -64,7 +89,10 @@ def depends_on_past_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_attempts(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, grace_s: int = STALL_GRACE_S
 ) -> DataFrame:
-    """Find the attempts that have been running for so long that their worker has probably died."""
+    """Find the attempts that have been running for so long that their worker has probably died.
+
+    One row per latest attempt that, at ``as_of``, has run ``grace_s`` longer than its task ever took to succeed.
+    """
     return overdue_attempts(read_input(spark, data_dir, "task_instances"), as_of, grace_s)
 
 
@@ -93,5 +121,9 @@ def adhoc_history_query(
     parameters: Mapping[str, Any] = ONE_RUN,
     tables: Sequence[str] = ("task_instances",),
 ) -> DataFrame:
-    """Run a caller's SQL over input tables. Its named parameters are always data, never SQL."""
+    """Run a caller's SQL over input tables. Its named parameters are always data, never SQL.
+
+    The statement can use the named ``tables``, and fails if a parameter has no value. The default lists the
+    attempts of each task in one run.
+    """
     return run_sql(spark, statement, parameters, {name: read_input(spark, data_dir, name) for name in tables})

@@ -2,8 +2,7 @@ WITH latest AS (
     SELECT *, epoch_us(TIMESTAMP '2024-04-01') - epoch_us(start_ts) AS running_us
     FROM task_instances
     QUALIFY row_number() OVER (PARTITION BY dag_id, dt, task_id ORDER BY try_number DESC, attempt_id DESC) = 1
-),
-longest AS (
+), longest AS (
     SELECT dag_id, task_id, max(epoch_us(end_ts) - epoch_us(start_ts)) AS longest_us
     FROM task_instances
     WHERE state = 'success' AND end_ts >= start_ts

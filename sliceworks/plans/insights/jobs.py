@@ -37,7 +37,11 @@ FAILURE_FACTORS = (
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail durations of each workflow's successful attempts, in microseconds."""
+    """Estimate the median and tail durations of each workflow's successful attempts, in microseconds.
+
+    One row per workflow with such attempts. ``n_attempts`` is exact, and each estimate is a real duration whose
+    rank is within 0.05 percent of the one asked for.
+    """
     successes = read_input(spark, data_dir, "task_instances").filter(in_state(SUCCESS))
     duration = micros_between("start_ts", "end_ts").alias("duration")
     attempts = distinct_attempts(successes.filter("end_ts >= start_ts"), "dag_id", duration)
@@ -47,12 +51,20 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_column_profile(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = PROFILED_COLUMNS
 ) -> DataFrame:
-    """Count rows and nulls, and estimate distinct values, of the log's main columns per day and overall."""
+    """Count rows and nulls, and estimate distinct values, of the log's main columns per day and overall.
+
+    A day whose figures stand out points to a fault in logging. One row per column and ``ds``, which is a date or
+    ``all``. Copies of a row count each time.
+    """
     return profile_columns(read_input(spark, data_dir, "task_instances"), columns)
 
 
 def frequent_failure_messages(spark: SparkSession, data_dir: str, *, min_percent: float = 1) -> DataFrame:
-    """Find the headlines that dominate the failure messages, ignoring the numbers in them."""
+    """Find the headlines that dominate the failure messages, ignoring the numbers in them.
+
+    A message's ``pattern`` is its first line with ``#`` for each number. One row per pattern that makes up at
+    least ``min_percent`` of the failed attempts with a message.
+    """
     headline = mask_numbers(F.substring_index("message", "\n", 1)).alias("pattern")
     attempts = distinct_attempts(_failures_with_message(spark, data_dir), headline)
     return frequent_values(attempts, "pattern", min_percent).withColumnRenamed("count", "approx_count")
@@ -92,7 +104,9 @@ def task_duration_forecast(
 ) -> DataFrame:
     """Learn from earlier runs how long tasks take, and predict the successful attempts of later runs.
 
-    The stored model explains the logarithm of the duration by kind of task and weekday, worker and task.
+    The forecasts help to set timeouts and to size pools. One row per attempt after ``learn_through``, with
+    ``predicted_s`` beside ``actual_s``. The stored model explains the logarithm of the duration by kind of task
+    and weekday, worker and task.
     """
     successes = read_input(spark, data_dir, "task_instances").filter(in_state(SUCCESS))
     actual = (micros_between("start_ts", "end_ts") / SECOND).alias("actual_s")
@@ -109,7 +123,9 @@ def task_failure_risk(
 ) -> DataFrame:
     """Learn from earlier runs how often first tries fail, and score the first tries of later runs.
 
-    The stored model scales the overall failure rate by kind of task, worker, workflow and task.
+    High scores mark the tasks that need retries or attention. One row per first try after ``learn_through``, with
+    its ``risk`` from 0 to 1 beside whether it ``failed``. The stored model scales the overall failure rate by
+    kind of task, worker, workflow and task.
     """
     first_tries = read_input(spark, data_dir, "task_instances").filter("try_number = 1")
     failed = in_state(*FAILURES).alias("failed")

@@ -44,7 +44,9 @@ def landed_json_lines_load(
 def csv_type_inference(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Infer the column types of each landed CSV file on its own, so that files that drift stand out.
 
-    Without a ``store_dir``, the recorded contents are read straight from their table.
+    One row per file and column of its header. ``inferred_type`` is the narrowest of ``empty``, ``integer``,
+    ``decimal`` and ``text`` that holds all its values. Without a ``store_dir``, the recorded contents are read
+    straight from their table.
     """
     if store_dir:
         return landed.infer_csv_types(read_chunks(ObjectStore(spark, store_dir).files(".csv"), quoted=True))
@@ -56,7 +58,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str, *, store_dir: str | N
 def rate_files_validate(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Read the landed rate documents against their schema, flagging the malformed ones."""
+    """Read the landed rate documents against their schema, flagging the malformed ones.
+
+    One row per file. A ``valid`` one has its base, its date, and the number and maximum of its rates.
+    """
     files = source_store(spark, data_dir, work_folder(spark, work_dir), store_dir, ".json").files(".json")
     rates = F.array_compact(F.map_values("document.rates"))
     return landed.read_json(files, RATE_DOCUMENT).select(
@@ -72,7 +77,10 @@ def rate_files_validate(
 def text_file_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Read the text files as numbered lines. Files that are not UTF-8 are listed in ``not_utf8`` instead."""
+    """Read the text files as numbered lines. Files that are not UTF-8 are listed in ``not_utf8`` instead.
+
+    One row per line, without its line end, which may be LF, CRLF or CR. Empty lines are kept.
+    """
     work = work_folder(spark, work_dir)
     files = source_store(spark, data_dir, work, store_dir, ".txt").files(".txt")
     undecodable = store(landed.undecodable_files(files), f"{work}/not_utf8")
@@ -88,7 +96,11 @@ def text_files_replace(
     old: str = "age",
     new: str = "age+5",
 ) -> DataFrame:
-    """Write every text file to ``rewritten`` with a literal replaced, leaving all other bytes as they are."""
+    """Write every text file to ``rewritten`` with a literal replaced, leaving all other bytes as they are.
+
+    One row per file, with ``n_replaced`` and the size and digest of what was written. The sources are not
+    changed.
+    """
     work = work_folder(spark, work_dir)
     source = source_store(spark, data_dir, work, store_dir, ".txt")
     manifest = source.manifest(source.files(".txt"), ObjectStore(spark, f"{work}/rewritten"))

@@ -32,7 +32,8 @@ def ledger_catchup(
 ) -> DataFrame:
     """Add to the stored ledger every closed daily interval that is due but missing, and return those.
 
-    A workflow without catch-up is due only on the last closed day. A second run finds nothing.
+    One row per workflow and day, with the bounds of its interval. A workflow is due from its start date on, or
+    without catch-up only on the last closed day. A second run finds nothing.
     """
     work = work_folder(spark, work_dir)
     ledger = key_ledger(spark, f"{work}/ledger")
@@ -44,7 +45,11 @@ def ledger_catchup(
 
 
 def backfill_ranges(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Turn the ledger's gaps into the fewest date ranges to backfill, for daily workflows still in use."""
+    """Turn the ledger's gaps into the fewest date ranges to backfill, for daily workflows still in use.
+
+    One row per unbroken stretch of missing days between a workflow's start date and the last closed day. Both
+    ``first_dt`` and ``last_dt`` belong to it.
+    """
     workflows = daily_workflows(read_input(spark, data_dir, "dags")).filter(~F.col("retired"))
     return missing_ranges(recorded_runs(read_input(spark, data_dir, "dag_runs")), workflows, as_of)
 
@@ -83,7 +88,11 @@ def _daily_summary(log: DataFrame) -> DataFrame:
 
 
 def latest_closed_interval(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Keep only the run records of each workflow's newest closed day, as when catch-up is off."""
+    """Keep only the run records of each workflow's newest closed day, as when catch-up is off.
+
+    A day is closed once it has fully passed at ``as_of``. Repeated requests for that day all stay, and records
+    without a date or workflow are left out.
+    """
     requests = read_input(spark, data_dir, "dag_runs").select("run_id", "dag_id", "dt", "run_type")
     return latest_interval(requests, ["dag_id"], as_of)
 
@@ -93,7 +102,9 @@ def weekday_controller_trigger(
 ) -> DataFrame:
     """List the target runs that controllers' weekday runs call for, and request those not yet built.
 
-    Each is stored once in ``run_requests``. With ``reset``, runs that are built are requested as well.
+    One row per target and date, with the number of controllers that call for it and the ``action``, ``create`` or
+    ``skip``. Each run to create is stored once in ``run_requests``. With ``reset``, runs that are built are
+    requested as well.
     """
     ledger = recorded_runs(read_input(spark, data_dir, "dag_runs"))
     tasks = read_input(spark, data_dir, "dag_tasks")

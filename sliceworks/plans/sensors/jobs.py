@@ -21,7 +21,11 @@ from sliceworks.workspace import work_folder
 
 
 def http_sensor_outcomes(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
-    """For every wait on a web feed, find the first response within its timeout that passes the check."""
+    """For every wait on a web feed, find the first response within its timeout that passes the check.
+
+    One row per wait, whose ``outcome`` is ``success`` or ``timed_out``. A response passes if it has a success
+    status and contains ``needle``. ``n_polls`` counts all responses within the timeout.
+    """
     waits = readiness.waits_with_deadline(read_input(spark, data_dir, "sensor_waits"), "http")
     responses = read_input(spark, data_dir, "feed_responses")
     outcome = F.when(F.isnull("passed_at"), "timed_out").otherwise("success").alias("outcome")
@@ -30,7 +34,11 @@ def http_sensor_outcomes(spark: SparkSession, data_dir: str, *, needle: str = "r
 
 
 def file_sensor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every wait on a file or object: was it already there, did it arrive in time, late or never?"""
+    """For every wait on a file or object: was it already there, did it arrive in time, late or never?
+
+    One row per wait. Many ``late`` outcomes call for a longer timeout, and many ``missing`` ones for a look at
+    the key. ``arrived_at`` is the first write during the wait, whatever the outcome.
+    """
     waits = readiness.waits_with_deadline(read_input(spark, data_dir, "sensor_waits"), "file", "object")
     return readiness.file_outcomes(waits, read_input(spark, data_dir, "stored_objects"), OBJECT)
 
@@ -38,7 +46,8 @@ def file_sensor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_poke_cost(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
     """Sum up how long each sensor waited and how often it poked, to find those that should give up their slot.
 
-    A sensor pokes when it starts and after each full interval, until it is answered or times out.
+    One row per sensor task and kind of wait. A sensor pokes when it starts and after each full interval, until it
+    is answered or times out.
     """
     waits = read_input(spark, data_dir, "sensor_waits")
     feed_waits = readiness.waits_with_deadline(waits, "http")
@@ -56,14 +65,22 @@ def sensor_poke_cost(spark: SparkSession, data_dir: str, *, needle: str = "rates
 def expected_objects_present(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Look up every file that a sensor expects in the object store. A failed lookup fails the job."""
+    """Look up every file that a sensor expects in the object store. A failed lookup fails the job.
+
+    One row per expected bucket and key, with the number of waits that name it. An empty file is ``present``, and
+    a folder is not.
+    """
     objects = source_store(spark, data_dir, work_folder(spark, work_dir), store_dir)
     waits = read_input(spark, data_dir, "sensor_waits").dropna(subset=OBJECT)
     return fail_on_error(objects.objects_present(waits.groupBy(*OBJECT).agg(F.count("*").alias("n_waits"))))
 
 
 def external_task_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each recorded run whether all tasks it awaits in other workflows succeeded on its date."""
+    """Say for each recorded run whether all tasks it awaits in other workflows succeeded on its date.
+
+    One row per run of a workflow that has such sensors. It is ``ready`` when ``n_met`` equals ``n_sensors``. Only
+    an awaited task's latest attempt counts.
+    """
     return readiness.upstream_ready(
         read_input(spark, data_dir, "dag_runs"),
         readiness.task_sensors(read_input(spark, data_dir, "dag_tasks")),
@@ -72,7 +89,11 @@ def external_task_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_ready(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, min_rows: int = 1) -> DataFrame:
-    """Say for every daily workflow and closed day whether the log holds enough successful attempts."""
+    """Say for every daily workflow and closed day whether the log holds enough successful attempts.
+
+    One row per workflow and day from its start date on, also where the log has nothing. It is ``ready`` if
+    ``n_rows`` reaches ``min_rows``.
+    """
     expected = interval_spine(daily_workflows(read_input(spark, data_dir, "dags")), as_of).select(*RUN)
     attempts = distinct_attempts(read_input(spark, data_dir, "task_instances"), *RUN, "state")
     return readiness.slice_ready(attempts, expected, in_state(SUCCESS), min_rows)

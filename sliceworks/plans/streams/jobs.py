@@ -26,10 +26,11 @@ from sliceworks.sources.inputs import TRAINEE_RECORD, read_input
 from sliceworks.sources.landed import decode_json_lines
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.objects import OBJECT
-from sliceworks.sources.tables import by_hash, create_table
+from sliceworks.sources.tables import create_table
 from sliceworks.streaming import run_until_idle
 from sliceworks.streaming.boards import RunBoard
 from sliceworks.streaming.files import watch_folder
+from sliceworks.streaming.latest import LatestRows
 from sliceworks.streaming.replay import Replay, play
 from sliceworks.streaming.sinks import checked_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable, FolderTopic, Topic, decode_messages, encode_messages
@@ -74,7 +75,8 @@ def stream_daily_window(
 ) -> DataFrame:
     """Count each pool's attempts by the day they started, writing a day once it has closed.
 
-    Attempts that are logged later than that are kept in ``late`` for a backfill.
+    One row per day and pool, where attempts without a pool count as ``none``. A day closes ``lateness_hours``
+    after its end. Attempts that are logged from then on are kept in ``late`` for a backfill.
     """
     work = work_folder(spark, work_dir)
     log = read_input(spark, data_dir, "task_instances")
@@ -96,7 +98,10 @@ def stream_daily_window(
 def stream_ledger(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = THREE_DELIVERIES
 ) -> DataFrame:
-    """Keep the run ledger from the stream of requests, with one row per key however often it is requested."""
+    """Keep the run ledger from the stream of requests, with one row per key however often it is requested.
+
+    The last request of a key wins, whenever it arrives. Requests with a null key are quarantined.
+    """
     deliveries = split_by_time(read_input(spark, data_dir, "dag_runs"), "requested_at", cuts)
     return replay_into_ledger(deliveries, work_folder(spark, work_dir))
 
@@ -112,7 +117,11 @@ def replay_into_ledger(deliveries: Sequence[DataFrame], work: str) -> DataFrame:
 def stream_wait_for_objects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
 ) -> DataFrame:
-    """Match the stream of file waits with the stream of writes, and report the waits that timed out."""
+    """Match the stream of file waits with the stream of writes, and report the waits that timed out.
+
+    One row per wait, written once its deadline has passed, with the number of writes of its file during the wait
+    and the first of them. Writes from before the wait do not count.
+    """
     work = work_folder(spark, work_dir)
     landings = read_input(spark, data_dir, "stored_objects").drop("content")
     waits = Replay.in_order(read_input(spark, data_dir, "sensor_waits"), "started_at", cuts, f"{work}/waits")
@@ -130,7 +139,11 @@ def stream_wait_upstream(
     cuts: Sequence[date] = TWO_DELIVERIES,
     timeout_s: int = 3600,
 ) -> DataFrame:
-    """Release each requested run when the task it awaits in another workflow succeeds, or time it out."""
+    """Release each requested run when the task it awaits in another workflow succeeds, or time it out.
+
+    One row per request and sensor task. ``released_at`` is when both the request and the first success were
+    there, and null if the success did not come within ``timeout_s``.
+    """
     work = work_folder(spark, work_dir)
     attempts = read_input(spark, data_dir, "task_instances").select(*TASK_RUN, "state", "logged_at")
     requests = Replay.in_order(read_input(spark, data_dir, "dag_runs"), "requested_at", cuts, f"{work}/requests")
@@ -175,17 +188,16 @@ def stream_topic_produce(
 
 
 def stream_topic_merge(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    *,
-    cuts: Sequence[date] = TWO_DELIVERIES,
-    shards: int = 8,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
 ) -> DataFrame:
-    """Apply the topic's inserts, updates and deletes to a stored trainee table, and return that table."""
+    """Apply the topic's inserts, updates and deletes to a stored trainee table, and return that table.
+
+    One row per key whose newest usable message is not a delete, in whatever order the messages arrive. Messages
+    without a key or with a malformed payload are quarantined.
+    """
     work = work_folder(spark, work_dir)
     replay = Replay.in_order(read_input(spark, data_dir, "topic_messages"), "sent_at", cuts, f"{work}/topic")
-    trainees = ChangeTable(replay.stream, work, TRAINEE_RECORD, shards)
+    trainees = ChangeTable(replay.stream, work, TRAINEE_RECORD)
     play([replay], trainees.writer)
     return trainees.scan()
 
@@ -193,7 +205,11 @@ def stream_topic_merge(
 def stream_run_status(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = THREE_DELIVERIES
 ) -> DataFrame:
-    """Keep a board with the status of every run from the stream of attempts, and return that board."""
+    """Keep a board with the status of every run from the stream of attempts, and return that board.
+
+    One row per run, with its tasks, its failed tasks and when it was last ``updated_at``. No attempt is too late
+    to count, and a new try reopens a finished run.
+    """
     work = work_folder(spark, work_dir)
     log = read_input(spark, data_dir, "task_instances").select(*TASK_RUN, *ATTEMPT_ORDER, "state", "logged_at")
     replay = Replay.in_order(log, "logged_at", cuts, f"{work}/log")
@@ -203,26 +219,22 @@ def stream_run_status(
 
 
 def stream_latest_rates(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    *,
-    cuts: Sequence[date] = TWO_DELIVERIES,
-    shards: int = 8,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
 ) -> DataFrame:
     """Keep the newest rate of every feed and currency from the stream of feed responses.
 
-    Successful responses that are not valid rate documents are quarantined.
+    One row per feed, base and currency, from the last poll of its newest date. A currency that newer documents
+    lack keeps its rate. Successful responses that are not valid rate documents are quarantined.
     """
     work = work_folder(spark, work_dir)
-    rates = create_table(spark, f"{work}/rates", QUOTE_SCHEMA, SERIES, by_hash(SERIES, shards))
+    rates = LatestRows(create_table(spark, f"{work}/rates", QUOTE_SCHEMA, SERIES), ["rate_date", *POLL_ORDER])
     responses = read_input(spark, data_dir, "feed_responses")
     replay = Replay.in_order(responses, "polled_at", cuts, f"{work}/responses")
     writer = checked_sink(
         parse_rate_documents(replay.stream.filter(succeeded())),
         work,
         F.isnotnull("document"),
-        lambda parsed, _: rates.merge_latest(explode_rates(parsed), ["rate_date", *POLL_ORDER]),
+        lambda parsed, _: rates.take_in(explode_rates(parsed)),
     )
     play([replay], writer)
     return rates.scan().drop("polled_at")

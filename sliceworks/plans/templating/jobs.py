@@ -17,7 +17,11 @@ RUN_OPTIONS = "reason string, full boolean"
 
 
 def render_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the date macros, workflow id and global settings into every command, for every recorded run."""
+    """Fill the date macros, workflow id and global settings into every command, for every recorded run.
+
+    One row per run and task with a command, showing what it would execute. Placeholders that cannot be filled
+    stay as written and are counted in ``n_unresolved``.
+    """
     return render_commands(
         read_input(spark, data_dir, "dag_tasks"),
         read_input(spark, data_dir, "dag_runs"),
@@ -26,7 +30,11 @@ def render_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_date_macros(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every run record the date macros and daily interval of the time at which it was requested."""
+    """Give every run record the date macros and daily interval of the time at which it was requested.
+
+    One row per record. ``prev_ds`` and ``next_ds`` are the neighbouring calendar days, whether or not they have
+    runs.
+    """
     return (
         read_input(spark, data_dir, "dag_runs")
         .select("run_id", "requested_at")
@@ -44,13 +52,19 @@ def reformat_run_stamps(
     input_pattern: str = "%Y%m%dT%H%M%S",
     output_pattern: str = "%Y-%m-%d-%H-%M",
 ) -> DataFrame:
-    """Parse each run's stamp with one pattern and print it with another. A bad stamp gives null."""
+    """Parse each run's stamp with one pattern and print it with another. A bad stamp gives null.
+
+    One row per record. The patterns may use ``%Y``, ``%m``, ``%d``, ``%H``, ``%M`` and ``%S``.
+    """
     formatted = ds_format("run_stamp", input_pattern, output_pattern).alias("formatted")
     return read_input(spark, data_dir, "dag_runs").select("run_id", "run_stamp", formatted)
 
 
 def lookup_task_variables(spark: SparkSession, data_dir: str, *, default: str = "unset") -> DataFrame:
-    """Give every task the global setting that it reads, or a default if there is no such setting."""
+    """Give every task the global setting that it reads, or a default if there is no such setting.
+
+    One row per task. ``found`` tells a setting that is stored as null or empty from one that does not exist.
+    """
     tasks = read_input(spark, data_dir, "dag_tasks").select(*TASK, "variable_key")
     return lookup_variables(tasks, read_input(spark, data_dir, "global_variables"), default=default)
 

@@ -29,7 +29,10 @@ def history_delete_where(
     *,
     conditions: Sequence[str] = ("state = 'skipped'", "dt < DATE '2024-02-08'"),
 ) -> DataFrame:
-    """Store the attempts by day, delete those for which each SQL condition is true, and return the rest."""
+    """Store the attempts by day, delete those for which each SQL condition is true, and return the rest.
+
+    As in SQL, a row stays if a condition is unknown for it. Only the days that hold matching rows are rewritten.
+    """
     schema = "attempt_id bigint, dag_id string, dt date, task_id string, state string"
     history = create_table(spark, f"{work_folder(spark, work_dir)}/attempts", schema, slicing=by_day())
     history.fill_once(distinct_attempts(read_input(spark, data_dir, "task_instances"), *TASK_RUN, "state"))
@@ -41,7 +44,8 @@ def history_delete_where(
 def purge_retired_dags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete retired workflows from stored copies of the history tables, and count rows before and after.
 
-    A workflow has rows on nearly every day, so the copies are sliced by month.
+    One row per table and day ``ds``, which is ``none`` for rows without a date. A workflow has rows on nearly
+    every day, so the copies are sliced by month.
     """
     work = work_folder(spark, work_dir)
     retired = read_input(spark, data_dir, "dags").filter("retired").select("dag_id")

@@ -23,7 +23,10 @@ MAX_VALUE_BYTES = 64 * 1024
 
 
 def pull_upstream_values(spark: SparkSession, data_dir: str, *, key: str = RETURN_VALUE) -> DataFrame:
-    """Give each attempted task the last value that each direct upstream task pushed in the same run."""
+    """Give each attempted task the last value that each direct upstream task pushed in the same run.
+
+    One row per run, task and upstream task. ``push_id`` tells a pushed null from no push at all.
+    """
     log = read_input(spark, data_dir, "task_instances")
     pulls = for_each_run(upstream_links(read_input(spark, data_dir, "dag_tasks")), log, TASK)
     pulls = pulls.select(*TASK_RUN, "upstream_task_id")
@@ -35,7 +38,8 @@ def large_object_handoff(
 ) -> DataFrame:
     """Pull each run's object URI and download the file it points to, reporting bad and dangling pointers.
 
-    A file that many runs point to is downloaded once.
+    One row per run with a pointer, whose ``status`` is ``downloaded``, ``missing`` or ``bad_uri``. A download
+    comes with its size and digest. A file that many runs point to is downloaded once.
     """
     work = work_folder(spark, work_dir)
     objects = source_store(spark, data_dir, work, store_dir)
@@ -55,7 +59,11 @@ def large_object_handoff(
 
 
 def result_handoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the failed attempts, pass on only a pointer to them, and read them through that pointer."""
+    """Store the failed attempts, pass on only a pointer to them, and read them through that pointer.
+
+    This is how a step passes on a result that is too large to be a passed value. The pointer is pushed only once
+    the result is complete.
+    """
     work = work_folder(spark, work_dir)
     failures = read_input(spark, data_dir, "task_instances").filter(in_state(*FAILURES))
     pushed = value_table(spark, f"{work}/passed_values")
@@ -64,7 +72,10 @@ def result_handoff(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def write_with_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the attempt log to a table, and pass on figures that were gathered during that write."""
+    """Write the attempt log to a table, and pass on figures that were gathered during that write.
+
+    One row per figure, as text. They describe exactly what was written and cost no second scan.
+    """
     work = work_folder(spark, work_dir)
     figures = observe_metrics(
         read_input(spark, data_dir, "task_instances"),
@@ -82,7 +93,11 @@ def write_with_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def passed_value_size_audit(spark: SparkSession, data_dir: str, *, limit: int = MAX_VALUE_BYTES) -> DataFrame:
-    """Measure what each task pushes under each key, to find those that should hand over a pointer."""
+    """Measure what each task pushes under each key, to find those that should hand over a pointer.
+
+    One row per task and key over all runs. Sizes are in UTF-8 bytes, and ``n_oversize`` counts the pushes above
+    ``limit``.
+    """
     size = F.coalesce(F.octet_length("pushed_value"), F.lit(0)).cast("long")
     pushes = read_input(spark, data_dir, "passed_values").groupBy(*TASK, "value_key")
     return pushes.agg(

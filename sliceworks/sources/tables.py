@@ -50,12 +50,8 @@ def by_month(column: str = "dt") -> Slicing:
     return Slicing("month", f"year({column}) * 100 + month({column})")
 
 
-def by_hash(columns: Sequence[str], shards: int) -> Slicing:
-    """A fixed number of slices, for tables whose key has no date."""
-    return Slicing("shard", f"CAST(pmod(xxhash64({', '.join(columns)}), {shards}) AS INT)")
-
-
-UNSLICED = Slicing("shard", "0")
+UNSLICED = Slicing("slice", "0")
+"""A single slice, for tables whose key has no date."""
 
 
 def storage_schema(schema: str) -> T.StructType:

@@ -1,0 +1,46 @@
+"""Keeping the newest row of each key where any batch may touch any part of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sliceworks import folders
+from sliceworks.operators.latest import keep_latest
+from sliceworks.sources.tables import UNSLICED, Table
+
+
+class LatestRows:
+    """A stored table of each key's row that is highest in ``order_by``.
+
+    Rewriting a large table for every small batch would cost far more than the batch itself. So batches
+    are only appended until together they come to ``merge_share`` of the table, and are then merged into
+    it. That keeps the cost of a row the same however large the table grows.
+    """
+
+    def __init__(self, table: Table, order_by: Sequence[str], merge_share: float = 0.1):
+        if table.slicing != UNSLICED:
+            raise ValueError("a sliced table can merge every batch directly")
+        self._table, self._order_by, self._merge_share = table, order_by, merge_share
+        self._unmerged_note = f"{table.path}/_unmerged_rows"
+
+    def take_in(self, rows: DataFrame) -> None:
+        """Apply a batch. Repeating it changes nothing."""
+        table, n_new = self._table, rows.count()
+        if not n_new:
+            return
+        n_unmerged = int(folders.read_note(table.spark, self._unmerged_note) or 0) + n_new
+        if table.slices() and n_unmerged < self._merge_share * table.scan().count():
+            folders.write_note(table.spark, self._unmerged_note, str(n_unmerged))
+            table.append(keep_latest(rows, table.key, self._order_by))
+        else:
+            table.merge_latest(rows, self._order_by)
+            folders.write_note(table.spark, self._unmerged_note, "0")
+
+    def scan(self) -> DataFrame:
+        """One row per key, as of the last batch."""
+        table = self._table
+        if folders.read_note(table.spark, self._unmerged_note) == "0":
+            return table.scan()
+        return keep_latest(table.scan(), table.key, self._order_by)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sliceworks import folders
 from sliceworks.operators.columns import with_document
 from sliceworks.parallel import spread
-from sliceworks.sources.tables import by_hash, create_table
+from sliceworks.sources.tables import create_table
+from sliceworks.streaming.latest import LatestRows
 from sliceworks.streaming.sinks import checked_sink, parquet_sink
 
 
@@ -85,18 +86,17 @@ class ChangeTable:
     Messages without a key or with a payload that does not conform to ``schema`` are quarantined.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, schema: str, shards: int):
+    def __init__(self, messages: DataFrame, folder: str, schema: str):
         layout = f"message_key string, message_id bigint, sent_at timestamp_ntz, deleted boolean, {schema}"
-        key = ["message_key"]
-        self._table = create_table(messages.sparkSession, f"{folder}/rows", layout, key, by_hash(key, shards))
+        table = create_table(messages.sparkSession, f"{folder}/rows", layout, ["message_key"])
+        self._rows = LatestRows(table, ["sent_at", "message_id"])
         usable = F.expr("message_key IS NOT NULL AND (payload IS NULL OR document IS NOT NULL)")
         self.writer = checked_sink(_decode_payloads(messages, schema), folder, usable, self._take_in)
 
     def scan(self) -> DataFrame:
         """The keys that are not deleted, each with its values and the ``message_id`` they came from."""
-        return self._table.scan().filter(~F.col("deleted")).drop("sent_at", "deleted")
+        return self._rows.scan().filter(~F.col("deleted")).drop("sent_at", "deleted")
 
     def _take_in(self, messages: DataFrame, batch_no: int) -> None:
         deleted = F.col("payload").isNull().alias("deleted")
-        changes = messages.select("message_key", "message_id", "sent_at", deleted, "document.*")
-        self._table.merge_latest(changes, ["sent_at", "message_id"])
+        self._rows.take_in(messages.select("message_key", "message_id", "sent_at", deleted, "document.*"))

@@ -12,6 +12,7 @@ from sliceworks.sources.tables import by_day, create_table
 from sliceworks.streaming import run_until_idle
 from sliceworks.streaming.boards import RunBoard
 from sliceworks.streaming.files import watch_folder
+from sliceworks.streaming.latest import LatestRows
 from sliceworks.streaming.replay import END_OF_TIME, Replay, play
 from sliceworks.streaming.sinks import parquet_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable
@@ -106,12 +107,23 @@ def test_an_older_message_never_revives_a_deleted_key(spark, work):
     first = [(1, "gone", None, at(9)), (2, "kept", '{"name":"a","age":1}', at()), (3, None, "{}", at())]
     second = [(4, "gone", '{"age":2}', at(8)), (5, "kept", '{"age":3}', at()), (6, "kept", '{"age', at(9))]
     messages = replay(work, "topic", "topic_messages", first, second)
-    table = ChangeTable(messages.stream, work, TRAINEE_RECORD, shards=2)
+    table = ChangeTable(messages.stream, work, TRAINEE_RECORD)
     play([messages], table.writer)
     assert_rows(table.scan(), [("kept", 5, None, None, 3)])
     assert_rows(spark.read.parquet(f"{work}/quarantine/load-*").select("message_id"), [(3,), (6,)])
 
 
+def test_small_batches_are_appended_until_they_are_worth_a_merge(spark, work):
+    table = create_table(spark, work, "k int, version int", ["k"])
+    latest, expected = LatestRows(table, ["version"], merge_share=0.25), {}
+    batches = [({k: 5 for k in range(10)}, 10), ({0: 6, 1: 4}, 12), ({}, 12), ({2: 6}, 10)]
+    for batch, n_stored in batches:
+        latest.take_in(frame(table.schema, batch.items()))
+        expected |= {k: max(version, expected.get(k, 0)) for k, version in batch.items()}
+        assert_rows(latest.scan(), expected.items())
+        assert table.scan().count() == n_stored
+
+
 def test_a_stream_that_is_replayed_from_its_start_leaves_the_table_as_it_was(spark, work):
     schema = "dt date, k string, version int"
     rows = replay(work, "rows", schema, [(day(1), "a", 2), (None, "a", 1)], [(day(1), "a", 1), (day(1), "", 1)] * 2)

@@ -25,7 +25,8 @@ from sliceworks.parallel import side_by_side, task_count
 from sliceworks.sources.http import Answer, Client, fetch_urls, replay_client
 from sliceworks.sources.inputs import read_input
 from sliceworks.sources.objects import OBJECT
-from sliceworks.sources.tables import by_day, create_table
+from sliceworks.sources.slices import by_day
+from sliceworks.sources.tables import create_table
 from sliceworks.workspace import materialize, store, work_folder
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from sliceworks.sources.tables import Table, by_day, by_month, create_table
+from sliceworks.sources.slices import by_day, by_month
+from sliceworks.sources.tables import Table, create_table
+
 
 LEDGER_KEY = ["dt", "dag_id"]
 REQUEST_ORDER = ["requested_at", "run_id"]

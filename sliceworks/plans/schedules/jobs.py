@@ -23,7 +23,8 @@ from sliceworks.plans.defaults import AS_OF
 from sliceworks.plans.ledger.tables import key_ledger
 from sliceworks.sources.backfill import backfill
 from sliceworks.sources.inputs import read_input
-from sliceworks.sources.tables import by_day, by_month, create_table
+from sliceworks.sources.slices import by_day, by_month
+from sliceworks.sources.tables import create_table
 from sliceworks.workspace import store, work_folder
 
 

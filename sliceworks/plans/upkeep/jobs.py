@@ -16,7 +16,8 @@ from sliceworks.parallel import side_by_side
 from sliceworks.plans.defaults import THREE_DELIVERIES
 from sliceworks.sources.backfill import backfill
 from sliceworks.sources.inputs import SCHEMAS, read_input
-from sliceworks.sources.tables import by_day, by_month, create_table
+from sliceworks.sources.slices import by_day, by_month
+from sliceworks.sources.tables import create_table
 from sliceworks.workspace import work_folder
 
 HISTORY_TABLES = ("dag_runs", "task_instances", "passed_values")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sliceworks.sources.tables import Table
 
 
+
 def backfill(
     table: Table, source: DataFrame, compute: Callable[[DataFrame], DataFrame], first_day: date, last_day: date
 ) -> None:

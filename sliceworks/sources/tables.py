@@ -1,17 +1,14 @@
-"""Parquet tables that are changed a slice at a time.
+"""Parquet tables with the inserts, upserts and deletes of a relational one.
 
-A slice is one partition folder, usually a day. Changes read and rewrite only the slices they touch,
-through Spark's partition overwrite. A table has one writer at a time.
+A change reads and rewrites only the slices that it touches. A table has one writer at a time; others can
+read its folder as plain Parquet.
 """
 
 from __future__ import annotations
 
 import json
-import secrets
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
-from datetime import date
-from functools import partial
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,37 +18,9 @@ from pyspark.sql import types as T
 from sliceworks import folders
 from sliceworks.functions import is_true
 from sliceworks.operators.constraints import ConstraintViolation, check_key, check_types
-from sliceworks.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
+from sliceworks.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, skew_join
 from sliceworks.operators.latest import keep_latest
-from sliceworks.parallel import side_by_side
-from sliceworks.workspace import no_rows, observe_metrics
-
-Slice = date | int | str | None
-"""A value of a table's slice column, or that value as text."""
-
-_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """How a table is cut: by one of its columns, or by an ``int`` that SQL derives from them."""
-
-    column: str
-    expression: str | None = None
-
-
-def by_day(column: str = "dt") -> Slicing:
-    """One slice per value of a date column. Filters on that column skip the other slices."""
-    return Slicing(column)
-
-
-def by_month(column: str = "dt") -> Slicing:
-    """One slice per month, for tables whose rows are spread thinly over many days."""
-    return Slicing("month", f"year({column}) * 100 + month({column})")
-
-
-UNSLICED = Slicing("slice", "0")
-"""A single slice, for tables whose key has no date."""
+from sliceworks.sources.slices import UNSLICED, Slice, SlicedFolder, Slicing
 
 
 def storage_schema(schema: str) -> T.StructType:
@@ -81,64 +50,72 @@ def declare(spark: SparkSession, path: str, schema: str, **properties: Any) -> N
 def create_table(
     spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), slicing: Slicing = UNSLICED
 ) -> Table:
-    """Create a table unless it exists, and finish any change that a stop interrupted.
+    """Create a table unless it exists, and open it for writing.
 
     The slice of a row must follow from its key, so that a key is only ever found in one slice.
     """
+    if key and not slicing.expression and slicing.column not in key:
+        raise ValueError(f"the slice column {slicing.column} must be part of the key")
     table = Table(spark, path, schema, key, slicing)
     declare(spark, path, schema, key=list(key), slicing=asdict(slicing))
-    table.finish_interrupted_change()
+    table.recover()
     return table
 
 
-def _slice_names(slices: Collection[Slice]) -> set[str]:
-    return {_NULL_SLICE if value is None else str(value) for value in slices}
-
-
 class Table:
     """A stored table. Get one from :func:`create_table`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], slicing: Slicing):
         self.spark, self.path, self.schema, self.key, self.slicing = spark, path, schema, list(key), slicing
-        self._layout = storage_schema(schema)
-        self.columns = self._layout.fieldNames()
-        if slicing.expression:
-            self._layout.add(slicing.column, T.IntegerType())
-        elif not isinstance(self._layout[slicing.column].dataType, T.DateType | T.IntegralType):
-            raise TypeError(f"the slice column {slicing.column} must be a date or an integer")
-        elif key and slicing.column not in key:
-            raise ValueError(f"the slice column {slicing.column} must be part of the key")
-        self._pending_note = f"{path}/_pending.json"
+        stored = storage_schema(schema)
+        self.columns = stored.fieldNames()
+        self._folder = SlicedFolder(spark, path, stored, slicing)
+
+    def recover(self) -> None:
+        """Finish a change that a stop or a failure interrupted. Every change does this first."""
+        self._folder.finish_rewrite()
 
     def slices(self) -> set[str]:
-        """The slices that have a folder."""
-        prefix = f"{self.slicing.column}="
-        names = folders.child_names(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        """The slices that have ever held rows."""
+        return self._folder.slices()
 
     def scan(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """All rows, or those of some slices, in no set order. Valid until the table next changes."""
-        return self._read(slices).select(*self.columns)
+        return self._folder.read(slices).select(*self.columns)
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without checking them, and return the slices that got any."""
-        return self._write(self._grouped(self._with_slice(rows)), "append")
+        self.recover()
+        return self._folder.append(self._grouped(rows))
 
     def insert_rows(self, rows: DataFrame) -> None:
         """Add rows under the table's types and key. If any row breaks them, nothing is written."""
-        checked, broken = check_types(rows, self.schema), ~F.col("fits")
+        self.recover()
+        typed = check_types(rows, self.schema)
+        checked, broken = typed, ~F.col("fits")
         if self.key:
-            checked = check_key(checked, self._stored_beside(checked), self.key)
+            checked = check_key(typed, self._stored_beside(typed), self.key)
             broken |= F.col("key_violation").isNotNull()
         offender = checked.filter(broken).first()
         if offender is not None:
             raise ConstraintViolation(f"nothing was inserted into {self.path} because of {offender}")
-        self.append(check_types(rows, self.schema))
+        self.append(typed)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once. Safe to repeat."""
+        self.recover()
         self.append(rows.join(self._stored_beside(rows), self.key, "left_anti"))
 
+    def fill_once(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Give a new table its first contents. Once that has succeeded, this does nothing.
+
+        Rows that are ``clustered`` by slice already, as those of a log are by time, are not shuffled.
+        """
+        marker = f"{self.path}/_filled"
+        if not folders.exists(self.spark, marker):
+            self._folder.overwrite(self._folder.label(rows) if clustered else self._grouped(rows))
+            folders.write_note(self.spark, marker)
+
     def overwrite_slices(self, rows: DataFrame, slices: Collection[Slice] | None = None) -> None:
         """Replace whole slices with ``rows``, leaving the others untouched.
 
@@ -146,22 +123,12 @@ class Table:
         slices that have rows are replaced. The rows must not be read from this table, so that a restart
         can compute them again.
         """
-        sliced, names = self._with_slice(rows), _slice_names(slices or ())
+        self.recover()
+        labelled = self._folder.label(rows)
         if slices is not None:
-            stray = F.concat(F.lit("a row lies outside the slices being replaced: "), self._slice_name())
-            checked = F.when(self._in_slices(names), F.col(self.slicing.column)).otherwise(F.raise_error(stray))
-            sliced = sliced.withColumn(self.slicing.column, checked)
-        self._overwrite(self._grouped(sliced), names)
-
-    def fill_once(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Give a new table its first contents. Once that has succeeded, this does nothing.
-
-        Rows that are ``clustered`` by slice already, as those of a log are by time, are not shuffled.
-        """
-        marker, sliced = f"{self.path}/_filled", self._with_slice(rows)
-        if not folders.exists(self.spark, marker):
-            self._write(sliced if clustered else self._grouped(sliced), "overwrite")
-            folders.write_note(self.spark, marker)
+            check = F.assert_true(self._folder.is_in(slices), "a row lies outside the slices being replaced")
+            labelled = labelled.withColumn(self.slicing.column, F.when(check.isNull(), F.col(self.slicing.column)))
+        self._folder.overwrite(self._folder.group(labelled), slices or ())
 
     def upsert_by_key(self, rows: DataFrame) -> None:
         """Replace the stored rows that have incoming keys and add the others. Safe to repeat.
@@ -176,113 +143,45 @@ class Table:
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true, without a shuffle. Where it is unknown they stay."""
-        stored = self._read()
-        touched = self._slices_of(stored.filter(condition))
-        self._rewrite(stored.filter(self._in_slices(touched) & ~is_true(condition)), touched)
+        self._delete(lambda rows: rows.filter(condition), lambda rows: rows.filter(~is_true(condition)))
 
     def delete_matching(self, doomed: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         """Delete the rows that equal a row of ``doomed`` in all of its columns. Nulls equal nothing.
 
         The table is shuffled only if ``doomed`` turns out to be too large to broadcast.
         """
-        stored, is_small = self._read(), fits_broadcast(doomed, max_broadcast_bytes)
+        is_small = fits_broadcast(doomed, max_broadcast_bytes)
         keys = F.broadcast(doomed) if is_small else doomed
-        touched = self._slices_of(stored.join(keys, keys.columns, "left_semi"))
-        kept = stored.filter(self._in_slices(touched)).join(keys, keys.columns, "left_anti")
-        self._rewrite(kept if is_small else self._grouped(kept), touched)
-
-    def finish_interrupted_change(self) -> None:
-        """Apply rows that were staged, but perhaps not fully written, before a stop."""
-        try:
-            pending = json.loads(folders.read_note(self.spark, self._pending_note))
-        except json.JSONDecodeError:
-            # The note is empty or was cut short, so no slice has been touched.
-            return
-        self._apply_staged(pending["staged"], set(pending["slices"]))
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the slices that ``rows`` belong in."""
-        return self.scan(self._slices_of(self._with_slice(rows)) if self.slices() else [])
+        def survivors(rows: DataFrame) -> DataFrame:
+            kept = skew_join(rows, keys, keys.columns, "left_anti")
+            return kept if is_small else self._folder.group(kept)
+
+        self._delete(lambda rows: skew_join(rows, keys, keys.columns, "left_semi"), survivors)
+
+    def _delete(self, matches: Callable[[DataFrame], DataFrame], survivors: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the slices that have ``matches`` with their ``survivors``."""
+        self.recover()
+        stored = self._folder.read()
+        touched = self._folder.slices_of(matches(stored))
+        self._folder.rewrite(survivors(stored.filter(self._folder.is_in(touched))), touched)
 
     def _merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``."""
+        self.recover()
         incoming = incoming.select(*self.columns)
         if self.slices():
-            touched = self._slices_of(self._with_slice(incoming))
-            self._rewrite(self._grouped(self._with_slice(combine(self.scan(touched), incoming))), touched)
+            touched = self._slices_of(incoming)
+            self._folder.rewrite(self._grouped(combine(self.scan(touched), incoming)), touched)
         else:
-            self.overwrite_slices(combine(self.scan([]), incoming))
-
-    def _rewrite(self, grouped: DataFrame, slices: set[str]) -> None:
-        """Replace slices with rows derived from them.
-
-        An overwrite drops a slice just before its replacement is in place. So the rows are first staged
-        and noted, and a stop at any point loses nothing.
-        """
-        if not slices:
-            return
-        if slices.isdisjoint(self.slices()):
-            self._overwrite(grouped, slices)
-            return
-        stage = folders.ScratchFolder(self.spark, f"{self.path}/_staged")
-        grouped.sortWithinPartitions(self.slicing.column).write.mode("append").parquet(stage.path)
-        note = json.dumps({"staged": stage.path, "slices": sorted(slices)})
-        folders.write_note(self.spark, self._pending_note, note)
-        self._apply_staged(stage.path, slices)
-        stage.remove()
-
-    def _apply_staged(self, staged: str, slices: set[str]) -> None:
-        self._overwrite(self.spark.read.schema(self._layout).parquet(staged), slices)
-        folders.write_note(self.spark, self._pending_note, "")
-
-    def _overwrite(self, grouped: DataFrame, slices: set[str]) -> None:
-        """Overwrite the slices that have rows, and empty the rest of ``slices``."""
-
-        def clear(name: str) -> None:
-            self.scan([]).drop(self.slicing.column).write.mode("overwrite").parquet(self._folder(name))
-
-        unfilled = slices - self._write(grouped, "overwrite")
-        if unfilled:
-            side_by_side(self.spark, *(partial(clear, name) for name in unfilled & self.slices()))
-
-    def _write(self, grouped: DataFrame, mode: str) -> set[str]:
-        """Append to, or overwrite, the slices that have rows, and return them."""
-
-        def write(rows: DataFrame) -> None:
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            # Writes with the same attempt number would publish the finished tasks of one that was killed.
-            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            writer.partitionBy(self.slicing.column).parquet(self.path)
-
-        return set(observe_metrics(grouped, write, filled=F.collect_set(self._slice_name()))["filled"])
-
-    def _read(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """Rows with their slice column. Only the folders of the given slices are listed."""
-        paths = [self.path]
-        if slices is not None:
-            paths = [self._folder(name) for name in sorted(_slice_names(slices) & self.slices())]
-        if not paths:
-            return no_rows(self.spark, self._layout)
-        return self.spark.read.schema(self._layout).option("basePath", self.path).parquet(*paths)
+            self._folder.overwrite(self._grouped(combine(self.scan([]), incoming)))
 
-    def _grouped(self, sliced: DataFrame) -> DataFrame:
-        """Rows grouped by slice for writing. Spark splits large slices and packs small ones."""
-        return sliced if self.slicing == UNSLICED else sliced.hint("rebalance", self.slicing.column)
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*(F.col(name).cast(self._layout[name].dataType) for name in self.columns))
-        if self.slicing.expression is None:
-            return typed
-        return typed.withColumn(self.slicing.column, F.expr(self.slicing.expression))
-
-    def _slices_of(self, sliced: DataFrame) -> set[str]:
-        return {name for (name,) in sliced.select(self._slice_name()).distinct().collect()}
-
-    def _in_slices(self, names: set[str]) -> Column:
-        return self._slice_name().isin(*names)
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the slices that ``rows`` belong in."""
+        return self.scan(self._slices_of(rows) if self.slices() else [])
 
-    def _slice_name(self) -> Column:
-        return F.coalesce(F.col(self.slicing.column).cast("string"), F.lit(_NULL_SLICE))
+    def _slices_of(self, rows: DataFrame) -> set[str]:
+        return self._folder.slices_of(self._folder.label(rows))
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{self.slicing.column}={name}"
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return self._folder.group(self._folder.label(rows))

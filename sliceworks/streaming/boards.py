@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sliceworks.functions.states import FAILED, in_state
 from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK_RUN, run_status
-from sliceworks.sources.tables import by_day, create_table
+from sliceworks.sources.slices import by_day
+from sliceworks.sources.tables import create_table
 from sliceworks.streaming.sinks import batch_sink
 
 _TASK_STATES = """

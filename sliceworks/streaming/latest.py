@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from sliceworks import folders
 from sliceworks.operators.latest import keep_latest
-from sliceworks.sources.tables import UNSLICED, Table
+from sliceworks.sources.slices import UNSLICED
+from sliceworks.sources.tables import Table
 
 
 class LatestRows:

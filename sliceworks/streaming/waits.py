@@ -22,7 +22,8 @@ from sliceworks.operators.joins import skew_join
 from sliceworks.operators.readiness import AWAITED, arrived_within, as_awaited
 from sliceworks.parallel import side_by_side
 from sliceworks.sources.loads import LoadTable
-from sliceworks.sources.tables import by_day, create_table
+from sliceworks.sources.slices import by_day
+from sliceworks.sources.tables import create_table
 from sliceworks.streaming.sinks import batch_sink
 from sliceworks.workspace import cached, no_rows, store
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sliceworks.operators.readiness import task_sensors
 from sliceworks.sources.inputs import TRAINEE_RECORD
-from sliceworks.sources.tables import by_day, create_table
+from sliceworks.sources.slices import by_day
+from sliceworks.sources.tables import create_table
 from sliceworks.streaming import run_until_idle
 from sliceworks.streaming.boards import RunBoard
 from sliceworks.streaming.files import watch_folder

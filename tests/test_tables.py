@@ -15,7 +15,8 @@ from sliceworks.sources.backfill import backfill
 from sliceworks.sources.handoff import handoff, push_values, resolve_handoff, value_table
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.routes import write_routes
-from sliceworks.sources.tables import by_day, by_month, create_table
+from sliceworks.sources.slices import SlicedFolder, by_day, by_month
+from sliceworks.sources.tables import create_table
 from sliceworks.workspace import materialize, store
 from tests.support import Stopped, assert_rows, day, frame, plan_of, write_inputs
 
@@ -85,19 +86,23 @@ def test_deleting_matches_keeps_null_keys_and_reaches_the_null_slice(spark, work
     assert_rows(table.scan(), kept)
 
 
-def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, table, monkeypatch):
-    overwrite = table._overwrite
+@pytest.mark.parametrize("reopened", [True, False], ids=["reopened", "changed_again"])
+def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, table, monkeypatch, reopened):
+    overwrite, new = SlicedFolder.overwrite, (day(1), "a", "new")
 
-    def drop_then_stop(replacement, slices):
-        overwrite(replacement.limit(0), slices)
+    def drop_then_stop(folder, replacement, slices):
+        overwrite(folder, replacement.limit(0), slices)
         raise Stopped
 
-    monkeypatch.setattr(table, "_overwrite", drop_then_stop)
-    with pytest.raises(Stopped):
-        table.upsert_by_key(rows((day(1), "a", "new")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SlicedFolder, "overwrite", drop_then_stop)
+        table.upsert_by_key(rows(new))
     assert_rows(table.scan(), ROWS[2:])
-    reopened = create_table(spark, table.path, SCHEMA, ["dt", "k"], by_day())
-    assert_rows(reopened.scan(), [(day(1), "a", "new"), *ROWS[1:]])
+    if reopened:
+        table = create_table(spark, table.path, SCHEMA, ["dt", "k"], by_day())
+    else:
+        table.upsert_by_key(rows(new))
+    assert_rows(table.scan(), [new, *ROWS[1:]])
 
 
 def test_an_append_does_not_pick_up_the_finished_tasks_of_one_that_was_killed(table):

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
-from sliceworks.functions.times import DAY, MINUTE, epoch_micros, floor_to, from_epoch_micros
-from sliceworks.operators.hot_groups import by_group_size
-from sliceworks.operators.running import total_so_far
+from sliceworks.functions.times import DAY, epoch_micros, floor_to, from_epoch_micros
+from sliceworks.operators.running import Accumulate, running_sum, sweep
 
 
 def attempt_spans(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -35,41 +33,17 @@ def split_spans(spans: DataFrame, length_us: int) -> DataFrame:
 def peak_concurrency(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``peak`` number of spans that are open at one instant, per group and calendar ``day``.
 
-    Rows that are equal in all columns count once.
+    Each day's starts and ends are added up in order, with an end before a start at the same instant. Rows
+    that are equal in all columns count once.
     """
     group = [*by, "period_us"]
-    parts = split_spans(spans, DAY).drop("start_us", "end_us")
-    peaks = by_group_size(parts, group, partial(_sweep, group), partial(_sweep_by_minute, group))
-    return peaks.select(*by, from_epoch_micros("period_us").cast("date").alias("day"), "peak")
-
-
-def _changes(group: Sequence[str], parts: DataFrame) -> DataFrame:
-    """A ``change`` of +1 where each distinct part starts, and of -1 where it ends."""
     start = F.struct(F.col("from_us").alias("at_us"), F.lit(1).alias("change"))
     end = F.struct(F.col("until_us").alias("at_us"), F.lit(-1).alias("change"))
-    return parts.distinct().select(*group, F.inline(F.array(start, end)))
-
-
-def _sweep(group: Sequence[str], parts: DataFrame) -> DataFrame:
-    """Peaks of days that fit in one task. At the same instant, ends come before starts."""
-    levels = _changes(group, parts).withColumn("n_open", total_so_far("change", group, ["at_us", "change"]))
-    return levels.groupBy(*group).agg(F.max("n_open").alias("peak"))
 
+    def peaks(parts: DataFrame, accumulate: Accumulate) -> DataFrame:
+        changes = parts.distinct().select("*", F.inline(F.array(start, end)))
+        levels = accumulate(changes, group, ["at_us", "change"], n_open=running_sum("change"))
+        return levels.groupBy(*group).agg(F.max("n_open").alias("peak"))
 
-def _sweep_by_minute(group: Sequence[str], parts: DataFrame) -> DataFrame:
-    """Peaks of days that are too busy for one task.
-
-    Changes are netted per instant and swept minute by minute. Each minute is then reduced to its net
-    change and its highest rise, so the last task sees only one row per minute.
-    """
-    minutes = (
-        _changes(group, parts)
-        .groupBy(*group, "at_us")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("minute", floor_to("at_us", MINUTE))
-        .withColumn("rise", total_so_far("change", [*group, "minute"], ["at_us"]))
-        .groupBy(*group, "minute")
-        .agg(F.sum("change").alias("net"), F.max("rise").alias("rise"))
-    )
-    open_before = total_so_far("net", group, ["minute"]) - F.col("net")
-    return minutes.withColumn("high", open_before + F.col("rise")).groupBy(*group).agg(F.max("high").alias("peak"))
+    day = from_epoch_micros("period_us").cast("date").alias("day")
+    return sweep(split_spans(spans, DAY).drop("start_us", "end_us"), group, peaks).select(*by, day, "peak")

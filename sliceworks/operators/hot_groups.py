@@ -8,26 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.parallel import task_count
-from sliceworks.workspace import materialize_counting
 
 Plan = Callable[[DataFrame], DataFrame]
 
 NEVER_HOT_ROWS = 10_000
 """A group up to this size is not worth splitting, whatever its share of the rows."""
 
+_BUCKETS_PER_TASK = 16
+
 
 def by_group_size(rows: DataFrame, group: Sequence[str], whole: Plan, in_parts: Plan) -> DataFrame:
     """Apply ``in_parts`` to the rows of hot groups and ``whole`` to all others, and stack the results.
 
-    A group is hot if it holds more than half of a task's fair share of the rows. The list of hot groups
-    therefore has at most two entries per task, and can be broadcast. ``whole`` gets its rows partitioned
-    by group, so however often it groups or sorts within a group, it needs no further shuffle.
+    ``whole`` gets its rows partitioned by group, so however often it groups or sorts within a group, it
+    needs no further shuffle. It never gets a group with more than half of a task's fair share of the rows.
+
+    To find those, groups are hashed into a fixed number of buckets, of which only the sizes are collected.
+    Small groups that share a bucket with a hot one are simply treated like it. ``rows`` is read more than
+    once, so it should be cheap to compute.
     """
-    keyed = rows.withColumn("_group", F.struct(*group))
-    sizes = keyed.groupBy("_group").count()
-    limit = F.greatest(F.sum("count") / (2 * task_count(rows.sparkSession)), F.lit(NEVER_HOT_ROWS))
-    hot, n_hot = materialize_counting(sizes.filter(F.col("count") > sizes.agg(limit).scalar()))
-    if not n_hot:
+    n_tasks = task_count(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*group), F.lit(n_tasks * _BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(sum(sizes.values()) / n_tasks / 2, NEVER_HOT_ROWS)
+    hot = [number for number, size in sizes.items() if size > limit]
+    if not hot:
         return whole(rows.repartition(*group))
-    cold_rows, hot_rows = (keyed.join(F.broadcast(hot), "_group", how).drop("_group") for how in ("anti", "semi"))
+    cold_rows, hot_rows = rows.filter(~bucket.isin(hot)), rows.filter(bucket.isin(hot))
     return whole(cold_rows.repartition(*group)).unionByName(in_parts(hot_rows))

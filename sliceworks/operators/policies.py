@@ -10,45 +10,31 @@ from pyspark.sql import functions as F
 from sliceworks.functions import is_true
 from sliceworks.functions.states import RUNNING, SKIPPED, SUCCESS, UP_FOR_RETRY, in_state
 from sliceworks.functions.times import SECOND, instant, micros_between, plus_seconds
-from sliceworks.operators.history import (
-    ATTEMPT_ORDER,
-    RUN,
-    TASK,
-    TASK_RUN,
-    distinct_attempts,
-    latest_attempts,
-    latest_state,
-)
+from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK, TASK_RUN, latest_attempts, latest_state
 from sliceworks.operators.joins import skew_join
-from sliceworks.operators.running import accumulate, running_max
-from sliceworks.operators.serial import in_ranges
+from sliceworks.operators.running import Accumulate, running_max, sweep
 
 # The retry policy of a workflow that sets none.
 DEFAULT_RETRY_POLICY = {"retries": 0, "retry_delay_s": 300}
 
 
 def audit_retries(log: DataFrame, dags: DataFrame) -> DataFrame:
-    """For each task attempted more than once in a run: was it retried too often or too soon, and did it help?
-
-    The attempts are cut into even ranges, so a task that is stuck in a retry loop is shared out too.
-    """
-    retried = log.groupBy(*TASK_RUN).agg((F.min("attempt_id") < F.max("attempt_id")).alias("retried"))
-    attempts = (
-        skew_join(log, retried.filter("retried"), TASK_RUN, "left_semi")
-        .transform(distinct_attempts, *TASK_RUN, "try_number", "state", "start_ts", "end_ts")
-        .transform(in_ranges, [*TASK_RUN, *ATTEMPT_ORDER])
-    )
+    """For each task attempted more than once in a run: was it retried too often or too soon, and did it help?"""
     previous = running_max(F.struct(*ATTEMPT_ORDER, "state", "end_ts"))
     too_soon = (F.col("previous.state") == UP_FOR_RETRY) & (
         F.col("start_ts") < plus_seconds("previous.end_ts", F.col("retry_delay_s"))
     )
+
+    def retries(attempts: DataFrame, accumulate: Accumulate) -> DataFrame:
+        return accumulate(attempts.distinct(), TASK_RUN, ATTEMPT_ORDER, previous=previous).dropna(subset="previous")
+
     return (
-        accumulate(attempts, TASK_RUN, ATTEMPT_ORDER, F.col("range_no"), previous=previous)
+        sweep(log.select(*TASK_RUN, *ATTEMPT_ORDER, "state", "start_ts", "end_ts"), TASK_RUN, retries)
         .transform(skew_join, dags.select("dag_id", *DEFAULT_RETRY_POLICY), ["dag_id"], "left")
         .fillna(DEFAULT_RETRY_POLICY)
         .groupBy(*TASK_RUN)
         .agg(
-            F.count("*").alias("n_attempts"),
+            (F.count("*") + 1).alias("n_attempts"),
             F.bool_or(F.col("try_number") > F.col("retries").cast("long") + 1).alias("too_many"),
             F.count_if(too_soon).alias("n_early"),
             latest_state().eqNullSafe(SUCCESS).alias("recovered"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sliceworks.functions.times import epoch_micros
 from sliceworks.operators.hot_groups import by_group_size
-from sliceworks.operators.running import accumulate, running_sum, time_block, total_so_far
+from sliceworks.operators.running import Accumulate, running_sum, sweep
 from sliceworks.parallel import task_count
 
 _MAX_LISTED_WEIGHTS = 256
@@ -53,16 +53,15 @@ def overtaken_attempts(log: DataFrame) -> DataFrame:
     started = log.dropna(subset=["pool", "priority_weight", "start_ts"])
     rank, n_bits = _weight_rank(started)
     times = epoch_micros("queued_at").alias("queued_us"), epoch_micros("start_ts").alias("start_us")
-    line, order = ["pool", "line"], ["at_us", "n_starts"]
+    attempt = ["attempt_id", "pool", "priority_weight"]
 
-    def whole(attempts: DataFrame) -> DataFrame:
-        return _read_off(_marks(attempts, rank, n_bits).withColumn("so_far", total_so_far("n_starts", line, order)))
+    def overtaken(attempts: DataFrame, accumulate: Accumulate) -> DataFrame:
+        marks = _marks(attempts.distinct(), rank, n_bits)
+        counted = accumulate(marks, ["pool", "line"], ["at_us", "n_starts"], so_far=running_sum("n_starts"))
+        waits = counted.filter("sign <> 0").groupBy(*attempt)
+        return waits.agg(F.sum(F.col("sign") * F.col("so_far")).alias("n_overtakers"))
 
-    def in_parts(attempts: DataFrame) -> DataFrame:
-        marks = _marks(attempts, rank, n_bits)
-        return _read_off(accumulate(marks, line, order, time_block(marks, "at_us"), so_far=running_sum("n_starts")))
-
-    return by_group_size(started.select("attempt_id", "pool", "priority_weight", *times), ["pool"], whole, in_parts)
+    return sweep(started.select(*attempt, *times), ["pool"], overtaken).filter("n_overtakers > 0")
 
 
 def _marks(attempts: DataFrame, rank: Column, n_bits: int) -> DataFrame:
@@ -81,15 +80,10 @@ def _marks(attempts: DataFrame, rank: Column, n_bits: int) -> DataFrame:
     after_queueing, start = F.col("queued_us") + 1, F.col("start_us")
     as_overtaker, as_waiter = F.array(mark(start, 1, 0)), F.array(mark(after_queueing, 0, -1), mark(start, 0, 1))
     marks = F.when(F.col("prefix").bitwiseAND(1) == 1, as_overtaker).when(after_queueing < start, as_waiter)
-    lined_up = attempts.distinct().withColumn("prefix", F.explode(prefixes))
+    lined_up = attempts.withColumn("prefix", F.explode(prefixes))
     return lined_up.select("*", F.shiftright("prefix", 1).alias("line"), F.inline(marks))
 
 
-def _read_off(marks: DataFrame) -> DataFrame:
-    waits = marks.filter("sign <> 0").groupBy("attempt_id", "pool", "priority_weight")
-    return waits.agg(F.sum(F.col("sign") * F.col("so_far")).alias("n_overtakers")).filter("n_overtakers > 0")
-
-
 def _weight_rank(attempts: DataFrame) -> tuple[Column, int]:
     """A non-negative number that orders like ``priority_weight``, and how many bits it needs.
 

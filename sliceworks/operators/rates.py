@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sliceworks.functions.times import epoch_micros
 from sliceworks.operators.columns import with_document
-from sliceworks.operators.running import accumulate, running_min, time_block
+from sliceworks.operators.running import Accumulate, running_min, sweep
 from sliceworks.parallel import spread
 
 RATE_DOCUMENT = "base string NOT NULL, date date NOT NULL, rates map<string, decimal(18,6)> NOT NULL"
@@ -53,25 +52,21 @@ def outages(responses: DataFrame, passes: Column) -> DataFrame:
     The polls of one outage are those that share their next passing poll.
     """
     poll = F.struct(*POLL_ORDER)
-    polls = responses.select("url", *POLL_ORDER, passes.alias("passes")).distinct()
-    looked_ahead = accumulate(
-        polls,
-        ["url"],
-        POLL_ORDER,
-        time_block(polls, epoch_micros("polled_at")),
-        backwards=True,
-        recovery=running_min(F.when(F.col("passes"), poll)),
-    )
-    return (
-        looked_ahead.filter(~F.col("passes"))
-        .groupBy("url", "recovery")
-        .agg(F.min(poll).alias("first"), F.max("polled_at").alias("last_failed_at"), F.count("*").alias("n"))
-        .select(
-            F.col("first.response_id").alias("first_response_id"),
-            "url",
-            F.col("first.polled_at").alias("started_at"),
-            "last_failed_at",
-            F.col("n").alias("n_failed_polls"),
-            F.col("recovery.polled_at").alias("recovered_at"),
+    next_pass = running_min(F.when(F.col("passes"), poll))
+
+    def stretches(polls: DataFrame, accumulate: Accumulate) -> DataFrame:
+        return (
+            accumulate(polls.distinct(), ["url"], POLL_ORDER, backwards=True, recovery=next_pass)
+            .filter(~F.col("passes"))
+            .groupBy("url", "recovery")
+            .agg(F.min(poll).alias("first"), F.max("polled_at").alias("last_failed_at"), F.count("*").alias("n"))
         )
+
+    return sweep(responses.select("url", *POLL_ORDER, passes.alias("passes")), ["url"], stretches).select(
+        F.col("first.response_id").alias("first_response_id"),
+        "url",
+        F.col("first.polled_at").alias("started_at"),
+        "last_failed_at",
+        F.col("n").alias("n_failed_polls"),
+        F.col("recovery.polled_at").alias("recovered_at"),
     )

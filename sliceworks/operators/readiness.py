@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.states import SUCCESS, in_state
-from sliceworks.functions.times import SECOND, epoch_micros, from_epoch_micros, micros_between, plus_seconds
+from sliceworks.functions.times import SECOND, epoch_micros, micros_between, plus_seconds
 from sliceworks.operators.history import RUN, TASK, latest_attempts
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.operators.rates import POLL_ORDER
-from sliceworks.operators.running import events_in_range
+from sliceworks.operators.running import Accumulate, running_min, running_sum, sweep
 
 # Seconds that each kind of sensor waits when it sets no timeout of its own.
 DEFAULT_TIMEOUTS = {"http": 500, "file": 600, "object": 30}
@@ -32,16 +32,28 @@ def waits_with_deadline(waits: DataFrame, *kinds: str) -> DataFrame:
 def arrived_within(waits: DataFrame, arrivals: DataFrame, on: Sequence[str], arrived_at: str) -> DataFrame:
     """Add ``n_arrivals`` and ``first_arrival``: what came from ``started_at`` through ``deadline``.
 
-    The rows of ``waits`` must differ from each other. A null in ``on`` matches nothing. The work is
-    linear even where one key is both awaited and written very often.
+    The rows of ``waits`` must differ from each other. A null in ``on`` matches nothing.
+
+    Waits and arrivals are never paired, so the work is linear even where one key is both awaited and written
+    very often. Each end of a wait looks up how many arrivals lie ahead of it, and the difference is the count.
     """
-    ranges = waits.withColumns({"from_us": epoch_micros("started_at"), "to_us": epoch_micros("deadline")})
-    events = arrivals.dropna(subset=[*on, arrived_at]).withColumn("at_us", epoch_micros(arrived_at))
-    return events_in_range(ranges, events, on, per=waits.columns).select(
-        *waits.columns,
-        F.col("n_events").alias("n_arrivals"),
-        from_epoch_micros("first_us").alias("first_arrival"),
+    start_us = epoch_micros("started_at")
+    ends = F.array(
+        F.struct(start_us.alias("at_us"), F.lit(1).alias("sign")),
+        F.struct(F.greatest(epoch_micros("deadline") + 1, start_us).alias("at_us"), F.lit(-1).alias("sign")),
     )
+    events = arrivals.select(*on, F.col(arrived_at).alias("arrival"), epoch_micros(arrived_at).alias("at_us")).dropna()
+    ahead = {"n_ahead": running_sum(F.isnotnull("arrival").cast("int")), "next_arrival": running_min("arrival")}
+    in_time = F.when(F.col("next_arrival") <= F.col("deadline"), F.col("next_arrival"))
+
+    def count(marks: DataFrame, accumulate: Accumulate) -> DataFrame:
+        # The end of a wait has a null arrival, so the arrivals of the same instant lie ahead of it.
+        looked_up = accumulate(marks, on, ["at_us", "arrival"], backwards=True, **ahead).filter("sign IS NOT NULL")
+        return looked_up.groupBy(*waits.columns).agg(
+            F.sum(F.col("sign") * F.col("n_ahead")).alias("n_arrivals"), F.min(in_time).alias("first_arrival")
+        )
+
+    return sweep(waits.select("*", F.inline(ends)).unionByName(events, allowMissingColumns=True), on, count)
 
 
 def first_landings(writes: DataFrame, on: Sequence[str]) -> DataFrame:

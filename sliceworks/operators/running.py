@@ -1,21 +1,21 @@
-"""Running aggregates over groups that are too large for one task.
+"""Running aggregates over groups of which some may be too large for one task.
 
-A plain window sorts a whole group in one task. Here the caller cuts each group into consecutive
-blocks, such as the minutes of a time line. One window runs inside each block, another runs over
-the blocks' totals, and the two are combined. No task sees more than one block, or one row per block.
+A window sorts a whole group in one task, which is the cheapest way for all but the hot groups. Those are
+cut into even ranges. One window then runs inside each range, another runs over the ranges' totals, and
+the two are combined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sliceworks.functions import ColumnOrName
-from sliceworks.functions.times import DAY, MINUTE, floor_to
-from sliceworks.parallel import task_count
+from sliceworks.operators.hot_groups import by_group_size
+from sliceworks.operators.serial import in_ranges
 
 
 class Running(NamedTuple):
@@ -41,80 +41,47 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def total_so_far(value: str, partition: Sequence[str], order_by: Sequence[str]) -> Column:
-    """The sum up to and including a row, for partitions that are known to fit in one task."""
-    rows = Window.partitionBy(*partition).orderBy(*order_by)
-    return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+class Accumulate(Protocol):
+    """Adds columns that aggregate all earlier rows with the same ``keys``, or with ``backwards`` all later ones."""
 
+    def __call__(
+        self, df: DataFrame, keys: Sequence[str], order_by: Sequence[str], backwards: bool = False, **columns: Running
+    ) -> DataFrame: ...
 
-def time_block(df: DataFrame, at_us: ColumnOrName) -> Column:
-    """A block for rows in time order. It cuts a day into one part per task, but not below a minute."""
-    return floor_to(at_us, max(DAY // task_count(df.sparkSession), MINUTE))
+
+def sweep(rows: DataFrame, group: Sequence[str], plan: Callable[[DataFrame, Accumulate], DataFrame]) -> DataFrame:
+    """Apply a plan that works group by group, giving it the way to accumulate that suits their size."""
+    return by_group_size(
+        rows, group, lambda cold: plan(cold, accumulate_whole), lambda hot: plan(hot, accumulate_in_ranges)
+    )
 
 
-def accumulate(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    block: Column,
-    *,
-    backwards: bool = False,
-    **columns: Running,
+def accumulate_whole(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], backwards: bool = False, **columns: Running
 ) -> DataFrame:
-    """Add columns that aggregate all earlier rows of a row's group, or with ``backwards`` all later ones.
-
-    ``block`` must never be null and must not decrease along ``order_by``.
-    """
-    direction = F.desc if backwards else F.asc
-    before = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy("_group").orderBy(direction("_block")).rowsBetween(*before)
-    within = Window.partitionBy("_group", "_block").orderBy(*map(direction, order_by)).rowsBetween(*before)
-    carries = {f"_carried_{name}": running for name, running in columns.items()}
-
-    # As one struct, keys that hold a null still match in the join.
-    blocked = df.withColumns({"_group": F.struct(*keys), "_block": block})
-    carried = (
-        blocked.groupBy("_group", "_block")
-        .agg(*(running.aggregate(running.value).alias(carry) for carry, running in carries.items()))
-        .withColumns({carry: running.aggregate(carry).over(across) for carry, running in carries.items()})
-    )
-    results = {
-        name: running.combine(F.col(carry), running.aggregate(running.value).over(within))
-        for name, (carry, running) in zip(columns, carries.items())
-    }
-    restored = {name: F.col("_group")[name] for name in keys}
-    return blocked.join(carried, ["_group", "_block"]).withColumns(results | restored).select(*df.columns, *columns)
-
-
-def events_in_range(ranges: DataFrame, events: DataFrame, keys: Sequence[str], per: Sequence[str]) -> DataFrame:
-    """Count the events of a key inside time ranges, without pairing ranges with events.
-
-    ``events`` has ``at_us`` and ``ranges`` has ``from_us`` and ``to_us``, both included. Each end of
-    a range looks up how many events lie at or after it, and the difference is the count. The result
-    has one row for each value of the ``per`` columns, with ``n_events`` over all its ranges and
-    ``first_us``, the earliest of those events.
-    """
-    ends = F.array(
-        F.struct(F.col("from_us").alias("at_us"), F.lit(1).alias("_sign")),
-        F.struct(F.greatest(F.col("to_us") + 1, "from_us").alias("at_us"), F.lit(-1).alias("_sign")),
-    )
-    probes = ranges.select(*dict.fromkeys([*keys, *per]), "to_us", F.inline(ends))
-    instants = events.groupBy(*keys, "at_us").agg(F.count("*").alias("_n"))
-    # Probes have a null count, so going backwards they come after the events of the same instant.
-    looked_up = accumulate(
-        probes.unionByName(instants, allowMissingColumns=True),
-        keys,
-        ["at_us", "_n"],
-        time_block(events, "at_us"),
-        backwards=True,
-        _ahead=running_sum("_n"),
-        _next_us=running_min(F.when(F.col("_n").isNotNull(), F.col("at_us"))),
-    )
-    return (
-        looked_up.filter(F.col("_sign").isNotNull())
-        .groupBy(*per)
-        .agg(
-            F.sum(F.col("_sign") * F.col("_ahead")).alias("n_events"),
-            F.min(F.when(F.col("_next_us") <= F.col("to_us"), F.col("_next_us"))).alias("first_us"),
-        )
-    )
+    """:class:`Accumulate` for groups that fit in one task."""
+    return df.withColumns(_results(columns, _passed_rows(keys, order_by, backwards), carried=lambda _: F.lit(None)))
+
+
+def accumulate_in_ranges(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], backwards: bool = False, **columns: Running
+) -> DataFrame:
+    """:class:`Accumulate` for groups of any size. No task sees more than one range, or one row per range."""
+    # The hash lets a range end among tied rows. As one struct, keys that hold a null still match in the join.
+    untied = df.withColumn("_tie", F.xxhash64(*df.columns))
+    ranged = in_ranges(untied, [*keys, *order_by, "_tie"]).withColumn("_keys", F.struct(*keys))
+    part = ["_keys", "range_no"]
+    across = _passed_rows(["_keys"], ["range_no"], backwards)
+    totals = ranged.groupBy(*part).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
+    carried = totals.withColumns({name: r.aggregate(name).over(across) for name, r in columns.items()})
+    results = _results(columns, _passed_rows(part, order_by, backwards), carried=F.col)
+    return ranged.join(carried, part).withColumns(results).select(*df.columns, *columns)
+
+
+def _passed_rows(partition: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
+    order = map(F.desc if backwards else F.asc, order_by)
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _results(columns: Mapping[str, Running], passed: WindowSpec, carried: Callable[[str], Column]) -> dict[str, Column]:
+    return {name: r.combine(carried(name), r.aggregate(r.value).over(passed)) for name, r in columns.items()}

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import io
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -118,3 +119,15 @@ def sql_settings(**values: Any) -> Iterator[None]:
     finally:
         for name, value in before.items():
             conf.set(name, value)
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for every selected test that uses the requesting fixture.
+
+    On small tables a job mostly waits for Spark, so several at a time take hardly longer than one.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)

@@ -6,10 +6,9 @@ from datetime import date, timedelta
 from itertools import groupby, product
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.functions.times import HOUR, floor_to
+from sliceworks.functions.times import HOUR
 from sliceworks.operators import hot_groups
 from sliceworks.operators.concurrency import peak_concurrency
 from sliceworks.operators.hot_groups import by_group_size
@@ -18,7 +17,7 @@ from sliceworks.operators.policies import audit_retries
 from sliceworks.operators.priority import overtaken_attempts, top_by_priority
 from sliceworks.operators.rates import outages
 from sliceworks.operators.readiness import arrived_within
-from sliceworks.operators.running import accumulate, running_min, running_sum
+from sliceworks.operators.running import accumulate_in_ranges, accumulate_whole, running_min, running_sum
 from sliceworks.operators.serial import assign_serial
 from tests.support import assert_rows, at, attempt, day, frame, plan_of, sql_settings
 
@@ -39,9 +38,16 @@ def either_plan(request, monkeypatch):
     monkeypatch.setattr(hot_groups, "NEVER_HOT_ROWS", request.param)
 
 
-def test_only_groups_with_a_large_share_of_the_rows_are_hot(spark):
+def test_groups_with_a_large_share_of_the_rows_are_hot_and_most_others_are_not(spark):
     rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END AS k")
-    assert_rows(by_group_size(rows, ["k"], lambda cold: cold.limit(0), DataFrame.distinct), [(-1,), (None,)])
+
+    def sizes(plan):
+        return lambda chosen: chosen.groupBy("k", F.lit(plan).alias("plan")).count()
+
+    groups = by_group_size(rows, ["k"], sizes("whole"), sizes("in parts")).collect()
+    hot = {group.k for group in groups if group.plan == "in parts"}
+    assert {-1, None} <= hot and len(hot) < 10
+    assert (len(groups), sum(group["count"] for group in groups)) == (102, 60_000)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate_and_grouped_again(spark):
@@ -71,8 +77,9 @@ def test_serial_ids_are_consecutive_across_ranges(dice):
     assert assign_serial(frame("a int"), ["a"]).isEmpty()
 
 
+@pytest.mark.parametrize("accumulate", [accumulate_whole, accumulate_in_ranges])
 @pytest.mark.parametrize("backwards", [False, True])
-def test_running_aggregates_carry_over_from_block_to_block(dice, backwards):
+def test_running_aggregates_cover_the_rows_passed_so_far(dice, accumulate, backwards):
     rows = [(dice.choice(["hot", "hot", "b", None]), n, dice.choice([None, *range(-5, 9)])) for n in range(200)]
     columns = {"total": running_sum("v"), "least": running_min("v")}
     table = frame("k string, n int, v int", rows)
@@ -80,10 +87,10 @@ def test_running_aggregates_carry_over_from_block_to_block(dice, backwards):
     for key, n, value in rows:
         passed = [v for k, m, v in rows if k == key and v is not None and (m > n if backwards else m < n)]
         expected.append((key, n, value, sum(passed), min(passed, default=None)))
-    assert_rows(accumulate(table, ["k"], ["n"], floor_to("n", 16), backwards=backwards, **columns), expected)
+    assert_rows(accumulate(table, ["k"], ["n"], backwards, **columns), expected)
 
 
-def test_arrivals_are_counted_with_both_ends_of_a_wait_included(dice):
+def test_arrivals_are_counted_with_both_ends_of_a_wait_included(dice, either_plan):
     keys = ["hot", "hot", "b", None]
     arrivals = [(dice.choice(keys), at(3600 * dice.randrange(40))) for _ in range(80)]
     starts = [at(3600 * dice.randrange(40)) for _ in range(120)]
@@ -138,7 +145,7 @@ def test_top_rows_are_those_of_a_full_sort_with_nulls_last(dice, either_plan, de
     assert_rows(top, [(*row, place) for group in groups for place, row in enumerate(group[:3], 1)])
 
 
-def test_outages_are_the_stretches_of_failing_polls(dice):
+def test_outages_are_the_stretches_of_failing_polls(dice, either_plan):
     polls = [(dice.choice("aab"), at(7200 * dice.randrange(60)), n, dice.random() < 0.2) for n in range(200)]
     expected = []
     for url, own in groupby(sorted(polls), key=lambda poll: poll[0]):
@@ -152,7 +159,7 @@ def test_outages_are_the_stretches_of_failing_polls(dice):
     assert_rows(outages(table, F.col("ok")), expected)
 
 
-def test_a_retry_loop_is_audited_across_ranges(dice):
+def test_a_retry_loop_is_audited_attempt_by_attempt(dice, either_plan):
     tries = sorted((dice.choice([1, 1, 2, 10**9]), n) for n in range(300))
     log = [
         attempt(n, state="up_for_retry", try_number=try_no, start_ts=at(dice.randrange(900)), end_ts=at(100))

@@ -6,42 +6,53 @@ from pyspark.sql import DataFrameWriter
 
 from sliceworks.plans import all_jobs, sql_statement
 from sliceworks.plans.schedules.jobs import ledger_catchup, weekday_controller_trigger
-from tests.support import Stopped, assert_matches_sql, assert_rows, day, task, write_inputs
+from tests.support import Stopped, assert_matches_sql, assert_rows, day, started_together, task, write_inputs
 
 # Each job with the folder whose write it does not survive, and how many such writes come before that one.
-STOPS = [
-    ("training_load_publish", "trainees/load-0", 0),
-    ("training_daily_append", "trainees/load-1", 0),
-    ("ledger_daily_load", "ledger", 1),
-    ("task_state_upsert", "task_states", 1),
-    ("history_delete_where", "attempts", 1),
-    ("purge_retired_dags", "dag_runs", 0),
-    ("backfill_daily_summary", "daily_summary", 1),
-    ("forex_rates_load", "rates", 0),
-    ("landed_json_lines_load", "receipts/load-0", 0),
-    ("object_move_archive", "moves", 0),
-    ("stream_file_arrivals", "trainees/load-1", 0),
-    ("stream_run_status", "task_states", 1),
-    ("stream_wait_for_objects", "state-1/waits", 0),
-]
-
-
-@pytest.mark.parametrize(("name", "folder", "n_earlier"), STOPS)
-def test_job_resumes_after_a_stop(spark, data_dir, work, monkeypatch, name, folder, n_earlier):
-    job, write, written = all_jobs()[name], DataFrameWriter.parquet, []
+STOPS = {
+    "training_load_publish": ("trainees/load-0", 0),
+    "training_daily_append": ("trainees/load-1", 0),
+    "ledger_daily_load": ("ledger", 1),
+    "task_state_upsert": ("task_states", 1),
+    "history_delete_where": ("attempts", 1),
+    "purge_retired_dags": ("dag_runs", 0),
+    "backfill_daily_summary": ("daily_summary", 1),
+    "forex_rates_load": ("rates", 0),
+    "landed_json_lines_load": ("receipts/load-0", 0),
+    "object_move_archive": ("moves", 0),
+    "stream_file_arrivals": ("trainees/load-1", 0),
+    "stream_run_status": ("task_states", 1),
+    "stream_wait_for_objects": ("state-1/waits", 0),
+}
+
+
+@pytest.fixture(scope="module")
+def restarts(request, spark, data_dir, tmp_path_factory):
+    root, write = tmp_path_factory.mktemp("restarts"), DataFrameWriter.parquet
+    writes_left = {f"file:{root}/{name}/{folder}": n_earlier for name, (folder, n_earlier) in STOPS.items()}
 
     def write_then_stop(writer, path):
         write(writer, path)
-        if path.endswith(f"/work/{folder}"):
-            written.append(path)
-            if len(written) > n_earlier:
-                raise Stopped
+        if path in writes_left:
+            writes_left[path] -= 1
+            if writes_left[path] == -1:
+                raise Stopped("stopped by the test")
+
+    def restart(name):
+        job, work = all_jobs()[name], f"{root}/{name}"
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            job(spark, data_dir, work)
+        assert_matches_sql(job(spark, data_dir, work), sql_statement(job), data_dir)
 
-    with monkeypatch.context() as patch, pytest.raises((Stopped, StreamingQueryException)):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", write_then_stop)
-        job(spark, data_dir, work)
-    assert len(written) == n_earlier + 1
-    assert_matches_sql(job(spark, data_dir, work), sql_statement(job), data_dir)
+        with started_together(request, restart) as started:
+            yield started
+
+
+@pytest.mark.parametrize("name", STOPS)
+def test_job_resumes_after_a_stop(restarts, name):
+    restarts[name].result()
 
 
 def test_a_second_catch_up_finds_nothing(spark, tiny_dir, work):

@@ -2,5 +2,6 @@
 
 from sliceworks.operators.graphs.links import connected_groups, shortest_hops
 from sliceworks.operators.graphs.tasks import TaskGraphs, upstream_links
+from sliceworks.operators.graphs.workflows import WorkflowLinks
 
-__all__ = ["TaskGraphs", "connected_groups", "shortest_hops", "upstream_links"]
+__all__ = ["TaskGraphs", "WorkflowLinks", "connected_groups", "shortest_hops", "upstream_links"]

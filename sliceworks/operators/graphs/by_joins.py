@@ -45,9 +45,16 @@ def _reach(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFr
 
 def finish_times(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each node's ``cost`` and ``finish``, the costliest path ending in it; null behind a cycle."""
-    node = [*graph, "task_id"]
     nodes = materialize(nodes)
-    edges = _edges(nodes, graph)
+    return costliest_paths(nodes, _edges(nodes, graph), graph)
+
+
+def costliest_paths(nodes: DataFrame, edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`finish_times`, for ``edges`` that are given as rows from ``task_id`` to ``next_id``.
+
+    Each step finishes the nodes that wait for nothing any more, and tells the nodes after them.
+    """
+    node = [*graph, "task_id"]
     is_free = F.col("waiting") == 0
 
     finished = []

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions.times import epoch_micros
-from sliceworks.operators.hot_groups import by_group_size
 from sliceworks.operators.running import Accumulate, running_sum, sweep
-from sliceworks.parallel import task_count
 
 _MAX_LISTED_WEIGHTS = 256
 
@@ -25,23 +23,18 @@ def top_by_priority(
 ) -> DataFrame:
     """Keep each group's first ``slots`` distinct rows, lowest weight first, numbered in ``slot_no``.
 
-    Nulls come last, and ``tie_break`` should identify a row. A hot group is first ranked in many shares,
-    so its final ranking sees only the shares' winners.
+    Nulls come last, and ``tie_break`` should identify a row. The numbers are a running count, so even a hot
+    group with unlimited slots is never ranked in one task.
     """
-    by_weight = F.desc_nulls_last(weight) if descending else F.asc_nulls_last(weight)
-    order = [by_weight, *map(F.asc_nulls_last, tie_break)]
-    share = F.pmod(F.xxhash64(*tie_break), F.lit(task_count(df.sparkSession)))
-
-    def winners(rows: DataFrame, *within: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
-        return rows.withColumn("slot_no", place).filter(F.col("slot_no") <= slots)
-
-    return by_group_size(
-        df,
-        group,
-        whole=lambda rows: winners(rows.distinct()),
-        in_parts=lambda rows: winners(winners(rows.distinct(), share)),
-    )
+    order = [-F.col(weight).cast("long") if descending else F.col(weight), *map(F.col, tie_break)]
+    nulls_last = F.struct(*(part for column in order for part in (column.isNull(), column)))
+
+    def ranked(rows: DataFrame, accumulate: Accumulate) -> DataFrame:
+        ordered = rows.distinct().withColumn("_order", nulls_last)
+        return accumulate(ordered, group, ["_order"], n_before=running_sum(F.lit(1)))
+
+    kept = sweep(df, group, ranked).filter(F.col("n_before") < slots)
+    return kept.select(*df.columns, (F.col("n_before") + 1).cast("int").alias("slot_no"))
 
 
 def overtaken_attempts(log: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from sliceworks.functions import is_true
 from sliceworks.functions.states import FAILED, SKIPPED, SUCCESS
 from sliceworks.operators.definitions import dangling_references
 from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths, start_delays, triggered_runs
-from sliceworks.operators.graphs import TaskGraphs, connected_groups, shortest_hops
+from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, shortest_hops
 from sliceworks.operators.history import TASK_RUN, latest_attempts
-from sliceworks.operators.joins import skew_join, with_group_size
+from sliceworks.operators.joins import with_group_size
 from sliceworks.sources.inputs import read_input
 from sliceworks.workspace import materialize
 
@@ -116,16 +116,16 @@ def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per workflow, with the least id in its group as ``group_id``, and ``group_size``. Links to workflows
     that are not in the catalogue do not count.
     """
-    workflows = read_input(spark, data_dir, "dags").select("dag_id")
-    linked = F.explode(F.array_compact(F.array("trigger_dag_id", "waits_for.dag_id")))
-    links = (
-        read_input(spark, data_dir, "dag_tasks")
-        .select(F.col("dag_id").alias("source"), linked.alias("target"))
-        .distinct()
-        .transform(skew_join, workflows.toDF("source"), ["source"], "left_semi")
-        .transform(skew_join, workflows.toDF("target"), ["target"], "left_semi")
-    )
-    return connected_groups(workflows.toDF("node"), materialize(links)).withColumnRenamed("node", "dag_id")
+    return WorkflowLinks(read_input(spark, data_dir, "dags"), read_input(spark, data_dir, "dag_tasks")).groups()
+
+
+def dag_backfill_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the order in which to backfill tied workflows, so that none waits for one that has yet to run.
+
+    One row per workflow, with its ``step`` from 0. A workflow comes after the others that it awaits or is
+    launched by. The step is null in or behind a circle of such ties, which no order satisfies.
+    """
+    return WorkflowLinks(read_input(spark, data_dir, "dags"), read_input(spark, data_dir, "dag_tasks")).steps()
 
 
 def _graphs(spark: SparkSession, data_dir: str) -> TaskGraphs:

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from sliceworks.functions.responses import SUCCESS_STATUSES
+from sliceworks.parallel import task_count
 from sliceworks.sources.per_row import for_each_row
 from sliceworks.workspace import store
 
@@ -62,8 +63,9 @@ def fetch_urls(
     """Add ``tries`` and the last answer's ``status``, ``body`` and ``error`` to each request.
 
     A request is retried until it gets a successful status. Failures become rows and never fail the job.
-    There are ``max_in_flight`` tasks that each make one request at a time. The rows are stored at
-    ``results``, without the ``drop`` columns, so reading them fetches nothing again.
+    At most ``max_in_flight`` requests are under way in the whole cluster; beyond one per core, a task calls
+    the client from several threads. The rows are stored at ``results``, without the ``drop`` columns, so
+    reading them fetches nothing again.
     """
     columns = requests.columns
 
@@ -80,4 +82,6 @@ def fetch_urls(
             time.sleep(retry_delay)
 
     outcome = "tries int, status int, body string, error string"
-    return store(for_each_row(requests.repartition(max_in_flight), fetch, columns, outcome, drop), results)
+    n_tasks = min(task_count(requests.sparkSession), max_in_flight)
+    answers = for_each_row(requests.repartition(n_tasks), fetch, columns, outcome, drop, max_in_flight // n_tasks)
+    return store(answers, results)

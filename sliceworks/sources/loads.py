@@ -58,10 +58,15 @@ class LoadTable:
     def append_with_serial(
         self, load_no: int, rows: DataFrame, order_by: Sequence[str], column: str = "id"
     ) -> None:
-        """Like :meth:`append`, numbering the rows on from the highest stored id."""
-        if not self.has_load(load_no):
-            highest = self.scan().agg(F.max(column)).first()[0] if self.loads() else None
-            self.replace(load_no, assign_serial(rows, order_by, (highest or 0) + 1, column))
+        """Like :meth:`append`, numbering the rows on from the highest stored id. Loads must come in order."""
+        finished = self.loads()
+        if load_no in finished:
+            return
+        if finished and load_no < finished[-1]:
+            raise ValueError(f"load {load_no} cannot follow load {finished[-1]}")
+        # Ids only grow, so the newest load that has rows holds the highest.
+        highest_ids = (self.scan([n]).agg(F.max(column)).first()[0] for n in reversed(finished))
+        self.replace(load_no, assign_serial(rows, order_by, next(filter(None, highest_ids), 0) + 1, column))
 
     def _folder(self, load_no: int) -> str:
         return f"{self.path}/load-{load_no}"

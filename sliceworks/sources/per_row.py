@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +22,13 @@ def for_each_row(
     inputs: Sequence[str],
     adds: str,
     drop: Sequence[str] = (),
+    threads: int = 1,
 ) -> DataFrame:
     """Call ``work(*inputs)`` for each row, and give the row once for each tuple that it yields.
 
     ``adds`` declares the tuple's columns, which replace any of the same name. Results are passed on in
-    batches of bounded size, however much one row yields.
+    batches of bounded size, however much one row yields. With several ``threads``, a task waits for that many
+    rows at once, and must be able to hold all that they yield.
     """
     added = StructType.fromDDL(adds)
     kept = [name for name in df.columns if name not in added.names and name not in drop]
@@ -38,8 +43,9 @@ def for_each_row(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, size = [], [], 0
-            for origin, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
-                for result in work(*values):
+            rows = zip(*(batch[name].to_pylist() for name in inputs))
+            for origin, yielded in enumerate(_overlapped(work, rows, threads) if threads > 1 else starmap(work, rows)):
+                for result in yielded:
                     origins.append(origin)
                     results.append(result)
                     size += sum(len(value) for value in result if isinstance(value, bytes | str))
@@ -50,3 +56,14 @@ def for_each_row(
                 yield assemble(batch, origins, results)
 
     return df.mapInArrow(run, schema)
+
+
+def _overlapped(work: Callable[..., Iterable[tuple]], rows: Iterable[tuple], threads: int) -> Iterator[list[tuple]]:
+    """The results of each row in order, with up to ``threads`` rows under way."""
+    with ThreadPoolExecutor(threads) as pool:
+        under_way = deque()
+        for row in rows:
+            under_way.append(pool.submit(lambda values: list(work(*values)), row))
+            if len(under_way) == threads:
+                yield under_way.popleft().result()
+        yield from (future.result() for future in under_way)

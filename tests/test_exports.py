@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from sliceworks.plans.ledger.jobs import ledger_daily_load
 from sliceworks.sources.csv import CRLF, export_csv, export_query_csv, read_csv
-from sliceworks.sources.jdbc import append_new_rows, embedded_database, read_jdbc
+from sliceworks.sources.jdbc import append_new_rows, embedded_database, read_jdbc, upsert_rows
 from sliceworks.sources.publish import PublishError, current_release, publish
 from sliceworks.sources.text import rewrite_text
-from tests.support import assert_rows, day, frame
+from tests.support import assert_rows, at, day, frame, write_inputs
 
 # Each text with how a bulk copy writes it.
 FIELDS = {
@@ -96,3 +98,20 @@ def test_database_appends_can_be_repeated_and_are_read_in_parallel(spark, work):
     stored = read_jdbc(spark, database, "texts", "n")
     assert stored.select(F.spark_partition_id()).distinct().count() == database.connections
     assert_rows(stored, ROWS)
+
+
+def test_the_ledger_load_keeps_a_database_table_in_step(spark, tmp_path, work):
+    requests = [(1, day(1), "a", "scheduled", at(on=0)), (2, day(1), "b", None, at(on=0))]
+    requests += [(3, day(1), "a", "manual", at(on=2)), (4, day(2), "a", "", at(on=2))]
+    database = embedded_database(spark, f"{tmp_path}/database")
+    ledger_daily_load(spark, write_inputs(tmp_path, dag_runs=requests), work, database=database)
+    stored = read_jdbc(spark, database, "ledger", "dt")
+    assert_rows(stored.select("run_id", "dt", "dag_id", "run_type"), [request[:4] for request in requests[1:]])
+
+
+def test_a_database_upsert_that_fails_deletes_nothing(spark, work):
+    database = embedded_database(spark, work)
+    upsert_rows(frame(SCHEMA, ROWS), database, "texts", ["n"])
+    with pytest.raises(Py4JJavaError, match="stray"):
+        upsert_rows(frame("n int, stray string", ROWS), database, "texts", ["n"])
+    assert_rows(read_jdbc(spark, database, "texts", "n"), ROWS)

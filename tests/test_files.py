@@ -3,10 +3,13 @@
 import csv
 import hashlib
 import io
+import json
+import os
 import random
+import time
 import urllib.error
 import urllib.request
-from collections import defaultdict
+from collections import Counter, defaultdict
 from email.message import Message
 from itertools import product
 from pathlib import Path
@@ -228,6 +231,20 @@ def test_requests_are_retried_and_reading_the_results_fetches_nothing(tmp_path,
     assert len(calls.read_text()) == 2 + 2 + 4
 
 
+def test_requests_overlap_up_to_their_limit_and_keep_their_own_answers(work):
+    def client(request, try_no, timeout):
+        started = time.monotonic()
+        time.sleep(0.2)
+        return Answer(200, json.dumps([request["url"], os.getpid(), started, time.monotonic()]))
+
+    results = fetch_urls(frame("url string", zip(map(str, range(40)))), work, client, max_in_flight=12).collect()
+    calls = [json.loads(row.body) for row in results]
+    assert [url for url, *_ in calls] == [row.url for row in results] and len(results) == 40
+    under_way = [Counter(pid for _, pid, start, end in calls if start <= now < end) for _, _, now, _ in calls]
+    assert max(counts.total() for counts in under_way) <= 12
+    assert max(max(counts.values()) for counts in under_way) > 1
+
+
 def test_the_web_client_returns_refusals_and_opens_only_web_urls(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 404, "Not Found", Message(), io.BytesIO("né".encode()))

@@ -7,7 +7,7 @@ import pytest
 
 from sliceworks.functions.times import SECOND
 from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths
-from sliceworks.operators.graphs import TaskGraphs, connected_groups, shortest_hops
+from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, connected_groups, shortest_hops
 from sliceworks.operators.values import CHOSEN_BRANCH
 from tests.support import assert_rows, at, attempt, day, frame, task
 
@@ -98,6 +98,14 @@ def test_shortest_hops_include_loops_back_to_the_source():
     assert_rows(shortest_hops(frame("source string, target string", links)), expected)
 
 
+def test_a_workflow_is_backfilled_after_those_that_it_awaits_or_is_launched_by():
+    launches = [("a", "b"), ("a", "c"), ("a", "a"), ("a", "unknown"), ("x", "y"), ("y", "z")]
+    tasks = [task(target, dag_id=source, trigger_dag_id=target) for source, target in launches]
+    tasks += [task("wait", dag_id=waiter, waits_for=(awaited, "t")) for waiter, awaited in [("c", "b"), ("x", "y")]]
+    steps = {"a": 0, "b": 1, "c": 2, "alone": 0, "x": None, "y": None, "z": None}
+    assert_rows(WorkflowLinks(frame("dags", zip(steps)), frame("dag_tasks", tasks)).steps(), steps.items())
+
+
 def test_connected_groups_ignore_direction_and_keep_lone_nodes():
     dice, nodes = random.Random(5), [f"n{n}" for n in range(90)]
     links = [*pairwise(nodes[:30]), *((node, "n30") for node in nodes[30:50])]

@@ -11,8 +11,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,7 +51,7 @@ def count_entries(spark: SparkSession, path: str, pattern: str = "*") -> int:
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return 0
-    return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+    return len(filesystem.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern)))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

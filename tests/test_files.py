@@ -37,6 +37,7 @@ from sliceworks.sources.files import (
 )
 from sliceworks.sources.filesystem import BLOCK_BYTES
 from sliceworks.sources.http import Answer, fetch_urls, web_client
+from sliceworks.sources.inputs import read_input
 from sliceworks.sources.objects import ObjectStore
 from tests.support import assert_rows, frame, write_inputs, writes
 
@@ -177,7 +178,7 @@ def test_text_files_are_rewritten_byte_for_byte_and_their_sources_stay(spark, tm
     assert Path(work, "store/b/a/_x.txt").read_bytes() == files["a/_x.txt"]
 
 
-def test_each_csv_file_gets_its_own_column_types(spark, csv_dir):
+def test_each_csv_file_gets_its_own_column_types(spark, csv_dir, work):
     integers = {"7", " +8 ", "9" * 12}
     narrowest = [(set(), "empty"), (integers, "integer"), (integers | {"2.5"}, "decimal")]
     expected = []
@@ -187,6 +188,8 @@ def test_each_csv_file_gets_its_own_column_types(spark, csv_dir):
             inferred = next((kind for allowed, kind in narrowest if set(values) <= allowed), "text")
             expected.append(("b", key, column_no, name, len(values), inferred))
     assert_rows(csv_type_inference(spark, csv_dir), expected)
+    ObjectStore.from_writes(read_input(spark, csv_dir, "stored_objects"), work)
+    assert_rows(csv_type_inference(spark, csv_dir, store_dir=work), expected)
 
 
 def test_chunks_never_cut_a_record(tmp_path):

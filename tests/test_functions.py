@@ -99,6 +99,13 @@ def test_json_members_must_have_their_declared_types():
     assert_maps(decode_json("v", StructType.fromDDL(TRAINEE_RECORD)), valid | dict.fromkeys(invalid))
 
 
+def test_json_types_are_checked_at_every_depth():
+    schema = StructType.fromDDL("flags array<boolean>, last struct<seen: timestamp_ntz>")
+    valid = {'{"flags":[true,null],"last":{"seen":"2024-03-01T00:00:05"}}': ([True, None], (at(5),))}
+    invalid = ['{"flags":[1]}', '{"flags":true}', '{"last":[]}', '{"last":{"seen":"soon"}}', '{"last":{"seen":5}}']
+    assert_maps(decode_json("v", schema), valid | dict.fromkeys(invalid))
+
+
 def test_rates_are_rounded_half_up_and_must_fit():
     def document(rate="1", base='"A"', dated='"2024-02-29"'):
         return f'{{"rates": {{"B": {rate}}},\n "base": {base}, "date": {dated}}}'

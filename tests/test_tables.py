@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,11 +14,12 @@ from sliceworks.plans.training.jobs import training_daily_append
 from sliceworks.plans.values.jobs import write_with_metrics
 from sliceworks.sources.backfill import backfill
 from sliceworks.sources.handoff import handoff, push_values, resolve_handoff, value_table
+from sliceworks.sources.jdbc import embedded_database
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.routes import write_routes
 from sliceworks.sources.slices import SlicedFolder, by_day, by_month
 from sliceworks.sources.tables import create_table
-from sliceworks.workspace import materialize, store
+from sliceworks.workspace import materialize, shared_folder, store
 from tests.support import Stopped, assert_rows, day, frame, plan_of, write_inputs
 
 SCHEMA = "dt date, k string, v varchar(3)"
@@ -177,3 +179,12 @@ def test_one_unfit_row_rejects_its_whole_batch(spark, tmp_path, work):
     assert_rows(stored, [(1, 3, "c", "", 7, "2024-03-05", "training_load")])
     rejected = spark.read.parquet(f"{work}/rejected").select("row_id", "violations.reason")
     assert_rows(rejected, [(1, []), (2, ["not_integer"])])
+
+
+def test_a_cluster_must_name_its_shared_folder_and_a_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    with pytest.raises(ValueError, match="database server"):
+        embedded_database(cluster, "anywhere")

@@ -5,7 +5,8 @@ WITH attempts AS (
     FROM attempts LEFT JOIN dags USING (dag_id)
     WINDOW tries AS (PARTITION BY dag_id, dt, task_id ORDER BY try_number, attempt_id)
 )
-SELECT dag_id, dt, task_id, count(*) AS n_attempts, max(try_number) - 1 > coalesce(max(retries), 0) AS too_many,
+SELECT dag_id, dt, task_id, count(*) AS n_attempts,
+       CAST(max(try_number) AS BIGINT) - 1 > coalesce(max(retries), 0) AS too_many,
        count(*) FILTER (previous_state = 'up_for_retry'
                         AND start_ts < previous_end + to_seconds(coalesce(retry_delay_s, 300))) AS n_early,
        coalesce(last(state ORDER BY try_number, attempt_id) = 'success', false) AS recovered

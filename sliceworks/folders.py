@@ -87,6 +87,7 @@ class ScratchFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

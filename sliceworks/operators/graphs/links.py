@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.operators.joins import skew_join
-from sliceworks.workspace import materialize, materialize_counting
+from sliceworks.workspace import Scratch, materialize, materialize_counting
 
 
 def shortest_hops(links: DataFrame) -> DataFrame:
@@ -44,19 +44,23 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     partially aggregated minimum.
     """
     links = links.filter(F.col("source") != F.col("target"))
-    contractions, n_links = [], 1
-    while n_links:
-        ranks = {f"{end}_rank": F.xxhash64(F.lit(len(contractions)), end) for end in ("source", "target")}
-        offers = links.withColumns(ranks).mapInArrow(_nearby_leaders, "node string, leader string, rank bigint")
-        leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
-        contractions.append(leaders)
-        contracted = _follow(_follow(links, "source", leaders), "target", leaders)
-        links, n_links = materialize_counting(contracted.filter("source <> target").distinct())
-
-    # Going from the last, smallest contraction to the first keeps the total work linear.
-    leaders = contractions.pop()
-    for earlier in reversed(contractions):
-        leaders = _follow(earlier, "leader", leaders)
+    node_type = links.schema["source"].dataType.simpleString()
+    offer_schema = f"node {node_type}, leader {node_type}, rank bigint"
+    with Scratch(links.sparkSession) as scratch:
+        contractions, n_links = [], 1
+        while n_links:
+            ranks = {f"{end}_rank": F.xxhash64(F.lit(len(contractions)), end) for end in ("source", "target")}
+            offers = links.withColumns(ranks).mapInArrow(_nearby_leaders, offer_schema)
+            leaders = scratch.table(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+            contractions.append(leaders)
+            contracted = _follow(_follow(links, "source", leaders), "target", leaders)
+            links, n_links = scratch.counted_table(contracted.filter("source <> target").distinct())
+
+        # Going from the last, smallest contraction to the first keeps the total work linear.
+        leaders = contractions.pop()
+        for earlier in reversed(contractions):
+            leaders = _follow(earlier, "leader", leaders)
+        leaders = materialize(leaders)
     members = _follow(nodes.select("node", F.col("node").alias("leader")), "leader", leaders)
     groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return skew_join(members, groups, ["leader"]).select("node", "group_id", "group_size")

@@ -20,6 +20,8 @@ _log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Names that Spark leaves in a folder it has written, or has begun to write.
 _SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*,.*.crc}"
 
@@ -58,19 +60,74 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that losing an executor recomputes nothing."""
-    spark = df.sparkSession
-    scratch = folders.ScratchFolder(spark, f"{shared_folder(spark)}/sliceworks/scratch")
-    scratch.remove_at_exit()
-    df.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(df.schema).parquet(scratch.path)
+    """Compute rows once into the shared folder, so that losing an executor recomputes nothing.
+
+    They stay until the application ends. Use :class:`Scratch` for rows that are needed only for a while.
+    """
+    return _write_scratch(df, _scratch_folder(df.sparkSession))
 
 
 def materialize_counting(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count them, or those that meet a condition."""
+    return _counting(materialize, df, where)
+
+
+class Scratch:
+    """A block of steps whose intermediate tables and shuffle files do not outlive it.
+
+    Left alone, Spark keeps shuffle files until a garbage collection happens to find them unused, so a job of
+    many steps would need disk for all of them at once.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, folders.ScratchFolder] = {}
+        self._owns_setting = False
+
+    def __enter__(self) -> Scratch:
+        self._owns_setting = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if self._owns_setting:
+            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._owns_setting:
+            self._spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        self.release(*self._folders)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but readable only until it is released or the block ends."""
+        folder = _scratch_folder(self._spark)
+        stored = _write_scratch(df, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def counted_table(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """A table, and the number of its rows, or of those that meet a condition."""
+        return _counting(self.table, df, where)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables now. Frames that are not tables of this block are left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> folders.ScratchFolder:
+    folder = folders.ScratchFolder(spark, f"{shared_folder(spark)}/sliceworks/scratch")
+    folder.remove_at_exit()
+    return folder
+
+
+def _write_scratch(df: DataFrame, folder: folders.ScratchFolder) -> DataFrame:
+    df.write.mode("append").parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def _counting(keep: Callable[[DataFrame], DataFrame], df: DataFrame, where: Column | None) -> tuple[DataFrame, int]:
     observation = Observation()
     counted = F.count_if(F.lit(True) if where is None else where).alias("n")
-    return materialize(df.observe(observation, counted)), observation.get["n"]
+    return keep(df.observe(observation, counted)), observation.get["n"]
 
 
 def observe_metrics(df: DataFrame, write: Callable[[DataFrame], Any], **metrics: Column) -> dict[str, Any]:

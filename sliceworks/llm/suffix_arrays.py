@@ -8,7 +8,7 @@ import numpy as np
 class SuffixArray:
     """The suffixes of ``data`` in ``order`` of at least their first ``depth`` bytes, by prefix doubling.
 
-    The ranks of every round are kept, since any common prefix is a sum of their widths (Manber and Myers, 1993).
+    The ranks of every step are kept, since any common prefix is a sum of their widths (Manber and Myers, 1993).
     """
 
     def __init__(self, data: np.ndarray, depth: int):

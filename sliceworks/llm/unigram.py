@@ -125,8 +125,8 @@ def _best_path(edges: _Edges, size: int) -> np.ndarray:
     Every path passes the positions that no edge spans. The stretches between those are solved side by side,
     so the steps taken are as many as the longest stretch has bytes.
     """
-    n_spanning = np.cumsum(np.bincount(edges.start + 1, minlength=size + 1) - np.bincount(edges.end, minlength=size + 1))
-    is_joint = n_spanning == 0
+    entered, left = (np.bincount(positions, minlength=size + 1) for positions in (edges.start + 1, edges.end))
+    is_joint = np.cumsum(entered - left) == 0
     joints = np.flatnonzero(is_joint)
     depth = (np.arange(size) - np.repeat(joints[:-1], np.diff(joints))).take(edges.end - 1)
     order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")

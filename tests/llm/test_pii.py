@@ -40,7 +40,8 @@ def field():
 
     def inserted(n):
         a, b, c = dice.randrange(100, 256), dice.randrange(100, 256), dice.randrange(1000, 9999)
-        return [f"{prose(n, 1)}.{a}@mail.example", f"10.0.{a}.{b}", f"+1 ({a}) 555-{c}", f"in {c}", f"{a} of 2.0"][n % 5]
+        private = [f"{prose(n, 1)}.{a}@mail.example", f"10.0.{a}.{b}", f"+1 ({a}) 555-{c}"]
+        return [*private, f"in {c}", f"{a} of 2.0"][n % 5]
 
     return fit_tagger(documents(f"{prose(n, 9)} {inserted(n)} {prose(-n, 9)}" for n in range(300)))
 
@@ -129,7 +130,8 @@ def test_masking_merges_overlaps_and_changes_nothing_else(field):
     masked = mask_personal_data(docs, field)
     assert masked.columns == docs.columns
     assert_rows(masked.filter("doc_id = 1").select("text", "n_chars"), [("é [EMAIL], [PHONE]!", 19)] * 2)
-    assert_rows(masked.filter("doc_id IS DISTINCT FROM 1"), map(tuple, docs.filter("doc_id IS DISTINCT FROM 1").collect()))
+    others = "doc_id IS DISTINCT FROM 1"
+    assert_rows(masked.filter(others), map(tuple, docs.filter(others).collect()))
 
 
 def test_an_empty_table_leaves_the_prior():

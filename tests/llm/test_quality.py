@@ -66,7 +66,8 @@ def test_policies_and_ablations_need_only_the_ledger():
     failures = [[], ["symbols"], ["symbols"], ["few_words"], ["few_words", "symbols"]]
     ledger = frame("failed_rules bigint, n_words bigint", [(rule_mask(names), 10) for names in failures])
     assert [ledger.filter(passes(version)).count() for version in (1, 2)] == [3, 1]
-    assert_rows(rule_ablations(ledger).filter("n_failed > 0"), [("symbols", True, 3, 2, 20), ("few_words", True, 2, 1, 10)])
+    current = rule_ablations(ledger).filter("n_failed > 0")
+    assert_rows(current, [("symbols", True, 3, 2, 20), ("few_words", True, 2, 1, 10)])
     older = rule_ablations(ledger, policy=1).filter("n_failed > 0")
     assert_rows(older, [("symbols", False, 3, 2, 20), ("few_words", True, 2, 2, 20)])
 

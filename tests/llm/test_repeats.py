@@ -56,7 +56,8 @@ def test_equal_windows_share_an_anchor_that_is_known_to_repeat(data, anchor_leng
 
 def test_only_the_first_of_each_passage_stays():
     passage, cut = prose(1, 80), prose(4, 30)
-    texts = [*ODD_TEXTS, f"{prose(2, 30)} {passage}", f"{passage} {prose(3, 30)} {passage}", passage[:99], passage[5:105]]
+    texts = [*ODD_TEXTS, f"{prose(2, 30)} {passage}", f"{passage} {prose(3, 30)} {passage}"]
+    texts += [passage[:99], passage[5:105]]
     texts += ["ab" * 51, "é" * 50, "é" * 51, cut[:60], cut[60:], cut, LONG_TEXT, LONG_TEXT[9:]]
     assert_removes_what_came_before(texts)
 

@@ -1,7 +1,8 @@
 """Strict decoding of JSON against a declared schema.
 
 ``from_json`` is lenient: it reads a number as text and text as a decimal, and it ignores whatever
-follows the first value. Here the text is parsed as a variant, which remembers each JSON type.
+follows the first value. So the text is first parsed as a variant, which remembers each JSON type. A variant
+may hold a number as a double, though, so the values, and whether they fit, come from ``from_json``.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from pyspark.sql import types as T
 
 from sliceworks.functions import ColumnOrName, as_column, is_true
 
-# A variant may hold a number with this many digits as a double, which would lose some of them.
-_LONG_NUMBER = r"[0-9.]{17}"
+# Where ``from_json`` reports that a value did not fit its type.
+_MISFIT = "_misfit"
+# A string, or an exponent of more than five digits. Five make any number zero or too large just as well, and
+# rounding would write out all the zeros.
+_STRING_OR_VAST_EXPONENT = r'("(?:[^"\\]++|\\.)*+")|([eE][+-]?)0*+([0-9]{5})[0-9]++'
 
 
 def decode_json(text: ColumnOrName, schema: T.StructType) -> Column:
@@ -27,7 +31,10 @@ def decode_json(text: ColumnOrName, schema: T.StructType) -> Column:
     written as integers, dates as real ``YYYY-MM-DD`` days, and decimals are rounded half up.
     """
     text = as_column(text)
-    loose = schema.toNullable()
+    loose = T.StructType([*schema.toNullable(), T.StructField(_MISFIT, T.StringType())])
+    tamed = F.regexp_replace(text, _STRING_OR_VAST_EXPONENT, "$1$2$3")
+    exact = F.from_json(tamed, loose, {"columnNameOfCorruptRecord": _MISFIT})
+    value = _computed_once(exact, lambda found: F.when(found[_MISFIT].isNull(), found.dropFields(_MISFIT)))
     # The text is parsed as the first of two array elements. The second is the text's own hash,
     # which it cannot contain, so finding it there proves that nothing followed the first.
     seal = F.xxhash64(text)
@@ -36,7 +43,6 @@ def decode_json(text: ColumnOrName, schema: T.StructType) -> Column:
     def decode(parsed: Column) -> Column:
         document = F.try_variant_get(parsed, "$[0]", "variant")
         valid = (F.try_variant_get(parsed, "$[1]", "long") == seal) & _conforms(document, schema)
-        value = F.when(text.rlike(_LONG_NUMBER), F.from_json(text, loose)).otherwise(document.try_cast(loose))
         return F.when(valid, value)
 
     return _computed_once(wrapped, decode)
@@ -48,7 +54,7 @@ def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _conforms(value: Column, declared: T.DataType, nullable: bool = False) -> Column:
-    """Whether a variant has the JSON type that ``declared`` calls for, and fits in it."""
+    """Whether a variant has the JSON type that ``declared`` calls for."""
     if nullable:
         return value.isNull() | F.is_variant_null(value) | _conforms(value, declared)
 
@@ -70,7 +76,7 @@ def _conforms(value: Column, declared: T.DataType, nullable: bool = False) -> Co
         case T.IntegralType():
             fits = (kind == "BIGINT") & value.try_cast(declared).isNotNull()
         case T.FractionalType():
-            fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & value.try_cast(declared).isNotNull()
+            fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
         case T.DateType():
             day = value.try_cast("string")
             fits = day.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & day.try_cast("date").isNotNull()

@@ -106,6 +106,18 @@ def test_json_types_are_checked_at_every_depth():
     assert_maps(decode_json("v", schema), valid | dict.fromkeys(invalid))
 
 
+@pytest.mark.parametrize("other", ["", ',"id":"12345678901234567"', ',"note":"1e9999999\\""'])
+def test_decimals_are_exact_whatever_else_the_document_holds(other):
+    numbers = {
+        "9007199254740993e-4": (Decimal("900719925474.0993"),),
+        "999999999999999999e-6": (Decimal("999999999999.999999"),),
+        "1e-999999999": (Decimal(0),),
+        "1e999999999": None,
+    }
+    documents = {f'{{"rate":{text}{other}}}': decoded for text, decoded in numbers.items()}
+    assert_maps(decode_json("v", StructType.fromDDL("rate decimal(18,6)")), documents)
+
+
 def test_rates_are_rounded_half_up_and_must_fit():
     def document(rate="1", base='"A"', dated='"2024-02-29"'):
         return f'{{"rates": {{"B": {rate}}},\n "base": {base}, "date": {dated}}}'

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.operators.joins import skew_join
-from sliceworks.workspace import Scratch, materialize, materialize_counting
+from sliceworks.operators.joins import pair_join, skew_join
+from sliceworks.workspace import Scratch, materialize
 
 
 def shortest_hops(links: DataFrame) -> DataFrame:
@@ -24,16 +24,18 @@ def shortest_hops(links: DataFrame) -> DataFrame:
     Once all distances up to ``k`` are known, each one up to ``2k`` is a distance of exactly ``k``
     followed by a known one.
     """
-    known, reach = links.select("source", "target", F.lit(1).alias("hops")).distinct(), 1
-    while True:
-        farthest = known.filter(F.col("hops") == reach).select("source", F.col("target").alias("via"))
-        onward = known.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
-        paths = known.unionByName(farthest.join(onward, "via").drop("via"))
-        shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        reach *= 2
-        known, n_farthest = materialize_counting(shortest, F.col("hops") == reach)
-        if not n_farthest:
-            return known
+    with Scratch(links.sparkSession) as scratch:
+        known, n_farthest = scratch.counted_table(links.select("source", "target", F.lit(1).alias("hops")).distinct())
+        reach = 1
+        while n_farthest:
+            farthest = known.filter(F.col("hops") == reach).select("source", F.col("target").alias("via"))
+            onward = known.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
+            paths = known.unionByName(pair_join(farthest, onward, ["via"]).drop("via"))
+            shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+            earlier, reach = known, 2 * reach
+            known, n_farthest = scratch.counted_table(shortest, F.col("hops") == reach)
+            scratch.release(earlier)
+        return materialize(known)
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

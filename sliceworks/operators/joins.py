@@ -7,16 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sliceworks.parallel import task_count
+
 MAX_BROADCAST_BYTES = 32 << 20
 
+_PART_ROWS = 100
+# The rows of a stream cannot be counted in advance, so they are always cut into this many parts.
+_STREAM_PARTS = 8
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in the form in which Spark can always split a hot key of ``rows`` among tasks.
+    """An equi-join in the form in which Spark can split a key that fills many bytes of ``rows`` among tasks.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle and no later step
     builds on its partitioning. That leaves out two common cases: joining rows to an aggregate of the
     same key, and grouping after a join. Joining on the key's hash as well gives the join shuffles of its
     own. Spark then also learns the true size of ``other``, and broadcasts it if it is small.
+
+    For a key that is common on both sides, use :func:`pair_join`.
     """
     key_hash = F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
@@ -44,7 +52,36 @@ def for_each_run(definitions: DataFrame, runs: DataFrame, on: Sequence[str] = ("
     return spread.select(*definitions.columns, F.explode("_days").alias("dt"))
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys that are common on both sides, spread by the pairs that it makes.
+
+    Adaptive execution sizes tasks by the bytes that they read, so it would leave millions of pairs of a few
+    thousand rows to one task. Here both sides of a key are cut into parts, and every part meets every other in a
+    cell of its own. A key with few rows is a single cell. ``left`` may be a stream.
+    """
+
+    def parts_of(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / _PART_ROWS).alias(f"_n{side}"))
+
+    def in_cells(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*rows.columns), f"_n{side}").alias(side)
+        other_parts = F.explode(F.sequence(F.lit(0), F.col(f"_n{other_side}") - 1)).alias(other_side)
+        repeated = skew_join(rows, grids, on).select(*rows.columns, own_part, other_parts)
+        return repeated.repartition(task_count(rows.sparkSession), *cell)
+
+    cell, grids = [*on, "_left", "_right"], parts_of(right, "_right")
+    if left.isStreaming:
+        grids = grids.withColumn("_n_left", F.lit(_STREAM_PARTS).cast("long"))
+    else:
+        grids = grids.join(parts_of(left, "_left"), list(on))
+    return in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
+def row_bytes(*columns: str) -> Column:
+    """A generous measure of the size of some columns of a row."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure rows, and say whether they are few enough to send to every executor."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return (rows.agg(size).first()[0] or 0) <= max_bytes
+    return (rows.agg(F.sum(row_bytes("*"))).first()[0] or 0) <= max_bytes

@@ -12,7 +12,7 @@ from sliceworks.functions.times import HOUR
 from sliceworks.operators import hot_groups
 from sliceworks.operators.concurrency import peak_concurrency
 from sliceworks.operators.hot_groups import by_group_size
-from sliceworks.operators.joins import skew_join, with_group_size
+from sliceworks.operators.joins import pair_join, skew_join, with_group_size
 from sliceworks.operators.policies import audit_retries
 from sliceworks.operators.priority import overtaken_attempts, top_by_priority
 from sliceworks.operators.rates import outages
@@ -70,6 +70,13 @@ def test_a_skew_join_gives_the_rows_of_a_plain_join(how):
     assert_rows(skew_join(rows, other, ["k"], how), map(tuple, rows.join(other, "k", how).collect()))
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread_evenly(spark):
+    left, right = (spark.range(4000).selectExpr("if(id < 2000, 0, id) AS k", f"id AS {name}") for name in "ab")
+    with sql_settings(autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=True):
+        per_task = [n for _, n in pair_join(left, right, ["k"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 2000 + 2000 and len(per_task) == 4 and max(per_task) < 1.4 * min(per_task)
+
+
 def test_serial_ids_are_consecutive_across_ranges(dice):
     keys = [(dice.choice([0, 0, 1, 2]), n) for n in dice.sample(range(-5000, 5000), 2000)]
     numbered = assign_serial(frame("a int, b int", keys), ["a", "b"], start=2**40)

@@ -54,6 +54,18 @@ def count_entries(spark: SparkSession, path: str, pattern: str = "*") -> int:
     return len(filesystem.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern)))
 
 
+def move_files(spark: SparkSession, source: str, destination: str, pattern: str) -> None:
+    """Rename the files in one folder that match a glob pattern into another folder of the same file system."""
+    filesystem, location = _locate(spark, source)
+    path = _hadoop(spark, "fs.Path")
+    if not filesystem.exists(target := path(destination)):
+        filesystem.mkdirs(target)
+    for status in filesystem.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern)):
+        file = status.getPath()
+        if not filesystem.rename(file, path(target, file.getName())):
+            raise OSError(f"{file.toString()} could not be moved to {destination}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     filesystem, location = _locate(spark, path)

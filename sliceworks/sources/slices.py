@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -45,8 +45,17 @@ def by_month(column: str = "dt") -> Slicing:
     return Slicing("month", f"year({column}) * 100 + month({column})")
 
 
+def by_hash(columns: Sequence[str], n_buckets: int, day_column: str | None = None) -> Slicing:
+    """Buckets by a hash of some key columns, within each day if there is a ``day_column``.
+
+    A change rewrites only the buckets of its keys, so choose enough of them that one is quick to rewrite.
+    """
+    bucket = f"pmod(hash({', '.join(columns)}), {n_buckets})"
+    return Slicing("bucket_no", f"unix_date({day_column}) * {n_buckets} + {bucket}" if day_column else bucket)
+
+
 UNSLICED = Slicing("slice", "0")
-"""A single slice, for rows whose key has no date."""
+"""A single slice, for tables that are only written whole or added to."""
 
 
 def _names(slices: Collection[Slice]) -> set[str]:
@@ -75,6 +84,10 @@ class SlicedFolder:
         """The slices that rows belong in."""
         return {name for (name,) in labelled.select(self._name).distinct().collect()}
 
+    def sizes_of(self, labelled: DataFrame, size: Column) -> dict[str, int]:
+        """The slices that rows belong in, each with the total ``size`` of its rows."""
+        return dict(labelled.groupBy(self._name).agg(F.sum(size)).collect())
+
     def is_in(self, slices: Collection[Slice]) -> Column:
         """Whether a row belongs in one of the slices. As a filter, it skips the files of all others."""
         return self._name.isin(*_names(slices))
@@ -107,32 +120,37 @@ class SlicedFolder:
             side_by_side(self._spark, *(partial(self._empty, name) for name in unfilled & self.slices()))
 
     def rewrite(self, labelled: DataFrame, slices: set[str]) -> None:
-        """Replace slices with rows that are derived from them.
+        """Replace ``slices`` with rows that are derived from them. Rows for any other slice are added to it.
 
-        An overwrite drops a slice just before its replacement is in place. So the rows are first staged
-        and noted, and after a stop at any point :meth:`finish_rewrite` loses nothing.
+        The rows are encoded once, into a staging folder, and noted. Only then are the slices emptied and the
+        staged files moved in, so after a stop at any point :meth:`finish_rewrite` loses nothing.
         """
         if not slices:
-            return
-        if slices.isdisjoint(self.slices()):
-            self.overwrite(labelled)
+            self.append(labelled)
             return
         stage = folders.ScratchFolder(self._spark, f"{self._path}/_staged")
-        labelled.sortWithinPartitions(self._slicing.column).write.mode("append").parquet(stage.path)
+        labelled.write.mode("append").partitionBy(self._slicing.column).parquet(stage.path)
         note = json.dumps({"staged": stage.path, "slices": sorted(slices)})
         folders.write_note(self._spark, self._pending_note, note)
         self.finish_rewrite()
         stage.remove()
 
     def finish_rewrite(self) -> None:
-        """Put in place any rows that were staged but perhaps not fully written."""
+        """Put in place any rows that were staged but perhaps not all moved."""
+        spark = self._spark
         try:
-            pending = json.loads(folders.read_note(self._spark, self._pending_note))
+            pending = json.loads(folders.read_note(spark, self._pending_note))
         except json.JSONDecodeError:
             # The note is empty or was cut short, so no slice has been touched.
             return
-        self.overwrite(self._spark.read.schema(self._layout).parquet(pending["staged"]), pending["slices"])
-        folders.write_note(self._spark, self._pending_note, "")
+        stage = pending["staged"]
+        if not folders.exists(spark, f"{stage}/_emptied"):
+            self.overwrite(no_rows(spark, self._layout), pending["slices"])
+            folders.write_note(spark, f"{stage}/_emptied")
+        staged = (name for name in folders.child_names(spark, stage) if name.startswith(f"{self._slicing.column}="))
+        moves = (partial(folders.move_files, spark, f"{stage}/{n}", f"{self._path}/{n}", "part-*") for n in staged)
+        side_by_side(spark, *moves)
+        folders.write_note(spark, self._pending_note, "")
 
     def _write(self, labelled: DataFrame, mode: str) -> set[str]:
         def write(rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ read its folder as plain Parquet.
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from typing import Any
@@ -18,9 +19,10 @@ from pyspark.sql import types as T
 from sliceworks import folders
 from sliceworks.functions import is_true
 from sliceworks.operators.constraints import ConstraintViolation, check_key, check_types
-from sliceworks.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, skew_join
+from sliceworks.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, row_bytes, skew_join
 from sliceworks.operators.latest import keep_latest
 from sliceworks.sources.slices import UNSLICED, Slice, SlicedFolder, Slicing
+from sliceworks.workspace import cached
 
 
 def storage_schema(schema: str) -> T.StructType:
@@ -83,6 +85,16 @@ class Table:
         """All rows, or those of some slices, in no set order. Valid until the table next changes."""
         return self._folder.read(slices).select(*self.columns)
 
+    def lookup(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in the ``on`` columns, which must decide the slice.
+
+        Only those slices are read, and they are shuffled only if ``rows`` are too many to broadcast.
+        """
+        key_bytes = self._folder.sizes_of(self._folder.label(rows), row_bytes(*on))
+        keys = rows.select(*on).distinct()
+        is_small = sum(key_bytes.values()) <= MAX_BROADCAST_BYTES
+        return skew_join(self.scan(key_bytes), F.broadcast(keys) if is_small else keys, on, "left_semi")
+
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without checking them, and return the slices that got any."""
         self.recover()
@@ -135,11 +147,12 @@ class Table:
 
         ``rows`` must hold each key once, and no null in it.
         """
-        self._merge(rows, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new))
+        self._merge(rows, self.columns, lambda new, stored: ~new.eqNullSafe(stored))
 
     def merge_latest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep each key's row that is highest in ``order_by``, whether it is stored or incoming."""
-        self._merge(rows, lambda stored, new: keep_latest(stored.unionByName(new), self.key, order_by))
+        ranked_by = [*order_by, *(name for name in self.columns if name not in (*self.key, *order_by))]
+        self._merge(keep_latest(rows.select(*self.columns), self.key, order_by), ranked_by, operator.gt)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true, without a shuffle. Where it is unknown they stay."""
@@ -163,25 +176,40 @@ class Table:
         """Replace the slices that have ``matches`` with their ``survivors``."""
         self.recover()
         stored = self._folder.read()
-        touched = self._folder.slices_of(matches(stored))
-        self._folder.rewrite(survivors(stored.filter(self._folder.is_in(touched))), touched)
+        if touched := self._folder.slices_of(matches(stored)):
+            self._folder.rewrite(survivors(stored.filter(self._folder.is_in(touched))), touched)
 
-    def _merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the slices that ``incoming`` touches with ``combine(stored, incoming)``."""
+    def _merge(self, rows: DataFrame, compared: Sequence[str], replaces: Callable[[Column, Column], Column]) -> None:
+        """Add the rows with new keys, and those whose ``compared`` values ``replaces`` prefers to the stored ones.
+
+        A slice is rewritten only if one of its rows is replaced. The stored rows that stay are not shuffled
+        unless the incoming keys are measured to be too many to broadcast.
+        """
         self.recover()
-        incoming = incoming.select(*self.columns)
-        if self.slices():
-            touched = self._slices_of(incoming)
-            self._folder.rewrite(self._grouped(combine(self.scan(touched), incoming)), touched)
-        else:
-            self._folder.overwrite(self._grouped(combine(self.scan([]), incoming)))
+        folder = self._folder
+        if not self.slices():
+            folder.append(self._grouped(rows))
+            return
+        with cached(folder.label(rows)) as incoming:
+            key_bytes = folder.sizes_of(incoming, row_bytes(*self.key))
+            is_small = sum(key_bytes.values()) <= MAX_BROADCAST_BYTES
+
+            def stored(slices: Collection[str], how: str, others: DataFrame) -> DataFrame:
+                keys = others.select(*self.key)
+                return folder.read(slices).join(F.broadcast(keys) if is_small else keys, self.key, how)
+
+            rivals = stored(key_bytes, "left_semi", incoming).select(*self.key, F.struct(*compared).alias("_rival"))
+            paired = incoming.join(rivals, self.key, "left")
+            is_new, wins = F.isnull("_rival"), replaces(F.struct(*compared), F.col("_rival"))
+            winners = paired.filter(~is_new & wins)
+            outdated = folder.slices_of(winners)
+            staying = stored(outdated, "left_anti", winners)
+            changes = folder.group(paired.filter(is_new | wins).drop("_rival"))
+            folder.rewrite(changes.unionByName(staying if is_small else folder.group(staying)), outdated)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the slices that ``rows`` belong in."""
-        return self.scan(self._slices_of(rows) if self.slices() else [])
-
-    def _slices_of(self, rows: DataFrame) -> set[str]:
-        return self._folder.slices_of(self._folder.label(rows))
+        """The stored rows that have the keys of ``rows``."""
+        return self.lookup(rows, self.key) if self.slices() else self.scan([])
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         return self._folder.group(self._folder.label(rows))

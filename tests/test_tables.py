@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sliceworks import folders
 from sliceworks.operators.constraints import ConstraintViolation
 from sliceworks.operators.values import DATA_URI
 from sliceworks.plans.training.jobs import training_daily_append
@@ -19,7 +20,7 @@ from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.routes import write_routes
 from sliceworks.sources.slices import SlicedFolder, by_day, by_month
 from sliceworks.sources.tables import create_table
-from sliceworks.workspace import materialize, shared_folder, store
+from sliceworks.workspace import Scratch, materialize, shared_folder, store
 from tests.support import Stopped, assert_rows, day, frame, plan_of, write_inputs
 
 SCHEMA = "dt date, k string, v varchar(3)"
@@ -107,6 +108,34 @@ def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, table, monkeypa
     assert_rows(table.scan(), [new, *ROWS[1:]])
 
 
+def test_a_stop_while_staged_files_are_moved_in_loses_and_repeats_nothing(table, monkeypatch):
+    move, incoming = folders.move_files, [(day(1), "a", "new"), (day(2), "a", "new"), (day(3), "b", "new")]
+
+    def move_some(spark, source, destination, pattern):
+        if destination.endswith(str(day(2))):
+            raise Stopped
+        move(spark, source, destination, pattern)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folders, "move_files", move_some)
+        table.upsert_by_key(rows(*incoming))
+    table.recover()
+    assert_rows(table.scan(), [*incoming, ROWS[1], ROWS[3]])
+
+
+def test_a_slice_is_rewritten_only_if_one_of_its_rows_changes(table):
+    before = {on: files_of(table, day(on)) for on in (1, 2)}
+    table.upsert_by_key(rows(*ROWS[:2], (day(2), "b", "new")))
+    assert files_of(table, day(1)) == before[1] and files_of(table, day(2)) > before[2]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        first, second = (Path(scratch.table(rows(*ROWS)).inputFiles()[0].removeprefix("file://")) for _ in range(2))
+        assert first.exists() and second.exists()
+    assert not first.parent.exists() and not second.parent.exists()
+
+
 def test_an_append_does_not_pick_up_the_finished_tasks_of_one_that_was_killed(table):
     new = (day(4), "a", "4")
     rows(new).drop("dt").write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/dt={day(4)}")

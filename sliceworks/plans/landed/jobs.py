@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sliceworks.operators.rates import RATE_DOCUMENT
 from sliceworks.plans.stores import source_store
 from sliceworks.sources import landed
-from sliceworks.sources.files import read_chunks, replace_in_files
+from sliceworks.sources.chunks import record_chunks
+from sliceworks.sources.files import replace_in_files
 from sliceworks.sources.inputs import TRAINEE_RECORD, read_input
 from sliceworks.sources.objects import OBJECT, ObjectStore, current_objects
 from sliceworks.workspace import store, work_folder
@@ -49,9 +50,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str, *, store_dir: str | N
     straight from their table.
     """
     if store_dir:
-        return landed.infer_csv_types(read_chunks(ObjectStore(spark, store_dir).files(".csv"), quoted=True))
+        return landed.infer_csv_types(record_chunks(ObjectStore(spark, store_dir).files(".csv")))
     writes = read_input(spark, data_dir, "stored_objects").filter(F.col("object_key").endswith(".csv"))
-    files = current_objects(writes, "content").select(*OBJECT, F.lit(0).alias("lines_before"), "content")
+    files = current_objects(writes, "content").select(*OBJECT, F.lit(0).alias("chunk_no"), "content")
     return landed.infer_csv_types(files)
 
 
@@ -83,8 +84,9 @@ def text_file_lines(
     """
     work = work_folder(spark, work_dir)
     files = source_store(spark, data_dir, work, store_dir, ".txt").files(".txt")
-    undecodable = store(landed.undecodable_files(files), f"{work}/not_utf8")
-    return landed.read_lines(files.join(undecodable, "path", "left_anti"))
+    lines, undecodable = landed.read_lines(files)
+    store(undecodable, f"{work}/not_utf8")
+    return lines
 
 
 def text_files_replace(
@@ -103,5 +105,5 @@ def text_files_replace(
     """
     work = work_folder(spark, work_dir)
     source = source_store(spark, data_dir, work, store_dir, ".txt")
-    manifest = source.manifest(source.files(".txt"), ObjectStore(spark, f"{work}/rewritten"))
+    manifest = source.manifest(source.files(".txt"), ObjectStore.create(spark, f"{work}/rewritten"))
     return replace_in_files(manifest, old.encode(), new.encode(), f"{work}/results").drop("src", "dest")

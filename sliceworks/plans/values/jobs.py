@@ -47,7 +47,7 @@ def large_object_handoff(
     pointers = pushes.withColumns(split_object_uri("pushed_value"))
 
     wanted = pointers.select(*OBJECT).dropna().distinct()
-    manifest = objects.manifest(wanted, ObjectStore(spark, f"{work}/downloads"))
+    manifest = objects.manifest(wanted, ObjectStore.create(spark, f"{work}/downloads"))
     downloads = fail_on_error(copy_objects(manifest, f"{work}/results", overwrite=True))
     status = (
         F.when(F.col("bucket").isNull(), "bad_uri")

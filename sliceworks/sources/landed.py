@@ -1,6 +1,6 @@
 """Parsing landed files into rows and bulk-loading them, each file exactly once.
 
-The readers take a DataFrame of files with a ``path`` column. They keep its other columns on every
+The readers take a listing of files with ``path`` and ``size_bytes``. They keep its other columns on every
 row, so each row knows the file it came from. Python only fetches bytes; Spark does the parsing.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,32 +17,39 @@ from sliceworks.functions.text import is_decimal, is_integer, split_lines
 from sliceworks.operators.columns import with_document
 from sliceworks.operators.constraints import check_types
 from sliceworks.parallel import side_by_side
-from sliceworks.sources.files import read_chunks, read_files
+from sliceworks.sources.chunks import ANY_LINE_END, line_chunks, record_chunks
+from sliceworks.sources.files import read_files
+from sliceworks.sources.filesystem import BLOCK_BYTES
 from sliceworks.sources.loads import LoadTable
-from sliceworks.workspace import cached, materialize_counting
+from sliceworks.workspace import cached, materialize, materialize_counting
 
 Reader = Callable[[DataFrame, str], DataFrame]
 """Turns files into rows of a schema, each with its ``record`` text and a ``problem`` if it is bad."""
 
 
 def _file_columns(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name not in ("path", "lines_before", "content")]
+    return [name for name in files.columns if name not in ("path", "size_bytes", "chunk_no", "content")]
 
 
 def _text() -> Column:
     return F.col("content").cast("string")
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """Each ``line`` of UTF-8 text files, with its ``line_no`` from 1."""
-    keep = _file_columns(files)
-    lines = read_chunks(files).select(*keep, "lines_before", F.posexplode(split_lines(_text())))
-    return lines.select(*keep, F.expr("lines_before + pos + 1").alias("line_no"), F.col("col").alias("line"))
+def read_lines(files: DataFrame, chunk_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Each ``line`` of the UTF-8 files with its ``line_no`` from 1, and the files that are not valid UTF-8.
 
-
-def undecodable_files(files: DataFrame) -> DataFrame:
-    """The files that are not valid UTF-8."""
-    return read_chunks(files).filter(~F.is_valid_utf8(_text())).select(*files.columns).distinct()
+    The files are read once. Only each chunk's count of lines passes through a window, to number them on.
+    """
+    keep, lines = _file_columns(files), split_lines(F.try_validate_utf8(_text()))
+    split = line_chunks(files, ANY_LINE_END, chunk_bytes).withColumn("lines", lines).drop("content")
+    chunks = materialize(split.withColumn("n_lines", F.array_size("lines")))
+    undecodable = chunks.filter(F.isnull("n_lines")).select(*files.columns).distinct()
+    lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("chunk_no")) - F.col("n_lines")
+    starts = chunks.select("path", "chunk_no", lines_before.alias("lines_before"))
+    starts = starts.join(undecodable, "path", "left_anti")
+    placed = chunks.join(starts, ["path", "chunk_no"]).select(*keep, "lines_before", F.posexplode("lines"))
+    line_no = F.expr("lines_before + pos + 1").alias("line_no")
+    return placed.select(*keep, line_no, F.col("col").alias("line")), undecodable
 
 
 def read_json(files: DataFrame, schema: str) -> DataFrame:
@@ -60,15 +67,15 @@ def decode_json_lines(lines: DataFrame, schema: str) -> DataFrame:
 
 def read_json_lines(files: DataFrame, schema: str) -> DataFrame:
     """A :data:`Reader` of files that hold one JSON object per line."""
-    lines = read_chunks(files).select(*_file_columns(files), F.explode(F.split(_text(), "\n")).alias("record"))
+    lines = line_chunks(files).select(*_file_columns(files), F.explode(F.split(_text(), "\n")).alias("record"))
     return decode_json_lines(lines, schema)
 
 
 def _split_csv(chunks: DataFrame) -> DataFrame:
     """Each ``record`` in chunks of CSV files, with its ``fields`` and whether it ``is_header``."""
     keep = _file_columns(chunks)
-    records = chunks.select(*keep, "lines_before", F.posexplode(csv_records(_text())))
-    is_header = F.expr("lines_before = 0 AND pos = 0").alias("is_header")
+    records = chunks.select(*keep, "chunk_no", F.posexplode(csv_records(_text())))
+    is_header = F.expr("chunk_no = 0 AND pos = 0").alias("is_header")
     return records.select(*keep, is_header, F.col("col").alias("record"), csv_fields("col").alias("fields"))
 
 
@@ -76,7 +83,7 @@ def read_csv_records(files: DataFrame, schema: str) -> DataFrame:
     """A :data:`Reader` of CSV files with a header. Fields go by position, and empty ones are null."""
     keep, names = _file_columns(files), StructType.fromDDL(schema).names
     values = {name: F.nullif(F.get("fields", n), F.lit("")) for n, name in enumerate(names)}
-    records = _split_csv(read_chunks(files, quoted=True)).filter(~F.col("is_header"))
+    records = _split_csv(record_chunks(files)).filter(~F.col("is_header"))
     checked = check_types(records.withColumns(values), schema)
     first_violation = F.get("violations", 0)["reason"]
     problem = F.when(F.size("fields") != len(names), "wrong_field_count").otherwise(first_violation)
@@ -112,7 +119,7 @@ def load_files(files: DataFrame, reader: Reader, schema: str, folder: str) -> Lo
     Bad records go to ``<folder>/quarantine``. The files are entered in ``<folder>/receipts`` last, so a
     load that stops earlier is redone in place, and no file is ever loaded twice.
     """
-    spark, origin = files.sparkSession, files.drop("path").schema.toDDL()
+    spark, origin = files.sparkSession, files.select(*_file_columns(files)).schema.toDDL()
     rows = LoadTable(spark, f"{folder}/rows", f"{origin}, {schema}")
     quarantine = LoadTable(spark, f"{folder}/quarantine", f"{origin}, record string, problem string")
     receipts = LoadTable(spark, f"{folder}/receipts", "path string")

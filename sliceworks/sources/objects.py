@@ -17,6 +17,12 @@ OBJECT = ["bucket", "object_key"]
 _UNSAFE_SEGMENT = r"(?<![^/])(~*+\.{0,2})(?![^/])"
 _ESCAPED_SEGMENT = r"(?<![^/])~(~*+\.{0,2})(?![^/])"
 
+# A key may also be the folder of another key, which a disk cannot hold. A store with this marker therefore ends
+# the name of every folder in ".d", and adds a "_" to the name of any file that could be taken for one.
+_MARKED_FOLDERS = "_marked_folders"
+_FOLDER_LIKE_END = r"(\.d_*+)\z"
+_ESCAPED_END = r"(\.d_*)_\z"
+
 
 def current_objects(writes: DataFrame, *columns: str) -> DataFrame:
     """The last write of each object, with the given columns."""
@@ -29,34 +35,47 @@ class ObjectStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, folders.qualified(spark, root)
+        self._marks_folders = folders.exists(spark, f"{self.root}/{_MARKED_FOLDERS}")
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> ObjectStore:
+        """Open a store. If it is new, it gets names under which any two keys can be kept side by side."""
+        if not folders.count_entries(spark, root):
+            folders.write_note(spark, f"{root}/{_MARKED_FOLDERS}")
+        return cls(spark, root)
 
     @classmethod
     def from_writes(cls, writes: DataFrame, root: str) -> ObjectStore:
         """Lay out a table of writes as files, each holding what was written to it last."""
-        objects = cls(writes.sparkSession, root)
+        objects = cls.create(writes.sparkSession, root)
         write_files(current_objects(writes, "content").withColumn("path", objects.path()))
         return objects
 
     def path(self) -> Column:
         """Where the file named by a row's ``bucket`` and ``object_key`` is kept."""
-        bucket = replace_text(replace_text("bucket", "%", "%25"), "/", "%2F")
-        relative = F.regexp_replace(F.concat(bucket, F.lit("/"), "object_key"), _UNSAFE_SEGMENT, "~$1")
+        bucket, key = replace_text(replace_text("bucket", "%", "%25"), "/", "%2F"), F.col("object_key")
+        if self._marks_folders:
+            key = replace_text(F.regexp_replace(key, _FOLDER_LIKE_END, "$1_"), "/", ".d/")
+        relative = F.regexp_replace(F.concat(bucket, F.lit("/"), key), _UNSAFE_SEGMENT, "~$1")
         return F.concat(F.lit(f"{self.root}/"), relative)
 
     def list_objects(self) -> DataFrame:
         """``bucket``, ``object_key``, ``size_bytes`` and ``path`` of every file, empty ones included."""
         name = F.split(F.regexp_replace("relative_path", _ESCAPED_SEGMENT, "$1"), "/", 2)
+        key = F.get(name, 1)
+        if self._marks_folders:
+            key = F.regexp_replace(replace_text(key, ".d/", "/"), _ESCAPED_END, "$1")
         in_buckets = list_files(self.spark, self.root).filter(F.col("relative_path").contains("/"))
         return in_buckets.select(
             replace_text(replace_text(name[0], "%2F", "/"), "%25", "%").alias("bucket"),
-            F.get(name, 1).alias("object_key"),
+            key.alias("object_key"),
             "size_bytes",
             F.concat(F.lit(f"{self.root}/"), "relative_path").alias("path"),
         )
 
     def files(self, suffix: str = "") -> DataFrame:
-        """``bucket``, ``object_key`` and ``path`` of the files whose key ends in ``suffix``."""
-        return self.list_objects().filter(F.col("object_key").endswith(suffix)).drop("size_bytes")
+        """The listing of the files whose key ends in ``suffix``."""
+        return self.list_objects().filter(F.col("object_key").endswith(suffix))
 
     def objects_present(self, expected: DataFrame) -> DataFrame:
         """Add ``present``, ``size_bytes`` and ``error`` to rows that name an object.

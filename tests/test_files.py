@@ -16,6 +16,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.plans.landed.jobs import (
@@ -25,21 +26,24 @@ from sliceworks.plans.landed.jobs import (
     text_file_lines,
     text_files_replace,
 )
+from sliceworks.plans.objects.jobs import object_move_archive, object_upload_verify, store_migration
+from sliceworks.sources.chunks import line_chunks, record_chunks
 from sliceworks.sources.files import (
     copy_objects,
     fail_on_error,
     list_files,
     move_objects,
-    read_chunks,
     read_files,
     replace_in_files,
     stat_files,
+    write_files,
 )
-from sliceworks.sources.filesystem import BLOCK_BYTES
+from sliceworks.sources.filesystem import BLOCK_BYTES, entries
 from sliceworks.sources.http import Answer, fetch_urls, web_client
 from sliceworks.sources.inputs import read_input
+from sliceworks.sources.landed import read_lines
 from sliceworks.sources.objects import ObjectStore
-from tests.support import assert_rows, frame, write_inputs, writes
+from tests.support import assert_rows, at, day, frame, write_inputs, writes
 
 FILES = {
     "plain.txt": b"text",
@@ -58,7 +62,26 @@ def md5(content):
 
 
 def laid_out(root, files):
-    return ObjectStore.from_writes(frame("stored_objects", writes(files)), str(root))
+    """A store in which the keys are the file names."""
+    objects = ObjectStore(SparkSession.active(), str(root))
+    write_files(frame("stored_objects", writes(files)).withColumn("path", objects.path()))
+    return objects
+
+
+def test_a_store_of_our_own_holds_a_key_that_is_also_the_folder_of_another(tmp_path):
+    files = FILES | {key: key.encode() for key in ("a", "a/b", "a/b/", "a.d", "a.d_", "a.d/b", "a.d_/b.d")}
+    listing = ObjectStore.from_writes(frame("stored_objects", writes(files)), str(tmp_path)).list_objects()
+    assert_rows(read_files(listing).select("object_key", "content"), files.items())
+
+
+def test_a_flat_folder_is_listed_page_by_page(tmp_path):
+    for n in range(2500):
+        (tmp_path / str(n)).touch()
+    listing = entries(str(tmp_path))
+    next(listing)
+    for path in tmp_path.iterdir():
+        path.write_bytes(b"grown")
+    assert Counter(size for _, size in listing) == {0: 999, 5: 1500}
 
 
 def test_every_key_is_listed_as_it_was_written_and_stays_below_the_root(tmp_path):
@@ -174,8 +197,8 @@ def test_text_files_are_rewritten_byte_for_byte_and_their_sources_stay(spark, tm
     rewritten = b"Age page+5 age+5+5\r\n\xff"
     expected = [("b", "a/_x.txt", 2, len(rewritten), md5(rewritten)), ("b", "empty.txt", 0, 0, md5(b""))]
     assert_rows(text_files_replace(spark, data, work), expected)
-    assert Path(work, "rewritten/b/a/_x.txt").read_bytes() == rewritten
-    assert Path(work, "store/b/a/_x.txt").read_bytes() == files["a/_x.txt"]
+    assert Path(work, "rewritten/b/a.d/_x.txt").read_bytes() == rewritten
+    assert Path(work, "store/b/a.d/_x.txt").read_bytes() == files["a/_x.txt"]
 
 
 def test_each_csv_file_gets_its_own_column_types(spark, csv_dir, work):
@@ -196,11 +219,64 @@ def test_chunks_never_cut_a_record(tmp_path):
     files = random_csv_files()
     listing = laid_out(tmp_path, {key: content for key, (_, content) in files.items()}).files()
     parsed = defaultdict(list)
-    for chunk in sorted(read_chunks(listing, quoted=True, chunk_bytes=16).collect(), key=lambda c: c.lines_before):
+    for chunk in sorted(record_chunks(listing, chunk_bytes=16).collect(), key=lambda c: c.chunk_no):
         parsed[chunk.object_key] += filter(None, csv.reader(io.StringIO(chunk.content.decode(), newline="")))
     assert parsed == {key: records for key, (records, _) in files.items()}
 
 
+@pytest.mark.parametrize("stray", [b"tall,5'10\",1\n", b'"never closed,x,1\n'], ids=["inside_a_field", "unclosed"])
+def test_a_stray_quote_keeps_no_chunk_from_ending(tmp_path, stray):
+    content = b"\n" * 300 + b"name,location,age\n" + stray + b"plain,here,2\n" * 200
+    chunks = record_chunks(laid_out(tmp_path / "store", {"x.csv": content}).files(), chunk_bytes=100)
+    first, *others = sorted(chunks.select("chunk_no", "content", F.spark_partition_id()).collect())
+    assert b"name" in first.content and first.content + b"".join(chunk.content for chunk in others) == content
+    assert max(len(chunk.content) for chunk in others) < 120 and len({chunk[2] for chunk in others}) > 1
+
+
+def test_quotes_inside_unquoted_fields_are_ordinary_characters(spark, tmp_path, work):
+    content = b"name,location,age\na,5'10\",1\nb,\"x\ny\",2\nc,6'2\",3\n"
+    loaded = landed_csv_load(spark, write_inputs(tmp_path, stored_objects=writes({"x.csv": content})), work)
+    assert_rows(loaded.select("location", "age"), [("5'10\"", 1), ("x\ny", 2), ("6'2\"", 3)])
+
+
+def test_one_file_is_read_by_several_tasks_with_the_right_line_numbers(tmp_path):
+    dice = random.Random(6)
+    content = b"".join(dice.choices([b"\r", b"\n", b"\r\n", "é".encode(), b"a long stretch"], k=600))
+    listing = laid_out(tmp_path, {"good": content, "bad at its end": content + b"\xff"}).files()
+    lines, undecodable = read_lines(listing, chunk_bytes=7)
+    assert_rows(lines.select("line_no", "line"), enumerate(map(bytes.decode, content.splitlines()), 1))
+    assert_rows(undecodable.select("object_key"), [("bad at its end",)])
+    one_file = line_chunks(listing.filter("object_key = 'good'"), chunk_bytes=7)
+    assert one_file.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_uploads_and_moves_take_the_stores_that_they_are_given(spark, tmp_path, work):
+    data = write_inputs(tmp_path / "data", stored_objects=writes({"in/x": b"1"}))
+    source = laid_out(tmp_path / "source", {"in/x": b"1"}).root
+    object_upload_verify(spark, data, work, store_dir=source, destination_dir=f"{tmp_path}/uploaded")
+    object_move_archive(spark, data, work, store_dir=source, destination_dir=f"{tmp_path}/moved", older_than=day(2))
+    assert {path.parts[-4] for path in tmp_path.glob("*/b/in/x")} == {"uploaded", "moved"}
+
+
+def test_a_migration_gives_up_no_file_and_moves_no_pointer_until_all_copies_are_verified(spark, tmp_path, work):
+    values = [("data_uri", "s3://b/in/x"), ("data_uri", "s3://b/gone"), ("other", "s3://b/in/x"), ("data_uri", None)]
+    pushes = [(n, "d", day(1), "t", *value, at()) for n, value in enumerate(values)]
+    data = write_inputs(tmp_path / "data", passed_values=pushes)
+    source, lake = laid_out(tmp_path / "source", {"in/x": b"1", "_e": b""}), laid_out(tmp_path / "lake", {"_e": b"?"})
+    places = {"store_dir": source.root, "destination_dir": lake.root, "uri_prefix": "gs://"}
+    with pytest.raises(OSError, match="differs from its source"):
+        store_migration(spark, data, work, **places)
+    assert source.files().count() == 2
+    assert_rows(spark.read.parquet(f"{work}/passed_values").select("value_key", "pushed_value"), values)
+
+    (tmp_path / "lake/b/_e").write_bytes(b"")
+    expected = [("b", "in/x", "gs://b/in/x", 1, md5(b"1"), False, 1), ("b", "_e", "gs://b/_e", 0, md5(b""), False, 0)]
+    for _ in range(2):
+        assert_rows(store_migration(spark, data, work, **places), expected)
+    stored = spark.read.parquet(f"{work}/passed_values").select("value_key", "pushed_value")
+    assert_rows(stored, [("data_uri", "gs://b/in/x"), *values[1:]])
+
+
 def test_a_bad_json_line_does_not_affect_its_neighbours(spark, tmp_path, work):
     content = b'{"name":"a"}\r\n  \n{"name":"cut\n\n{"age":"7"}\n{"age":\r7}\n{"name":"a"}'
     loaded = landed_json_lines_load(spark, write_inputs(tmp_path, stored_objects=writes({"_x.jsonl": content})), work)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sliceworks import folders
 from sliceworks.functions.uris import name_matches
-from sliceworks.sources.files import copy_objects, list_files
+from sliceworks.sources.files import copy_objects, list_files, require_verified
 
 
 class PublishError(OSError):
@@ -31,18 +31,16 @@ def publish(spark: SparkSession, export: str, destination: str) -> str:
         F.concat(F.lit(f"{export}/"), "relative_path").alias("src"),
         F.concat(F.lit(f"{destination}/{release}/"), "relative_path").alias("dest"),
     )
-    receipts = copy_objects(manifest, f"{destination}/_receipts/{release}", overwrite=True)
-    problem = receipts.filter(~F.col("verified")).first()
-    if problem is not None:
-        causes = {"missing": "is missing", "error": f"could not be checked: {problem.error}"}
-        raise PublishError(f"{problem.dest} {causes.get(problem.status, 'differs from its source')}")
-    folders.write_note(spark, f"{destination}/_current", release)
+    require_verified(copy_objects(manifest, f"{destination}/_receipts/{release}", overwrite=True), PublishError)
+    # The marker says everything by its name, so it is either there in full or not at all.
+    number = len(folders.child_names(spark, f"{destination}/_releases"))
+    folders.write_note(spark, f"{destination}/_releases/{number:09}-{release}")
     return current_release(spark, destination)
 
 
 def current_release(spark: SparkSession, destination: str) -> str:
     """The folder of the last release that was published in full."""
-    release = folders.read_note(spark, f"{destination}/_current")
-    if not release:
+    markers = folders.child_names(spark, f"{destination}/_releases")
+    if not markers:
         raise FileNotFoundError(f"nothing has been published to {destination}")
-    return f"{destination}/{release}"
+    return f"{destination}/{max(markers).partition('-')[2]}"

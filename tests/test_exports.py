@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from sliceworks import folders
 from sliceworks.plans.ledger.jobs import ledger_daily_load
 from sliceworks.sources.csv import CRLF, export_csv, export_query_csv, read_csv
 from sliceworks.sources.jdbc import append_new_rows, embedded_database, read_jdbc, upsert_rows
 from sliceworks.sources.publish import PublishError, current_release, publish
 from sliceworks.sources.text import rewrite_text
-from tests.support import assert_rows, at, day, frame, write_inputs
+from tests.support import Stopped, assert_rows, at, day, frame, write_inputs
 
 # Each text with how a bulk copy writes it.
 FIELDS = {
@@ -61,6 +62,11 @@ def test_every_file_of_a_client_export_has_the_header(work, rows):
     assert contents(work) and all(text.startswith("n,text\r\n") for text in contents(work))
 
 
+def test_a_client_export_has_files_of_bounded_size(work):
+    export_query_csv(frame("n int", zip(range(5))).coalesce(1), work, records_per_file=2)
+    assert contents(work) == ["n\r\n0\r\n1\r\n", "n\r\n2\r\n3\r\n", "n\r\n4\r\n"]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.none() | st.text('ab ,"\\\r\n#é', max_size=6), min_size=200, max_size=200))
 def test_any_text_survives_export_and_reading(spark, tmp_path_factory, texts):
@@ -86,6 +92,24 @@ def test_a_rewritten_export_is_published_as_a_new_release(spark, work):
     assert contents(first) == contents(f"{work}/export")
 
 
+@pytest.mark.parametrize("created", [False, True], ids=["before_the_marker", "within_the_marker"])
+def test_a_stop_while_publishing_leaves_a_complete_release_current(spark, work, monkeypatch, created):
+    write_note = folders.write_note
+
+    def stop(spark, path, text=""):
+        if created:
+            write_note(spark, path)
+        raise Stopped
+
+    export_csv(frame("n int", [(1,)]), f"{work}/export")
+    publish(spark, f"{work}/export", f"{work}/site")
+    export_csv(frame("n int", [(2,)]), f"{work}/export")
+    monkeypatch.setattr(folders, "write_note", stop)
+    with pytest.raises(Stopped):
+        publish(spark, f"{work}/export", f"{work}/site")
+    assert contents(current_release(spark, f"{work}/site")) == [f"n\n{1 + created}\n"]
+
+
 def test_a_missing_export_is_not_published(spark, work):
     with pytest.raises(PublishError):
         publish(spark, f"{work}/absent", f"{work}/site")
@@ -101,7 +125,7 @@ def test_database_appends_can_be_repeated_and_are_read_in_parallel(spark, work):
 
 
 def test_the_ledger_load_keeps_a_database_table_in_step(spark, tmp_path, work):
-    requests = [(1, day(1), "a", "scheduled", at(on=0)), (2, day(1), "b", None, at(on=0))]
+    requests = [(1, day(1), "a", "scheduled", at(on=0)), (2, day(1), "b" * 900, None, at(on=0))]
     requests += [(3, day(1), "a", "manual", at(on=2)), (4, day(2), "a", "", at(on=2))]
     database = embedded_database(spark, f"{tmp_path}/database")
     ledger_daily_load(spark, write_inputs(tmp_path, dag_runs=requests), work, database=database)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.functions.states import SUCCESS, in_state
+from sliceworks.functions.states import FAILED, SUCCESS, in_state
 from sliceworks.functions.times import SECOND, epoch_micros, micros_between, plus_seconds
-from sliceworks.operators.history import RUN, TASK, latest_attempts
+from sliceworks.operators.history import RUN, TASK, TASK_RUN, latest_attempts
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.operators.rates import POLL_ORDER
 from sliceworks.operators.running import Accumulate, running_min, running_sum, sweep
@@ -24,9 +24,13 @@ AWAITED = ["awaited_dag_id", "awaited_task_id"]
 
 def waits_with_deadline(waits: DataFrame, *kinds: str) -> DataFrame:
     """The sensor waits of some kinds, each with ``deadline``, the last instant that still counts."""
-    defaults = (F.when(F.col("kind") == kind, DEFAULT_TIMEOUTS[kind]) for kind in kinds)
-    deadline = plus_seconds("started_at", F.coalesce("timeout_s", *defaults))
-    return waits.filter(F.col("kind").isin(*kinds)).withColumn("deadline", deadline)
+    return waits.filter(F.col("kind").isin(*kinds)).withColumn("deadline", wait_deadline(*kinds))
+
+
+def wait_deadline(*kinds: str) -> Column:
+    """The last instant that still counts for a sensor wait; null if it is of another kind."""
+    timeouts = (F.when(F.col("kind") == kind, F.coalesce("timeout_s", F.lit(DEFAULT_TIMEOUTS[kind]))) for kind in kinds)
+    return plus_seconds("started_at", F.coalesce(*timeouts))
 
 
 def arrived_within(waits: DataFrame, arrivals: DataFrame, on: Sequence[str], arrived_at: str) -> DataFrame:
@@ -145,6 +149,40 @@ def upstream_ready(
     )
 
 
+def groups_ready(runs: DataFrame, settings: DataFrame, log: DataFrame) -> DataFrame:
+    """For each run and sensor on a task group, count the group's members by their latest state on that date.
+
+    A group is summed up once per date, however many sensors await it, so members and sensors are never paired.
+    """
+
+    def target(task_id: Column) -> Column:
+        return F.struct("dag_id", "task_group", task_id.alias("task_id"))
+
+    # Inside a struct, the null that stands for "the whole group" equals itself in a join.
+    sensors = settings.select(*TASK, F.col("waits_for_group").alias("target")).filter("target.dag_id IS NOT NULL")
+    belongs_to = F.array(target(F.col("task_id")), target(F.lit(None).cast("string")))
+    grouped = settings.dropna(subset="task_group").select(*TASK, F.explode(belongs_to).alias("target"))
+    members = skew_join(grouped, sensors.select("target").distinct(), ["target"], "left_semi")
+    sizes = members.groupBy("target").agg(F.count("*").alias("n_members"))
+    latest = latest_attempts(skew_join(log, members.select(*TASK), TASK, "left_semi"), "state", "logged_at")
+    tallies = (
+        skew_join(latest, members, TASK)
+        .groupBy("target", "dt")
+        .agg(
+            F.count_if(in_state(SUCCESS)).alias("n_success"),
+            F.count_if(in_state(FAILED)).alias("n_failed"),
+            F.max("logged_at").alias("ready_at"),
+        )
+    )
+    counts, ready = ["n_members", "n_success", "n_failed"], F.expr("n_members > 0 AND n_success = n_members")
+    return (
+        for_each_run(skew_join(sensors, sizes, ["target"], "left"), runs)
+        .transform(skew_join, tallies, ["target", "dt"], "left")
+        .fillna(0, counts)
+        .select(*TASK_RUN, *counts, ready.alias("ready"), F.when(ready, F.col("ready_at")).alias("ready_at"))
+    )
+
+
 def slice_ready(df: DataFrame, slices: DataFrame, predicate: Column, min_rows: int = 1) -> DataFrame:
     """Count the qualifying rows of each expected slice. All columns of ``slices`` are its key."""
     counts = df.filter(predicate).groupBy(*slices.columns).agg(F.count("*").alias("n_rows"))

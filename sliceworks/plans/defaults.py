@@ -5,6 +5,9 @@ from datetime import date, datetime
 AS_OF = datetime(2024, 4, 1)
 """The moment as of which schedules are assessed."""
 
+FIRST_DAY = date(2024, 2, 1)
+"""When the service began to keep its history."""
+
 CUTOVER = date(2024, 3, 1)
 """Divides what was already loaded from what is incoming."""
 

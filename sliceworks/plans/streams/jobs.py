@@ -12,27 +12,28 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sliceworks.functions.responses import succeeded
 from sliceworks.functions.states import FAILURES, in_state
 from sliceworks.operators.history import ATTEMPT_ORDER, TASK_RUN
 from sliceworks.operators.rates import POLL_ORDER, QUOTE_SCHEMA, SERIES, explode_rates, parse_rate_documents
-from sliceworks.operators.readiness import task_sensors, waits_with_deadline
+from sliceworks.operators.readiness import task_sensors, wait_deadline
 from sliceworks.operators.routing import split_by_time
-from sliceworks.plans.defaults import THREE_DELIVERIES, TWO_DELIVERIES
+from sliceworks.plans.defaults import FIRST_DAY, THREE_DELIVERIES, TWO_DELIVERIES
 from sliceworks.plans.ledger.tables import REQUEST_ORDER, request_ledger
 from sliceworks.sources.files import write_files
 from sliceworks.sources.inputs import TRAINEE_RECORD, read_input
 from sliceworks.sources.landed import decode_json_lines
 from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.objects import OBJECT
+from sliceworks.sources.slices import by_hash
 from sliceworks.sources.tables import create_table
 from sliceworks.streaming import run_until_idle
-from sliceworks.streaming.boards import RunBoard
-from sliceworks.streaming.files import watch_folder
-from sliceworks.streaming.latest import LatestRows
+from sliceworks.streaming.boards import BUCKETS_PER_DAY, RunBoard
+from sliceworks.streaming.files import LandingArea, watch_folder
 from sliceworks.streaming.replay import Replay, play
-from sliceworks.streaming.sinks import checked_sink, stream_idempotent_sink
+from sliceworks.streaming.sinks import KEY_BUCKETS, checked_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable, FolderTopic, Topic, decode_messages, encode_messages
 from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
@@ -44,24 +45,28 @@ def stream_file_arrivals(
 ) -> DataFrame:
     """Watch a landing folder and load each new JSON-lines file of trainees exactly once.
 
-    Every recorded write lands as a file named after its ``object_id``. Bad lines are quarantined.
+    Every recorded write lands as a file named after its ``object_id``, in the folder of the day on which its
+    delivery begins. Bad lines are quarantined beside that day's progress.
     """
     work = work_folder(spark, work_dir)
     table = LoadTable(spark, f"{work}/trainees", f"object_id bigint, {TRAINEE_RECORD}")
-    lines = watch_folder(spark, f"{work}/landing", "record string", "text", "*.jsonl", lineSep="\n")
-    lines = lines.withColumn("object_id", F.substring_index("file_name", ".", 1).cast("long"))
-    writer = checked_sink(
-        decode_json_lines(lines, TRAINEE_RECORD),
-        work,
-        F.isnull("problem"),
-        lambda rows, batch_no: table.append(batch_no, rows),
-    )
+    landing = LandingArea(spark, f"{work}/landing", f"{work}/receipts")
+
+    def loading(day: date) -> DataStreamWriter:
+        lines = watch_folder(spark, landing.folder(day), "record string", "text", "*.jsonl", lineSep="\n")
+        lines = lines.withColumn("object_id", F.substring_index("file_name", ".", 1).cast("long"))
+        return checked_sink(
+            decode_json_lines(lines, TRAINEE_RECORD),
+            f"{work}/days/{day}",
+            F.isnull("problem"),
+            lambda rows, batch_no: table.append(int(f"{day:%Y%m%d}{batch_no:09}"), rows),
+        )
 
     writes = read_input(spark, data_dir, "stored_objects").filter(F.col("object_key").endswith(".jsonl"))
-    path = F.concat(F.lit(f"{work}/landing/"), F.col("object_id").cast("string"), F.lit(".jsonl"))
-    for drop in split_by_time(writes, "landed_at", cuts):
+    for day, drop in zip([FIRST_DAY, *cuts], split_by_time(writes, "landed_at", cuts)):
+        path = F.concat(F.lit(f"{landing.folder(day)}/"), F.col("object_id").cast("string"), F.lit(".jsonl"))
         write_files(drop.withColumn("path", path))
-        run_until_idle(writer)
+        landing.take_in(loading)
     return table.scan()
 
 
@@ -124,9 +129,10 @@ def stream_wait_for_objects(
     """
     work = work_folder(spark, work_dir)
     landings = read_input(spark, data_dir, "stored_objects").drop("content")
-    waits = Replay.in_order(read_input(spark, data_dir, "sensor_waits"), "started_at", cuts, f"{work}/waits")
+    waits = Replay.in_order(read_input(spark, data_dir, "sensor_waits"), "started_at", cuts, f"{work}/waits", ends=True)
     writes = Replay.in_order(landings, "landed_at", cuts, f"{work}/writes", ends=True)
-    room = ArrivalWaits(waits_with_deadline(waits.stream, "file", "object"), writes.stream, work, OBJECT)
+    file_waits = waits.stream.withColumn("deadline", wait_deadline("file", "object"))
+    room = ArrivalWaits(file_waits, writes.stream, work, OBJECT)
     play([waits, writes], room.writer)
     return room.outcomes()
 
@@ -146,7 +152,8 @@ def stream_wait_upstream(
     """
     work = work_folder(spark, work_dir)
     attempts = read_input(spark, data_dir, "task_instances").select(*TASK_RUN, "state", "logged_at")
-    requests = Replay.in_order(read_input(spark, data_dir, "dag_runs"), "requested_at", cuts, f"{work}/requests")
+    runs = read_input(spark, data_dir, "dag_runs")
+    requests = Replay.in_order(runs, "requested_at", cuts, f"{work}/requests", ends=True)
     log = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log", ends=True)
     sensors = task_sensors(read_input(spark, data_dir, "dag_tasks"))
     room = UpstreamWaits(requests.stream, log.stream, work, sensors, timeout_s)
@@ -188,7 +195,12 @@ def stream_topic_produce(
 
 
 def stream_topic_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cuts: Sequence[date] = TWO_DELIVERIES,
+    n_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Apply the topic's inserts, updates and deletes to a stored trainee table, and return that table.
 
@@ -197,13 +209,18 @@ def stream_topic_merge(
     """
     work = work_folder(spark, work_dir)
     replay = Replay.in_order(read_input(spark, data_dir, "topic_messages"), "sent_at", cuts, f"{work}/topic")
-    trainees = ChangeTable(replay.stream, work, TRAINEE_RECORD)
+    trainees = ChangeTable(replay.stream, work, TRAINEE_RECORD, n_buckets)
     play([replay], trainees.writer)
     return trainees.scan()
 
 
 def stream_run_status(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = THREE_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cuts: Sequence[date] = THREE_DELIVERIES,
+    buckets_per_day: int = BUCKETS_PER_DAY,
 ) -> DataFrame:
     """Keep a board with the status of every run from the stream of attempts, and return that board.
 
@@ -213,13 +230,18 @@ def stream_run_status(
     work = work_folder(spark, work_dir)
     log = read_input(spark, data_dir, "task_instances").select(*TASK_RUN, *ATTEMPT_ORDER, "state", "logged_at")
     replay = Replay.in_order(log, "logged_at", cuts, f"{work}/log")
-    board = RunBoard(replay.stream, work)
+    board = RunBoard(replay.stream, work, buckets_per_day)
     play([replay], board.writer)
     return board.table.scan()
 
 
 def stream_latest_rates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cuts: Sequence[date] = TWO_DELIVERIES,
+    n_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep the newest rate of every feed and currency from the stream of feed responses.
 
@@ -227,14 +249,14 @@ def stream_latest_rates(
     lack keeps its rate. Successful responses that are not valid rate documents are quarantined.
     """
     work = work_folder(spark, work_dir)
-    rates = LatestRows(create_table(spark, f"{work}/rates", QUOTE_SCHEMA, SERIES), ["rate_date", *POLL_ORDER])
+    rates = create_table(spark, f"{work}/rates", QUOTE_SCHEMA, SERIES, by_hash(SERIES, n_buckets))
     responses = read_input(spark, data_dir, "feed_responses")
     replay = Replay.in_order(responses, "polled_at", cuts, f"{work}/responses")
     writer = checked_sink(
         parse_rate_documents(replay.stream.filter(succeeded())),
         work,
         F.isnotnull("document"),
-        lambda parsed, _: rates.take_in(explode_rates(parsed)),
+        lambda parsed, _: rates.merge_latest(explode_rates(parsed), ["rate_date", *POLL_ORDER]),
     )
     play([replay], writer)
     return rates.scan().drop("polled_at")

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from sliceworks.functions.states import FAILED, in_state
 from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK_RUN, run_status
-from sliceworks.sources.slices import by_day
+from sliceworks.parallel import side_by_side
+from sliceworks.sources.slices import by_day, by_hash
 from sliceworks.sources.tables import create_table
 from sliceworks.streaming.sinks import batch_sink
+from sliceworks.workspace import Scratch
+
+BUCKETS_PER_DAY = 2
 
 _TASK_STATES = """
     dag_id string, dt date, task_id string, try_number int, attempt_id bigint, state string,
@@ -18,30 +22,30 @@ _BOARD = "dag_id string, dt date, n_tasks bigint, n_failed bigint, status string
 
 
 class RunBoard:
-    """Appends each batch's task states to a table, then recomputes the board for the days it touched.
+    """Keeps each task's newest state and each run's status, updating only the runs that a batch names.
 
-    No row is ever too late, so the states cannot expire. They are kept in a table sliced by day, where
-    old days cost nothing until a row for them arrives. Only the newest state of a task is ever used, so
-    it does no harm when a replayed batch is appended twice.
+    No row is ever too late, so the states cannot expire. They are a table of one row per task, sliced by day and
+    into ``buckets_per_day`` by workflow, where a slice costs nothing until a row for it arrives.
     """
 
-    def __init__(self, log: DataFrame, folder: str):
-        spark = log.sparkSession
-        self._states = create_table(spark, f"{folder}/task_states", _TASK_STATES, slicing=by_day())
+    def __init__(self, log: DataFrame, folder: str, buckets_per_day: int = BUCKETS_PER_DAY):
+        spark, slicing = log.sparkSession, by_hash(["dag_id"], buckets_per_day, "dt")
+        self.states = create_table(spark, f"{folder}/task_states", _TASK_STATES, TASK_RUN, slicing)
         self.table = create_table(spark, f"{folder}/board", _BOARD, RUN, by_day())
-        self.writer = batch_sink(log.select(*self._states.columns), folder, self._take_in)
+        self.writer = batch_sink(log.select(*self.states.columns), folder, self._take_in)
 
     def _take_in(self, attempts: DataFrame, batch_no: int) -> None:
-        days = self._states.append(_newest_states(attempts))
-        runs = _newest_states(self._states.scan(days)).groupBy(*RUN)
-        self.table.overwrite_slices(
-            runs.agg(
+        with Scratch(attempts.sparkSession) as scratch:
+            tasks = scratch.table(_newest_states(attempts.unionByName(self.states.lookup(attempts, RUN))))
+            runs = tasks.groupBy(*RUN).agg(
                 F.count("*").alias("n_tasks"),
                 F.count_if(in_state(FAILED)).alias("n_failed"),
                 run_status().alias("status"),
                 F.max("logged_at").alias("updated_at"),
             )
-        )
+            side_by_side(
+                tasks.sparkSession, lambda: self.states.upsert_by_key(tasks), lambda: self.table.upsert_by_key(runs)
+            )
 
 
 def _newest_states(attempts: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
-"""Watching a landing folder."""
+"""Watching landing folders."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from sliceworks import folders
 from sliceworks.parallel import task_count
+from sliceworks.streaming import run_until_idle
+
+FILES_PER_BATCH = 10_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -15,11 +22,39 @@ def watch_folder(
 ) -> DataFrame:
     """The rows of each new file in a folder, with its ``file_name``. Every file is read once.
 
+    The stream remembers the name of every file in its folder, so give it one day of a :class:`LandingArea`.
+
     Spark would look up each new file in a task of its own. Unless the session says how many tasks to use
     for that, it is set to one wave of them.
     """
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
     folders.make(spark, path)
     # By default Spark forgets files after a week, and passes over any that claims to be older than that.
-    reader = spark.readStream.format(file_format).schema(schema).options(pathGlobFilter=glob, maxFileAge="36500d")
-    return reader.options(**options).load(path).select("_metadata.file_name", "*")
+    options = {"pathGlobFilter": glob, "maxFileAge": "36500d", "maxFilesPerTrigger": FILES_PER_BATCH, **options}
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
+    return reader.load(path).select("_metadata.file_name", "*")
+
+
+class LandingArea:
+    """Files land in ``<path>/<YYYY-MM-DD>/``, and each of those folders is a stream with progress of its own.
+
+    So only one day's file names are ever held in memory, and yet no file is too late. A receipt in ``receipts``
+    says how many files a folder had when it was last taken in, and a folder is passed over until it has more.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, receipts: str):
+        self._spark, self._path, self._receipts = spark, path, receipts
+
+    def folder(self, day: date) -> str:
+        """Where the files of a day land."""
+        return f"{self._path}/{day}"
+
+    def take_in(self, stream_of: Callable[[date], DataStreamWriter], since: date = date.min) -> None:
+        """Run the stream of each day from ``since`` on that has new files, until it has read them."""
+        for day in sorted(map(date.fromisoformat, folders.child_names(self._spark, self._path))):
+            if day < since:
+                continue
+            receipt, n_files = f"{self._receipts}/{day}", folders.count_entries(self._spark, self.folder(day), "[^_.]*")
+            if folders.read_note(self._spark, receipt) != str(n_files):
+                run_until_idle(stream_of(day))
+                folders.write_note(self._spark, receipt, str(n_files))

@@ -14,6 +14,9 @@ from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.tables import Table
 from sliceworks.workspace import cached
 
+KEY_BUCKETS = 8
+"""Buckets of a table whose key has no date. A large table needs more, about one for each gigabyte."""
+
 BatchHandler = Callable[[DataFrame, int], object]
 """Stores a micro-batch, given its rows and its number. It must be safe to repeat."""
 

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from sliceworks import folders
 from sliceworks.operators.columns import with_document
 from sliceworks.parallel import spread
+from sliceworks.sources.slices import by_hash
 from sliceworks.sources.tables import create_table
-from sliceworks.streaming.latest import LatestRows
-from sliceworks.streaming.sinks import checked_sink, parquet_sink
+from sliceworks.streaming.sinks import KEY_BUCKETS, checked_sink, parquet_sink
 
 
 class Topic(Protocol):
@@ -83,13 +83,14 @@ class ChangeTable:
 
     Messages have ``message_key``, ``payload``, ``sent_at`` and ``message_id``, and the last two decide which
     is newer. A delete stays stored as a mark, so an older message that comes later cannot revive its key.
-    Messages without a key or with a payload that does not conform to ``schema`` are quarantined.
+    Messages without a key or with a payload that does not conform to ``schema`` are quarantined. Every batch is
+    merged into those of the table's ``n_buckets`` that hold its keys.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, schema: str):
+    def __init__(self, messages: DataFrame, folder: str, schema: str, n_buckets: int = KEY_BUCKETS):
         layout = f"message_key string, message_id bigint, sent_at timestamp_ntz, deleted boolean, {schema}"
-        table = create_table(messages.sparkSession, f"{folder}/rows", layout, ["message_key"])
-        self._rows = LatestRows(table, ["sent_at", "message_id"])
+        key = ["message_key"]
+        self._rows = create_table(messages.sparkSession, f"{folder}/rows", layout, key, by_hash(key, n_buckets))
         usable = F.expr("message_key IS NOT NULL AND (payload IS NULL OR document IS NOT NULL)")
         self.writer = checked_sink(_decode_payloads(messages, schema), folder, usable, self._take_in)
 
@@ -99,4 +100,5 @@ class ChangeTable:
 
     def _take_in(self, messages: DataFrame, batch_no: int) -> None:
         deleted = F.col("payload").isNull().alias("deleted")
-        self._rows.take_in(messages.select("message_key", "message_id", "sent_at", deleted, "document.*"))
+        changes = messages.select("message_key", "message_id", "sent_at", deleted, "document.*")
+        self._rows.merge_latest(changes, ["sent_at", "message_id"])

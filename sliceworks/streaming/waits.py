@@ -1,172 +1,195 @@
-"""Matching a stream of waits with a stream of the events they wait for.
+"""Matching a stream of waits with a stream of the events they wait for, in Spark's own state store.
 
-A stream-stream join would hold a hot key's state in one task, and emit every pair of a wait and an
-event. Here open waits and known events are stored tables, and each micro-batch settles what it can with
-an ordinary batch plan, which Spark pre-aggregates and splits on skew.
+Both streams must arrive in the order of their times, give or take ``lateness``; Spark drops a row that is later
+than that. The watermark follows the slower of the two, and closes a wait when it passes its deadline. A row that
+has nothing but a time only moves the watermark, which is how a quiet stream keeps the other from waiting for it.
+
+The state of a key is split over a grid of cells. A wait goes to every cell of one row and an event to every cell
+of one column, so they meet exactly once, and no task holds all waits or all events of a hot key.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sliceworks import folders
-from sliceworks.functions import is_true
 from sliceworks.functions.states import SUCCESS, in_state
-from sliceworks.functions.times import instant, plus_seconds
-from sliceworks.operators.joins import skew_join
-from sliceworks.operators.readiness import AWAITED, arrived_within, as_awaited
-from sliceworks.parallel import side_by_side
+from sliceworks.functions.times import SECOND, epoch_micros, from_epoch_micros, micros, plus_seconds
+from sliceworks.operators.joins import pair_join
+from sliceworks.operators.readiness import AWAITED, as_awaited
 from sliceworks.sources.loads import LoadTable
-from sliceworks.sources.slices import by_day
+from sliceworks.sources.slices import by_month
 from sliceworks.sources.tables import create_table
 from sliceworks.streaming.sinks import batch_sink
-from sliceworks.workspace import cached, no_rows, store
-
-
-class WaitingRoom(ABC):
-    """Holds waits until their outcome is certain, and writes each outcome once.
+from sliceworks.workspace import Scratch
+
+LATENESS = timedelta(minutes=1)
+GRID_SIDE = 3
+LANES = 64
+
+# What a lane keeps of each open wait. A recent arrival is kept likewise, as a row that is no wait.
+_LANE_COLUMNS = {
+    "file": "string",
+    "is_wait": "boolean",
+    "wait_id": "bigint",
+    "from_us": "bigint",
+    "until_us": "bigint",
+    "n_arrivals": "bigint",
+    "first_us": "bigint",
+}
+_NEVER = np.iinfo(np.int64).max
+
+
+class ArrivalWaits:
+    """Counts, for each ``wait_id``, the writes of its file from ``started_at`` through ``deadline``.
 
-    ``events`` arrives in the order of ``happened_at``, which is therefore the clock: once it has passed a
-    wait's ``deadline``, nothing can change that wait's outcome. Requests may arrive in any order.
+    The ``on`` columns name a file in both streams. Writes have an ``object_id`` and ``landed_at``. The state holds
+    only the open waits, each with its count so far, and the writes that the watermark has not passed. The cells
+    of all files are hashed into ``n_lanes`` state rows; choose so many that each has a few thousand open waits.
     """
 
-    outcome_schema: str
-
-    def __init__(self, requests: DataFrame, events: DataFrame, folder: str):
-        spark = requests.sparkSession
-        self._spark, self._folder = spark, folder
-        self._no_waits = self.waits_of(no_rows(spark, requests.schema))
-        remembered = self.remember(no_rows(spark, events.schema)).schema.toDDL()
-        self._events = create_table(spark, f"{folder}/events", remembered, slicing=by_day())
-        self._outcomes = LoadTable(spark, f"{folder}/outcomes", self.outcome_schema)
-        both = requests.select(F.struct("*").alias("request")).unionByName(
-            events.select(F.struct("*").alias("event")), allowMissingColumns=True
+    def __init__(
+        self,
+        waits: DataFrame,
+        writes: DataFrame,
+        folder: str,
+        on: Sequence[str],
+        lateness: timedelta = LATENESS,
+        grid_side: int = GRID_SIDE,
+        n_lanes: int = LANES,
+    ):
+        def lane_rows(cells: DataFrame, wait_id: Column, start: str, end: str) -> DataFrame:
+            file = F.to_json(F.struct(*on, "cell"))
+            values = [file, wait_id.isNotNull(), F.coalesce(wait_id, F.lit(0)), epoch_micros(start), epoch_micros(end)]
+            columns = zip([*values, F.lit(0), F.lit(_NEVER)], _LANE_COLUMNS.items())
+            typed = (value.cast(kind).alias(name) for value, (name, kind) in columns)
+            return cells.select(F.pmod(F.hash(file), F.lit(n_lanes)).alias("lane"), "event_time", *typed)
+
+        waits = _watermarked(waits, F.col("started_at"), lateness, "waits").dropna(subset=["wait_id", "deadline"])
+        writes = _watermarked(writes, F.col("landed_at"), lateness, "writes").dropna(subset=list(on))
+        both = lane_rows(_in_row(waits, "wait_id", grid_side), F.col("wait_id"), "started_at", "deadline").union(
+            lane_rows(_in_column(writes, "object_id", grid_side), F.lit(None), "landed_at", "landed_at")
         )
-        self.writer = batch_sink(both, folder, self._take_in)
-
-    @abstractmethod
-    def waits_of(self, requests: DataFrame) -> DataFrame:
-        """The waits that requests start, with a ``deadline`` and the ``first_dt`` and ``last_dt`` they need."""
-
-    @abstractmethod
-    def remember(self, events: DataFrame) -> DataFrame:
-        """What is worth storing of a batch of events, each row with a ``dt``."""
-
-    @abstractmethod
-    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
-        """Add the outcome so far, and ``decided`` if that is certain even before the deadline.
-
-        ``known`` holds the stored events, which a replayed batch may have repeated.
-        """
+        counts = both.groupBy("lane").applyInPandasWithState(
+            _advance_lane,
+            "wait_id bigint, n_arrivals bigint, first_us bigint",
+            ", ".join(f"{name} array<{kind}>" for name, kind in _LANE_COLUMNS.items()),
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        schema = "wait_id bigint, n_arrivals bigint, first_arrival timestamp_ntz, timed_out boolean"
+        self._outcomes = LoadTable(waits.sparkSession, f"{folder}/outcomes", schema)
+        self.writer = batch_sink(counts, folder, self._store)
 
     def outcomes(self) -> DataFrame:
-        """One row per settled wait."""
+        """One row per closed wait."""
         return self._outcomes.scan()
 
-    def open_waits(self) -> DataFrame:
-        """The waits that are not settled yet."""
-        return self._left_open_by(self._outcomes.next_load() - 1)
-
-    def _take_in(self, batch: DataFrame, batch_no: int) -> None:
-        if self._outcomes.has_load(batch_no):
-            return
-        with cached(batch):
-            requests, events = (batch.filter(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns)
-            waits = self._left_open_by(batch_no - 1).unionByName(self.waits_of(requests))
-            _, clock, (first_dt, last_dt) = side_by_side(
-                batch.sparkSession,
-                lambda: self._events.append(self.remember(events)),
-                lambda: self._advance_clock(events, batch_no),
-                waits.agg(F.min("first_dt").cast("string"), F.max("last_dt").cast("string")).first,
-            )
-            known = self._events.scan([day for day in self._events.slices() if first_dt and first_dt <= day <= last_dt])
-            settled = F.col("decided") | (F.col("deadline") < instant(clock))
-            assessed = store(self.assess(waits, known).withColumn("settled", settled), f"{self._state(batch_no)}/waits")
-        self._outcomes.append(batch_no, assessed.filter("settled"))
-
-    def _advance_clock(self, events: DataFrame, batch_no: int) -> datetime:
-        """Note and return the time of the newest event up to and including this batch."""
-        noted = folders.read_note(self._spark, f"{self._state(batch_no - 1)}/clock")
-        before = datetime.fromisoformat(noted) if noted else datetime.min
-        clock = max(before, events.agg(F.max("happened_at")).first()[0] or before)
-        folders.write_note(self._spark, f"{self._state(batch_no)}/clock", clock.isoformat())
-        return clock
-
-    def _left_open_by(self, batch_no: int) -> DataFrame:
-        if batch_no < 0:
-            return self._no_waits
-        reader = self._spark.read.schema(f"{self._no_waits.schema.toDDL()}, settled boolean")
-        return reader.parquet(f"{self._state(batch_no)}/waits").filter("NOT settled").drop("settled")
-
-    def _state(self, batch_no: int) -> str:
-        """Batches alternate between two folders, so one that is redone still finds what it started from."""
-        return f"{self._folder}/state-{batch_no % 2}"
-
-
-class ArrivalWaits(WaitingRoom):
-    """Counts, for each ``wait_id``, the writes of its file from ``started_at`` through ``deadline``.
+    def _store(self, counts: DataFrame, batch_no: int) -> None:
+        """There is one watermark, so all cells of a wait close in the same batch."""
+        first_us = F.min(F.when(F.col("n_arrivals") > 0, F.col("first_us")))
+        waits = counts.groupBy("wait_id").agg(
+            F.sum("n_arrivals").alias("n_arrivals"), from_epoch_micros(first_us).alias("first_arrival")
+        )
+        self._outcomes.replace(batch_no, waits.withColumn("timed_out", F.col("n_arrivals") == 0))
+
+
+def _advance_lane(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Credit new arrivals to all open waits and remembered ones to new waits, then close what is due."""
+    rows = pd.DataFrame(dict(zip(_LANE_COLUMNS, state.get))) if state.exists else None
+    for batch in () if state.hasTimedOut else batches:
+        new = batch[list(_LANE_COLUMNS)]
+        rows = _credit(new if rows is None else pd.concat([rows, _credit(new, rows)]), new)
+    due_ms = np.maximum(rows[["from_us", "until_us"]].max(axis=1), SECOND) // 1000
+    is_due = (due_ms < state.getCurrentWatermarkMs()).to_numpy()
+    if is_due.all():
+        state.remove()
+    else:
+        state.update(tuple(values[~is_due].tolist() for _, values in rows.items()))
+        state.setTimeoutTimestamp(int(due_ms[~is_due].min()))
+    yield rows.loc[is_due & rows.is_wait.to_numpy(), ["wait_id", "n_arrivals", "first_us"]]
+
+
+def _credit(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Add the arrivals among ``others`` to the counts of ``rows``, by two binary searches each instead of pairs."""
+    arrivals = others[~others.is_wait]
+    files = pd.factorize(np.concatenate([rows.file, rows.file, arrivals.file]))[0]
+    times, ranks = np.unique(np.concatenate([rows.from_us, rows.until_us + 1, arrivals.from_us]), return_inverse=True)
+    starts, ends, landed = np.split(files * len(times) + ranks, [len(rows), 2 * len(rows)])
+    landed.sort()
+    first, end = landed.searchsorted(starts), landed.searchsorted(ends)
+    first_us = np.where(first < end, np.append(times[landed % len(times)], _NEVER)[first], _NEVER)
+    return rows.assign(n_arrivals=rows.n_arrivals + (end - first).clip(0), first_us=np.minimum(rows.first_us, first_us))
+
+
+class UpstreamWaits:
+    """Releases each sensor of each requested run as soon as its awaited task has succeeded on that date.
 
-    The ``on`` columns name a file in both streams. Writes have an ``object_id`` and ``landed_at``.
+    ``sensors`` is a fixed table. A success counts if it was logged no later than ``timeout_s`` after the request,
+    however long before. So a wait leaves the state of the join at its deadline, while the successes of awaited
+    tasks stay there, where a batch only looks up those of its own keys.
     """
 
-    outcome_schema = "wait_id bigint, n_arrivals bigint, first_arrival timestamp_ntz, timed_out boolean"
-
-    def __init__(self, waits: DataFrame, writes: DataFrame, folder: str, on: Sequence[str]):
-        self._on = list(on)
-        super().__init__(
-            waits.select("wait_id", *on, "started_at", "deadline"),
-            writes.select("object_id", *on, F.col("landed_at").alias("happened_at")),
-            folder,
-        )
+    def __init__(
+        self,
+        requests: DataFrame,
+        log: DataFrame,
+        folder: str,
+        sensors: DataFrame,
+        timeout_s: int,
+        lateness: timedelta = LATENESS,
+        grid_side: int = GRID_SIDE,
+    ):
+        deadline = plus_seconds("requested_at", timeout_s)
+        requests = _watermarked(requests.select("run_id", "dag_id", "dt", "requested_at"), deadline, lateness, "runs")
+        waits = _in_row(pair_join(requests.dropna(), sensors, ["dag_id"]), "run_id", grid_side).alias("wait")
+        attempts = _watermarked(as_awaited(log), F.col("logged_at"), lateness, "attempts")
+        successes = _in_column(attempts.filter(in_state(SUCCESS)), "logged_at", grid_side)
+        awaited = sensors.select(*AWAITED, F.explode(F.lit(list(range(grid_side**2)))).alias("cell")).distinct()
+        key = [*AWAITED, "dt", "cell"]
+        successes = successes.join(awaited, awaited.columns, "left_semi").select(*key, "logged_at", "event_time")
+
+        same_key = [F.col(f"wait.{name}") == F.col(f"success.{name}") for name in key]
+        in_time = [F.col("success.event_time") <= F.col("wait.event_time"), F.col("logged_at") <= deadline]
+        matches = waits.join(successes.alias("success"), same_key + in_time, "left")
+        schema = "run_id bigint, task_id string, released_at timestamp_ntz, timed_out boolean, dt date"
+        self._outcomes = create_table(log.sparkSession, f"{folder}/outcomes", schema, ["run_id", "task_id"], by_month())
+        found = matches.select("run_id", "task_id", "wait.dt", "requested_at", "logged_at")
+        self.writer = batch_sink(found, folder, self._store)
 
-    def waits_of(self, requests: DataFrame) -> DataFrame:
-        return requests.withColumns({"first_dt": F.to_date("started_at"), "last_dt": F.to_date("deadline")})
-
-    def remember(self, events: DataFrame) -> DataFrame:
-        return events.dropna(subset=self._on).withColumn("dt", F.to_date("happened_at"))
+    def outcomes(self) -> DataFrame:
+        """One row per wait that was released or has timed out."""
+        return self._outcomes.scan().drop("dt")
 
-    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
-        counted = arrived_within(waits, known.distinct(), self._on, "happened_at")
-        return counted.withColumns({"timed_out": F.col("n_arrivals") == 0, "decided": F.lit(False)})
+    def _store(self, matches: DataFrame, batch_no: int) -> None:
+        """The first news of a wait settles it. Later successes, and cells that saw none, then change nothing."""
+        released_at = F.min(F.when(F.isnotnull("logged_at"), F.greatest("requested_at", "logged_at")))
+        waits = matches.groupBy("run_id", "task_id", "dt").agg(released_at.alias("released_at"))
+        with Scratch(matches.sparkSession) as scratch:
+            self._outcomes.insert_missing(scratch.table(waits.withColumn("timed_out", F.isnull("released_at"))))
 
 
-class UpstreamWaits(WaitingRoom):
-    """Releases each sensor of each requested run as soon as its awaited task has succeeded on that date.
+def _watermarked(stream: DataFrame, time: Column, lateness: timedelta, name: str) -> DataFrame:
+    """Add the watermark's column ``event_time``, and report the stream's clock in its progress under ``name``.
 
-    ``sensors`` is a fixed table. A success counts if it was logged no later than ``timeout_s`` after the
-    request, however long before.
+    The report also keeps later filters above the watermark, so that every row moves it. Watermarks start in 1970,
+    and earlier times are raised to that.
     """
+    timed = stream.withColumn("event_time", F.timestamp_micros(F.greatest(epoch_micros(time), F.lit(SECOND))))
+    return timed.withWatermark("event_time", f"{micros(lateness)} microseconds").observe(name, F.max("event_time"))
 
-    outcome_schema = "run_id bigint, task_id string, released_at timestamp_ntz, timed_out boolean"
-
-    def __init__(self, requests: DataFrame, log: DataFrame, folder: str, sensors: DataFrame, timeout_s: int):
-        self._sensors, self._timeout_s = sensors, timeout_s
-        super().__init__(
-            requests.select("run_id", "dag_id", "dt", "requested_at").dropna(),
-            as_awaited(log).select(*AWAITED, "dt", "state", F.col("logged_at").alias("happened_at")),
-            folder,
-        )
-
-    def waits_of(self, requests: DataFrame) -> DataFrame:
-        deadline, day = plus_seconds("requested_at", self._timeout_s), F.col("dt")
-        waits = skew_join(requests, self._sensors, ["dag_id"])
-        return waits.withColumns({"deadline": deadline, "first_dt": day, "last_dt": day})
-
-    def remember(self, events: DataFrame) -> DataFrame:
-        awaited = self._sensors.select(*AWAITED).distinct()
-        return _earliest(skew_join(events.filter(in_state(SUCCESS)), awaited, AWAITED, "left_semi"))
 
-    def assess(self, waits: DataFrame, known: DataFrame) -> DataFrame:
-        released = is_true(F.col("happened_at") <= F.col("deadline"))
-        released_at = F.when(released, F.greatest("requested_at", "happened_at"))
-        matched = skew_join(waits, _earliest(known), [*AWAITED, "dt"], "left")
-        return matched.withColumns({"released_at": released_at, "timed_out": ~released, "decided": released})
+def _in_row(rows: DataFrame, chosen_by: str, side: int) -> DataFrame:
+    first = F.pmod(F.hash(chosen_by), F.lit(side)) * side
+    return rows.withColumn("cell", F.explode(F.sequence(first, first + side - 1)))
 
 
-def _earliest(successes: DataFrame) -> DataFrame:
-    return successes.groupBy(*AWAITED, "dt").agg(F.min("happened_at").alias("happened_at"))
+def _in_column(rows: DataFrame, chosen_by: str, side: int) -> DataFrame:
+    first = F.pmod(F.hash(chosen_by), F.lit(side))
+    return rows.withColumn("cell", F.explode(F.sequence(first, F.lit(side * side - 1), F.lit(side))))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -106,6 +107,24 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(action: Callable[[], object]) -> int:
+    """How many rows Spark writes to shuffles during an action."""
+    spark = SparkSession.active()
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator[Any]:
+        """The newest first."""
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        remaining = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while remaining.hasNext():
+            yield remaining.next()
+
+    last_before = next(stages()).stageId()
+    action()
+    return sum(stage.shuffleWriteRecords() for stage in takewhile(lambda new: new.stageId() > last_before, stages()))
+
+
 @contextmanager
 def sql_settings(**values: Any) -> Iterator[None]:
     """Change ``spark.sql`` settings for a while. An underscore in a name stands for a dot."""

@@ -12,14 +12,13 @@ from sliceworks.sources.slices import by_day
 from sliceworks.sources.tables import create_table
 from sliceworks.streaming import run_until_idle
 from sliceworks.streaming.boards import RunBoard
-from sliceworks.streaming.files import watch_folder
-from sliceworks.streaming.latest import LatestRows
+from sliceworks.streaming.files import LandingArea, watch_folder
 from sliceworks.streaming.replay import END_OF_TIME, Replay, play
 from sliceworks.streaming.sinks import parquet_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable
 from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
-from tests.support import assert_rows, at, attempt, day, frame, task
+from tests.support import assert_rows, at, attempt, day, frame, shuffled_rows, task
 
 
 def replay(work, name, schema, *deliveries):
@@ -52,44 +51,56 @@ def test_a_day_is_written_once_after_it_closes_and_late_rows_are_set_aside(work)
     assert_rows(window.late_rows(), [late])
 
 
-def test_a_wait_stays_open_until_the_clock_has_passed_its_deadline(work):
-    waits = replay(
-        work,
-        "waits",
-        "wait_id bigint, k string, started_at timestamp_ntz, deadline timestamp_ntz",
-        [(1, "a", at(-5), at(10)), (2, "a", at(1), at(9)), (3, None, at(), at(99))],
-        [],
-        [(4, "a", at(), at())],
-    )
-    arrivals = replay(
-        work,
-        "writes",
-        "object_id bigint, k string, landed_at timestamp_ntz",
-        [(1, "a", at()), (2, "a", at(10))],
-        [(3, "a", at(10)), (None, None, END_OF_TIME)],
-        [],
-    )
-    room = ArrivalWaits(waits.stream, arrivals.stream, work, ["k"])
+WAITS = "wait_id bigint, k string, started_at timestamp_ntz, deadline timestamp_ntz"
+WRITES = "object_id bigint, k string, landed_at timestamp_ntz"
+
+
+def state_rows(spark, work, **options):
+    return spark.read.format("statestore").options(**options).load(f"{work}/progress")
+
+
+def test_a_wait_stays_open_until_the_clock_has_passed_its_deadline(spark, work):
+    first_waits = [(1, "a", at(-5), at(10)), (2, "a", at(1), at(9)), (3, None, at(), at(99)), (None, None, at(10))]
+    waits = replay(work, "waits", WAITS, first_waits, [], [(4, "a", at(10), at(10)), (None, None, END_OF_TIME)])
+    first_writes = [(1, "a", at()), (2, "a", at(10))]
+    arrivals = replay(work, "writes", WRITES, first_writes, [(3, "a", at(10))], [(None, None, END_OF_TIME)])
+    room = ArrivalWaits(waits.stream, arrivals.stream, work, ["k"], timedelta(seconds=0.5))
     step(0, [waits, arrivals], room.writer)
     assert_rows(room.outcomes(), [(2, 0, None, True)])
-    assert_rows(room.open_waits().select("wait_id"), [(1,), (3,)])
     step(1, [waits, arrivals], room.writer)
     step(2, [waits, arrivals], room.writer)
-    assert_rows(room.outcomes(), [(1, 3, at(), False), (2, 0, None, True), (3, 0, None, True), (4, 1, at(), False)])
+    assert_rows(room.outcomes(), [(1, 3, at(), False), (2, 0, None, True), (3, 0, None, True), (4, 2, at(10), False)])
+    assert state_rows(spark, work).isEmpty()
+
 
+def test_the_state_of_a_hot_file_is_spread_and_does_not_grow_over_ten_batches(spark, work):
+    hours = [range(60 * hour, 60 * hour + 60) for hour in range(10)]
+    waits = replay(work, "waits", WAITS, *([(n, "hot", at(60 * n), at(60 * n + 600)) for n in own] for own in hours))
+    arrivals = replay(work, "writes", WRITES, *([(n, "hot", at(60 * n)) for n in own] for own in hours))
+    room = ArrivalWaits(waits.stream, arrivals.stream, work, ["k"], grid_side=3)
+    play([waits, arrivals], room.writer)
+    assert_rows(room.outcomes(), [(n, 11, at(60 * n), False) for n in range(588)])
+    # Twelve open waits and two recent writes remain, each in three cells.
+    lanes = [len(row.value.groupState.file) for row in state_rows(spark, work).collect()]
+    assert sum(lanes) == 3 * (12 + 2) and len(lanes) > 5
 
-def test_a_run_is_released_by_a_success_from_an_earlier_or_a_later_delivery(work):
+
+def test_a_run_is_released_by_a_success_from_an_earlier_or_a_later_delivery(spark, work):
     def request(run_id, on, seconds):
         return {"run_id": run_id, "dag_id": "waiter", "dt": day(on), "requested_at": at(seconds)}
 
-    requests = replay(work, "requests", "dag_runs", [request(1, 2, 10), request(2, 2, 9)], [request(3, 1, 500)])
-    log = replay(work, "log", "task_instances", [attempt(1)], [attempt(2, dt=day(2), logged_at=at(70))])
+    requests = replay(work, "requests", "dag_runs", [request(1, 2, 10), request(2, 2, 9)], [request(3, 1, 500)], [])
+    successes = [attempt(2, dt=day(2), logged_at=at(70)), attempt(3, logged_at=at(501))]
+    log = replay(work, "log", "task_instances", [attempt(1)], successes, [attempt(4, logged_at=at(502))])
     sensors = task_sensors(frame("dag_tasks", [task("gate", dag_id="waiter", waits_for=("d", "t"))]))
     room = UpstreamWaits(requests.stream, log.stream, work, sensors, timeout_s=60)
     step(0, [requests, log], room.writer)
     assert room.outcomes().isEmpty()
-    step(1, [requests, log], room.writer)
-    assert_rows(room.outcomes(), [(1, "gate", at(70), False), (2, "gate", None, True), (3, "gate", at(500), False)])
+    expected = [(1, "gate", at(70), False), (2, "gate", None, True), (3, "gate", at(500), False)]
+    for delivery_no in (1, 2):
+        step(delivery_no, [requests, log], room.writer)
+        assert_rows(room.outcomes(), expected)
+    assert_rows(state_rows(spark, work, joinSide="left").select("value.run_id").distinct(), [(3,)])
 
 
 def test_a_newer_attempt_reopens_a_run_and_an_older_one_changes_no_state(work):
@@ -114,15 +125,28 @@ def test_an_older_message_never_revives_a_deleted_key(spark, work):
     assert_rows(spark.read.parquet(f"{work}/quarantine/load-*").select("message_id"), [(3,), (6,)])
 
 
-def test_small_batches_are_appended_until_they_are_worth_a_merge(spark, work):
-    table = create_table(spark, work, "k int, version int", ["k"])
-    latest, expected = LatestRows(table, ["version"], merge_share=0.25), {}
-    batches = [({k: 5 for k in range(10)}, 10), ({0: 6, 1: 4}, 12), ({}, 12), ({2: 6}, 10)]
-    for batch, n_stored in batches:
-        latest.take_in(frame(table.schema, batch.items()))
-        expected |= {k: max(version, expected.get(k, 0)) for k, version in batch.items()}
-        assert_rows(latest.scan(), expected.items())
-        assert table.scan().count() == n_stored
+def test_a_batch_of_one_row_is_merged_into_its_bucket_alone(spark, work):
+    first, second = [(n, str(n), '{"age":1}', at()) for n in range(100)], [(100, "7", '{"age":2}', at())]
+    messages = replay(work, "topic", "topic_messages", first, second)
+    table = ChangeTable(messages.stream, work, TRAINEE_RECORD)
+    step(0, [messages], table.writer)
+    files_before = set(Path(work, "rows").glob("*=*/part-*"))
+    step(1, [messages], table.writer)
+    stored = spark.read.parquet(f"{work}/rows").select("message_key", "age")
+    assert_rows(stored, [(str(n), 1 + (n == 7)) for n in range(100)])
+    assert len({path.parent for path in files_before if not path.exists()}) == 1
+
+
+def test_a_board_shuffles_only_the_runs_of_each_batch_and_keeps_one_state_per_task(spark, work):
+    history = [attempt(n, str(n), dag_id=f"other{n % 50}") for n in range(5000)]
+    retries = ([attempt(-n, str(n), try_number=try_no) for n in range(3)] for try_no in range(1, 11))
+    log = replay(work, "log", "task_instances", history, *retries)
+    board, scratch = RunBoard(log.stream, work), Path(spark.conf.get("spark.checkpoint.dir"), "sliceworks/scratch")
+    step(0, [log], board.writer)
+    scratch_before = set(scratch.iterdir())
+    for delivery_no in range(1, 11):
+        assert shuffled_rows(lambda: step(delivery_no, [log], board.writer)) < 50
+    assert board.states.scan().count() == 5003 and set(scratch.iterdir()) <= scratch_before
 
 
 def test_a_stream_that_is_replayed_from_its_start_leaves_the_table_as_it_was(spark, work):
@@ -143,3 +167,20 @@ def test_a_file_is_taken_in_once_however_old_it_claims_to_be(spark, work):
         os.utime(landed, (modified, modified))
         run_until_idle(writer)
     assert_rows(spark.read.parquet(f"{work}/lines"), [("new", "line"), ("old", "line")])
+
+
+def test_each_day_of_a_landing_area_is_a_stream_that_runs_only_when_it_has_new_files(spark, work):
+    landing, started = LandingArea(spark, f"{work}/landing", f"{work}/receipts"), []
+
+    def stream_of(dt):
+        started.append(dt)
+        lines = watch_folder(spark, landing.folder(dt), "value string", "text", maxFilesPerTrigger="1")
+        return parquet_sink(lines, f"{work}/lines/{dt}", f"{work}/progress/{dt}")
+
+    for on, names in [(1, "ab"), (2, "c"), (1, "d")]:
+        os.makedirs(landing.folder(day(on)), exist_ok=True)
+        for name in names:
+            Path(landing.folder(day(on)), name).write_text("line")
+        landing.take_in(stream_of)
+    assert started == [day(1), day(2), day(1)]
+    assert_rows(spark.read.parquet(f"{work}/lines/*").select("file_name"), zip("abcd"))

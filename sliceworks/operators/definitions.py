@@ -10,7 +10,7 @@ from sliceworks.operators.history import TASK, TRIGGER_RULES
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.readiness import AWAITED, task_sensors
 from sliceworks.operators.routing import merge_branches
-from sliceworks.operators.templates import command_pieces, run_macros
+from sliceworks.operators.templates import all_macros, command_pieces
 
 
 def dangling_references(tasks: DataFrame, dags: DataFrame, variables: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def dangling_references(tasks: DataFrame, dags: DataFrame, variables: DataFrame)
     defined = tasks.select(*TASK)
     upstream = upstream_links(tasks).withColumnRenamed("upstream_task_id", "reference")
     awaited = task_sensors(tasks).withColumn("reference", F.concat_ws(".", *AWAITED))
-    placeholders = command_pieces(tasks, variables, run_macros()).withColumnRenamed("placeholder", "reference")
+    placeholders = command_pieces(tasks, variables, all_macros()).withColumnRenamed("placeholder", "reference")
     problems = {
         "undefined_upstream": lacking(upstream, defined.toDF("dag_id", "reference")),
         "unknown_trigger_rule": naming("trigger_rule").filter(~F.col("reference").isin(*TRIGGER_RULES)),

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
-from sliceworks.functions.states import FAILED, SUCCESS, in_state
+from sliceworks.functions.states import FAILED, FINISHED, SUCCESS, in_state
 from sliceworks.functions.times import SECOND, micros_between
 from sliceworks.operators.graphs import TaskGraphs, upstream_links
-from sliceworks.operators.history import RUN, TASK, TASK_RUN, latest_attempts, rule_gate, rule_holds, run_rollup
+from sliceworks.operators.graphs.paths import shortest_paths
+from sliceworks.operators.history import (
+    ATTEMPT_ORDER,
+    RUN,
+    TASK,
+    TASK_RUN,
+    latest_attempts,
+    rule_gate,
+    rule_holds,
+    run_rollup,
+)
 from sliceworks.operators.joins import for_each_run, skew_join
+from sliceworks.operators.readiness import AWAITED, as_awaited, task_sensors
 from sliceworks.operators.values import CHOSEN_BRANCH, last_pushes
-from sliceworks.workspace import materialize
+from sliceworks.workspace import Scratch, materialize
 
 
 def trigger_verdicts(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
@@ -31,21 +42,34 @@ def trigger_verdicts(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
 def blast_radius(graphs: TaskGraphs, log: DataFrame) -> DataFrame:
     """For each task that finally failed in a run: ``n_downstream`` tasks, of which ``n_never_ran``.
 
-    The graph is searched once per task, however many of its runs failed.
+    The tasks are counted where the graph is searched, so no row is made for each of them.
     """
-    failed = materialize(latest_attempts(log, "state").filter(in_state(FAILED)).select(*TASK_RUN))
-    failures = failed.withColumnRenamed("task_id", "source_id")
-    downstream = graphs.descendants(failed).filter("task_id <> source_id")
-    in_failed_runs = skew_join(log, failed.select(*RUN).distinct(), RUN, "left_semi")
-    attempted = in_failed_runs.select(*TASK_RUN, F.lit(True).alias("ran")).distinct()
-    return (
-        for_each_run(downstream, failures, ["dag_id", "source_id"])
-        .transform(skew_join, attempted, TASK_RUN, "left")
-        .unionByName(failures, allowMissingColumns=True)
-        .groupBy(*RUN, "source_id")
-        .agg(F.count("task_id").alias("n_downstream"), (F.count("task_id") - F.count("ran")).alias("n_never_ran"))
-        .withColumnRenamed("source_id", "task_id")
-    )
+    flags = materialize(latest_attempts(log, "state").select(*TASK_RUN, in_state(FAILED).alias("is_source")))
+    counts = graphs.descendant_counts(flags.withColumn("is_marked", F.lit(True)))
+    failures = flags.filter("is_source").join(counts, TASK_RUN, "left").fillna(0, ["n_reached", "n_marked"])
+    n_never_ran = (F.col("n_reached") - F.col("n_marked")).alias("n_never_ran")
+    return failures.select(*TASK_RUN, F.col("n_reached").alias("n_downstream"), n_never_ran)
+
+
+def stale_tasks(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
+    """The successful tasks of each run whose results rest on inputs that have been rebuilt since.
+
+    ``hops`` is 0 if a successful task that it depends on, here or in another workflow, started later than it did.
+    Otherwise it is the fewest dependencies that lead back, through successful tasks, to such a task.
+    """
+    within = upstream_links(dag_tasks).select(*TASK, "dag_id", "upstream_task_id").toDF(*TASK, *AWAITED)
+    inputs = within.unionByName(task_sensors(dag_tasks)).distinct()
+    defined = skew_join(inputs, as_awaited(dag_tasks).select(*AWAITED), AWAITED, "left_semi")
+    done = latest_attempts(log, "state", "start_ts").filter(in_state(SUCCESS)).select(*TASK_RUN, "start_ts")
+    with Scratch(log.sparkSession) as scratch:
+        done = scratch.table(done).withColumn("node", F.struct(*TASK_RUN))
+        parents = as_awaited(done).withColumnsRenamed({"node": "parent", "start_ts": "parent_start"})
+        links = skew_join(skew_join(done, defined, TASK), parents, [*AWAITED, "dt"])
+        is_outdated = is_true(F.col("parent_start") > F.col("start_ts"))
+        ways = links.select(
+            "node", F.when(~is_outdated, F.col("parent")).alias("parent"), (~is_outdated).cast("long").alias("length")
+        )
+        return shortest_paths(ways).select("node.*", F.col("length").cast("int").alias("hops"))
 
 
 def critical_paths(graphs: TaskGraphs, log: DataFrame) -> DataFrame:
@@ -97,18 +121,26 @@ def branch_cutoffs(graphs: TaskGraphs, values: DataFrame) -> DataFrame:
 def start_delays(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
     """How long each task waited between ``ready_at``, the last end of its upstream tasks, and its first start.
 
-    ``delay_s`` is negative if it did not wait for them. Tasks that did not start, or none of whose upstream
-    tasks ended, are left out.
+    ``n_unfinished`` counts the defined upstream tasks that have not ended for good, or never ran. ``delay_s`` is
+    negative if the task did not wait for one that ended, and otherwise null while any is unfinished. Tasks that did
+    not start, or have no upstream task, are left out.
     """
-    spans = log.groupBy(*TASK_RUN).agg(F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end"))
-    ends = spans.select(*RUN, F.col("task_id").alias("upstream_task_id"), "last_end").dropna()
+    has_ended = F.max_by(in_state(*FINISHED) & F.isnotnull("end_ts"), F.struct(*ATTEMPT_ORDER)).alias("has_ended")
+    spans = materialize(
+        log.groupBy(*TASK_RUN).agg(F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end"), has_ended)
+    )
+    upstream = ["dag_id", "upstream_task_id"]
+    links = skew_join(upstream_links(dag_tasks), dag_tasks.select(*TASK).toDF(*upstream), upstream, "left_semi")
+    started = skew_join(spans.select(*TASK_RUN, "first_start").dropna(), links, TASK)
+    ends = spans.drop("first_start").withColumnRenamed("task_id", "upstream_task_id")
     ready = (
-        skew_join(for_each_run(upstream_links(dag_tasks), log), ends, [*RUN, "upstream_task_id"])
-        .groupBy(*TASK_RUN)
-        .agg(F.max("last_end").alias("ready_at"))
+        skew_join(started, ends, [*upstream, "dt"], "left")
+        .groupBy(*TASK_RUN, "first_start")
+        .agg(F.max("last_end").alias("ready_at"), F.count_if(~is_true(F.col("has_ended"))).alias("n_unfinished"))
     )
-    delay = (micros_between("ready_at", "first_start") / SECOND).alias("delay_s")
-    return ready.join(spans.dropna(subset="first_start"), TASK_RUN).select(*TASK_RUN, "ready_at", "first_start", delay)
+    delay = micros_between("ready_at", "first_start") / SECOND
+    known_delay = F.when((delay < 0) | (F.col("n_unfinished") == 0), delay).alias("delay_s")
+    return ready.select(*TASK_RUN, "ready_at", "first_start", "n_unfinished", known_delay)
 
 
 def triggered_runs(dag_tasks: DataFrame, log: DataFrame, allowed: Sequence[str], failed: Sequence[str]) -> DataFrame:

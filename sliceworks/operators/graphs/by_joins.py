@@ -7,11 +7,11 @@ shared folder, so plans stay short and a lost executor repeats at most one step.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sliceworks.operators.graphs.paths import longest_paths
 from sliceworks.workspace import materialize, materialize_counting
 
 
@@ -46,35 +46,12 @@ def _reach(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFr
 def finish_times(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each node's ``cost`` and ``finish``, the costliest path ending in it; null behind a cycle."""
     nodes = materialize(nodes)
-    return costliest_paths(nodes, _edges(nodes, graph), graph)
-
-
-def costliest_paths(nodes: DataFrame, edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`finish_times`, for ``edges`` that are given as rows from ``task_id`` to ``next_id``.
-
-    Each step finishes the nodes that wait for nothing any more, and tells the nodes after them.
-    """
-    node = [*graph, "task_id"]
-    is_free = F.col("waiting") == 0
-
-    finished = []
-    blocked = nodes.select(*node, "cost", F.lit(0).alias("start"), F.lit(0).alias("waiting"))
-    news = _reversed(edges).select(*node, F.lit(1).alias("waiting"))
-    while True:
-        updated = (
-            blocked.unionByName(news, allowMissingColumns=True)
-            .groupBy(*node)
-            .agg(F.max("cost").alias("cost"), F.max("start").alias("start"), F.sum("waiting").alias("waiting"))
-        )
-        state, n_free = materialize_counting(updated, is_free)
-        if not n_free:
-            stuck = state.select(*node, "cost", F.lit(None).cast("long").alias("finish"))
-            return reduce(DataFrame.unionByName, finished, stuck)
-        free = state.filter(is_free).select(*node, "cost", (F.col("start") + F.col("cost")).alias("finish"))
-        finished.append(free)
-        blocked = state.filter(~is_free)
-        releases = free.select(*node, F.col("finish").alias("start"), F.lit(-1).alias("waiting"))
-        news = _step(releases, edges, graph)
+    node = F.struct(*graph, "task_id")
+    costs = nodes.select(node.alias("node"), "cost")
+    following = F.struct(*graph, F.col("next_id").alias("task_id"))
+    edges = _edges(nodes, graph).select(following.alias("node"), node.alias("parent"))
+    ways = edges.join(costs, "node").unionByName(costs, allowMissingColumns=True).withColumnRenamed("cost", "length")
+    return costs.join(longest_paths(ways), "node").select("node.*", "cost", F.col("length").alias("finish"))
 
 
 def descendants(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -83,6 +60,14 @@ def descendants(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     return _reach(nodes.filter("is_source"), _edges(nodes, graph), graph)
 
 
+def descendant_counts(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """For each node that ``is_source`` and reaches any other: ``n_reached``, and ``n_marked`` that ``is_marked``."""
+    nodes = materialize(nodes)
+    others = _reach(nodes.filter("is_source"), _edges(nodes, graph), graph).filter("task_id <> source_id")
+    by_source = others.join(nodes, [*graph, "task_id"]).groupBy(*graph, F.col("source_id").alias("task_id"))
+    return by_source.agg(F.count("*").alias("n_reached"), F.count_if("is_marked").alias("n_marked"))
+
+
 def cycles(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The nodes on a cycle, each with the least name in its strongly connected component.
 

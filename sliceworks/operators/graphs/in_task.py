@@ -6,9 +6,8 @@ disconnected graph. The functions match those in :mod:`sliceworks.operators.grap
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OUTPUT_ROWS = 100_000
+from sliceworks.parallel import spread
+
+_SOURCES_PER_SHARE = 64
 
 
 class _Batch(NamedTuple):
-    """Nodes, and edges as two arrays of node positions."""
+    """Nodes, edges as two arrays of node positions, the row that owns each node, and each row's share of sources."""
 
     nodes: pa.StructArray
     parent: np.ndarray
     child: np.ndarray
+    owner: np.ndarray
+    shares: np.ndarray
 
     def names(self, positions: Sequence[int]) -> pa.Array:
         return self.nodes.field("task_id").take(np.asarray(positions, np.int64))
@@ -46,14 +49,24 @@ def descendants(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The nodes that can be reached from each node that ``is_source``."""
 
     def solve(batch: _Batch) -> Iterator[tuple]:
-        children = _neighbours(batch.parent, batch.child)
-        sources = pc.indices_nonzero(batch.nodes.field("is_source")).to_pylist()
-        pairs = ((node, source) for source in sources for node in _explore(children, children[source], set()))
-        for chunk in batched(pairs, _OUTPUT_ROWS):
-            reached, origins = zip(*chunk)
-            yield reached, batch.names(origins)
+        return ((reached, batch.names(origins)) for reached, origins in _search(batch))
+
+    return _per_batch(nodes, graph, solve, "source_id string", by_sources=True)
 
-    return _per_batch(nodes, graph, solve, "source_id string")
+
+def descendant_counts(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """For each node that ``is_source`` and reaches any other: ``n_reached``, and ``n_marked`` that ``is_marked``."""
+
+    def solve(batch: _Batch) -> Iterator[tuple]:
+        is_marked = np.asarray(batch.nodes.field("is_marked"))
+        n_reached, n_marked = np.zeros((2, len(is_marked)), np.int64)
+        for reached, origins in _search(batch):
+            np.add.at(n_reached, origins[reached != origins], 1)
+            np.add.at(n_marked, origins[(reached != origins) & is_marked[reached]], 1)
+        sources = np.flatnonzero(n_reached)
+        yield sources, pa.array(n_reached[sources]), pa.array(n_marked[sources])
+
+    return _per_batch(nodes, graph, solve, "n_reached bigint, n_marked bigint", by_sources=True)
 
 
 def cycles(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -75,32 +88,71 @@ def cycles(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 
 def _per_batch(
-    nodes: DataFrame, graph: Sequence[str], solve: Callable[[_Batch], Iterator[tuple]], adds: str
+    nodes: DataFrame,
+    graph: Sequence[str],
+    solve: Callable[[_Batch], Iterator[tuple]],
+    adds: str,
+    by_sources: bool = False,
 ) -> DataFrame:
-    """Run ``solve``, which yields node positions and an array for each added column."""
+    """Run ``solve``, which yields node positions and an array for each added column.
+
+    With ``by_sources``, a graph is dealt to several tasks, each time with another share of its sources.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             owner = rows["nodes"].value_parent_indices().to_numpy()
-            batch = _link(rows["nodes"].flatten(), owner)
+            batch = _link(rows["nodes"].flatten(), owner, rows["share"].to_numpy())
             for positions, *columns in solve(batch):
                 keys = [rows[name].take(owner[np.asarray(positions, np.int64)]) for name in graph]
                 yield pa.RecordBatch.from_arrays([*keys, batch.names(positions), *columns], names)
 
     names = [*graph, "task_id", *(column.split()[0] for column in adds.split(","))]
-    node = F.struct(*(name for name in nodes.columns if name not in graph))
-    packed = nodes.groupBy(*graph).agg(F.collect_list(node).alias("nodes"))
+    members = F.collect_list(F.struct(*(name for name in nodes.columns if name not in graph)))
+    if by_sources:
+        n_shares = F.ceil(F.count_if("is_source") / _SOURCES_PER_SHARE).alias("n_shares")
+        packed = nodes.groupBy(*graph).agg(F.sort_array(members).alias("nodes"), n_shares).filter("n_shares > 0")
+        packed = spread(packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))))
+    else:
+        packed = nodes.groupBy(*graph).agg(members.alias("nodes"), F.lit(0).alias("share"))
     return packed.mapInArrow(run, f"{nodes.select(*graph, 'task_id').schema.toDDL()}, {adds}")
 
 
-def _link(nodes: pa.StructArray, owner: np.ndarray) -> _Batch:
+def _search(batch: _Batch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes and the sources that reach them. One walk serves all sources of a share, each of which has a bit."""
+    sources = np.flatnonzero(batch.nodes.field("is_source"))
+    graphs = batch.owner[sources]
+    shares, bits = np.divmod(np.arange(len(sources)) - np.searchsorted(graphs, graphs), _SOURCES_PER_SHARE)
+    sources, graphs, bits = (values[shares == batch.shares[graphs]] for values in (sources, graphs, bits))
+    own_bit = {source: 1 << bit for source, bit in zip(sources.tolist(), bits.tolist())}
+
+    children, masks = _neighbours(batch.parent, batch.child), [0] * len(batch.nodes)
+    # In this order a node comes after its parents, so it is visited again only on a cycle.
+    waiting = deque(reversed(_explore(children, list(own_bit), set())))
+    is_waiting = set(waiting)
+    while waiting:
+        is_waiting.remove(node := waiting.popleft())
+        passed_on = masks[node] | own_bit.get(node, 0)
+        for child in children[node]:
+            if passed_on & ~masks[child] and child not in is_waiting:
+                waiting.append(child)
+                is_waiting.add(child)
+            masks[child] |= passed_on
+
+    masks = np.array(masks, np.uint64)
+    for bit in np.unique(bits).tolist():
+        reached = np.flatnonzero(masks >> bit & 1)
+        yield reached, sources[bits == bit][np.searchsorted(graphs[bits == bit], batch.owner[reached])]
+
+
+def _link(nodes: pa.StructArray, owner: np.ndarray, shares: np.ndarray) -> _Batch:
     """Look up each parent's name among the nodes of the same graph, dropping undefined names."""
     named = nodes.field("parents")
     child = named.value_parent_indices().to_numpy()
     codes = pa.concat_arrays([nodes.field("task_id"), named.flatten()]).dictionary_encode()
     keys = np.concatenate([owner, owner[child]]) * len(codes.dictionary) + codes.indices.to_numpy()
     parent = pc.index_in(keys[len(nodes) :], pa.array(keys[: len(nodes)])).fill_null(-1).to_numpy()
-    return _Batch(nodes, parent[parent >= 0], child[parent >= 0])
+    return _Batch(nodes, parent[parent >= 0], child[parent >= 0], owner, shares)
 
 
 def _peel(parent: np.ndarray, child: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -68,6 +68,16 @@ class TaskGraphs:
         marked = self.tasks.join(marks, TASK, "left").fillna({"is_source": False})
         return self._solve(marked, ["dag_id"], in_task.descendants, by_joins.descendants)
 
+    def descendant_counts(self, flags: DataFrame) -> DataFrame:
+        """For each task of a run that ``is_source``: the other tasks that depend on it, at any depth.
+
+        ``flags`` has at most one row per run and task. Of the ``n_reached`` tasks, ``n_marked`` have ``is_marked``
+        in that run. Sources without dependents are left out.
+        """
+        steps = for_each_run(self.tasks, flags.filter("is_source")).join(flags, TASK_RUN, "left")
+        steps = steps.fillna({"is_source": False, "is_marked": False})
+        return self._solve(steps, RUN, in_task.descendant_counts, by_joins.descendant_counts)
+
     def cycles(self) -> DataFrame:
         """The tasks on a cycle, each with ``cycle_id``, the least task that it shares a cycle with."""
         return self._solve(self.tasks, ["dag_id"], in_task.cycles, by_joins.cycles)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.operators.graphs.by_joins import costliest_paths
 from sliceworks.operators.graphs.links import connected_groups
+from sliceworks.operators.graphs.paths import longest_paths
 from sliceworks.operators.joins import skew_join
 from sliceworks.workspace import materialize
 
@@ -32,8 +32,8 @@ class WorkflowLinks:
 
     def steps(self) -> DataFrame:
         """Each workflow's ``step``, the most links on a path that leads to it; null on or behind a cycle."""
-        edges = self._links.select("source", "target").toDF("task_id", "next_id")
-        linked = edges.select(F.explode(F.array(*edges.columns)).alias("task_id"), F.lit(1).alias("cost")).distinct()
-        depths = costliest_paths(linked, edges).withColumnRenamed("task_id", "dag_id")
-        step = F.when(F.isnull("cost"), 0).otherwise(F.col("finish") - 1).cast("int")
-        return self._workflows.join(depths, "dag_id", "left").select("dag_id", step.alias("step"))
+        links = self._links.select("target", "source", F.lit(1)).toDF("node", "parent", "length")
+        alone = links.select(F.explode(F.array("node", "parent")).alias("node"), F.lit(0).alias("length")).distinct()
+        depths = longest_paths(links.unionByName(alone, allowMissingColumns=True))
+        step = F.when(F.isnull("node"), 0).otherwise(F.col("length")).alias("step")
+        return self._workflows.join(depths, F.col("dag_id") == F.col("node"), "left").select("dag_id", step)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.functions.macros import day_text, text_macros
+from sliceworks.functions.macros import MACRO_PATTERNS, day_text, format_time, text_macros
 from sliceworks.functions.text import replace_text
 from sliceworks.functions.times import midnight
 from sliceworks.operators.history import TASK, TASK_RUN
@@ -28,6 +28,42 @@ def run_macros() -> dict[str, Column]:
     }
 
 
+def all_macros() -> dict[str, Column]:
+    """The :func:`run_macros`, the bounds of the daily interval, and the date of the last successful run.
+
+    That last one needs the column ``prev_success_dt``, and is null where there is no such run.
+    """
+    days = {
+        "execution_date": "dt",
+        "data_interval_start": "dt",
+        "data_interval_end": F.date_add("dt", 1),
+        "prev_execution_date": "prev_success_dt",
+    }
+    return run_macros() | {name: format_time(midnight(day), MACRO_PATTERNS["ts"]) for name, day in days.items()}
+
+
+def fill_placeholders(rows: DataFrame, column: str, macros: Mapping[str, Column]) -> DataFrame:
+    """Add each row's own template as ``rendered``, with ``n_unresolved``. No shuffle.
+
+    A placeholder that is unknown, or whose value is null, stays as written. Inserted text is not scanned again.
+    """
+
+    def value_of(placeholder: Column) -> Column:
+        return F.try_element_at("_macros", F.regexp_extract(placeholder, _PLACEHOLDER, 1))
+
+    def joined(text: Column, placeholder: Column) -> Column:
+        return F.concat_ws("", text, F.coalesce(value_of(placeholder), placeholder))
+
+    values = F.map_from_arrays(F.lit(list(macros)), F.array(*macros.values()))
+    placeholders = F.regexp_extract_all(column, F.lit(_PLACEHOLDER), 0)
+    unresolved = F.filter(placeholders, lambda placeholder: value_of(placeholder).isNull())
+    results = {
+        "rendered": F.array_join(F.zip_with(F.split(column, _PLACEHOLDER), placeholders, joined), ""),
+        "n_unresolved": F.coalesce(F.array_size(unresolved), F.lit(0)),
+    }
+    return rows.withColumn("_macros", values).withColumns(results).drop("_macros")
+
+
 def command_pieces(tasks: DataFrame, variables: DataFrame, macro_names: Iterable[str]) -> DataFrame:
     """Cut commands into numbered pieces: literal ``text`` and the ``placeholder`` after it, if any.
 

@@ -27,7 +27,10 @@ WHERE variable_key IS NOT NULL AND variable_key NOT IN (SELECT variable_key FROM
 UNION
 SELECT dag_id, task_id, 'unresolved_placeholder', placeholder
 FROM placeholders
-WHERE trim(placeholder, '{} ') NOT IN ('ds', 'ds_nodash', 'ts', 'ts_nodash', 'prev_ds', 'next_ds', 'dag.dag_id')
+WHERE trim(placeholder, '{} ') NOT IN (
+      'ds', 'ds_nodash', 'ts', 'ts_nodash', 'prev_ds', 'next_ds', 'dag.dag_id',
+      'execution_date', 'data_interval_start', 'data_interval_end', 'prev_execution_date'
+  )
   AND trim(placeholder, '{} ') NOT IN (
       SELECT 'var.value.' || variable_key FROM global_variables WHERE variable_value IS NOT NULL
   )

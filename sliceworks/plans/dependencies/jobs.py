@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from sliceworks.functions import is_true
 from sliceworks.functions.states import FAILED, SKIPPED, SUCCESS
 from sliceworks.operators.definitions import dangling_references
-from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths, start_delays, triggered_runs
+from sliceworks.operators.dependencies import (
+    blast_radius,
+    branch_cutoffs,
+    critical_paths,
+    stale_tasks,
+    start_delays,
+    triggered_runs,
+)
 from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, shortest_hops
 from sliceworks.operators.history import TASK_RUN, latest_attempts
 from sliceworks.operators.joins import with_group_size
@@ -45,6 +52,15 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return blast_radius(_graphs(spark, data_dir), read_input(spark, data_dir, "task_instances"))
 
 
+def stale_task_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a targeted backfill: the successful tasks whose inputs were rebuilt later, and all that built on them.
+
+    One row per run and such task, following dependencies within and across workflows on the same logical date.
+    ``hops`` is 0 where an input of its own is newer, and otherwise its distance from the nearest such task.
+    """
+    return stale_tasks(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
+
+
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each run's longest chain of dependent work: the least time it could take with unlimited workers.
 
@@ -69,8 +85,9 @@ def branch_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_start_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the gap between the end of each task's upstream tasks and its start: the time lost to scheduling.
 
-    One row per run and started task with an upstream task that ended. A negative ``delay_s`` marks a task that
-    started before they had all ended.
+    One row per run and started task that has upstream tasks. A negative ``delay_s`` marks a task that started
+    before one of them ended. While any is among ``n_unfinished``, the task did not wait either, and no positive
+    delay is given.
     """
     return start_delays(read_input(spark, data_dir, "dag_tasks"), read_input(spark, data_dir, "task_instances"))
 

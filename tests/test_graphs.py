@@ -4,10 +4,11 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from sliceworks.functions.times import SECOND
 from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths
-from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, connected_groups, shortest_hops
+from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, connected_groups, paths, shortest_hops
 from sliceworks.operators.values import CHOSEN_BRANCH
 from tests.support import assert_rows, at, attempt, day, frame, task
 
@@ -92,6 +93,37 @@ def test_depth_has_no_limit():
     assert_rows(TaskGraphs(chain).levels(), [("d", str(n), n) for n in range(3000)])
 
 
+def test_a_long_chain_of_failures_is_searched_by_several_tasks():
+    graphs = TaskGraphs(frame("dag_tasks", [task(str(n), str(n - 1)) for n in range(4000)]))
+    log = frame("task_instances", [attempt(n, str(n), "failed") for n in range(0, 4000, 2)])
+    assert_rows(blast_radius(graphs, log), [("d", day(1), str(n), 3999 - n, 2000 - n // 2) for n in range(0, 4000, 2)])
+    assert graphs.descendants(log).select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.fixture
+def steps_taken(monkeypatch):
+    taken, bypass = [], paths._bypass
+    monkeypatch.setattr(paths, "_bypass", lambda *arguments: taken.append(1) or bypass(*arguments))
+    return taken
+
+
+def test_a_long_chain_of_workflows_is_ordered_in_few_steps(steps_taken):
+    tasks = [task("launch", dag_id=str(n), trigger_dag_id=str(n + 1)) for n in range(199)]
+    tasks += [task("skip", dag_id=str(n), trigger_dag_id=str(n + 2)) for n in range(0, 190, 10)]
+    links = WorkflowLinks(frame("dags", zip(map(str, range(200)))), frame("dag_tasks", tasks))
+    assert_rows(links.steps(), [(str(n), n) for n in range(200)])
+    assert len(steps_taken) <= 12
+
+
+def test_shortest_paths_agree_with_a_breadth_first_search(steps_taken):
+    dice = random.Random(8)
+    links = [*pairwise(range(100, 300)), *((dice.randrange(100), dice.randrange(100)) for _ in range(160))]
+    links += [(None, source) for source in (0, 1, 2, 100)]
+    ways = frame("node int, parent int, length bigint", [(node, parent, 1) for parent, node in links])
+    assert_rows(paths.shortest_paths(ways), distances(links, None).items())
+    assert len(steps_taken) <= 12
+
+
 def test_shortest_hops_include_loops_back_to_the_source():
     links = [(str(n), str(n + 1)) for n in range(20)] + [("3", "9"), ("3", "9"), ("12", "5"), ("x", "x")]
     expected = [(a, b, hops) for a in {a for a, _ in links} for b, hops in distances(links, a).items()]

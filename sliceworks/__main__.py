@@ -66,7 +66,7 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
         if isinstance(default, date):
             parameters[name] = type(default).fromisoformat(text)
         elif isinstance(default, tuple) and isinstance(default[0], date):
-            parameters[name] = [date.fromisoformat(day) for day in text.split(",") if day]
+            parameters[name] = [type(default[0]).fromisoformat(day) for day in text.split(",") if day]
         elif isinstance(default, str) or name.endswith("_dir"):
             parameters[name] = text
         elif name == "database":

@@ -12,15 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sliceworks.functions.times import (
-    epoch_micros,
-    floor_to,
-    from_epoch_micros,
-    instant,
-    last_closed_day,
-    micros,
-    midnight,
-)
+from sliceworks.functions.times import epoch_micros, floor_to, from_epoch_micros, instant, last_closed_day, micros
 from sliceworks.operators.joins import for_each_run, skew_join
 
 # The spellings of a schedule that mean once a day, at midnight.
@@ -45,10 +37,10 @@ def interval_spine(
 ) -> DataFrame:
     """One row per workflow and interval from its ``start_date`` that has closed by ``as_of``.
 
-    Where ``catchup`` is false, only the newest closed interval is due.
+    The start may be a date or a time. Where ``catchup`` is false, only the newest closed interval is due.
     """
     step = micros(every)
-    first = epoch_micros(midnight("start_date"))
+    first = epoch_micros(F.col("start_date").cast("timestamp_ntz"))
     last = first + floor_to(epoch_micros(instant(as_of)) - first, step) - step
     starts = F.sequence(F.when(F.lit(catchup), first).otherwise(last), last, F.lit(step).cast("long"))
     due = workflows.filter(first <= last).select("dag_id", F.explode(starts).alias("start_us"))
@@ -60,10 +52,16 @@ def interval_spine(
     )
 
 
-def missing_intervals(ledger: DataFrame, workflows: DataFrame, as_of: datetime) -> DataFrame:
-    """The daily intervals that are due but not in the ledger. A null ``catchup`` means true."""
-    due = interval_spine(workflows, as_of, catchup=F.coalesce("catchup", F.lit(True)))
-    return due.join(ledger, ["dag_id", "dt"], "left_anti")
+def missing_intervals(
+    ledger: DataFrame, workflows: DataFrame, as_of: datetime, every: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """The intervals that are due but not in the ledger. A null ``catchup`` means true.
+
+    The ledger names an interval by its ``data_interval_start`` or, if it has no such column, by its ``dt``.
+    """
+    due = interval_spine(workflows, as_of, every, F.coalesce("catchup", F.lit(True)))
+    interval = "data_interval_start" if "data_interval_start" in ledger.columns else "dt"
+    return due.join(ledger, ["dag_id", interval], "left_anti")
 
 
 def missing_ranges(ledger: DataFrame, workflows: DataFrame, as_of: datetime) -> DataFrame:

@@ -106,14 +106,14 @@ def fetch_urls_with_retries(
     client: Client = replay_client,
     retries: int = 5,
     timeout: float = 30.0,
-    retry_delay: float = 0.0,
+    retry_delay: float = 1.0,
     max_in_flight: int | None = None,
 ) -> DataFrame:
     """GET the URL of every HTTP wait with retries, and store the last answer of each.
 
     One row per wait, with the number of ``tries``. A request ends at its first success status, and a failure is a
-    row like any other. The default client replays each wait's recorded responses; pass ``web_client`` to use the
-    network.
+    row like any other. The default client replays each wait's recorded responses without pausing; pass
+    ``web_client`` to use the network, with ``retry_delay`` seconds between tries.
     """
     waits = read_input(spark, data_dir, "sensor_waits")
     requests = waits.filter("kind = 'http' AND url IS NOT NULL").select("wait_id", "url")
@@ -126,7 +126,7 @@ def fetch_urls_with_retries(
         client,
         retries=retries,
         timeout=timeout,
-        retry_delay=retry_delay,
+        retry_delay=0.0 if client is replay_client else retry_delay,
         max_in_flight=max_in_flight or task_count(spark),
         drop=["recorded"],
     )

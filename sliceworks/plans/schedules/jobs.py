@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.functions.states import FAILURES, in_state
 from sliceworks.functions.times import midnight, plus_seconds
-from sliceworks.operators.history import TASK_RUN, distinct_attempts
+from sliceworks.operators.history import RUN, TASK_RUN, distinct_attempts
 from sliceworks.operators.intervals import (
     daily_workflows,
     latest_interval,
@@ -18,14 +19,26 @@ from sliceworks.operators.intervals import (
     pending_downstream,
     recorded_runs,
 )
+from sliceworks.operators.latest import keep_latest
+from sliceworks.operators.launches import (
+    CREATED,
+    LAUNCH_ORDER,
+    REFUSED,
+    UNKNOWN_TARGET,
+    launch_outcomes,
+    launched_runs,
+    requested_runs,
+)
 from sliceworks.operators.routing import weekday_gate
-from sliceworks.plans.defaults import AS_OF
-from sliceworks.plans.ledger.tables import key_ledger
+from sliceworks.plans.defaults import AS_OF, FIRST_DAY
+from sliceworks.plans.ledger.tables import REQUEST_ORDER, key_ledger
 from sliceworks.sources.backfill import backfill
 from sliceworks.sources.inputs import read_input
+from sliceworks.sources.interval_loads import IntervalLoad
+from sliceworks.sources.loads import LoadTable
 from sliceworks.sources.slices import by_day, by_month
 from sliceworks.sources.tables import create_table
-from sliceworks.workspace import store, work_folder
+from sliceworks.workspace import materialize, store, work_folder
 
 
 def ledger_catchup(
@@ -45,6 +58,35 @@ def ledger_catchup(
     return missing
 
 
+def interval_catchup_load(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    start: datetime = datetime.combine(FIRST_DAY, time()),
+    every_s: int = 3600,
+    as_of: Sequence[datetime] = (datetime(2024, 3, 1, 0, 30), datetime(2024, 4, 1, 1)),
+    catchup: Sequence[bool] = (False, True),
+) -> DataFrame:
+    """Load the topic's messages by intervals of ``every_s`` seconds, recording each interval once, even if empty.
+
+    There is one pass for each ``as_of`` and ``catchup``. A pass loads all closed intervals that are not recorded,
+    or without catch-up only the newest closed one. One row per recorded interval, with the time of the pass that
+    loaded it and the messages, distinct keys and deletes stored for it.
+    """
+    messages, folder = read_input(spark, data_dir, "topic_messages"), f"{work_folder(spark, work_dir)}/messages"
+    load = IntervalLoad(messages, folder, "sent_at", ["message_id"], start, timedelta(seconds=every_s))
+    for moment, catches_up in zip(as_of, catchup, strict=True):
+        load.run(moment, catches_up)
+    figures = {
+        "n_messages": F.count("*"),
+        "n_keys": F.count_distinct("message_key"),
+        "n_deletes": F.count_if(F.isnull("payload")),
+    }
+    counts = load.rows.scan().groupBy("data_interval_start").agg(*(n.alias(name) for name, n in figures.items()))
+    return load.ledger.scan().drop("dag_id").join(counts, "data_interval_start", "left").fillna(0, list(figures))
+
+
 def backfill_ranges(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Turn the ledger's gaps into the fewest date ranges to backfill, for daily workflows still in use.
 
@@ -116,3 +158,33 @@ def weekday_controller_trigger(
     requests = create_table(spark, path, "target_dag_id string, dt date", ["target_dag_id", "dt"], by_month())
     requests.insert_missing(calls.filter("action = 'create'"))
     return calls
+
+
+def launch_target_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply launches, each with its own options and logical date, to the stored table of runs, and return it.
+
+    The table starts with the runs that were not triggered. A launch creates an absent run, resets an existing one
+    if it may, and is otherwise refused. Each run has the ``conf`` and ``launch_id`` that last took effect. Refused
+    launches and those of unknown workflows are kept in ``quarantine`` with their ``outcome``.
+
+    Every outcome is stored before the table changes, and a launch that has one is never judged again.
+    """
+    work = work_folder(spark, work_dir)
+    schema = "dag_id string, dt date, conf string, launch_id bigint, created boolean, n_resets bigint, n_refused bigint"
+    runs = create_table(spark, f"{work}/runs", schema, RUN, by_month())
+    own = read_input(spark, data_dir, "dag_runs").dropna(subset=RUN).filter("run_type IS DISTINCT FROM 'triggered'")
+    untouched = {"launch_id": F.lit(None), "created": F.lit(False), "n_resets": F.lit(0), "n_refused": F.lit(0)}
+    runs.fill_once(keep_latest(own.select(*RUN, *REQUEST_ORDER, "conf"), RUN, REQUEST_ORDER).withColumns(untouched))
+
+    launches = requested_runs(read_input(spark, data_dir, "run_launches"))
+    launches = launches.select(*RUN, *LAUNCH_ORDER, "conf", "reset_run")
+    outcomes = LoadTable(spark, f"{work}/outcomes", f"{launches.schema.toDDL()}, outcome string, load_no int")
+    judged, load_no = outcomes.scan(), outcomes.next_load()
+    existing = runs.scan().select(*RUN).union(judged.filter(F.col("outcome") == CREATED).select(*RUN))
+    unjudged = launches.join(judged, "launch_id", "left_anti")
+    new = launch_outcomes(unjudged, existing, read_input(spark, data_dir, "dags"))
+    outcomes.append(load_no, new.withColumn("load_no", F.lit(load_no)))
+
+    store(outcomes.scan().filter(F.col("outcome").isin(REFUSED, UNKNOWN_TARGET)), f"{work}/quarantine")
+    runs.upsert_by_key(materialize(launched_runs(outcomes.scan(), runs.scan())))
+    return runs.scan()

@@ -88,6 +88,19 @@ def external_task_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def task_group_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each recorded run whether the task group that a sensor awaits elsewhere succeeded on its date.
+
+    One row per run and such sensor, with the group's members by the state of their latest attempt. It is ``ready``
+    if the group has members and all succeeded, and ``ready_at`` is when the last of them was logged.
+    """
+    return readiness.groups_ready(
+        read_input(spark, data_dir, "dag_runs"),
+        read_input(spark, data_dir, "task_settings"),
+        read_input(spark, data_dir, "task_instances"),
+    )
+
+
 def slice_ready(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, min_rows: int = 1) -> DataFrame:
     """Say for every daily workflow and closed day whether the log holds enough successful attempts.
 

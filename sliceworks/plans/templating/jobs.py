@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sliceworks.functions.macros import ds_format
 from sliceworks.functions.times import days_ago
 from sliceworks.operators.columns import date_macros, interval_bounds, with_document
-from sliceworks.operators.history import TASK
-from sliceworks.operators.templates import render_commands
+from sliceworks.operators.history import RUN, TASK, prev_success, run_rollup
+from sliceworks.operators.joins import skew_join
+from sliceworks.operators.templates import all_macros, fill_placeholders, render_commands
 from sliceworks.operators.values import lookup_variables
 from sliceworks.sources.inputs import read_input
 
@@ -29,6 +30,22 @@ def render_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def render_launch_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the macros of the launching run into the options that each launch hands to its target.
+
+    One row per launch. Besides the usual date macros, the bounds of the data interval, ``execution_date`` and
+    ``prev_execution_date``, the workflow's last successful date before, are known. Other placeholders stay as
+    written and are counted in ``n_unresolved``.
+    """
+    launches = read_input(spark, data_dir, "run_launches").select("launch_id", *RUN, "conf")
+    launching = launches.select(*RUN).distinct()
+    log = read_input(spark, data_dir, "task_instances")
+    statuses = run_rollup(skew_join(log, launches.select("dag_id").distinct(), ["dag_id"], "left_semi"))
+    runs = prev_success(launching.join(statuses, RUN, "full")).select(*RUN, "prev_success_dt")
+    filled = fill_placeholders(skew_join(launches, runs, RUN), "conf", all_macros())
+    return filled.select("launch_id", "rendered", "n_unresolved")
+
+
 def run_date_macros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run record the date macros and daily interval of the time at which it was requested.
 

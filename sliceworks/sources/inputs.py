@@ -49,6 +49,15 @@ SCHEMAS = {
     "training_rows": "row_id bigint, batch_id bigint, dt date, name string, location string, age string",
     # One row per delivery from the topic of trainee changes. Rows with the same message_id are copies.
     "topic_messages": "message_id bigint, message_key string, payload string, sent_at timestamp_ntz",
+    # One row per task that has further settings.
+    "task_settings": """
+        dag_id string, task_id string, pool string, sensor_mode string, task_group string,
+        waits_for_group struct<dag_id: string, task_group: string, task_id: string>""",
+    # One row per request of a trigger task to launch a run of a workflow.
+    "run_launches": """
+        launch_id bigint, dag_id string, dt date, task_id string, launched_at timestamp_ntz, target_dag_id string,
+        target_dt date, conf string, reset_run boolean, wait_for_completion boolean, poke_interval_s int,
+        allowed_states array<string>, failed_states array<string>""",
 }
 
 TRAINEE_RECORD = "name string, location string, age int"

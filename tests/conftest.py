@@ -22,6 +22,8 @@ NULLABLE = {
     "stored_objects": ("object_id", ""),
     "training_rows": ("row_id", "name location age"),
     "topic_messages": ("message_id", "message_key payload"),
+    "task_settings": ("dag_id || task_id", "pool sensor_mode task_group waits_for_group"),
+    "run_launches": ("launch_id", "target_dag_id target_dt conf reset_run wait_for_completion allowed_states"),
 }
 
 

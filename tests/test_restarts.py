@@ -13,6 +13,10 @@ STOPS = {
     "training_load_publish": ("trainees/load-0", 0),
     "training_daily_append": ("trainees/load-1", 0),
     "ledger_daily_load": ("ledger", 1),
+    "ledger_insert_key_check": ("ledger", 1),
+    "launch_target_runs": ("runs", 1),
+    "interval_catchup_load": ("messages/rows", 1),
+    "store_migration": ("moves", 0),
     "task_state_upsert": ("task_states", 1),
     "history_delete_where": ("attempts", 1),
     "purge_retired_dags": ("dag_runs", 0),
@@ -22,7 +26,8 @@ STOPS = {
     "object_move_archive": ("moves", 0),
     "stream_file_arrivals": ("trainees/load-1", 0),
     "stream_run_status": ("task_states", 1),
-    "stream_wait_for_objects": ("state-1/waits", 0),
+    "stream_wait_for_objects": ("outcomes/load-1", 0),
+    "stream_wait_upstream": ("outcomes", 1),
 }
 
 
@@ -55,6 +60,13 @@ def test_job_resumes_after_a_stop(restarts, name):
     restarts[name].result()
 
 
+def test_a_second_key_check_reports_the_same_outcomes(spark, tiny_dir, work):
+    job = all_jobs()["ledger_insert_key_check"]
+    assert sorted(job(spark, tiny_dir, work).collect()) == sorted(job(spark, tiny_dir, work).collect())
+    ledger = spark.read.parquet(f"{work}/ledger")
+    assert ledger.count() == ledger.distinct().count()
+
+
 def test_a_second_catch_up_finds_nothing(spark, tiny_dir, work):
     assert not ledger_catchup(spark, tiny_dir, work).isEmpty()
     assert ledger_catchup(spark, tiny_dir, work).isEmpty()

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,8 +17,8 @@ from sliceworks.llm.documents import whole_text
 ID_TYPE = np.dtype("<u4")
 """Ids are stored back to back as little-endian 32-bit numbers, which a trainer can map without parsing."""
 
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_CACHED_WORDS = 800_000
+_WORDS_PER_CALL = 128
 _SLICE_BYTES = 2 << 20
 
 
@@ -30,11 +28,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     A piece has its ``doc_id``, ``start``, ``length`` and ``ids``, and the ``doc_tokens`` of its document.
     ``tokenizer_path`` is a file of the ``tokenizers`` library, which only the calling process needs to see.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    encoder = _Encoder(definition)
+    # A worker process unpacks a broadcast once, so the encoder that it adds there serves all of its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(doc_ids: pa.Array, texts: pa.StringArray) -> Columns:
-        ids, offsets = encoder.encode(texts)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        ids, offsets = shared.value["encoder"].encode(texts)
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-doc_tokens // max_tokens)
         owner = np.repeat(np.arange(len(texts)), n_pieces)
@@ -49,23 +49,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
 
 class _Encoder:
-    """The tokenizer of one task.
+    """The tokenizer of one worker process.
 
     A vocabulary that marks the ends of words encodes each word on its own. Most words of a corpus are
-    repeats, so the task remembers the ids of a bounded number of them and asks the tokenizer for the rest.
+    repeats, so it remembers the ids of a bounded number of them and asks the tokenizer for the rest.
     """
 
-    def __init__(self, definition: Broadcast[str]):
-        self._definition = definition
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in them."""
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
@@ -81,11 +76,16 @@ class _Encoder:
         ids = list(map(self._known.get, words))
         for places in batched([place for place, found in enumerate(ids) if found is None], _WORDS_PER_CALL):
             new_words = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
-            for place, start, end in zip(places, bounds, bounds[1:]):
-                ids[place] = data[start:end]
+            for place, found in zip(places, self._encode_together(new_words)):
+                ids[place] = found
             if len(self._known) < _CACHED_WORDS:
-                self._known.update((words[place], ids[place]) for place in places)
+                self._known.update(zip(new_words, map(ids.__getitem__, places)))
         return pa.array(ids, pa.binary())
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. One text costs the tokenizer far less than as many texts as it has words."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        data = np.array(encoding.ids, ID_TYPE).tobytes()
+        spaces = offsets_of([len(word) + 1 for word in words]) - 1
+        bounds = ID_TYPE.itemsize * np.searchsorted([start for start, _ in encoding.offsets], spaces)
+        return [data[start:end] for start, end in pairwise(bounds.tolist())]

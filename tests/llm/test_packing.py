@@ -1,5 +1,6 @@
 """Packing keeps every token of the tokenizer's own output, and wastes little room."""
 
+import random
 from collections import defaultdict
 from itertools import accumulate
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from sliceworks.llm.cutting_stock import cutting_plan, fractional_plan, length_classes
 from sliceworks.llm.jobs import PACKING_VOCABULARY, vocabulary_path
 from sliceworks.llm.packing import assemble_sequences, pack_documents, place_pieces
+from sliceworks.llm.tokens import token_pieces
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_ids, prose
 from tests.support import assert_rows, frame
 
@@ -47,6 +49,16 @@ def test_every_id_lies_in_exactly_one_piece(vocabulary):
     assert max(lengths) <= 512 and len(lengths) <= sum(lengths) / 512 + 3
 
 
+def test_words_are_encoded_alone_as_they_are_in_any_text():
+    dice = random.Random(2)
+    # Combining marks, letters that change their length when normalised, and unusual white space.
+    characters = "aJ's.1   \n\u030c\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u0130\u212b\u00a0\u2000\u0085😀"
+    texts = ["".join(dice.choices(characters, k=60)) for _ in range(500)]
+    tokenizer = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY))
+    pieces = sorted(token_pieces(documents(texts), vocabulary_path(PACKING_VOCABULARY), 4096, 2).collect())
+    assert [ids_of(piece.ids) for piece in pieces] == [tokenizer.encode(text).ids + [2] for text in texts]
+
+
 def test_more_lengths_than_classes_still_leave_little_padding():
     lengths = np.random.default_rng(1).integers(1, 1001, 5000).tolist()
     pieces = frame("doc_id bigint, start bigint, length bigint", [(n, 0, own) for n, own in enumerate(lengths)])

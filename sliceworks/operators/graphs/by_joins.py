@@ -77,40 +77,43 @@ def cycles(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     node = [*graph, "task_id"]
     found = nodes.select(*node, F.col("task_id").alias("source_id")).limit(0)
     edges = _edges(nodes, graph)
-    while (edges := _trim(edges, graph)) is not None:
-        colours = _least_ancestors(edges, graph)
-        next_colours = colours.withColumnRenamed("task_id", "next_id")
-        edges = materialize(edges.join(colours, node).join(next_colours, [*graph, "next_id", "colour"]))
-        roots = colours.filter(F.col("colour") == F.col("task_id"))
-        members = _reach(roots, _reversed(edges), graph)
-        found = found.unionByName(members)
-        edges = edges.drop("colour").join(members.select(*node).union(roots.select(*node)), node, "left_anti")
+    with Scratch(nodes.sparkSession) as scratch:
+        while (edges := _trim(edges, graph, scratch)) is not None:
+            colours = _least_ancestors(edges, graph, scratch)
+            next_colours = colours.withColumnRenamed("task_id", "next_id")
+            edges = scratch.table(edges.join(colours, node).join(next_colours, [*graph, "next_id", "colour"]))
+            roots = colours.filter(F.col("colour") == F.col("task_id"))
+            members = _reach(roots, _reversed(edges), graph)
+            found = found.unionByName(members)
+            edges = edges.drop("colour").join(members.select(*node).union(roots.select(*node)), node, "left_anti")
     return found.withColumnRenamed("source_id", "cycle_id")
 
 
-def _trim(edges: DataFrame, graph: Sequence[str]) -> DataFrame | None:
+def _trim(edges: DataFrame, graph: Sequence[str], scratch: Scratch) -> DataFrame | None:
     """Drop edges that nothing leads into or on from, until none are left to drop. None if all go."""
     n_before = None
     while True:
-        mirror = _reversed(edges)
+        earlier, mirror = edges, _reversed(edges)
         entered = edges.join(mirror, [*graph, "task_id"], "left_semi")
-        edges, n_left = materialize_counting(entered.join(mirror, [*graph, "next_id"], "left_semi"))
+        edges, n_left = scratch.counted_table(entered.join(mirror, [*graph, "next_id"], "left_semi"))
+        scratch.release(earlier)
         if n_left in (0, n_before):
             return edges if n_left else None
         n_before = n_left
 
 
-def _least_ancestors(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+def _least_ancestors(edges: DataFrame, graph: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each node's ``colour``: the least name among itself and the nodes that reach it."""
     node = [*graph, "task_id"]
     colours = edges.select(*node, F.col("task_id").alias("colour"), F.lit(True).alias("changed")).distinct()
     n_changed = 1
     while n_changed:
         offers = _step(colours.filter("changed").select(*node, F.col("colour").alias("offer")), edges, graph)
-        merged = colours.unionByName(offers, allowMissingColumns=True).groupBy(*node)
+        earlier, merged = colours, colours.unionByName(offers, allowMissingColumns=True).groupBy(*node)
         lowered = merged.agg(
             F.least(F.min("colour"), F.min("offer")).alias("colour"),
             (F.min("offer") < F.min("colour")).alias("changed"),
         )
-        colours, n_changed = materialize_counting(lowered, F.col("changed"))
+        colours, n_changed = scratch.counted_table(lowered, F.col("changed"))
+        scratch.release(earlier)
     return colours.drop("changed")

@@ -90,4 +90,5 @@ def _bypass(ways: DataFrame, ends: DataFrame, may_bypass: Column) -> DataFrame:
     from_parents = skew_join(ways, ends.withColumnRenamed("node", "parent"), ["parent"])
     so_far = way(parent=complete, length=known, hops=F.col("via_hops"))
     carried = ends.filter("n_parents > 0 AND known IS NOT NULL").select(F.inline(F.array(so_far)))
-    return from_parents.select(F.inline(F.array_compact(F.array(F.when(known.isNotNull(), offer), rest)))).union(carried)
+    following = F.array_compact(F.array(F.when(known.isNotNull(), offer), rest))
+    return from_parents.select(F.inline(following)).union(carried)

@@ -13,6 +13,7 @@ from sliceworks.functions.times import SECOND, instant, micros_between, plus_sec
 from sliceworks.operators.history import ATTEMPT_ORDER, RUN, TASK, TASK_RUN, latest_attempts, latest_state
 from sliceworks.operators.joins import skew_join
 from sliceworks.operators.running import Accumulate, running_max, sweep
+from sliceworks.workspace import materialize
 
 # The retry policy of a workflow that sets none.
 DEFAULT_RETRY_POLICY = {"retries": 0, "retry_delay_s": 300}
@@ -44,7 +45,8 @@ def audit_retries(log: DataFrame, dags: DataFrame) -> DataFrame:
 
 def audit_depends_on_past(log: DataFrame, dags: DataFrame) -> DataFrame:
     """Where tasks depend on their past: did each succeed, or get skipped, in the previous run?"""
-    latest = latest_attempts(skew_join(log, dags.filter("depends_on_past"), ["dag_id"], "left_semi"), "state")
+    dependent = skew_join(log, dags.filter("depends_on_past"), ["dag_id"], "left_semi")
+    latest = materialize(latest_attempts(dependent, "state"))
     # One row per workflow and day, so the calendar bounds the window.
     by_day = Window.partitionBy("dag_id").orderBy("dt")
     runs = latest.select(*RUN).distinct().withColumn("prev_dt", F.lag("dt").over(by_day))

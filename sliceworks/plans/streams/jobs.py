@@ -35,7 +35,7 @@ from sliceworks.streaming.files import LandingArea, watch_folder
 from sliceworks.streaming.replay import Replay, play
 from sliceworks.streaming.sinks import KEY_BUCKETS, checked_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable, FolderTopic, Topic, decode_messages, encode_messages
-from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
+from sliceworks.streaming.waits import GRID_SIDE, ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
 from sliceworks.workspace import work_folder
 
@@ -120,7 +120,13 @@ def replay_into_ledger(deliveries: Sequence[DataFrame], work: str) -> DataFrame:
 
 
 def stream_wait_for_objects(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cuts: Sequence[date] = TWO_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cuts: Sequence[date] = TWO_DELIVERIES,
+    grid_side: int = GRID_SIDE,
+    n_lanes: int | None = None,
 ) -> DataFrame:
     """Match the stream of file waits with the stream of writes, and report the waits that timed out.
 
@@ -132,7 +138,7 @@ def stream_wait_for_objects(
     waits = Replay.in_order(read_input(spark, data_dir, "sensor_waits"), "started_at", cuts, f"{work}/waits", ends=True)
     writes = Replay.in_order(landings, "landed_at", cuts, f"{work}/writes", ends=True)
     file_waits = waits.stream.withColumn("deadline", wait_deadline("file", "object"))
-    room = ArrivalWaits(file_waits, writes.stream, work, OBJECT)
+    room = ArrivalWaits(file_waits, writes.stream, work, OBJECT, grid_side=grid_side, n_lanes=n_lanes)
     play([waits, writes], room.writer)
     return room.outcomes()
 
@@ -144,6 +150,7 @@ def stream_wait_upstream(
     *,
     cuts: Sequence[date] = TWO_DELIVERIES,
     timeout_s: int = 3600,
+    grid_side: int = GRID_SIDE,
 ) -> DataFrame:
     """Release each requested run when the task it awaits in another workflow succeeds, or time it out.
 
@@ -156,7 +163,7 @@ def stream_wait_upstream(
     requests = Replay.in_order(runs, "requested_at", cuts, f"{work}/requests", ends=True)
     log = Replay.in_order(attempts, "logged_at", cuts, f"{work}/log", ends=True)
     sensors = task_sensors(read_input(spark, data_dir, "dag_tasks"))
-    room = UpstreamWaits(requests.stream, log.stream, work, sensors, timeout_s)
+    room = UpstreamWaits(requests.stream, log.stream, work, sensors, timeout_s, grid_side=grid_side)
     play([requests, log], room.writer)
     return room.outcomes()
 

@@ -150,7 +150,7 @@ class Table:
         self._merge(rows, self.columns, lambda new, stored: ~new.eqNullSafe(stored))
 
     def merge_latest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
-        """Keep each key's row that is highest in ``order_by``, whether it is stored or incoming."""
+        """Keep each key's row that is highest in ``order_by``, stored or incoming. Keys hold no null."""
         ranked_by = [*order_by, *(name for name in self.columns if name not in (*self.key, *order_by))]
         self._merge(keep_latest(rows.select(*self.columns), self.key, order_by), ranked_by, operator.gt)
 

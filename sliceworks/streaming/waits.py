@@ -5,7 +5,8 @@ than that. The watermark follows the slower of the two, and closes a wait when i
 has nothing but a time only moves the watermark, which is how a quiet stream keeps the other from waiting for it.
 
 The state of a key is split over a grid of cells. A wait goes to every cell of one row and an event to every cell
-of one column, so they meet exactly once, and no task holds all waits or all events of a hot key.
+of one column, so they meet exactly once, and no task holds all waits or all events of a hot key. A stream
+cannot be resumed with another grid.
 """
 
 from __future__ import annotations
@@ -23,15 +24,16 @@ from sliceworks.functions.states import SUCCESS, in_state
 from sliceworks.functions.times import SECOND, epoch_micros, from_epoch_micros, micros, plus_seconds
 from sliceworks.operators.joins import pair_join
 from sliceworks.operators.readiness import AWAITED, as_awaited
+from sliceworks.parallel import task_count
 from sliceworks.sources.loads import LoadTable
-from sliceworks.sources.slices import by_month
-from sliceworks.sources.tables import create_table
+from sliceworks.sources.slices import by_day
+from sliceworks.sources.tables import create_table, declare
 from sliceworks.streaming.sinks import batch_sink
 from sliceworks.workspace import Scratch
 
 LATENESS = timedelta(minutes=1)
 GRID_SIDE = 3
-LANES = 64
+LANES_PER_TASK = 8
 
 # What a lane keeps of each open wait. A recent arrival is kept likewise, as a row that is no wait.
 _LANE_COLUMNS = {
@@ -51,7 +53,7 @@ class ArrivalWaits:
 
     The ``on`` columns name a file in both streams. Writes have an ``object_id`` and ``landed_at``. The state holds
     only the open waits, each with its count so far, and the writes that the watermark has not passed. The cells
-    of all files are hashed into ``n_lanes`` state rows; choose so many that each has a few thousand open waits.
+    of all files are hashed into ``n_lanes`` state rows, by default a few for every task that the cluster can run.
     """
 
     def __init__(
@@ -62,7 +64,7 @@ class ArrivalWaits:
         on: Sequence[str],
         lateness: timedelta = LATENESS,
         grid_side: int = GRID_SIDE,
-        n_lanes: int = LANES,
+        n_lanes: int | None = None,
     ):
         def lane_rows(cells: DataFrame, wait_id: Column, start: str, end: str) -> DataFrame:
             file = F.to_json(F.struct(*on, "cell"))
@@ -71,6 +73,7 @@ class ArrivalWaits:
             typed = (value.cast(kind).alias(name) for value, (name, kind) in columns)
             return cells.select(F.pmod(F.hash(file), F.lit(n_lanes)).alias("lane"), "event_time", *typed)
 
+        n_lanes = n_lanes or LANES_PER_TASK * task_count(waits.sparkSession)
         waits = _watermarked(waits, F.col("started_at"), lateness, "waits").dropna(subset=["wait_id", "deadline"])
         writes = _watermarked(writes, F.col("landed_at"), lateness, "writes").dropna(subset=list(on))
         both = lane_rows(_in_row(waits, "wait_id", grid_side), F.col("wait_id"), "started_at", "deadline").union(
@@ -84,6 +87,7 @@ class ArrivalWaits:
             GroupStateTimeout.EventTimeTimeout,
         )
         schema = "wait_id bigint, n_arrivals bigint, first_arrival timestamp_ntz, timed_out boolean"
+        declare(waits.sparkSession, f"{folder}/layout", both.schema.toDDL(), grid_side=grid_side, n_lanes=n_lanes)
         self._outcomes = LoadTable(waits.sparkSession, f"{folder}/outcomes", schema)
         self.writer = batch_sink(counts, folder, self._store)
 
@@ -103,8 +107,8 @@ class ArrivalWaits:
 def _advance_lane(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Credit new arrivals to all open waits and remembered ones to new waits, then close what is due."""
     rows = pd.DataFrame(dict(zip(_LANE_COLUMNS, state.get))) if state.exists else None
-    for batch in () if state.hasTimedOut else batches:
-        new = batch[list(_LANE_COLUMNS)]
+    if not state.hasTimedOut:
+        new = pd.concat(batch[list(_LANE_COLUMNS)] for batch in batches)
         rows = _credit(new if rows is None else pd.concat([rows, _credit(new, rows)]), new)
     due_ms = np.maximum(rows[["from_us", "until_us"]].max(axis=1), SECOND) // 1000
     is_due = (due_ms < state.getCurrentWatermarkMs()).to_numpy()
@@ -159,7 +163,9 @@ class UpstreamWaits:
         in_time = [F.col("success.event_time") <= F.col("wait.event_time"), F.col("logged_at") <= deadline]
         matches = waits.join(successes.alias("success"), same_key + in_time, "left")
         schema = "run_id bigint, task_id string, released_at timestamp_ntz, timed_out boolean, dt date"
-        self._outcomes = create_table(log.sparkSession, f"{folder}/outcomes", schema, ["run_id", "task_id"], by_month())
+        spark = log.sparkSession
+        declare(spark, f"{folder}/layout", successes.schema.toDDL(), grid_side=grid_side)
+        self._outcomes = create_table(spark, f"{folder}/outcomes", schema, ["dt", "run_id", "task_id"], by_day())
         found = matches.select("run_id", "task_id", "wait.dt", "requested_at", "logged_at")
         self.writer = batch_sink(found, folder, self._store)
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.operators.history import RUN
+from sliceworks.functions.states import RUNNING
+from sliceworks.functions.times import SECOND, micros_between
+from sliceworks.operators.history import RUN, run_rollup
 from sliceworks.operators.joins import skew_join
+from sliceworks.operators.readiness import poke_interval
 
 CREATED = "created"
 RESET = "reset"
@@ -62,3 +67,28 @@ def launched_runs(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     conf = F.when(F.isnull("last"), F.col("conf")).otherwise(F.col("last.conf")).alias("conf")
     with_stored = tallies.join(runs.select(*RUN, "conf"), RUN, "left")
     return with_stored.select(*RUN, conf, "last.launch_id", "created", "n_resets", "n_refused")
+
+
+def awaited_launches(launches: DataFrame, log: DataFrame, allowed: Sequence[str], failed: Sequence[str]) -> DataFrame:
+    """For each launch that waits for its run: that run's ``status``, the ``outcome`` of the wait and its ``n_pokes``.
+
+    A launch's own lists of states replace ``allowed`` and ``failed``, and a state in both fails. The launch pokes at
+    once and after each full interval, until it finds that the run has ended.
+    """
+
+    def is_among(own: str, default: Sequence[str]) -> Column:
+        return F.array_contains(F.coalesce(own, F.lit(list(default))), F.col("status"))
+
+    waiting = requested_runs(launches.filter("wait_for_completion"))
+    targets = run_rollup(skew_join(log, waiting.select(*RUN).distinct(), RUN, "left_semi"))
+    outcome = (
+        F.when(F.isnull("status"), "never_started")
+        .when(is_among("failed_states", failed), "failed")
+        .when(is_among("allowed_states", allowed), "completed")
+        .otherwise("waiting")
+    )
+    has_ended = outcome.isin("failed", "completed") & (F.col("status") != RUNNING) & F.isnotnull("last_end")
+    waited_s = F.greatest(micros_between("launched_at", "last_end"), F.lit(0)) / SECOND
+    n_pokes = F.when(has_ended, F.ceil(waited_s / poke_interval()) + 1)
+    found = skew_join(waiting, targets, RUN, "left")
+    return found.select("launch_id", *RUN, "status", outcome.alias("outcome"), n_pokes.alias("n_pokes"))

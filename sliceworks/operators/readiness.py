@@ -104,14 +104,18 @@ def first_passing_poll(waits: DataFrame, responses: DataFrame, passes: Column) -
     return waits.join(per_wait, "wait_id", "left").fillna({"n_polls": 0})
 
 
+def poke_interval() -> Column:
+    """The seconds between the pokes of a wait."""
+    return F.when(F.col("poke_interval_s") > 0, F.col("poke_interval_s")).otherwise(DEFAULT_POKE_INTERVAL_S)
+
+
 def poke_cost(waits: DataFrame, by: Sequence[str]) -> DataFrame:
     """The waits, timeouts, pokes and seconds waited of each group. ``ready_at`` is null for a timeout."""
     waited_us = F.greatest(micros_between("started_at", F.coalesce("ready_at", "deadline")), F.lit(0))
-    interval_s = F.when(F.col("poke_interval_s") > 0, F.col("poke_interval_s")).otherwise(DEFAULT_POKE_INTERVAL_S)
     return waits.groupBy(*by).agg(
         F.count("*").alias("n_waits"),
         F.count_if(F.isnull("ready_at")).alias("n_timed_out"),
-        F.sum(F.floor(waited_us / SECOND / interval_s) + 1).alias("n_pokes"),
+        F.sum(F.floor(waited_us / SECOND / poke_interval()) + 1).alias("n_pokes"),
         F.sum(waited_us / SECOND).alias("waited_s"),
     )
 

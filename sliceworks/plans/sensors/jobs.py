@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.functions.responses import response_check
-from sliceworks.functions.states import SUCCESS, in_state
+from sliceworks.functions.states import FAILED, SUCCESS, in_state
 from sliceworks.operators import readiness
 from sliceworks.operators.history import RUN, TASK, distinct_attempts
 from sliceworks.operators.intervals import daily_workflows, interval_spine
+from sliceworks.operators.launches import awaited_launches
 from sliceworks.plans.defaults import AS_OF
 from sliceworks.plans.stores import source_store
 from sliceworks.sources.files import fail_on_error
@@ -62,6 +64,35 @@ def sensor_poke_cost(spark: SparkSession, data_dir: str, *, needle: str = "rates
     return readiness.poke_cost(feeds.unionByName(files, allowMissingColumns=True), [*TASK, "kind"])
 
 
+def sensor_slot_time(spark: SparkSession, data_dir: str, *, needle: str = "rates") -> DataFrame:
+    """Charge the time that sensors waited to their pools, to find the pools whose slots are spent on waiting.
+
+    One row per ``pool`` with sensors that waited, null for those without one. A sensor gives up its slot between
+    pokes only if its mode is exactly ``reschedule``; its wait is then ``released_s``, and otherwise ``held_s``.
+    """
+    releases = F.col("sensor_mode").eqNullSafe("reschedule")
+    settings = read_input(spark, data_dir, "task_settings")
+    sensors = sensor_poke_cost(spark, data_dir, needle=needle).join(settings, TASK, "left")
+    return sensors.groupBy("pool").agg(
+        F.sum("n_waits").alias("n_waits"),
+        F.sum(F.when(releases, 0).otherwise(F.col("waited_s"))).alias("held_s"),
+        F.sum(F.when(releases, F.col("waited_s")).otherwise(0)).alias("released_s"),
+    )
+
+
+def launch_wait_outcomes(
+    spark: SparkSession, data_dir: str, *, allowed: Sequence[str] = (SUCCESS,), failed: Sequence[str] = (FAILED,)
+) -> DataFrame:
+    """Say for every launch that waits for its target run how that wait stands, and how often it had to poke.
+
+    One row per such launch, with the target run as ``dag_id`` and ``dt``. The ``outcome`` is ``never_started``,
+    ``failed``, ``completed`` or ``waiting``. A launch that is ``waiting`` for a finished run lists the wrong
+    states, and will wait for ever.
+    """
+    launches, log = read_input(spark, data_dir, "run_launches"), read_input(spark, data_dir, "task_instances")
+    return awaited_launches(launches, log, allowed, failed)
+
+
 def expected_objects_present(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:

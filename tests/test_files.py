@@ -19,6 +19,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from sliceworks.plans.feeds import jobs as feed_jobs
 from sliceworks.plans.landed.jobs import (
     csv_type_inference,
     landed_csv_load,
@@ -310,6 +311,12 @@ def test_requests_are_retried_and_reading_the_results_fetches_nothing(tmp_path,
     assert len(calls.read_text()) == 2 + 2 + 4
 
 
+def test_only_the_replay_of_recorded_answers_retries_without_a_pause(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(feed_jobs, "fetch_urls", lambda *_, retry_delay, **options: retry_delay)
+    assert feed_jobs.fetch_urls_with_retries(spark, tiny_dir) == 0
+    assert feed_jobs.fetch_urls_with_retries(spark, tiny_dir, client=web_client) > 0
+
+
 def test_requests_overlap_up_to_their_limit_and_keep_their_own_answers(work):
     def client(request, try_no, timeout):
         started = time.monotonic()

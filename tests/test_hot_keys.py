@@ -19,6 +19,8 @@ from sliceworks.operators.rates import outages
 from sliceworks.operators.readiness import arrived_within
 from sliceworks.operators.running import accumulate_in_ranges, accumulate_whole, running_min, running_sum
 from sliceworks.operators.serial import assign_serial
+from sliceworks.streaming.replay import Replay, play
+from sliceworks.streaming.sinks import batch_sink
 from tests.support import assert_rows, at, attempt, day, frame, plan_of, sql_settings
 
 
@@ -77,6 +79,17 @@ def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread_evenly(spark):
     assert sum(per_task) == 2000 * 2000 + 2000 and len(per_task) == 4 and max(per_task) < 1.4 * min(per_task)
 
 
+def test_the_pairs_of_a_stream_and_a_table_are_spread_evenly(spark, work):
+    def count_per_task(pairs, batch_no):
+        per_task.extend(n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect())
+
+    left, right = (spark.range(2000).selectExpr("id DIV 2000 AS k", f"id AS {name}") for name in "ab")
+    replay, per_task = Replay([left], f"{work}/left"), []
+    with sql_settings(autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=True):
+        play([replay], batch_sink(pair_join(replay.stream, right, ["k"]), work, count_per_task))
+    assert sum(per_task) == 2000 * 2000 and len(per_task) == 4 and max(per_task) < 1.4 * sum(per_task) / 4
+
+
 def test_serial_ids_are_consecutive_across_ranges(dice):
     keys = [(dice.choice([0, 0, 1, 2]), n) for n in dice.sample(range(-5000, 5000), 2000)]
     numbered = assign_serial(frame("a int, b int", keys), ["a", "b"], start=2**40)

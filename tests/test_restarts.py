@@ -24,7 +24,7 @@ STOPS = {
     "forex_rates_load": ("rates", 0),
     "landed_json_lines_load": ("receipts/load-0", 0),
     "object_move_archive": ("moves", 0),
-    "stream_file_arrivals": ("trainees/load-1", 0),
+    "stream_file_arrivals": ("trainees/load-20240301000000000", 0),
     "stream_run_status": ("task_states", 1),
     "stream_wait_for_objects": ("outcomes/load-1", 0),
     "stream_wait_upstream": ("outcomes", 1),

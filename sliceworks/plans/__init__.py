@@ -37,5 +37,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """DuckDB SQL for what a job returns with its default parameters, if there is any."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

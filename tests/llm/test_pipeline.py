@@ -38,3 +38,11 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, stage_no, n_rows):
     result = stage(spark, docs, "unused")
     assert len(result.collect()) == n_rows and (name == "packing" or result.columns == docs.columns)
     assert stage(spark, docs.limit(0), "unused").isEmpty()
+
+
+@pytest.mark.parametrize("stage_no", [0, 1, 3])
+def test_extra_columns_of_any_type_pass_through(spark, stage_no):
+    extras = ["TIMESTAMP '2024-03-10 12:00'", "map('k', array(1, NULL))", "1.50BD", "X'00ff'", "NULL"]
+    docs = documents([CLEAN, CLEAN], [1, 1]).selectExpr("*", *(f"{value} AS x{n}" for n, value in enumerate(extras)))
+    _, stage = corpus_pipeline.STAGES[stage_no]
+    assert stage(spark, docs, "unused").first() == docs.first()

@@ -201,11 +201,13 @@ class Table:
             rivals = stored(key_bytes, "left_semi", incoming).select(*self.key, F.struct(*compared).alias("_rival"))
             paired = incoming.join(rivals, self.key, "left")
             is_new, wins = F.isnull("_rival"), replaces(F.struct(*compared), F.col("_rival"))
-            winners = paired.filter(~is_new & wins)
-            outdated = folder.slices_of(winners)
-            staying = stored(outdated, "left_anti", winners)
-            changes = folder.group(paired.filter(is_new | wins).drop("_rival"))
-            folder.rewrite(changes.unionByName(staying if is_small else folder.group(staying)), outdated)
+            changes = paired.filter(is_new | wins)
+            if not (n_replaced := folder.sizes_of(changes, (~is_new).cast("int"))):
+                return
+            outdated = {name for name, n in n_replaced.items() if n}
+            staying = stored(outdated, "left_anti", changes.filter(~is_new))
+            arriving = folder.group(changes.drop("_rival"))
+            folder.rewrite(arriving.unionByName(staying if is_small else folder.group(staying)), outdated)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the keys of ``rows``."""

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sliceworks import folders
-from sliceworks.parallel import side_by_side
-from sliceworks.workspace import no_rows, observe_metrics, store
+from sliceworks.parallel import side_by_side, task_count
+from sliceworks.workspace import no_rows, observe_metrics
 
 Slice = date | int | str | None
 """A value of the slice column, or that value as text."""
@@ -116,8 +116,8 @@ class SlicedFolder:
     def overwrite(self, labelled: DataFrame, slices: Collection[Slice] = ()) -> None:
         """Replace the slices that have rows, and empty the rest of ``slices``."""
         unfilled = _names(slices) - self._write(labelled, "overwrite")
-        if unfilled:
-            side_by_side(self._spark, *(partial(self._empty, name) for name in unfilled & self.slices()))
+        if unfilled and (stale := unfilled & self.slices()):
+            self._empty(stale)
 
     def rewrite(self, labelled: DataFrame, slices: set[str]) -> None:
         """Replace ``slices`` with rows that are derived from them. Rows for any other slice are added to it.
@@ -154,15 +154,22 @@ class SlicedFolder:
 
     def _write(self, labelled: DataFrame, mode: str) -> set[str]:
         def write(rows: DataFrame) -> None:
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            # Writes with the same attempt number would publish the finished tasks of one that was killed.
-            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            writer.partitionBy(self._slicing.column).parquet(self._path)
+            self._writer(rows, mode).parquet(self._path)
 
         return set(observe_metrics(labelled, write, filled=F.collect_set(self._name))["filled"])
 
-    def _empty(self, name: str) -> None:
-        store(no_rows(self._spark, self._layout).drop(self._slicing.column), self._folder(name))
+    def _empty(self, names: set[str]) -> None:
+        """Spark replaces only the slices that it writes to, so one job gives each a note that readers skip."""
+        notes = self._spark.range(len(names), numPartitions=min(len(names), task_count(self._spark))).select(
+            F.lit(sorted(names))[F.col("id").cast("int")].alias(self._slicing.column), F.lit("").alias("_note")
+        )
+        self._writer(notes, "overwrite").option("mapreduce.output.basename", "_replaced").text(self._path)
+
+    def _writer(self, labelled: DataFrame, mode: str) -> DataFrameWriter:
+        writer = labelled.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Writes with the same attempt number would publish the finished tasks of one that was killed.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        return writer.partitionBy(self._slicing.column)
 
     def _folder(self, name: str) -> str:
         return f"{self._path}/{self._slicing.column}={name}"

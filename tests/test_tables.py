@@ -129,6 +129,20 @@ def test_a_slice_is_rewritten_only_if_one_of_its_rows_changes(table):
     assert files_of(table, day(1)) == before[1] and files_of(table, day(2)) > before[2]
 
 
+def test_emptying_many_slices_takes_no_more_jobs_than_emptying_one(spark, table):
+    def jobs_to_empty(days):
+        group = f"emptying {len(days)}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        table.overwrite_slices(rows(), days)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    later = [day(on) for on in range(4, 24)]
+    table.append(rows(*((dt, "a", "x") for dt in later)))
+    assert 0 < jobs_to_empty(later[1:]) <= jobs_to_empty(later[:1])
+    assert_rows(spark.read.parquet(table.path).select(*table.columns), ROWS)
+
+
 def test_scratch_tables_go_when_their_block_ends(spark):
     with Scratch(spark) as scratch:
         first, second = (Path(scratch.table(rows(*ROWS)).inputFiles()[0].removeprefix("file://")) for _ in range(2))

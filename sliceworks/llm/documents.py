@@ -56,3 +56,20 @@ def identified(docs: DataFrame) -> DataFrame:
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``, with their columns as they are."""
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*map(named, docs.columns))
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as the one struct ``row``, in which no name can clash with an operator's own."""
+    return F.struct(*map(named, docs.columns)).alias("row")
+
+
+def rewritten(rows: DataFrame, new_text: Column) -> DataFrame:
+    """The documents in ``row``, with ``new_text`` where that is not null. Any ``n_chars`` follows the text."""
+    changes = {"text": new_text, "n_chars": F.length(new_text)}
+    columns = []
+    for column in rows.schema["row"].dataType:
+        value = F.col("row")[column.name]
+        if column.name in changes:
+            value = F.coalesce(changes[column.name].cast(column.dataType), value)
+        columns.append(value.alias(column.name))
+    return rows.select(*columns)

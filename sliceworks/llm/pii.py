@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.llm.batches import Columns, map_texts, matches
-from sliceworks.llm.documents import lot, named
+from sliceworks.llm.documents import lot, rewritten, whole_row
 from sliceworks.llm.pii_patterns import KINDS, Span, pattern_spans
 from sliceworks.llm.skip_chain import Graph, SkipChainField
 
@@ -112,15 +112,8 @@ def mask_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     def work(texts: pa.StringArray) -> Columns:
         return [[_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, _find(texts, field))]]
 
-    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
-    changes = {"text": F.col("masked"), "n_chars": F.length("masked")}
-    columns = []
-    for column in docs.schema:
-        value = F.col("row")[column.name]
-        if column.name in changes:
-            value = F.coalesce(changes[column.name].cast(column.dataType), value)
-        columns.append(value.alias(column.name))
-    return map_texts(rows, work, "masked string", ["row"]).select(*columns)
+    rows = docs.select(whole_row(docs), "text")
+    return rewritten(map_texts(rows, work, "masked string", ["row"]), F.col("masked"))
 
 
 def _find(texts: pa.StringArray, field: SkipChainField) -> list[list[Span]]:

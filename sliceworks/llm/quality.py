@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.llm.batches import Columns, Parts, map_texts
-from sliceworks.llm.documents import named
+from sliceworks.llm.documents import whole_row
 
 REPEAT_WINDOW = 8
 
@@ -88,7 +88,7 @@ def passes(policy: int = CURRENT_POLICY) -> Column:
 
 def keep_good_documents(docs: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
     """The rows that pass a policy, with their columns as they are. See :func:`quality_ledger` for odd rows."""
-    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
+    rows = docs.select(whole_row(docs), "text")
     return quality_ledger(rows, ["row"]).filter(passes(policy)).select("row.*")
 
 

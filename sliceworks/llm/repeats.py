@@ -15,9 +15,10 @@ size, so the windows are first dealt into buckets in a way that keeps equal ones
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sliceworks.llm.anchors import anchor_runs
 from sliceworks.llm.batches import Columns, as_bytes, from_bytes, map_slices, offsets_of, ranges
-from sliceworks.llm.documents import identified, whole_text
+from sliceworks.llm.documents import identified, rewritten, whole_row, whole_text
 from sliceworks.llm.suffix_arrays import SuffixArray, longest_previous_factors
 from sliceworks.operators.joins import skew_join
 from sliceworks.parallel import task_count
@@ -50,14 +51,37 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, part_bytes: in
     treated as :func:`~sliceworks.llm.documents.identified` says. Other columns are ignored, and an empty table
     gives no rows.
     """
+    texts = _in_bytes(identified(docs.select("doc_id", "text")))
+    spans = _repeated_spans(texts, min_length, part_bytes)
+    marked = texts.join(spans, "doc_id", "left").select("doc_id", "spans", "data")
+    return map_slices(marked, _cut_out, "doc_id bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+
+
+def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The documents without the passages that :func:`remove_repeats` finds, ready for any other operator.
+
+    A character goes only if all of its bytes do, so texts stay valid UTF-8. A whole copy is left with an empty
+    text. Any ``n_chars`` follows the text, and everything else, a null text too, stays as it is.
+    """
+    docs = identified(docs)
+    spans = _repeated_spans(_in_bytes(docs), min_length, part_bytes)
+    marked = docs.select("doc_id", whole_row(docs)).join(spans, "doc_id", "left")
+    data = F.when(F.isnotnull("spans"), F.col("row.text").cast("binary")).otherwise(F.lit(b""))
+    schema = marked.select("row", F.lit(None).cast("string").alias("shortened")).schema
+    shortened = map_slices(marked.select("row", "spans", data.alias("data")), _shorten, schema)
+    return rewritten(shortened, F.col("shortened"))
+
+
+def _in_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("data"))
+
+
+def _repeated_spans(texts: DataFrame, min_length: int, part_bytes: int) -> DataFrame:
+    """Each ``doc_id`` that has later copies, with their ``spans`` in order of start."""
     if part_bytes < 8 * min_length:
         raise ValueError("part_bytes must be at least eight times min_length")
-    texts = identified(docs.select("doc_id", "text"))
-    texts = texts.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("data"))
     covered = _later_copies(texts, min_length, part_bytes)
-    spans = covered.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    marked = texts.join(spans, "doc_id", "left").select("doc_id", "spans", "data")
-    return map_slices(marked, _cut_out, "doc_id bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+    return covered.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _later_copies(texts: DataFrame, window: int, part_bytes: int) -> DataFrame:
@@ -185,15 +209,37 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.B
 
 
 def _cut_out(doc_ids: pa.Array, spans: pa.ListArray, texts: pa.BinaryArray) -> Columns:
-    removed, kept = [], []
-    for own_spans, text in zip(spans.to_pylist(), texts.to_pylist()):
-        runs = []
-        for span in own_spans or ():
-            if runs and span["start"] <= runs[-1]["end"]:
-                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-            else:
-                runs.append(span)
-        gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(text)])
-        removed.append(runs)
-        kept.append(b"".join(text[start:end] for start, end in gaps))
-    return [doc_ids, removed, kept]
+    removed = [_merged(own or ()) for own in spans.to_pylist()]
+    return [doc_ids, removed, list(map(_remainder, texts.to_pylist(), removed))]
+
+
+def _shorten(rows: pa.Array, spans: pa.ListArray, texts: pa.BinaryArray) -> Columns:
+    def shortened(text: bytes, own: list[dict[str, int]]) -> str:
+        return _remainder(text, [_whole_characters(text, *run) for run in _merged(own)]).decode(errors="replace")
+
+    return [rows, [own and shortened(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())]]
+
+
+def _merged(spans: Iterable[dict[str, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that spans in order of start cover."""
+    runs = []
+    for span in spans:
+        if runs and span["start"] <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], span["end"])
+        else:
+            runs.append((span["start"], span["end"]))
+    return runs
+
+
+def _remainder(text: bytes, runs: list[tuple[int, int]]) -> bytes:
+    bounds = [0, *chain.from_iterable(runs), len(text)]
+    return b"".join(text[start:end] for start, end in batched(bounds, 2))
+
+
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """Shrink a range of bytes until neither end lies inside a character."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from sliceworks.llm import repeats
 from sliceworks.llm.anchors import anchor_runs
-from sliceworks.llm.repeats import remove_repeats
+from sliceworks.llm.repeats import remove_repeats, without_repeats
 from sliceworks.llm.suffix_arrays import SuffixArray, longest_previous_factors
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_ids, prose
+from tests.support import assert_rows
 
 FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes)
 
@@ -85,3 +86,20 @@ def test_an_empty_table_and_a_part_too_small_to_make_progress():
     assert remove_repeats(documents([])).isEmpty()
     with pytest.raises(ValueError, match="part_bytes"):
         remove_repeats(documents([]), part_bytes=100)
+
+
+def test_shortened_texts_keep_characters_that_are_only_partly_repeated():
+    # "é" and "ĩ" end in the same byte, and "é" and "è" start with the same one.
+    passage = prose(7, 40)
+    texts = [f"é{passage}é", f"ĩ{passage}è", f"é{passage}é", None, "", LONG_TEXT]
+    left = [texts[0], "ĩè", "", None, "", LONG_TEXT]
+    expected = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(left)]
+    assert_rows(without_repeats(documents(texts)), expected)
+
+
+def test_shortening_passes_on_all_columns():
+    docs = odd_ids(prose(7, 40), f"{prose(7, 40)} more")
+    shortened = without_repeats(docs)
+    assert shortened.columns == docs.columns
+    assert_rows(shortened.select("doc_id", "text", "spans"), [(1, prose(7, 40), "extra"), (2, " more", "extra")])
+    assert without_repeats(documents([])).isEmpty()

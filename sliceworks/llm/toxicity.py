@@ -32,6 +32,15 @@ SECOND_PERSON = (
     *("tú", "te", "tus", "usted", "ustedes", "vosotros"),
 )
 
+# Common insults in the same languages. They count from the first label on, while the lexicon needs several for a word.
+INSULTS = (
+    *("asshole", "bastard", "bitch", "cretin", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron"),
+    *("pathetic", "scum", "stupid", "trash", "worthless"),
+    *("abschaum", "arschloch", "depp", "dummkopf", "miststück", "trottel", "versager", "vollidiot"),
+    *("abruti", "connard", "crétin", "débile", "imbécile", "ordure", "salaud", "salope"),
+    *("basura", "cabrón", "escoria", "estúpido", "gilipollas", "idiota", "imbécil", "pendejo"),
+)
+
 _N_FOLDS = 5
 _CALIBRATION_FOLD = 0
 _N_TREES = 20
@@ -131,6 +140,10 @@ def dense_features(texts: pa.StringArray, lexicon: Lexicon) -> dict[str, np.ndar
         features[f"lexicon_density_{tier}"] = words.per_text(strength >= tier) / n_words
         features[f"lexicon_words_{tier}"] = words.distinct(strength >= tier)
 
+    insults = np.asarray(pc.is_in(plain_words, pa.array([*INSULTS, *(f"{word}s" for word in INSULTS)])))[words.codes]
+    features |= {"insult_density": words.per_text(insults) / n_words, "insult_words": words.distinct(insults)}
+
+    strength = np.maximum(strength, insults)
     addresses = np.asarray(pc.is_in(plain_words, pa.array(SECOND_PERSON)))[words.codes]
     hits, aimed = np.flatnonzero(strength), np.zeros(len(strength))
     for step in (*range(-_NEARBY_WORDS, 0), *range(1, _NEARBY_WORDS + 1)):

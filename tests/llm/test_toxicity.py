@@ -44,6 +44,13 @@ def test_features_of_hand_made_texts():
     assert features["capital_rate"] == [3 / 18, 1 / 25, 0, 0] and features["punctuation_rate"] == [2 / 18, 0, 0, 0]
 
 
+def test_common_insults_count_without_having_been_learned():
+    nothing = Lexicon(pa.array([], pa.string()), np.empty(0))
+    features = dense_features(pa.array(["you 1DIOTS, you idiots", "du Trottel", "an oxymoron", ""]), nothing)
+    assert features["insult_density"].tolist() == [0.5, 0.5, 0, 0] and features["insult_words"].tolist() == [2, 1, 0, 0]
+    assert features["second_person_proximity"].tolist() == [1, 1, 0, 0]
+
+
 def test_the_lexicon_of_a_fold_has_not_seen_that_fold():
     rows = [("rare common", 1, 0)] * 9 + [("common", 0, 0), ("common", 0, 1)] * 45
     whole, without_fold = learn_lexicons(frame("text string, label int, fold int", rows), 2)

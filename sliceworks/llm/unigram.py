@@ -25,6 +25,8 @@ SPACE_MARKER = "▁"
 
 # How far below the worst piece a character scores that has to fall back to bytes.
 _FALLBACK_PENALTY = 10.0
+# Sums of multiples of this are exact, so a tie does not depend on the order of adding.
+_SCORE_STEP = 2.0**-16
 _LATTICE_BYTES = 1 << 16
 
 
@@ -37,6 +39,19 @@ class _Edges(NamedTuple):
     score: np.ndarray
 
 
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """The scores in a model file as log probabilities, which those of a unigram model already are.
+
+    A vocabulary made by merging pairs has whole numbers instead, which only say in what order its pieces arose.
+    Summed along a path, they would favour many early fragments over one word. So each piece gets the probability
+    that Zipf's law gives its rank.
+    """
+    if (scores % 1).any():
+        return scores
+    weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
+    return np.round(np.log(weights / weights.sum()) / _SCORE_STEP) * _SCORE_STEP
+
+
 class UnigramModel:
     """A vocabulary: the text and log score of each piece by its id, and the ids of the 256 bytes.
 
@@ -60,12 +75,13 @@ class UnigramModel:
 
     @classmethod
     def load(cls, path: str) -> UnigramModel:
-        """The pieces and scores in a SentencePiece model file that has byte fallback."""
+        """The pieces in a SentencePiece model file that has byte fallback, with their :func:`log_scores`."""
         file = SentencePieceProcessor(model_file=path)
         special = (file.is_control, file.is_unknown, file.is_unused, file.is_byte)
         ordinary = [token for token in range(len(file)) if not any(is_kind(token) for is_kind in special)]
         byte_ids = sorted(filter(file.is_byte, range(len(file))), key=file.id_to_piece)
-        return cls({token: (file.id_to_piece(token), file.get_score(token)) for token in ordinary}, byte_ids)
+        scores = log_scores(np.array([file.get_score(token) for token in ordinary]))
+        return cls({token: (file.id_to_piece(token), score) for token, score in zip(ordinary, scores)}, byte_ids)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, read as if a space stood before it. An empty text has none."""

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sliceworks.llm.double_array import DoubleArrayTrie
 from sliceworks.llm.jobs import PIECE_VOCABULARY, vocabulary_path
-from sliceworks.llm.unigram import UnigramModel, decode_ids, encode_texts
+from sliceworks.llm.unigram import UnigramModel, decode_ids, encode_texts, log_scores
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_ids, prose
 from tests.support import assert_rows, frame
 
@@ -62,7 +62,8 @@ def test_any_vocabulary_gives_the_best_path_with_ties_to_the_longer_piece(scores
 
 def test_a_real_vocabulary_gives_ids_that_its_own_library_decodes(model):
     library = SentencePieceProcessor(model_file=vocabulary_path(PIECE_VOCABULARY))
-    pieces = {library.id_to_piece(n).replace("▁", " "): (n, library.get_score(n)) for n in range(259, len(library))}
+    scores = log_scores(np.array([library.get_score(n) for n in range(259, len(library))]))
+    pieces = {library.id_to_piece(n).replace("▁", " "): (n, score) for n, score in enumerate(scores, 259)}
     dice = random.Random(3)
     texts = [prose(1, 40), "Hello,  world!\n\tÜber 漢字 🦜 ", *("".join(dice.choices("ab .\né", k=30)) for _ in range(20))]
     ids = model.encode(pa.array(texts)).to_pylist()
@@ -70,6 +71,16 @@ def test_a_real_vocabulary_gives_ids_that_its_own_library_decodes(model):
     assert library.decode(ids) == texts
 
 
+def test_ranks_become_log_probabilities_and_log_probabilities_stay():
+    assert np.exp(log_scores(np.array([-3.0, -1e9, -2.0]))) == pytest.approx([3 / 11, 2 / 11, 6 / 11], rel=1e-4)
+    assert log_scores(np.array([-3.0, -2.5])).tolist() == [-3.0, -2.5]
+
+
+def test_a_common_word_is_one_piece_rather_than_its_commoner_fragments(model):
+    words = "information about the government and international development"
+    assert len(model.encode(pa.array([words]))[0]) == len(words.split())
+
+
 def test_every_text_comes_back_exactly(model):
     texts = [*ODD_TEXTS, LONG_TEXT, " leading", "a ▁ marker", "x" * 70_000]
     decoded = decode_ids(encode_texts(documents(texts), model, verify=True), model)

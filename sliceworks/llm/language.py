@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sliceworks.llm.batches import Columns, as_bytes, from_bytes, map_texts, matches
@@ -74,6 +74,17 @@ class LanguageModel:
         """
         return map_texts(docs, self._predict, "lang_pred string, score double", keep)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to apply it to later corpora."""
+        row = ([list(family) for family in self.families], self.weights.ravel().tolist())
+        spark.createDataFrame([row], "families array<array<string>>, weights array<float>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`save` stored."""
+        families, weights = spark.read.parquet(path).first()
+        return cls(families, np.array(weights, np.float32).reshape(-1, _N_FEATURES))
+
     def _predict(self, texts: pa.StringArray) -> Columns:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if not self.families:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.llm.batches import Columns, map_texts, matches
@@ -89,6 +89,17 @@ def fit_tagger(
     return prior_field().fit(Graph.union([_graph(*row[1:]) for row in rows]))
 
 
+def save_tagger(spark: SparkSession, field: SkipChainField, path: str) -> None:
+    """Store a field in a new folder, to apply it to later corpora. It holds weights and no text."""
+    tables = {name: weights.tolist() for name, weights in vars(field).items()}
+    spark.createDataFrame([tables], ", ".join(f"{name} array<array<double>>" for name in tables)).write.parquet(path)
+
+
+def load_tagger(spark: SparkSession, path: str) -> SkipChainField:
+    """The field that :func:`save_tagger` stored."""
+    return SkipChainField(*map(np.array, spark.read.parquet(path).first()))
+
+
 def find_personal_data(docs: DataFrame, field: SkipChainField, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row and its ``spans``, by kind and then by start, counted in code points.
 

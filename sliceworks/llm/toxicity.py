@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceworks.llm.batches import Columns, Parts, as_bytes, map_texts, matches
@@ -75,6 +75,23 @@ class ToxicityModel:
         rows = docs.select(F.struct(*kept).alias("row"), "text")
         return self.trees.transform(_with_features(rows, self.lexicon, ["row"])).select("row.*", "score")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to apply it to corpora that have no labels."""
+        lexicon = (self.lexicon.terms.to_pylist(), self.lexicon.strengths.tolist()) if self.trees else (None, None)
+        schema = "base_rate double, terms array<string>, strengths array<double>"
+        spark.createDataFrame([(float(self.base_rate), *lexicon)], schema).write.parquet(f"{path}/lexicon")
+        if self.trees:
+            self.trees.save(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that :meth:`save` stored."""
+        base_rate, terms, strengths = spark.read.parquet(f"{path}/lexicon").first()
+        if terms is None:
+            return cls(base_rate)
+        lexicon = Lexicon(pa.array(terms, pa.string()), np.array(strengths))
+        return cls(base_rate, lexicon, PipelineModel.load(f"{path}/trees"))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents, drawn by a hash of the id, that ``labels`` marks ``toxic`` or not.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sliceworks.llm.language import fit_languages
+from sliceworks.llm.language import LanguageModel, fit_languages
 from tests.llm.corpus import documents, odd_ids, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -57,3 +57,9 @@ def test_one_language_or_none():
     unlearned = fit_languages(documents([]))
     assert_rows(unlearned.predict(documents(["any"])), [(0, "und", 0.0)])
     assert unlearned.predict(documents([])).isEmpty()
+
+
+def test_a_saved_model_predicts_as_before(spark, model, work):
+    model.save(spark, work)
+    docs = frame(SCHEMA, samples(range(3), 20))
+    assert LanguageModel.load(spark, work).predict(docs).collect() == model.predict(docs).collect()

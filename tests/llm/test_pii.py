@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sliceworks.llm.pii import find_personal_data, fit_tagger, mask_personal_data, prior_field
+from sliceworks.llm.pii import find_personal_data, fit_tagger, load_tagger, mask_personal_data, prior_field, save_tagger
 from sliceworks.llm.pii_patterns import pattern_spans
 from sliceworks.llm.skip_chain import Graph, SkipChainField
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_ids, prose
@@ -138,3 +138,8 @@ def test_an_empty_table_leaves_the_prior():
     untrained = fit_tagger(documents([]))
     assert (untrained.skip_weights == prior_field().skip_weights).all()
     assert mask_personal_data(documents([]), untrained).isEmpty()
+
+
+def test_a_saved_field_has_the_same_weights(spark, field, work):
+    save_tagger(spark, field, work)
+    np.testing.assert_equal(vars(load_tagger(spark, work)), vars(field))

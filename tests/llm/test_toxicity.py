@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sliceworks.llm.lexicon import Lexicon, learn_lexicons
-from sliceworks.llm.toxicity import dense_features, fit_toxicity
+from sliceworks.llm.toxicity import ToxicityModel, dense_features, fit_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_ids, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -83,3 +83,10 @@ def test_without_both_classes_every_text_gets_the_base_rate(labels, score):
 def test_two_labels_are_enough_to_fit():
     tiny = fit_toxicity(documents(["", "SHOUT!!"]), frame(LABELS, [(0, 0), (1, 1)]))
     assert scores(tiny, ["", "SHOUT!!"]) == [0, 1]
+
+
+def test_a_saved_model_scores_as_before(spark, model, work):
+    texts = [*ODD_TEXTS, *map(text_of, range(1000, 1020))]
+    for name, fitted in {"trees": model, "constant": ToxicityModel(1)}.items():
+        fitted.save(spark, f"{work}/{name}")
+        assert scores(ToxicityModel.load(spark, f"{work}/{name}"), texts) == scores(fitted, texts)

@@ -92,9 +92,9 @@ class SlicedFolder:
         """Whether a row belongs in one of the slices. As a filter, it skips the files of all others."""
         return self._name.isin(*_names(slices))
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """The stored columns of rows, in their stored types and with the slice column."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+    def label(self, rows: DataFrame, *extras: Column) -> DataFrame:
+        """The stored columns of rows, in their stored types, with any ``extras`` and the slice column."""
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema), *extras)
         column, expression = self._slicing.column, self._slicing.expression
         return typed.withColumn(column, F.expr(expression)) if expression else typed
 
@@ -115,9 +115,16 @@ class SlicedFolder:
 
     def overwrite(self, labelled: DataFrame, slices: Collection[Slice] = ()) -> None:
         """Replace the slices that have rows, and empty the rest of ``slices``."""
-        unfilled = _names(slices) - self._write(labelled, "overwrite")
-        if unfilled and (stale := unfilled & self.slices()):
-            self._empty(stale)
+        if unfilled := _names(slices) - self._write(labelled, "overwrite"):
+            self.empty(unfilled)
+
+    def empty(self, slices: Collection[Slice]) -> None:
+        """Empty slices in one job. Spark replaces only those it writes to, so each gets a note that readers skip."""
+        if names := sorted(_names(slices) & self.slices()):
+            notes = self._spark.range(len(names), numPartitions=min(len(names), task_count(self._spark))).select(
+                F.lit(names)[F.col("id").cast("int")].alias(self._slicing.column), F.lit("").alias("_note")
+            )
+            self._writer(notes, "overwrite").option("mapreduce.output.basename", "_replaced").text(self._path)
 
     def rewrite(self, labelled: DataFrame, slices: set[str]) -> None:
         """Replace ``slices`` with rows that are derived from them. Rows for any other slice are added to it.
@@ -145,7 +152,7 @@ class SlicedFolder:
             return
         stage = pending["staged"]
         if not folders.exists(spark, f"{stage}/_emptied"):
-            self.overwrite(no_rows(spark, self._layout), pending["slices"])
+            self.empty(pending["slices"])
             folders.write_note(spark, f"{stage}/_emptied")
         staged = (name for name in folders.child_names(spark, stage) if name.startswith(f"{self._slicing.column}="))
         moves = (partial(folders.move_files, spark, f"{stage}/{n}", f"{self._path}/{n}", "part-*") for n in staged)
@@ -158,13 +165,6 @@ class SlicedFolder:
 
         return set(observe_metrics(labelled, write, filled=F.collect_set(self._name))["filled"])
 
-    def _empty(self, names: set[str]) -> None:
-        """Spark replaces only the slices that it writes to, so one job gives each a note that readers skip."""
-        notes = self._spark.range(len(names), numPartitions=min(len(names), task_count(self._spark))).select(
-            F.lit(sorted(names))[F.col("id").cast("int")].alias(self._slicing.column), F.lit("").alias("_note")
-        )
-        self._writer(notes, "overwrite").option("mapreduce.output.basename", "_replaced").text(self._path)
-
     def _writer(self, labelled: DataFrame, mode: str) -> DataFrameWriter:
         writer = labelled.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Writes with the same attempt number would publish the finished tasks of one that was killed.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -92,8 +92,7 @@ class Table:
         """
         key_bytes = self._folder.sizes_of(self._folder.label(rows), row_bytes(*on))
         keys = rows.select(*on).distinct()
-        is_small = sum(key_bytes.values()) <= MAX_BROADCAST_BYTES
-        return skew_join(self.scan(key_bytes), F.broadcast(keys) if is_small else keys, on, "left_semi")
+        return skew_join(self.scan(key_bytes), F.broadcast(keys) if _are_few(key_bytes) else keys, on, "left_semi")
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without checking them, and return the slices that got any."""
@@ -154,6 +153,15 @@ class Table:
         ranked_by = [*order_by, *(name for name in self.columns if name not in (*self.key, *order_by))]
         self._merge(keep_latest(rows.select(*self.columns), self.key, order_by), ranked_by, operator.gt)
 
+    def apply_changes(self, rows: DataFrame, may_be_stored: Column) -> None:
+        """Like :meth:`upsert_by_key` for rows that are known to be changes, which saves reading the table for them.
+
+        ``may_be_stored`` must be true for every row whose key is stored. The rows are read several times, so they
+        should come from a scratch table.
+        """
+        self.recover()
+        self._apply(self._folder.label(rows, may_be_stored.alias("_replaces")))
+
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true, without a shuffle. Where it is unknown they stay."""
         self._delete(lambda rows: rows.filter(condition), lambda rows: rows.filter(~is_true(condition)))
@@ -182,8 +190,8 @@ class Table:
     def _merge(self, rows: DataFrame, compared: Sequence[str], replaces: Callable[[Column, Column], Column]) -> None:
         """Add the rows with new keys, and those whose ``compared`` values ``replaces`` prefers to the stored ones.
 
-        A slice is rewritten only if one of its rows is replaced. The stored rows that stay are not shuffled
-        unless the incoming keys are measured to be too many to broadcast.
+        The slices of the incoming rows are read once to find the changes. A slice is rewritten only if one of its
+        rows is replaced, and the rows that stay are shuffled only if the replaced keys are too many to broadcast.
         """
         self.recover()
         folder = self._folder
@@ -192,22 +200,27 @@ class Table:
             return
         with cached(folder.label(rows)) as incoming:
             key_bytes = folder.sizes_of(incoming, row_bytes(*self.key))
-            is_small = sum(key_bytes.values()) <= MAX_BROADCAST_BYTES
+            rivals = self._join_keys(key_bytes, incoming, "left_semi")
+            paired = incoming.join(rivals.select(*self.key, F.struct(*compared).alias("_rival")), self.key, "left")
+            is_new, wins = F.isnull("_rival"), replaces(F.struct(*compared), F.col("_rival"))
+            with cached(paired.filter(is_new | wins).withColumn("_replaces", ~is_new).drop("_rival")) as changes:
+                self._apply(changes)
 
-            def stored(slices: Collection[str], how: str, others: DataFrame) -> DataFrame:
-                keys = others.select(*self.key)
-                return folder.read(slices).join(F.broadcast(keys) if is_small else keys, self.key, how)
+    def _apply(self, changes: DataFrame) -> None:
+        """Store labelled rows, each of which either ``_replaces`` the stored row of its key or has a new key."""
+        folder = self._folder
+        replaced_bytes = folder.sizes_of(changes, F.when(F.col("_replaces"), row_bytes(*self.key)))
+        if not replaced_bytes:
+            return
+        outdated = {name: n_bytes for name, n_bytes in replaced_bytes.items() if n_bytes}
+        staying = self._join_keys(outdated, changes.filter("_replaces"), "left_anti")
+        arriving = folder.group(changes.drop("_replaces"))
+        folder.rewrite(arriving.unionByName(staying if _are_few(outdated) else folder.group(staying)), set(outdated))
 
-            rivals = stored(key_bytes, "left_semi", incoming).select(*self.key, F.struct(*compared).alias("_rival"))
-            paired = incoming.join(rivals, self.key, "left")
-            is_new, wins = F.isnull("_rival"), replaces(F.struct(*compared), F.col("_rival"))
-            changes = paired.filter(is_new | wins)
-            if not (n_replaced := folder.sizes_of(changes, (~is_new).cast("int"))):
-                return
-            outdated = {name for name, n in n_replaced.items() if n}
-            staying = stored(outdated, "left_anti", changes.filter(~is_new))
-            arriving = folder.group(changes.drop("_rival"))
-            folder.rewrite(arriving.unionByName(staying if is_small else folder.group(staying)), outdated)
+    def _join_keys(self, key_bytes: Mapping[str, int], rows: DataFrame, how: str) -> DataFrame:
+        """Join stored slices to the keys of ``rows``, given the bytes of those keys in each slice."""
+        keys = rows.select(*self.key)
+        return self._folder.read(key_bytes).join(F.broadcast(keys) if _are_few(key_bytes) else keys, self.key, how)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the keys of ``rows``."""
@@ -215,3 +228,7 @@ class Table:
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         return self._folder.group(self._folder.label(rows))
+
+
+def _are_few(key_bytes: Mapping[str, int]) -> bool:
+    return sum(key_bytes.values()) <= MAX_BROADCAST_BYTES

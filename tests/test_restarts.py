@@ -1,5 +1,7 @@
 """A job that is stopped and run again in the same work folder ends as if it had never stopped."""
 
+from functools import partialmethod
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -33,11 +35,11 @@ STOPS = {
 
 @pytest.fixture(scope="module")
 def restarts(request, spark, data_dir, tmp_path_factory):
-    root, write = tmp_path_factory.mktemp("restarts"), DataFrameWriter.parquet
+    root = tmp_path_factory.mktemp("restarts")
     writes_left = {f"file:{root}/{name}/{folder}": n_earlier for name, (folder, n_earlier) in STOPS.items()}
 
-    def write_then_stop(writer, path):
-        write(writer, path)
+    def write_then_stop(writer, write, path, **options):
+        write(writer, path, **options)
         if path in writes_left:
             writes_left[path] -= 1
             if writes_left[path] == -1:
@@ -50,7 +52,8 @@ def restarts(request, spark, data_dir, tmp_path_factory):
         assert_matches_sql(job(spark, data_dir, work), sql_statement(job), data_dir)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
+        for kind in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, kind, partialmethod(write_then_stop, getattr(DataFrameWriter, kind)))
         with started_together(request, restart) as started:
             yield started
 

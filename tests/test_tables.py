@@ -72,6 +72,13 @@ def test_an_older_row_never_replaces_a_newer_one(table):
     assert_rows(table.scan(), [*ROWS[:3], (day(3), "a", "5")])
 
 
+def test_a_merge_whose_keys_are_too_many_to_broadcast_gives_the_same_rows(table, monkeypatch):
+    monkeypatch.setattr("sliceworks.sources.tables.MAX_BROADCAST_BYTES", 0)
+    incoming = [(day(1), "a", "9"), (day(2), "b", "0")]
+    table.merge_latest(rows(*incoming, (day(3), "a", "0")), ["v"])
+    assert_rows(table.scan(), ROWS[1:] + incoming)
+
+
 def test_a_delete_keeps_unknown_rows_and_empties_whole_slices(table):
     untouched = files_of(table, day(3))
     for _ in range(2):
@@ -91,14 +98,14 @@ def test_deleting_matches_keeps_null_keys_and_reaches_the_null_slice(spark, work
 
 @pytest.mark.parametrize("reopened", [True, False], ids=["reopened", "changed_again"])
 def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, table, monkeypatch, reopened):
-    overwrite, new = SlicedFolder.overwrite, (day(1), "a", "new")
+    empty, new = SlicedFolder.empty, (day(1), "a", "new")
 
-    def drop_then_stop(folder, replacement, slices):
-        overwrite(folder, replacement.limit(0), slices)
+    def drop_then_stop(folder, slices):
+        empty(folder, slices)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(SlicedFolder, "overwrite", drop_then_stop)
+        patch.setattr(SlicedFolder, "empty", drop_then_stop)
         table.upsert_by_key(rows(new))
     assert_rows(table.scan(), ROWS[2:])
     if reopened:

@@ -18,6 +18,7 @@ BUCKETS_PER_DAY = 2
 _TASK_STATES = """
     dag_id string, dt date, task_id string, try_number int, attempt_id bigint, state string,
     logged_at timestamp_ntz"""
+_STATE = [*ATTEMPT_ORDER, "state", "logged_at"]
 _BOARD = "dag_id string, dt date, n_tasks bigint, n_failed bigint, status string, updated_at timestamp_ntz"
 
 
@@ -35,8 +36,10 @@ class RunBoard:
         self.writer = batch_sink(log.select(*self.states.columns), folder, self._take_in)
 
     def _take_in(self, attempts: DataFrame, batch_no: int) -> None:
+        self.states.recover()
         with Scratch(attempts.sparkSession) as scratch:
-            tasks = scratch.table(_newest_states(attempts.unionByName(self.states.lookup(attempts, RUN))))
+            tasks = scratch.table(_newest_states(attempts, self.states.lookup(attempts, RUN)))
+            changed = tasks.filter(~F.struct(*_STATE).eqNullSafe(F.col("stored")))
             runs = tasks.groupBy(*RUN).agg(
                 F.count("*").alias("n_tasks"),
                 F.count_if(in_state(FAILED)).alias("n_failed"),
@@ -44,12 +47,19 @@ class RunBoard:
                 F.max("logged_at").alias("updated_at"),
             )
             side_by_side(
-                tasks.sparkSession, lambda: self.states.upsert_by_key(tasks), lambda: self.table.upsert_by_key(runs)
+                tasks.sparkSession,
+                lambda: self.states.apply_changes(changed, may_be_stored=F.isnotnull("stored")),
+                # A stop may have come between the two writes, so the states do not say what the board holds.
+                lambda: self.table.apply_changes(runs, may_be_stored=F.lit(True)),
             )
 
 
-def _newest_states(attempts: DataFrame) -> DataFrame:
-    """Each task's latest attempt, with the last time at which any of its attempts was logged."""
-    latest = F.max(F.struct(*ATTEMPT_ORDER, "state")).alias("latest")
-    tasks = attempts.groupBy(*TASK_RUN).agg(latest, F.max("logged_at").alias("logged_at"))
-    return tasks.select(*TASK_RUN, "latest.*", "logged_at")
+def _newest_states(attempts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each task's latest attempt, the last time at which any of its attempts was logged, and its ``stored`` state."""
+    known = attempts.unionByName(stored.withColumn("stored", F.struct(*_STATE)), allowMissingColumns=True)
+    tasks = known.groupBy(*TASK_RUN).agg(
+        F.max(F.struct(*ATTEMPT_ORDER, "state")).alias("latest"),
+        F.max("logged_at").alias("logged_at"),
+        F.max("stored").alias("stored"),
+    )
+    return tasks.select(*TASK_RUN, "latest.*", "logged_at", "stored")

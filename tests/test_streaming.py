@@ -4,8 +4,11 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sliceworks import folders
 from sliceworks.operators.readiness import task_sensors
 from sliceworks.sources.inputs import TRAINEE_RECORD
 from sliceworks.sources.slices import by_day
@@ -18,7 +21,7 @@ from sliceworks.streaming.sinks import parquet_sink, stream_idempotent_sink
 from sliceworks.streaming.topics import ChangeTable
 from sliceworks.streaming.waits import ArrivalWaits, UpstreamWaits
 from sliceworks.streaming.windows import DailyWindow
-from tests.support import assert_rows, at, attempt, day, frame, shuffled_rows, task
+from tests.support import Stopped, assert_rows, at, attempt, day, frame, shuffled_rows, task
 
 
 def replay(work, name, schema, *deliveries):
@@ -149,6 +152,26 @@ def test_a_board_shuffles_only_the_runs_of_each_batch_and_keeps_one_state_per_ta
     assert board.states.scan().count() == 5003 and set(scratch.iterdir()) <= scratch_before
 
 
+@pytest.mark.parametrize("interrupted", ["task_states", "board"])
+def test_a_board_that_stops_while_one_of_its_tables_is_empty_resumes_whole(spark, work, monkeypatch, interrupted):
+    first, second = [attempt(1, "a"), attempt(2, "b")], [attempt(3, "b", try_number=2), attempt(4, "c")]
+    log, move = replay(work, "log", "task_instances", first, second), folders.move_files
+    board = RunBoard(log.stream, work)
+    step(0, [log], board.writer)
+
+    def move_or_stop(session, source, destination, pattern):
+        if destination.startswith(f"{work}/{interrupted}/"):
+            raise Stopped
+        move(session, source, destination, pattern)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(folders, "move_files", move_or_stop)
+        step(1, [log], board.writer)
+    run_until_idle(board.writer)
+    assert_rows(board.states.scan().select("task_id", "attempt_id"), [("a", 1), ("b", 3), ("c", 4)])
+    assert_rows(board.table.scan().select("n_tasks"), [(3,)])
+
+
 def test_a_stream_that_is_replayed_from_its_start_leaves_the_table_as_it_was(spark, work):
     schema = "dt date, k string, version int"
     rows = replay(work, "rows", schema, [(day(1), "a", 2), (None, "a", 1)], [(day(1), "a", 1), (day(1), "", 1)] * 2)

@@ -46,4 +46,5 @@ def peak_concurrency(spans: DataFrame, by: Sequence[str]) -> DataFrame:
         return levels.groupBy(*group).agg(F.max("n_open").alias("peak"))
 
     day = from_epoch_micros("period_us").cast("date").alias("day")
-    return sweep(split_spans(spans, DAY).drop("start_us", "end_us"), group, peaks).select(*by, day, "peak")
+    daily_parts = split_spans(spans, DAY).drop("start_us", "end_us")
+    return sweep(daily_parts, group, peaks, fan_out=2).select(*by, day, "peak")

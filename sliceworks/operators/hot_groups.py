@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceworks.parallel import task_count
+from sliceworks.parallel import task_count, task_count_for
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -17,22 +17,32 @@ NEVER_HOT_ROWS = 10_000
 _BUCKETS_PER_TASK = 16
 
 
-def by_group_size(rows: DataFrame, group: Sequence[str], whole: Plan, in_parts: Plan) -> DataFrame:
+def by_group_size(rows: DataFrame, group: Sequence[str], whole: Plan, in_parts: Plan, fan_out: int = 1) -> DataFrame:
     """Apply ``in_parts`` to the rows of hot groups and ``whole`` to all others, and stack the results.
 
     ``whole`` gets its rows partitioned by group, so however often it groups or sorts within a group, it
     needs no further shuffle. It never gets a group with more than half of a task's fair share of the rows.
+    That share is bounded: more rows get more tasks, as do plans that turn one row into up to ``fan_out``.
 
-    To find those, groups are hashed into a fixed number of buckets, of which only the sizes are collected.
+    To find the hot groups, all are hashed into a few buckets per task, of which only the sizes are collected.
     Small groups that share a bucket with a hot one are simply treated like it. ``rows`` is read more than
     once, so it should be cheap to compute.
     """
-    n_tasks = task_count(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*group), F.lit(n_tasks * _BUCKETS_PER_TASK))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) / n_tasks / 2, NEVER_HOT_ROWS)
+    spark = rows.sparkSession
+    bucket, sizes = _bucket_sizes(rows, group, task_count(spark))
+    n_rows = sum(sizes.values())
+    n_tasks = task_count_for(spark, n_rows * fan_out)
+    if n_tasks > task_count(spark):
+        bucket, sizes = _bucket_sizes(rows, group, n_tasks)
+    limit = max(n_rows / n_tasks / 2, NEVER_HOT_ROWS)
     hot = [number for number, size in sizes.items() if size > limit]
     if not hot:
-        return whole(rows.repartition(*group))
+        return whole(rows.repartition(n_tasks, *group))
     cold_rows, hot_rows = rows.filter(~bucket.isin(hot)), rows.filter(bucket.isin(hot))
-    return whole(cold_rows.repartition(*group)).unionByName(in_parts(hot_rows))
+    return whole(cold_rows.repartition(n_tasks, *group)).unionByName(in_parts(hot_rows))
+
+
+def _bucket_sizes(rows: DataFrame, group: Sequence[str], n_tasks: int) -> tuple[Column, dict[int, int]]:
+    """The bucket of a row's group, and the number of rows in each bucket."""
+    bucket = F.pmod(F.xxhash64(*group), F.lit(n_tasks * _BUCKETS_PER_TASK))
+    return bucket, dict(rows.groupBy(bucket).count().collect())

@@ -49,10 +49,15 @@ class Accumulate(Protocol):
     ) -> DataFrame: ...
 
 
-def sweep(rows: DataFrame, group: Sequence[str], plan: Callable[[DataFrame, Accumulate], DataFrame]) -> DataFrame:
-    """Apply a plan that works group by group, giving it the way to accumulate that suits their size."""
+def sweep(
+    rows: DataFrame, group: Sequence[str], plan: Callable[[DataFrame, Accumulate], DataFrame], fan_out: int = 1
+) -> DataFrame:
+    """Apply a plan that works group by group, giving it the way to accumulate that suits their size.
+
+    Tasks are sized for a plan that accumulates up to ``fan_out`` rows for each that it is given.
+    """
     return by_group_size(
-        rows, group, lambda cold: plan(cold, accumulate_whole), lambda hot: plan(hot, accumulate_in_ranges)
+        rows, group, lambda cold: plan(cold, accumulate_whole), lambda hot: plan(hot, accumulate_in_ranges), fan_out
     )
 
 

@@ -8,6 +8,7 @@ from itertools import groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from sliceworks import parallel
 from sliceworks.functions.times import HOUR
 from sliceworks.operators import hot_groups
 from sliceworks.operators.concurrency import peak_concurrency
@@ -40,6 +41,18 @@ def either_plan(request, monkeypatch):
     monkeypatch.setattr(hot_groups, "NEVER_HOT_ROWS", request.param)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Tasks of 1,000 rows, in a session that would merge such small partitions if it were left to."""
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 1000)
+    with sql_settings(adaptive_coalescePartitions_enabled=True):
+        yield
+
+
+def rows_per_task(df):
+    return Counter(row.task_no for row in df.withColumn("task_no", F.spark_partition_id()).collect()).values()
+
+
 def test_groups_with_a_large_share_of_the_rows_are_hot_and_most_others_are_not(spark):
     rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END AS k")
 
@@ -52,6 +65,24 @@ def test_groups_with_a_large_share_of_the_rows_are_hot_and_most_others_are_not(s
     assert (len(groups), sum(group["count"] for group in groups)) == (102, 60_000)
 
 
+@pytest.mark.parametrize("n_spans", [4000, 16_000])
+def test_more_spans_get_more_tasks_instead_of_larger_ones(spark, small_tasks, n_spans):
+    spans = spark.range(n_spans).selectExpr("id AS k", "id AS start_us", "id + 1 AS end_us")
+    per_task = rows_per_task(peak_concurrency(spans, ["k"]))
+    assert sum(per_task) == n_spans and max(per_task) < 600
+
+
+def test_a_group_too_large_for_a_task_is_hot_even_if_its_share_is_small(spark, small_tasks, monkeypatch):
+    def labelled(plan):
+        return lambda chosen: chosen.withColumn("plan", F.lit(plan))
+
+    monkeypatch.setattr(hot_groups, "NEVER_HOT_ROWS", 0)
+    rows = spark.range(20_000).selectExpr("if(id < 1500, 0, id) AS k")
+    planned = by_group_size(rows, ["k"], labelled("whole"), labelled("in parts")).collect()
+    hot = [row.k for row in planned if row.plan == "in parts"]
+    assert len(planned) == 20_000 and hot.count(0) == 1500 and len(hot) < 1700
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate_and_grouped_again(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS k", "xxhash64(id) AS v")
     sized = with_group_size(rows, ["k"], "n").groupBy("k").agg(F.max("n").alias("n"), F.max("v")).filter("n > 1")

@@ -54,7 +54,8 @@ def overtaken_attempts(log: DataFrame) -> DataFrame:
         waits = counted.filter("sign <> 0").groupBy(*attempt)
         return waits.agg(F.sum(F.col("sign") * F.col("so_far")).alias("n_overtakers"))
 
-    return sweep(started.select(*attempt, *times), ["pool"], overtaken).filter("n_overtakers > 0")
+    # An attempt leaves up to two marks for each bit of its rank.
+    return sweep(started.select(*attempt, *times), ["pool"], overtaken, fan_out=2 * n_bits).filter("n_overtakers > 0")
 
 
 def _marks(attempts: DataFrame, rank: Column, n_bits: int) -> DataFrame:

@@ -8,6 +8,7 @@ the two are combined.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from sliceworks.functions import ColumnOrName
 from sliceworks.operators.hot_groups import by_group_size
 from sliceworks.operators.serial import in_ranges
+from sliceworks.parallel import task_count, task_count_for
 
 
 class Running(NamedTuple):
@@ -56,9 +58,12 @@ def sweep(
 
     Tasks are sized for a plan that accumulates up to ``fan_out`` rows for each that it is given.
     """
-    return by_group_size(
-        rows, group, lambda cold: plan(cold, accumulate_whole), lambda hot: plan(hot, accumulate_in_ranges), fan_out
-    )
+
+    def in_parts(hot: DataFrame) -> DataFrame:
+        n_ranges = task_count_for(hot.sparkSession, hot.count() * fan_out)
+        return plan(hot, partial(accumulate_in_ranges, n_ranges=n_ranges))
+
+    return by_group_size(rows, group, lambda cold: plan(cold, accumulate_whole), in_parts, fan_out)
 
 
 def accumulate_whole(
@@ -69,18 +74,25 @@ def accumulate_whole(
 
 
 def accumulate_in_ranges(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], backwards: bool = False, **columns: Running
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    backwards: bool = False,
+    *,
+    n_ranges: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
-    """:class:`Accumulate` for groups of any size. No task sees more than one range, or one row per range."""
+    """:class:`Accumulate` for groups of any size, cut into ``n_ranges`` that are dealt to as many tasks."""
+    n_ranges = n_ranges or task_count(df.sparkSession)
     # The hash lets a range end among tied rows. As one struct, keys that hold a null still match in the join.
     untied = df.withColumn("_tie", F.xxhash64(*df.columns))
-    ranged = in_ranges(untied, [*keys, *order_by, "_tie"]).withColumn("_keys", F.struct(*keys))
+    ranged = in_ranges(untied, [*keys, *order_by, "_tie"], n_ranges).withColumn("_keys", F.struct(*keys))
     part = ["_keys", "range_no"]
     across = _passed_rows(["_keys"], ["range_no"], backwards)
     totals = ranged.groupBy(*part).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
     carried = totals.withColumns({name: r.aggregate(name).over(across) for name, r in columns.items()})
     results = _results(columns, _passed_rows(part, order_by, backwards), carried=F.col)
-    return ranged.join(carried, part).withColumns(results).select(*df.columns, *columns)
+    return ranged.repartition(n_ranges, *part).join(carried, part).withColumns(results).select(*df.columns, *columns)
 
 
 def _passed_rows(partition: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:

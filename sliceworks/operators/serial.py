@@ -19,12 +19,14 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
 
 
-def in_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def in_ranges(df: DataFrame, order_by: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Sort rows into ranges of about equal size, adding their ``range_no`` and their ``place`` in it.
 
-    The ranges come from a sample, so the rows are stored: every later reader sees the same ones.
+    The ranges come from a sample, so the rows are stored: every later reader sees the same ones. Without
+    ``n_ranges``, Spark chooses how many there are.
     """
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranges = df.repartitionByRange(n_ranges, *order_by) if n_ranges else df.repartitionByRange(*order_by)
+    ordered = ranges.sortWithinPartitions(*order_by)
     return materialize(ordered.withColumns({"range_no": F.spark_partition_id(), "place": place_in_partition()}))
 
 

@@ -18,7 +18,7 @@ from sliceworks.operators.policies import audit_retries
 from sliceworks.operators.priority import overtaken_attempts, top_by_priority
 from sliceworks.operators.rates import outages
 from sliceworks.operators.readiness import arrived_within
-from sliceworks.operators.running import accumulate_in_ranges, accumulate_whole, running_min, running_sum
+from sliceworks.operators.running import accumulate_in_ranges, accumulate_whole, running_min, running_sum, sweep
 from sliceworks.operators.serial import assign_serial
 from sliceworks.streaming.replay import Replay, play
 from sliceworks.streaming.sinks import batch_sink
@@ -187,6 +187,23 @@ def test_overtakers_are_counted_without_pairing_attempts(dice, either_plan, weig
     assert_rows(overtaken_attempts(with_odd_rows), [(*key, n) for key, n in overtaken.items()])
 
 
+def test_tasks_that_count_overtakers_are_sized_for_the_marks_of_their_attempts(small_tasks):
+    log = [
+        attempt(n, pool=str(n // 4), priority_weight=n % 4, queued_at=at(), start_ts=at(9 - n % 4)) for n in range(4000)
+    ]
+    per_task = rows_per_task(overtaken_attempts(frame("task_instances", log)))
+    assert sum(per_task) == 3000 and max(per_task) < 300
+
+
+def test_a_hot_group_is_cut_into_more_ranges_than_there_are_cores(spark, small_tasks):
+    def numbered(rows, accumulate):
+        return accumulate(rows, ["k"], ["id"], n_before=running_sum(F.lit(1)))
+
+    swept = sweep(spark.range(40_000).selectExpr("id", "id DIV 40000 AS k"), ["k"], numbered)
+    per_task = rows_per_task(swept.filter("n_before = id"))
+    assert sum(per_task) == 40_000 and max(per_task) < 6000
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_top_rows_are_those_of_a_full_sort_with_nulls_last(dice, either_plan, descending):
     rows = [(n, dice.choice("aab"), dice.choice([None, 1, 2, 3])) for n in range(900)] + [(-1, "c", None), (-2, "c", 5)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceworks.functions import is_true
@@ -24,6 +24,7 @@ from sliceworks.operators.history import (
 )
 from sliceworks.operators.joins import for_each_run, skew_join
 from sliceworks.operators.readiness import AWAITED, as_awaited, task_sensors
+from sliceworks.operators.serial import assign_serial
 from sliceworks.operators.values import CHOSEN_BRANCH, last_pushes
 from sliceworks.workspace import Scratch, materialize
 
@@ -57,19 +58,53 @@ def stale_tasks(dag_tasks: DataFrame, log: DataFrame) -> DataFrame:
     ``hops`` is 0 if a successful task that it depends on, here or in another workflow, started later than it did.
     Otherwise it is the fewest dependencies that lead back, through successful tasks, to such a task.
     """
-    within = upstream_links(dag_tasks).select(*TASK, "dag_id", "upstream_task_id").toDF(*TASK, *AWAITED)
-    inputs = within.unionByName(task_sensors(dag_tasks)).distinct()
-    defined = skew_join(inputs, as_awaited(dag_tasks).select(*AWAITED), AWAITED, "left_semi")
-    done = latest_attempts(log, "state", "start_ts").filter(in_state(SUCCESS)).select(*TASK_RUN, "start_ts")
+    # Names would fill most of every shuffled row, so the search runs on numbers.
+    numbers = assign_serial(dag_tasks.select(*TASK).distinct(), TASK, column="task_no")
+    succeeded = latest_attempts(log, "state", "start_ts").filter(in_state(SUCCESS))
+    numbered = skew_join(succeeded, _with_inputs(numbers, dag_tasks), TASK)
     with Scratch(log.sparkSession) as scratch:
-        done = scratch.table(done).withColumn("node", F.struct(*TASK_RUN))
-        parents = as_awaited(done).withColumnsRenamed({"node": "parent", "start_ts": "parent_start"})
-        links = skew_join(skew_join(done, defined, TASK), parents, [*AWAITED, "dt"])
+        done = scratch.table(numbered.select("task_no", "dt", "start_ts", "inputs", "is_sensor", "dag_hash"))
+        parents = done.select(_node("task_no").alias("parent"), F.col("start_ts").alias("parent_start"))
+        inputs = done.withColumn("input_no", F.explode("inputs")).withColumn("parent", _node("input_no"))
         is_outdated = is_true(F.col("parent_start") > F.col("start_ts"))
-        ways = links.select(
-            "node", F.when(~is_outdated, F.col("parent")).alias("parent"), (~is_outdated).cast("long").alias("length")
+        ways = scratch.table(
+            skew_join(inputs, parents, ["parent"]).select(
+                _node("task_no").alias("node"),
+                F.when(~is_outdated, F.col("parent")).alias("parent"),
+                (~is_outdated).cast("long").alias("length"),
+                _node("dag_hash").alias("run"),
+                (is_outdated | F.col("is_sensor")).alias("is_entry"),
+            )
         )
-        return shortest_paths(ways).select("node.*", F.col("length").cast("int").alias("hops"))
+        scratch.release(done)
+        # Staleness enters a run only at an outdated task or a sensor. Runs that share a hash are searched together.
+        exposed = ways.filter("is_entry").select("run").distinct()
+        stale = shortest_paths(skew_join(ways, exposed, ["run"], "left_semi").drop("run", "is_entry"))
+    found = stale.select(*_node_parts("node"), F.col("length").cast("int").alias("hops"))
+    return skew_join(found, numbers, ["task_no"]).select(*TASK_RUN, "hops")
+
+
+def _with_inputs(numbers: DataFrame, dag_tasks: DataFrame) -> DataFrame:
+    """Add the numbers of each task's defined ``inputs``. It ``is_sensor`` if one of them is in another workflow."""
+    within = upstream_links(dag_tasks).select(*TASK, "dag_id", "upstream_task_id").toDF(*TASK, *AWAITED)
+    awaited = as_awaited(numbers).withColumnRenamed("task_no", "input_no")
+    defined = skew_join(within.unionByName(task_sensors(dag_tasks)), awaited, AWAITED)
+    inputs = defined.groupBy(*TASK).agg(
+        F.collect_set("input_no").alias("inputs"),
+        F.bool_or(F.col("awaited_dag_id") != F.col("dag_id")).alias("is_sensor"),
+    )
+    return numbers.join(inputs, TASK, "left").withColumn("dag_hash", F.hash("dag_id"))
+
+
+def _node(number: str) -> Column:
+    """One bigint for a 32-bit number and ``dt``."""
+    return F.col(number).cast("long") * (1 << 32) + (F.unix_date("dt").cast("long") + (1 << 31))
+
+
+def _node_parts(node: str) -> tuple[Column, Column]:
+    """The ``task_no`` and ``dt`` that :func:`_node` put together."""
+    days = F.col(node).bitwiseAND((1 << 32) - 1) - (1 << 31)
+    return F.shiftright(node, 32).alias("task_no"), F.date_from_unix_date(days.cast("int")).alias("dt")
 
 
 def critical_paths(graphs: TaskGraphs, log: DataFrame) -> DataFrame:

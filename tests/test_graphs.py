@@ -1,16 +1,16 @@
 """Graph operators against plain searches, for graphs solved inside a task and for those solved by joins."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from sliceworks.functions.times import SECOND
-from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths
+from sliceworks.operators.dependencies import blast_radius, branch_cutoffs, critical_paths, stale_tasks
 from sliceworks.operators.graphs import TaskGraphs, WorkflowLinks, connected_groups, paths, shortest_hops
 from sliceworks.operators.values import CHOSEN_BRANCH
-from tests.support import assert_rows, at, attempt, day, frame, task
+from tests.support import assert_rows, at, attempt, day, frame, shuffled_rows, task
 
 TASKS = [
     {**task("start"), "upstream_task_ids": None},
@@ -124,6 +124,32 @@ def test_shortest_paths_agree_with_a_breadth_first_search(steps_taken):
     assert len(steps_taken) <= 12
 
 
+def test_runs_that_staleness_cannot_enter_are_not_searched():
+    tasks = frame("dag_tasks", [task(str(n), str(n - 1)) for n in range(16)])
+    log = [attempt(16 * on + n, str(n), dt=day(on), start_ts=at(n)) for on, n in product(range(200), range(16))]
+    with_rerun = frame("task_instances", [*log, attempt(-1, "0", try_number=2, start_ts=at(99))])
+    expected = [("d", day(1), str(n), n - 1) for n in range(1, 16)]
+    n_attempts = with_rerun.count()
+    assert shuffled_rows(lambda: assert_rows(stale_tasks(tasks, with_rerun), expected)) < 7 * n_attempts
+
+
+def test_stale_tasks_agree_with_a_breadth_first_search_on_any_date():
+    dice, names = random.Random(4), list(product("abcdef", "uvwxyz"))
+    upstream = {name: dice.choices("uvwxyz?", k=dice.randrange(3)) for name in names}
+    awaited = {name: dice.choice(names) for name in dice.sample(names, 8)}
+    inputs = [((dag_id, u), (dag_id, t)) for dag_id, t in names for u in upstream[dag_id, t]]
+    inputs += [(parent, name) for name, parent in awaited.items()]
+    log, expected = [], []
+    for dt in map(day, [-40_000, *range(8), 2_000_000]):
+        starts = {name: at(dice.random() < 0.1) for name in dice.sample(names, 32)}
+        for (dag_id, task_id), start in starts.items():
+            log.append(attempt(len(log), task_id, dag_id=dag_id, dt=dt, start_ts=start))
+        links = [(None if starts[a] > starts[b] else a, b) for a, b in inputs if a in starts and b in starts]
+        expected += [(dag_id, dt, task_id, n - 1) for (dag_id, task_id), n in distances(links, None).items()]
+    tasks = [task(t, *upstream[dag_id, t], dag_id=dag_id, waits_for=awaited.get((dag_id, t))) for dag_id, t in names]
+    assert_rows(stale_tasks(frame("dag_tasks", tasks * 2), frame("task_instances", log * 2)), expected)
+
+
 def test_shortest_hops_include_loops_back_to_the_source():
     links = [(str(n), str(n + 1)) for n in range(20)] + [("3", "9"), ("3", "9"), ("12", "5"), ("x", "x")]
     expected = [(a, b, hops) for a in {a for a, _ in links} for b, hops in distances(links, a).items()]

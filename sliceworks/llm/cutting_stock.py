@@ -60,7 +60,7 @@ def fractional_plan(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     Gives one pattern per row and its fractional uses. Every basis on the way covers the demand.
     """
     basis, uses = _greedy_basis(widths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverse(basis.T)
     lower_bound = max((demand @ widths) / capacity, 1)
     for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -91,6 +91,16 @@ def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
     return basis, uses
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a matrix, also after a fork such as the one with which PySpark starts its JVM.
+
+    A fork stops the threads of OpenBLAS. Version 0.3.30 deadlocks if an inversion has to start them again, so a
+    product that is large enough to need them does that first.
+    """
+    np.matmul(np.eye(256), np.eye(256))
+    return np.linalg.inv(matrix)
+
+
 def _pivot(basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> None:
     direction = inverse @ entering
     limits = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > _EPSILON)

@@ -1,8 +1,11 @@
 """Packing keeps every token of the tokenizer's own output, and wastes little room."""
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -96,3 +99,18 @@ def test_odd_ids_and_an_empty_table():
     packed = pack_documents(odd_ids("one", "two words"), vocabulary_path(PACKING_VOCABULARY), 2)
     assert_rows(packed.select("doc_id", "length", "sequence_id", "offset"), [(1, 2, 0, 3), (2, 3, 0, 0)])
     assert pack_documents(documents([]), vocabulary_path(PACKING_VOCABULARY), 2).collect() == []
+
+
+def test_a_plan_is_found_in_a_process_that_has_forked():
+    script = """
+import os
+import numpy as np
+from sliceworks.llm.cutting_stock import cutting_plan
+
+if not os.fork():
+    os._exit(0)
+os.wait()
+plan = cutting_plan(np.arange(1, 201), np.full(200, 3), 256)
+assert (sum(pattern * n_uses for pattern, n_uses in plan) == 3).all()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=20)
